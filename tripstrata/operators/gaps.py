@@ -1,0 +1,64 @@
+"""Finding the absent stretches of an id sequence.
+
+Ids are packed 64 to a word before the shuffle, which also absorbs repeats. Absent ids are never
+listed one by one, so a gap of a billion ids costs no more than a gap of one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripstrata.operators.running import with_preceding
+
+
+def id_stretches(rows: DataFrame, id_column: str, within: Sequence[str]) -> DataFrame:
+    """The ids present in each group, as stretches `first_id` to `last_id` that do not overlap.
+
+    Neighbouring stretches may touch. Negative ids are ignored.
+    """
+    words = (
+        rows.where(F.col(id_column) >= 0)
+        .groupBy(*within, F.expr(f"bigint({id_column}) & -64L").alias("_base"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({id_column} & 63)))").alias("_bits"))
+    )
+
+    def ids_at(bits: str, in_full_word: int) -> str:
+        positions = f"filter(sequence(0, 63), bit -> getbit({bits}, bit) = 1)"
+        return f"transform(if(_bits = -1, array({in_full_word}), {positions}), bit -> _base + bit)"
+
+    firsts = F.expr(ids_at("_bits & ~shiftleft(_bits, 1)", 0)).alias("first_id")
+    lasts = F.expr(ids_at("_bits & ~shiftrightunsigned(_bits, 1)", 63)).alias("last_id")
+    return words.select(*within, F.inline(F.arrays_zip(firsts, lasts)))
+
+
+def find_gaps(stretches: DataFrame, expected: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The longest stretches of ids from 0 to each group's `max_id` that `stretches` lacks.
+
+    `expected` has one row per group. A group without any stretch is one gap.
+    """
+    # Each stretch closes the gap, if any, that ends just before it; so does the end of the range.
+    closers = stretches.select(
+        *within, (F.col("first_id") - 1).alias("_gap_end"), "last_id"
+    ).unionByName(
+        expected.select(*within, F.col("max_id").alias("_gap_end")), allowMissingColumns=True
+    )
+    blocks = {"_span": F.shiftright("_gap_end", 42), "_block": F.shiftright("_gap_end", 21)}
+    return (
+        with_preceding(
+            closers.withColumns(blocks),
+            {"_previous_id": "last_id"},
+            within=within,
+            blocks=list(blocks),
+            order_by="_gap_end",
+            combine=F.max,
+        )
+        .withColumn("_previous_id", F.coalesce("_previous_id", F.lit(-1)))
+        .where("_previous_id < _gap_end")
+        .selectExpr(
+            *within,
+            "_previous_id + 1 AS first_id",
+            "_gap_end AS last_id",
+            "try_subtract(_gap_end, _previous_id) AS n_missing",
+        )
+    )

@@ -1,0 +1,46 @@
+"""Creating a Spark session, and running independent actions on it side by side."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+# No result depends on these; they only make the jobs cheaper.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on the cluster that spark-submit names, or on `local_cores` threads."""
+    builder = SparkSession.builder.appName("tripstrata").config(map=SETTINGS)
+    if local_cores:
+        builder = (
+            builder.master(f"local[{local_cores}]")
+            .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.ui.showConsoleProgress", "false")
+        )
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once and return their results in order.
+
+    The tail of one job then overlaps the others instead of idling the cluster. If an action
+    fails, its error is raised only after the running ones have ended, so no write is left going
+    on behind the caller's back.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]

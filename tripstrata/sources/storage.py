@@ -1,0 +1,81 @@
+"""Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if the folder is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def publish(spark: SparkSession, finished: str, target: str) -> None:
+    """Give finished output its final name, which must still be free."""
+    file_system, source = _locate(spark, finished)
+    _, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(source, destination):
+        raise OSError(f"could not rename {finished} to {target}")
+
+
+@contextmanager
+def hidden_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside `parent` that Spark's readers skip; removed when the block ends."""
+    folder = f"{parent}/_incoming-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def session_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """A new folder inside `parent`; removed when the application ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def required_columns(spark: SparkSession, file_uri: str) -> set[str]:
+    """The columns that a Parquet file's footer declares to be never null.
+
+    Spark's reader reports every column as nullable, so the declaration is looked up directly.
+    """
+    jvm = spark._jvm
+    parquet = jvm.org.apache.parquet.hadoop
+    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
+    reader = parquet.ParquetFileReader.open(
+        parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    )
+    try:
+        fields = reader.getFileMetaData().getSchema().getFields()
+        return {field.getName() for field in fields if field.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()

@@ -1,0 +1,36 @@
+"""Scratch space that every executor can reach and that outlives any one of them."""
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripstrata.sources import storage
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`.
+
+    Where that is unset, a single-machine session gets a temporary folder. A cluster gets an
+    error, since its executors could not see one another's files.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(
+            configured or storage.session_folder(spark, tempfile.gettempdir(), "tripstrata")
+        )
+    return configured or context.getCheckpointDir()
+
+
+def new_workspace(spark: SparkSession, label: str) -> str:
+    """An empty folder in the shared scratch space, kept until the application ends."""
+    return storage.session_folder(spark, shared_folder(spark), label)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now into the shared scratch space and continue from there."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
