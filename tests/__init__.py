@@ -1,0 +1,5 @@
+"""Tests of tripstrata. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

@@ -1,6 +1,8 @@
 """Comparing a DataFrame with the result of a SQL statement, whatever the order of the rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,14 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(actual, pa.table(connection.sql(sql)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark ends up running for the DataFrame."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -26,6 +26,11 @@ def months_from(start: str, end: str) -> list[str]:
     return [f"{index // 12:04d}-{index % 12 + 1:02d}" for index in range(first, last + 1)]
 
 
+def month_label(month: str) -> str:
+    """The month as `yyyy-MM`, with a one-digit month padded. Raises ValueError if it is none."""
+    return months_from(month, month)[0]
+
+
 def _months_since_year_zero(label: str) -> int:
     parts = re.fullmatch(r"(?!0000)([0-9]{4})-(0?[1-9]|1[0-2])", label)
     if not parts:

@@ -1,41 +1,44 @@
 """Scoring how implausible a trip's times, distance and amounts are together.
 
-A 40-mile ride is ordinary and so is an 8-dollar fare; only together are they a fault. Each measure
-is put on a logarithmic scale and standardised, and measures that should move together are
-compared. Centres and spreads are medians and quartiles learned from the trips themselves, so the
-faults being looked for do not shift them and no limit is written down.
+A 40-mile ride is ordinary and so is an 8-dollar fare; only together are they a fault. The signals
+are the logarithms of the measures and of the ratios between measures that should move together.
+Their centres and spreads are medians and quartiles learned from the trips themselves, so the
+faults being looked for do not shift them and no limit has to be written down.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import ride_seconds, wait_seconds
+from tripstrata.operators.quantiles import count_column_values, percentile_rank, values_at_ranks
 from tripstrata.sources.dataset import read_table
 
-RELATED = (
-    ("reported_time", "ride_time"),
-    ("miles", "ride_time"),
-    ("fare", "miles"),
-    ("fare", "reported_time"),
-    ("pay", "fare"),
-    ("pay", "miles"),
-    ("sales_tax", "fare"),
-    ("fund_levy", "sales_tax"),
-)
+RATIOS = {
+    "reported_to_clock_time": ("reported_time", "ride_time"),
+    "speed": ("miles", "ride_time"),
+    "fare_per_mile": ("fare", "miles"),
+    "fare_per_minute": ("fare", "reported_time"),
+    "pay_share": ("pay", "fare"),
+    "pay_per_mile": ("pay", "miles"),
+    "tax_rate": ("tax", "fare"),
+    "levy_to_tax": ("levy", "tax"),
+}
 
 # The quartiles of a normal distribution are this many standard deviations apart.
 NORMAL_QUARTILE_RANGE = 1.349
 # Keeps a signal that is almost always the same from making a tiny deviation look huge.
 MIN_SPREAD = 0.1
+# Quartiles are found on a grid with this many steps per unit of the logarithm.
+GRID_STEPS = 64
 
 
 def score_anomalies(records: DataFrame) -> DataFrame:
     """Every trip's `anomaly_score`, the `main_signal` behind it, and `n_signals` available.
 
     The score is the root mean square of the signals in robust standard deviations: about 1 for
-    an ordinary trip, and 0 if all its measures are missing.
+    an ordinary trip, and 0 if all its measures are missing. One pass learns and one scores.
     """
     measures = {
         "wait": wait_seconds(),
@@ -44,42 +47,52 @@ def score_anomalies(records: DataFrame) -> DataFrame:
         "miles": F.col("trip_miles"),
         "fare": F.col("base_passenger_fare"),
         "pay": F.col("driver_pay"),
-        "sales_tax": F.col("sales_tax"),
-        "fund_levy": F.col("bcf"),
+        "tax": F.col("sales_tax"),
+        "levy": F.col("bcf"),
     }
-    levels = _standardise(records, {name: _signed_log(value) for name, value in measures.items()})
-    gaps = {f"{a}_against_{b}": F.col(a) - F.col(b) for a, b in RELATED}
-    names = [*measures, *gaps]
-
-    n_signals = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
-    squares = F.expr(" + ".join(f"coalesce({name} * {name}, 0)" for name in names))
-    strongest = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in names)
+    names = [*measures, *RATIOS]
+    signals = (
+        records.select("record_id", *[value.alias(name) for name, value in measures.items()])
+        .withColumns({name: _signed_log(name) for name in measures})
+        .withColumns({name: F.expr(f"{top} - {bottom}") for name, (top, bottom) in RATIOS.items()})
+    )
+    deviations = {
+        name: F.expr(f"abs({name} - {centre!r}D) / {spread!r}D")
+        for name, (centre, spread) in _learn_scales(signals, names).items()
+    }
+    n_signals = " + ".join(f"int({name} IS NOT NULL)" for name in names)
+    squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in names)
+    by_value = " ".join(f"WHEN {name} THEN '{name}'" for name in names)
     return (
-        _standardise(levels, gaps)
-        .withColumn("largest", F.greatest(*map(F.abs, names)))
-        .select(
+        signals.withColumns(deviations)
+        .withColumns({"largest": F.greatest(*names), "n_signals": F.expr(n_signals)})
+        .selectExpr(
             "record_id",
-            F.sqrt(squares / F.greatest(n_signals, F.lit(1))).alias("anomaly_score"),
-            F.expr(f"CASE largest {strongest} END").alias("main_signal"),
-            n_signals.alias("n_signals"),
+            f"sqrt(({squares}) / greatest(n_signals, 1)) AS anomaly_score",
+            f"CASE largest {by_value} END AS main_signal",
+            "n_signals",
         )
     )
 
 
-def _signed_log(value: Column) -> Column:
-    """Logarithmic in both directions and null for NaN; infinity becomes merely very large."""
-    number = F.nanvl(value.cast("double"), F.lit(None))
-    return F.signum(number) * F.least(F.log1p(100 * F.abs(number)), F.lit(1000.0))
+def _signed_log(name: str) -> Column:
+    """Logarithmic from a hundredth up, in both directions. NaN is null; infinity is just large."""
+    return F.expr(f"nanvl(signum({name}), NULL) * least(log1p(100 * abs(double({name}))), 1000)")
 
 
-def _standardise(rows: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
-    """Add each signal in robust standard deviations from its median, learned in one pass."""
-    quartiles = [F.percentile_approx(signal, [0.25, 0.5, 0.75], 1000) for signal in signals.values()]
-    scaled = {}
-    for (name, signal), learned in zip(signals.items(), rows.agg(*quartiles).first()):
-        low, median, high = learned or (0.0, 0.0, 0.0)
-        scaled[name] = (signal - median) / max((high - low) / NORMAL_QUARTILE_RANGE, MIN_SPREAD)
-    return rows.withColumns(scaled)
+def _learn_scales(signals: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """The median and robust standard deviation of each signal that has any value."""
+    on_grid = {name: F.expr(f"int(rint({name} * {GRID_STEPS}))") for name in names}
+    ranks = {f"p{percent}": percentile_rank(percent) for percent in (25, 50, 75)}
+    histogram = count_column_values(signals, on_grid)
+    quartiles = values_at_ranks(histogram, "value", ranks, within=["column_name"])
+    return {
+        row.column_name: (
+            row.p50 / GRID_STEPS,
+            max((row.p75 - row.p25) / GRID_STEPS / NORMAL_QUARTILE_RANGE, MIN_SPREAD),
+        )
+        for row in quartiles.where("n_values > 0").collect()
+    }
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

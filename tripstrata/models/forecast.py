@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.reports.demand import count_daily_pickups, unbroken_series
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import read_tables
 from tripstrata.sources.workspace import checkpoint
 
 HALF_LIFE_DAYS = 35
@@ -88,5 +88,5 @@ def zone_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 7, 25)
 ) -> DataFrame:
     """Each zone's forecast for the last staged week, beside what really happened."""
-    trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    trips, zones = read_tables(spark, data_dir, "trips", "zones")
     return forecast_pickups(trips, zones, first_day)

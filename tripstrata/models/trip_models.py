@@ -13,7 +13,7 @@ from tripstrata.functions.clock import seconds_between, wait_seconds
 from tripstrata.functions.values import clean_code, finite, is_set
 from tripstrata.models.additive import fit_additive
 from tripstrata.operators.zones import with_zone_columns
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import read_tables
 
 FIRST_SCORED_MONTH = "2025-06"
 
@@ -110,20 +110,16 @@ def predict_tips(
     return paid.where(~is_history).select("record_id", "tipped", probability)
 
 
-def _trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
-
-
 def ride_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and reported ride seconds for the newest months."""
-    return predict_ride_times(*_trips_and_zones(spark, data_dir))
+    return predict_ride_times(*read_tables(spark, data_dir, "trips", "zones"))
 
 
 def on_scene_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated arrival gaps for trips without an arrival time, with a holdout to judge them."""
-    return impute_arrivals(*_trips_and_zones(spark, data_dir))
+    return impute_arrivals(*read_tables(spark, data_dir, "trips", "zones"))
 
 
 def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's probability of a tip in the newest months, beside whether it got one."""
-    return predict_tips(*_trips_and_zones(spark, data_dir))
+    return predict_tips(*read_tables(spark, data_dir, "trips", "zones"))

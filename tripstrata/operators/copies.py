@@ -11,6 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def timestamps_first(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Grouping columns in the order that sorts fastest.
+
+    Spark sorts in order to aggregate text or whole rows. Led by a nearly unique timestamp, the
+    sort rarely has to compare any other column.
+    """
+    types = dict(rows.dtypes)
+    return sorted(columns, key=lambda name: not types.get(name, "").startswith("timestamp"))
+
+
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **aggregates: Column
 ) -> DataFrame:
@@ -19,7 +29,7 @@ def latest_per_key(
     `aggregates` are computed over all the key's rows, and add or replace columns.
     """
     others = [name for name in rows.columns if name not in (*key, *order_by, *aggregates)]
-    winners = rows.groupBy(*key).agg(
+    winners = rows.groupBy(*timestamps_first(rows, key)).agg(
         F.max(F.struct(*order_by, *others)).alias("_winner"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )

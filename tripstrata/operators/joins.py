@@ -1,4 +1,4 @@
-"""Join helpers: measured broadcasts, and matching in which null equals null."""
+"""Join helpers: measured broadcasts, null-safe matching, and the splitting of hot keys."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.values import quoted
+from tripstrata.sources.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+ROWS_PER_SLICE = 100_000
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -36,6 +38,46 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def join_with_hot_keys(
+    tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The inner join of file scans in which a key may repeat any number of times.
+
+    Spark splits skewed partitions only between two tables. Here a key's rows are cut into slices
+    in each table where it is hot, and every combination of slices is joined on its own. A thin
+    sample of the keys decides the number of slices, which affects the speed but not the result.
+    """
+    keys = list(keys)
+    slices = [f"_slice{index}" for index in range(len(tables))]
+    fraction = min(100 / rows_per_slice, 1.0)
+    sampled = union_all(
+        table.select(*keys, F.lit(1).alias(name)).sample(fraction, seed=0)
+        for name, table in zip(slices, tables)
+    )
+    hot = checkpoint(
+        sampled.groupBy(*keys)
+        .agg(*[F.ceil(F.count(name) / (fraction * rows_per_slice)).alias(name) for name in slices])
+        .where(" OR ".join(f"{name} > 1" for name in slices))
+    )
+    if not hot.isEmpty():
+        hot = broadcast_if_small(hot)
+        tables = [_sliced(table, hot, keys, own) for own, table in zip(slices, tables)]
+        keys += slices
+    return reduce(lambda wide, table: wide.join(table, keys), tables).drop(*slices)
+
+
+def _sliced(table: DataFrame, hot: DataFrame, keys: list[str], own: str) -> DataFrame:
+    """Put each row in one slice of its own table, and copy it to every slice of the others."""
+    # Equal rows must spread too, so the slice follows from the row's place in the scan, which a
+    # retried task finds again.
+    rows = table.withColumn("_place", F.monotonically_increasing_id()).join(hot, keys, "left")
+    for name in hot.drop(*keys).columns:
+        count = f"greatest({name}, 1)"
+        choice = f"pmod(_place, {count})" if name == own else f"explode(sequence(0, {count} - 1))"
+        rows = rows.withColumn(name, F.expr(choice))
+    return rows.drop("_place")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

@@ -1,57 +1,81 @@
-"""Weighted PageRank, iterated until its error is provably small."""
+"""Weighted PageRank by block Jacobi iteration.
 
+Nodes are hashed into blocks of a bounded number of edges. In each pass, Spark sums what flows
+into every node from other blocks, and one task per block settles the flow along the block's own
+edges. A huge graph thus advances like ordinary power iteration, while a small one is done in a
+single pass instead of dozens of tiny jobs.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.sources.workspace import checkpoint
 
-STEPS_PER_CHECKPOINT = 8
+EDGES_PER_BLOCK = 2_000_000
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    edges_per_block: int = EDGES_PER_BLOCK,
+) -> DataFrame:
     """Each `node`'s `score`, from distinct edges (`source`, `target`) with a positive `weight`.
 
     A walker follows an edge with probability `damping`, chosen by weight, and otherwise jumps to
-    any node; from a node without edges it always jumps. Jumps give every node the same amount.
-    The size of that amount only scales the solution, so it is held fixed for several steps at a
-    time, which then run as one job. The scores' absolute errors sum to at most `tolerance`.
+    any node; from a node without edges it always jumps. Jumps bring every node the same amount,
+    which only scales the solution, so it is fixed here and the scores are normalised at the end.
+    Their absolute errors sum to at most `tolerance`.
     """
-    links = checkpoint(_transitions(edges, damping))
-    scores = links.where("source = target").select("source", F.lit(1.0).alias("score"))
-    n_nodes = scores.count()
-    jump, mass, error = 1 - damping, 1.0, float("inf")
-    while n_nodes and error > tolerance:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _step(links, scores, jump)
-        scores = checkpoint(scores)
-        mass, mass_before, moved = scores.selectExpr(
-            "sum(score)", "sum(before)", "sum(abs(score - before))"
-        ).first()
-        error = 2 * damping / (1 - damping) * moved / mass
-        followed_share = (mass - jump * n_nodes) / mass_before
-        jump = (1 - followed_share) * mass / n_nodes
-    return scores.select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
-
-
-def _transitions(edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge's `chance`, with a loop at every node so that none drops out of a step."""
-    loops = edges.select(F.explode(F.array("source", "target")).alias("source")).select(
-        "source", F.col("source").alias("target"), F.lit(0).alias("weight")
-    )
-    merged = edges.unionByName(loops).groupBy("source", "target").agg(F.sum("weight").alias("w"))
+    n_blocks = max(math.ceil(edges.count() / edges_per_block), 1)
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chance = F.coalesce(damping * F.col("w") / F.col("outflow"), F.lit(0.0))
-    return merged.join(outflow, "source", "left").select("source", "target", chance.alias("chance"))
-
-
-def _step(links: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    # Scores leave a step partitioned by node, as the next join needs them: one shuffle per step.
-    return (
-        links.join(scores.hint("shuffle_hash"), "source")
-        .groupBy("target")
-        .agg(
-            F.expr(f"sum(chance * score) + {jump!r}D").alias("score"),
-            F.expr("max(score) FILTER (WHERE source = target)").alias("before"),
+    chance = damping * F.col("weight") / F.col("outflow")
+    links = checkpoint(edges.join(outflow, "source").select("source", "target", chance.alias("chance")))
+
+    block = {end: F.pmod(F.xxhash64(end), F.lit(n_blocks)) for end in ("source", "target")}
+    inner = links.where(block["source"] == block["target"])
+    crossing = links.where(block["source"] != block["target"])
+    nodes = links.selectExpr("explode(array(source, target)) AS source").distinct()
+
+    def with_inflow(scores: DataFrame) -> DataFrame:
+        sent = crossing.join(scores, "source").selectExpr("target AS source", "chance * score AS amount")
+        received = sent.groupBy("source").agg(F.sum("amount").alias("inflow"))
+        inflow = F.coalesce("inflow", F.lit(0.0)) + (1 - damping)
+        return scores.join(received, "source", "left").withColumn("inflow", inflow)
+
+    state = with_inflow(nodes.withColumn("score", F.lit(1.0)))
+    schema = state.selectExpr("source", "score", "inflow AS assumed").schema.toNullable()
+    while True:
+        work = inner.unionByName(state.selectExpr("source AS target", "inflow"), True)
+        settled = work.groupBy(block["target"]).applyInArrow(_block_solver(damping), schema)
+        scores = checkpoint(settled)
+        state = with_inflow(scores)
+        mass, mismatch = state.selectExpr("sum(score)", "sum(abs(inflow - assumed))").first()
+        if not mass or 2 * mismatch / (1 - damping) <= tolerance * mass:
+            return scores.select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
+
+
+def _block_solver(damping: float):
+    """A function from a block's edges and inflows to its scores.
+
+    It is a closure so that it is shipped by value and executors need not import this package.
+    """
+    steps_to_full_precision = math.ceil(math.log(1e-16, damping))
+
+    def solve(block: pa.Table) -> pa.Table:
+        nodes, links = block.filter(block["inflow"].is_valid()), block.filter(block["inflow"].is_null())
+        source, target = (
+            pc.index_in(links[end], nodes["target"]).to_numpy() for end in ("source", "target")
         )
-        .withColumnRenamed("target", "source")
-    )
+        chance, inflow = links["chance"].to_numpy(), nodes["inflow"].to_numpy()
+        score = inflow
+        for _ in range(steps_to_full_precision):
+            score = inflow + np.bincount(target, chance * score[source], minlength=len(inflow))
+        return pa.table({"source": nodes["target"], "score": score, "assumed": inflow})
+
+    return solve

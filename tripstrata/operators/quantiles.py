@@ -36,6 +36,19 @@ def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("frequency"))
 
 
+def count_column_values(
+    rows: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """The histograms of several columns from one scan: `column_name`, `value`, `frequency`."""
+    cells = rows.select(*by, F.posexplode(F.array(*values.values())).alias("position", "value"))
+    # Grouping by position is cheaper than by name. The coalesce tells Spark that the name is
+    # never null, so that joins on it add no filter that would stop the histogram being shared.
+    name = F.coalesce(F.lit(list(values))[F.col("position")], F.lit(""))
+    return count_values(cells, cells.columns).select(
+        *by, name.alias("column_name"), "value", "frequency"
+    )
+
+
 def values_at_ranks(
     histogram: DataFrame,
     value: str,

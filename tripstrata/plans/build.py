@@ -131,13 +131,17 @@ def explore_month(
     drawn = draw_sample(month.with_trip_id(), size, id_column="trip_id", seed=seed)
     sample = checkpoint(drawn.select(F.col("sample_position").alias("trip_id"), *columns))
     tables = split_contexts(stamp(sample, run_date), FILE_ROW_KEY, contexts)
-    written = write_tables(spark, tables, f"{output_dir}/{SAMPLE_FOLDER}")
-    return Exploration(
-        n_rows=month.count(),
-        schema=month.describe(),
-        sample_profile=profile_nulls(sample, columns),
-        sample_build=_verify(spark, written, min(size, month.count()), columns),
+    written, profile, n_rows = run_together(
+        spark,
+        [
+            lambda: write_tables(spark, tables, f"{output_dir}/{SAMPLE_FOLDER}"),
+            lambda: checkpoint(profile_nulls(sample, columns)),
+            month.count,
+        ],
     )
+    logger.info("%s has %d rows of %s", input_path, n_rows, month.rows.schema.simpleString())
+    build = _verify(spark, written, min(size, n_rows), columns)
+    return Exploration(n_rows, month.describe(), profile, build)
 
 
 def _verify(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripstrata.layout import ROW_KEY, TRIP_COLUMNS, schema_of
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import agreed_rows
-from tripstrata.operators.joins import union_all
+from tripstrata.operators.joins import join_with_hot_keys, union_all
 from tripstrata.session import run_together
 from tripstrata.sources import storage
 from tripstrata.sources.dataset import read_stored_tables, read_table
@@ -57,7 +57,7 @@ def compact(tables: Mapping[str, DataFrame], ledger: DataFrame, output_dir: str)
 
 def context_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw tables joined back as they are; repeated keys multiply."""
-    return rejoin_contexts(read_stored_tables(spark, data_dir), ROW_KEY)
+    return join_with_hot_keys(list(read_stored_tables(spark, data_dir).values()), ROW_KEY)
 
 
 def raw_layer_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def _examine(
     """Decode a whole month before any of it is written. Returns its fault, or else the file."""
     try:
         file = MonthlyFile(spark, path, mergeSchema="true")
-        file.rows.write.format("noop").mode("append").save()
+        patchy = file.read_through()
     except (Py4JJavaError, PySparkException) as error:
         message = str(error)
         condition = next((name for name in UNREADABLE + INCONSISTENT if name in message), None)
@@ -97,8 +97,9 @@ def _examine(
     tolerated = ("widened", "absent", "unassigned") if allow_drift else ("widened",)
     changes = compare_layout(file.rows.schema, TRIP_SCHEMA)
     faults = [f"{c.column_name} is {c.change}" for c in changes if c.change not in tolerated]
+    if not allow_drift:
+        faults += [f"{name} is absent from some files" for name in sorted(patchy)]
     if faults:
         logger.warning("%s: %s", path, "; ".join(faults))
         return "rejected", None
-    logger.info("%s: %d rows", path, file.count())
     return None, file

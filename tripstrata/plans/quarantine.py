@@ -12,7 +12,7 @@ from tripstrata.operators.conform import conform
 from tripstrata.operators.zones import with_zone_columns
 from tripstrata.plans.ingest import count_months, key_for_writing
 from tripstrata.session import run_together
-from tripstrata.sources.dataset import RUN_DATE, read_table
+from tripstrata.sources.dataset import RUN_DATE, read_tables
 from tripstrata.sources.raw_layer import MonthlyTable, RawLayer
 from tripstrata.sources.workspace import new_workspace
 
@@ -80,6 +80,6 @@ def trip_destinations(layer: RawLayer) -> DataFrame:
 def quarantine_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all staged months with a quarantine, and list where every trip went."""
     layer = RawLayer(spark, new_workspace(spark, "raw"))
-    trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    trips, zones = read_tables(spark, data_dir, "trips", "zones")
     load_with_quarantine(trips, zones, layer, RUN_DATE)
     return trip_destinations(layer)

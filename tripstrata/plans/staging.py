@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.months import file_name, months_from
-from tripstrata.sources.dataset import read_table, small_table
+from tripstrata.sources.dataset import read_table, read_tables, small_table
 from tripstrata.sources.staging import StagingFolder
 from tripstrata.sources.workspace import new_workspace
 
@@ -75,5 +75,5 @@ def month_coverage(
     spark: SparkSession, data_dir: str, start: str = "2024-09", end: str = "2026-02"
 ) -> DataFrame:
     """Whether each month of a range is loaded, absent, cut short or ready to load."""
-    tables = [read_table(spark, data_dir, n) for n in ("staging_files", "loaded_months", "trips")]
+    tables = read_tables(spark, data_dir, "staging_files", "loaded_months", "trips")
     return report_coverage(*tables, start, end)

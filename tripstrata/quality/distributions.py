@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.values import finite
 from tripstrata.layout import AMOUNT_COLUMNS, CODE_COLUMNS, FLAG_COLUMNS, TRIP_COLUMNS
+from tripstrata.operators.joins import union_all
 from tripstrata.operators.profile import profile_distinct
-from tripstrata.operators.quantiles import count_values, medians
+from tripstrata.operators.quantiles import count_column_values, medians
 from tripstrata.operators.running import magnitude_block, with_preceding
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import read_table, small_table
 from tripstrata.sources.workspace import checkpoint
 
 NUMERIC_COLUMNS = ("trip_miles", "trip_time", *AMOUNT_COLUMNS)
@@ -22,7 +23,12 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -
 
     The table is read once; all the rest is computed from the histogram.
     """
-    histogram = checkpoint(_histogram(rows, {c: finite(c).cast("double") for c in columns}))
+    counted = count_column_values(rows, {name: finite(name).cast("double") for name in columns})
+    # An entry without a value keeps each column in the profile of an empty table.
+    placeholders = small_table(
+        rows.sparkSession, [(name, 0) for name in columns], "column_name string, frequency bigint"
+    )
+    histogram = checkpoint(union_all([counted, placeholders]))
     centres = medians(histogram, "value", within=["column_name"])
     # Deviations from the median keep the variance accurate for large values that lie close.
     deviation = F.col("value") - F.col("median")
@@ -52,7 +58,7 @@ def count_codes(
     Ranks are worked out over the distinct counts. A table of n rows has at most sqrt(2n) of
     those, however many distinct values a column has.
     """
-    counts = _histogram(rows, {name: F.col(name) for name in columns})
+    counts = count_column_values(rows, {name: F.col(name) for name in columns})
     column = Window.partitionBy("column_name")
     at_least_as_frequent = F.sum("n_codes").over(column.orderBy(F.desc("frequency")))
     table_rows = F.sum(F.col("frequency") * F.col("n_codes")).over(column)
@@ -74,7 +80,7 @@ def count_codes(
 def measure_drift(records: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each column between successive months."""
     values = {name: finite(name).cast("double") for name in columns}
-    histogram = checkpoint(_histogram(records, values, by=["source_month"]))
+    histogram = checkpoint(count_column_values(records, values, by=["source_month"]))
     pair = ["source_month", "column_name"]
     calendar = Window.partitionBy("column_name").orderBy("source_month")
     months = (
@@ -121,17 +127,6 @@ def measure_drift(records: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) ->
     )
 
 
-def _histogram(rows: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    """The `frequency` of each `column_name` and `value`, for several columns in one scan."""
-    cells = rows.select(*by, F.posexplode(F.array(*values.values())).alias("position", "value"))
-    # Grouping by position is cheaper than by name. The coalesce tells Spark that the name is
-    # never null, so that joins on it add no filter that would stop the histogram being shared.
-    name = F.coalesce(F.lit(list(values))[F.col("position")], F.lit(""))
-    return count_values(cells, cells.columns).select(
-        *by, name.alias("column_name"), "value", "frequency"
-    )
-
-
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, centre and spread of distance, time and every amount over all trips."""
     return profile_numbers(read_table(spark, data_dir, "trips"))

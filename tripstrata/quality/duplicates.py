@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import MICROS_PER_SECOND, epoch_micros
 from tripstrata.layout import ROUTE, TRIP_COLUMNS, TRIP_KEY
+from tripstrata.operators.copies import timestamps_first
 from tripstrata.operators.joins import union_all
 from tripstrata.operators.proximity import group_nearby
 from tripstrata.sources.dataset import read_table
@@ -22,11 +23,8 @@ CANDIDATE_KEYS = {
 
 def keep_first_deliveries(records: DataFrame) -> DataFrame:
     """One row per set of trips equal in all trip columns: the earliest, with `n_copies`."""
-    # Spark sorts for this aggregation. Led by a nearly unique column, the sort rarely has to
-    # compare any of the others.
-    columns = sorted(TRIP_COLUMNS, key=lambda name: name != "pickup_datetime")
     return (
-        records.groupBy(*columns)
+        records.groupBy(*timestamps_first(records, TRIP_COLUMNS))
         .agg(
             F.min(F.struct("source_month", "record_id")).alias("first"),
             F.count("*").alias("n_copies"),

@@ -12,7 +12,7 @@ from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import count_on_both_sides
 from tripstrata.operators.gaps import find_gaps, id_stretches
 from tripstrata.operators.joins import broadcast_if_small, union_all
-from tripstrata.sources.dataset import STORED_TABLES, read_table
+from tripstrata.sources.dataset import STORED_TABLES, read_stored_tables, read_table
 from tripstrata.sources.workspace import checkpoint
 
 
@@ -147,7 +147,8 @@ def _stack_keys(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def _read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in STORED_TABLES.values()}
+    stored = read_stored_tables(spark, data_dir)
+    return {STORED_TABLES[context]: table for context, table in stored.items()}
 
 
 def raw_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:

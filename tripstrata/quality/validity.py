@@ -7,7 +7,7 @@ from tripstrata.functions.clock import month_start, ride_seconds
 from tripstrata.functions.months import first_day
 from tripstrata.layout import ROUTE
 from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import read_table, read_tables
 
 TOLERATED_MISMATCH_SECONDS = 60
 _LARGEST_BIGINT = 2**63 - 1
@@ -86,5 +86,5 @@ def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup and drop-off zones that the zone table does not know."""
-    trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    trips, zones = read_tables(spark, data_dir, "trips", "zones")
     return find_unknown_zones(trips, zones)

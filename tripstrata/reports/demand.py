@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import day_of, epoch_hour
 from tripstrata.operators.running import with_preceding
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import read_table, read_tables
 
 
 def count_daily_pickups(trips: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def zone_demand_trend(
     last: date = date(2025, 7, 31),
 ) -> DataFrame:
     """Every zone's daily pickups as an unbroken series, with weekly comparisons."""
-    trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    trips, zones = read_tables(spark, data_dir, "trips", "zones")
     return trend_by_zone(trips, zones, first, last)
 
 

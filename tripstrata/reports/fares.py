@@ -13,6 +13,12 @@ from tripstrata.operators.copies import sole_rows
 from tripstrata.sources.dataset import read_stored_tables, read_table
 from tripstrata.sources.raw_layer import in_runs, latest_runs
 
+DAILY_SUMMARY_COLUMNS = {
+    "raw_dispatch_base": ["hvfhs_license_num"],
+    "raw_trip_time_location": ["pickup_datetime", "trip_miles"],
+    "raw_fare_payment": ["base_passenger_fare", "driver_pay"],
+}
+
 
 def roll_up_fares(records: DataFrame) -> DataFrame:
     """Every amount totalled by month, company and base, with subtotals and a grand total.
@@ -57,19 +63,14 @@ def summarise_days(tables: Mapping[str, DataFrame], ledger: DataFrame) -> DataFr
 
     A trip counts only if each of the three tables involved holds it exactly once.
     """
-    needed = {
-        "raw_dispatch_base": ["hvfhs_license_num"],
-        "raw_trip_time_location": [day_of("pickup_datetime").alias("pickup_date"), "trip_miles"],
-        "raw_fare_payment": ["base_passenger_fare", "driver_pay"],
-    }
     runs = latest_runs(ledger)
     parts = {
         name: sole_rows(in_runs(tables[name], runs).select(*ROW_KEY, *columns), ROW_KEY)
-        for name, columns in needed.items()
+        for name, columns in DAILY_SUMMARY_COLUMNS.items()
     }
     return (
         rejoin_contexts(parts, ROW_KEY)
-        .groupBy("pickup_date", "hvfhs_license_num")
+        .groupBy(day_of("pickup_datetime").alias("pickup_date"), "hvfhs_license_num")
         .agg(
             F.count("*").alias("n_trips"),
             total("trip_miles").alias("total_miles"),
@@ -92,4 +93,4 @@ def driver_pay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's daily totals from the stored raw tables, trusting only finished runs."""
     ledger = read_table(spark, data_dir, "loaded_months")
-    return summarise_days(read_stored_tables(spark, data_dir), ledger)
+    return summarise_days(read_stored_tables(spark, data_dir, DAILY_SUMMARY_COLUMNS), ledger)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.layout import ROUTE, schema_of
 from tripstrata.operators.profile import SKETCH_BITS
-from tripstrata.sources.dataset import read_if_present, read_table
+from tripstrata.sources.dataset import overwrite_partitions, read_if_present, read_table
 from tripstrata.sources.workspace import new_workspace
 
 SUMMARY_SCHEMA = (
@@ -18,16 +18,13 @@ def store_route_summaries(records: DataFrame, path: str) -> None:
 
     A new month is added by passing only its own trips.
     """
-    (
+    summaries = (
         records.dropna(subset=ROUTE)
         .select("hvfhs_license_num", "source_month", F.xxhash64(*ROUTE).alias("route"))
         .groupBy("hvfhs_license_num", "source_month")
         .agg(F.count("*").alias("n_trips"), F.hll_sketch_agg("route", SKETCH_BITS).alias("routes"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_month")
-        .parquet(path)
     )
+    overwrite_partitions(summaries, path, "source_month")
 
 
 def report_route_coverage(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tripstrata.layout import ROUTE
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.operators.quantiles import count_values, lower_middle, medians, values_at_ranks
 from tripstrata.operators.zones import with_zone_columns
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import read_table, read_tables
 from tripstrata.sources.workspace import checkpoint
 
 FREQUENT_SHARE = 0.0015
@@ -89,7 +89,7 @@ def tabulate_borough_flows(records: DataFrame, zones: DataFrame) -> DataFrame:
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent destinations of every pickup zone, with zone names."""
-    trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    trips, zones = read_tables(spark, data_dir, "trips", "zones")
     return rank_destinations(trips, zones)
 
 
@@ -105,5 +105,5 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly origin-destination matrix of the boroughs."""
-    trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    trips, zones = read_tables(spark, data_dir, "trips", "zones")
     return tabulate_borough_flows(trips, zones)

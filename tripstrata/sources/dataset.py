@@ -5,11 +5,13 @@ lists the tables.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripstrata.session import run_together
 from tripstrata.sources import storage
 
 # Queries pin their run dates so that their results are repeatable. Jobs default to today.
@@ -35,9 +37,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of the dataset, listed and opened side by side."""
+    return run_together(spark, [partial(read_table, spark, data_dir, name) for name in names])
+
+
+def read_stored_tables(
+    spark: SparkSession, data_dir: str, contexts: Iterable[str] = STORED_TABLES
+) -> dict[str, DataFrame]:
     """The raw tables of earlier runs, by context name."""
-    return {context: read_table(spark, data_dir, name) for context, name in STORED_TABLES.items()}
+    names = {context: STORED_TABLES[context] for context in contexts}
+    return dict(zip(names, read_tables(spark, data_dir, *names.values())))
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -52,6 +62,15 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(*paths).selectExpr(*columns)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace just the partitions that `rows` fall into, once the new files are complete.
+
+    Unlike an append, this is safe to repeat and never publishes what a crashed job left behind.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Metadata (months, files, column names) as a DataFrame that needs no Python worker."""
     declared = StructType.fromDDL(schema)

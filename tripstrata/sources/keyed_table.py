@@ -4,20 +4,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tripstrata.sources.dataset import read_if_present
+from tripstrata.functions.clock import day_of
+from tripstrata.sources.dataset import overwrite_partitions, read_if_present
 
 
 def by_month(moment: str) -> Column:
     """A period number such as 202503; 0 for a null timestamp."""
-    day = F.col(moment).cast("date")
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+    return F.coalesce(F.year(day_of(moment)) * 100 + F.month(day_of(moment)), F.lit(0))
 
 
 def by_year(moment: str) -> Column:
     """A period number such as 2025; 0 for a null timestamp."""
-    return F.coalesce(F.year(F.col(moment).cast("date")), F.lit(0))
+    return F.coalesce(F.year(day_of(moment)), F.lit(0))
+
+
+def by_source_month() -> Column:
+    """A period number such as 202503; 0 for a label that is no month."""
+    return F.expr("coalesce(try_cast(replace(source_month, '-', '') AS INT), 0)")
 
 
 class KeyedTable:
@@ -33,36 +38,33 @@ class KeyedTable:
         self.schema = schema
         self.period = period
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        return self._partitions().drop("period")
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        """The periods that `rows` fall into."""
+        return [period for (period,) in rows.select(self.period).distinct().collect()]
 
-    def read_near(self, incoming: DataFrame) -> DataFrame:
-        """The stored rows of every period in which `incoming` has a row."""
-        periods = [period for (period,) in incoming.select(self.period).distinct().collect()]
-        return self._partitions().where(F.col("period").isin(periods)).drop("period")
+    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given periods, or of all; none before the first write."""
+        rows = read_if_present(self.spark, self.path, StructType([*self.schema]).add("period", "integer"))
+        if periods is not None:
+            rows = rows.where(F.col("period").isin(list(periods)))
+        return rows.drop("period")
 
-    def write(self, rows: DataFrame, subfolders: Sequence[str] = ()) -> None:
-        """Replace the periods, or only the `subfolders` within them, that `rows` fall into.
+    def write(self, rows: DataFrame) -> None:
+        """Replace the periods that `rows` fall into."""
+        overwrite_partitions(self._placed(rows), self.path, "period")
 
-        Old files give way only once the new ones are complete. Rebalancing splits a large
-        period over many tasks and gathers a small one into a single file.
-        """
-        placed = rows.select(*self.schema.names, self.period.alias("period"))
-        (
-            placed.hint("rebalance", "period")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period", *subfolders)
-            .parquet(self.path)
-        )
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Append to a table with a `batch_id` column. A repeated batch replaces its own rows."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(self._placed(numbered), self.path, "period", "batch_id")
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Store `combine(stored rows of the touched periods, incoming)` in their place."""
-        self.write(combine(self.read_near(incoming), incoming))
+        self.write(combine(self.read(self.periods_of(incoming)), incoming))
 
-    def _partitions(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField("period", IntegerType())])
-        return read_if_present(self.spark, self.path, schema)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing spreads a large period over many tasks and gives a small one a single file.
+        placed = rows.select(*self.schema.names, self.period.alias("period"))
+        return placed.hint("rebalance", "period")

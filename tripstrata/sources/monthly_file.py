@@ -1,12 +1,13 @@
 """One published month: a Parquet file, or a folder of files that follow in path order."""
 
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, compress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.functions.values import quoted
 from tripstrata.sources import storage
 from tripstrata.sources.dataset import small_table
 
@@ -25,13 +26,13 @@ class MonthlyFile:
 
     @cached_property
     def _rows_per_file(self) -> dict[str, int]:
-        """One count per file, in path order. No data column is read for it."""
-        counts = self.rows.groupBy(_FILE).count().collect()
-        return dict(sorted(counts, key=lambda entry: unquote(entry[0])))
+        """One count per file. No data column is read for it."""
+        return dict(self.rows.groupBy(_FILE).count().collect())
 
     @property
     def _first_ids(self) -> dict[str, int]:
-        return dict(zip(self._rows_per_file, accumulate(self._rows_per_file.values(), initial=0)))
+        files = sorted(self._rows_per_file, key=unquote)
+        return dict(zip(files, accumulate(map(self._rows_per_file.get, files), initial=0)))
 
     def count(self) -> int:
         """The number of rows."""
@@ -53,15 +54,32 @@ class MonthlyFile:
 
     def describe(self) -> DataFrame:
         """One row per column: position from 1, name, type and declared nullability."""
-        files = self.rows.inputFiles()
-        required = storage.required_columns(self.spark, min(files))
+        nullable = storage.declared_columns(self.spark, min(self.rows.inputFiles()))
         columns = [
-            (ordinal, name, data_type, name not in required)
+            (ordinal, name, data_type, nullable.get(name, True))
             for ordinal, (name, data_type) in enumerate(self.rows.dtypes, start=1)
         ]
         schema = "ordinal int, column_name string, data_type string, nullable boolean"
         return small_table(self.spark, columns, schema)
 
+    def read_through(self) -> set[str]:
+        """Decode every value, raising Spark's error if one is unreadable.
+
+        Returns the columns that some of the month's files lack. Spark reads those as null, so
+        the footer of each file in which a column is unusually empty is looked up.
+        """
+        filled = F.array(*[F.count(quoted(name)) for name in self.rows.columns])
+        files = self.rows.groupBy(_FILE).agg(F.count("*"), filled).collect()
+        self._rows_per_file = {path: n_rows for path, n_rows, _ in files}
+        used = {path: set(compress(self.rows.columns, counts)) for path, _, counts in files}
+        used_anywhere = set().union(*used.values())
+        return {
+            name
+            for path, own in used.items()
+            if own != used_anywhere
+            for name in used_anywhere - storage.declared_columns(self.spark, path).keys()
+        }
+
     def _positioned(self, scan: DataFrame) -> DataFrame:
         if len(self.rows.inputFiles()) <= 1:
             return scan.select(F.col(_ROW_IN_FILE).alias("trip_id"), "*")

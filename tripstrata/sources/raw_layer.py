@@ -22,7 +22,7 @@ from tripstrata.operators.contexts import rejoin_contexts, require_valid_context
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.session import run_together
 from tripstrata.sources import storage
-from tripstrata.sources.dataset import read_if_present, small_table
+from tripstrata.sources.dataset import overwrite_partitions, read_if_present, small_table
 
 # issued_at is the publication time of a republished edition, and null for a first edition.
 LEDGER_SCHEMA = schema_of(*RUN_KEY, "finished_at", "issued_at")
@@ -90,7 +90,8 @@ class MonthlyTable:
         held = {month: folder for month, folder in self._folders().items() if month in months}
         writes = [partial(self._overwrite, rows, month, folder) for month, folder in held.items()]
         if len(held) < len(months):
-            writes.append(partial(self._add, rows.where(~F.col("source_month").isin(*held))))
+            new_rows = rows.where(~F.col("source_month").isin(*held))
+            writes.append(partial(overwrite_partitions, new_rows, self.path, *RUN_KEY))
         run_together(self.spark, writes)
 
     def _folders(self) -> dict[str, str]:
@@ -102,11 +103,6 @@ class MonthlyTable:
                 folders[month] = f"{self.path}/{name}"
         return folders
 
-    def _add(self, rows: DataFrame) -> None:
-        # Unlike an append, this never publishes task output that a crashed job left behind.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*RUN_KEY).parquet(self.path)
-
     def _overwrite(self, rows: DataFrame, month: str, folder: str) -> None:
         own_rows = rows.where(F.col("source_month") == month).drop("source_month")
         writer = own_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

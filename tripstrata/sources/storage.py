@@ -63,8 +63,8 @@ def session_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
-def required_columns(spark: SparkSession, file_uri: str) -> set[str]:
-    """The columns that a Parquet file's footer declares to be never null.
+def declared_columns(spark: SparkSession, file_uri: str) -> dict[str, bool]:
+    """The columns in a Parquet file's footer, each with whether it may be null.
 
     Spark's reader reports every column as nullable, so the declaration is looked up directly.
     """
@@ -76,6 +76,6 @@ def required_columns(spark: SparkSession, file_uri: str) -> set[str]:
     )
     try:
         fields = reader.getFileMetaData().getSchema().getFields()
-        return {field.getName() for field in fields if field.getRepetition().name() == "REQUIRED"}
+        return {field.getName(): field.getRepetition().name() != "REQUIRED" for field in fields}
     finally:
         reader.close()

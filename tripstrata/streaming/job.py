@@ -31,7 +31,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, landing_dir: str, job_dir: str):
         self.spark = spark
         self.landing_dir = landing_dir
-        self.checkpoint_dir = f"{job_dir}/checkpoint"
+        self.job_dir = job_dir
         self.output_dir = f"{job_dir}/output"
 
     def arrivals(self) -> DataFrame:
@@ -48,7 +48,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the given trigger, such as `processingTime="5 minutes"`."""
-        writer = self.writer().option("checkpointLocation", self.checkpoint_dir)
+        writer = self.writer().option("checkpointLocation", f"{self.job_dir}/checkpoint")
         return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:

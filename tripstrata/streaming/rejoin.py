@@ -1,54 +1,60 @@
-"""Joining two contexts while their rows arrive on separate streams."""
+"""Joining contexts while their rows arrive on separate streams."""
+
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tripstrata.layout import CONTEXTS, ROW_KEY, schema_of
-from tripstrata.operators.contexts import rejoin_contexts
-from tripstrata.sources.dataset import read_if_present
+from tripstrata.operators.joins import join_with_hot_keys, union_all
+from tripstrata.session import run_together
+from tripstrata.sources.keyed_table import KeyedTable, by_source_month
 from tripstrata.streaming.job import StreamJob, watch
 
-# Join state on disk, in one store per partition, unless the session says otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
 
 class ContextRejoinStream(StreamJob):
-    """Appends each pair of time and fare rows as soon as both have landed.
+    """Appends each pair of time and fare rows in the batch that brings the later of the two.
 
     Each context lands in the subfolder named after its raw table. A partner, or a repeat of one,
-    may come after any delay, so every row stays in the join's state: give each long period of
-    loads a job folder of its own.
+    may come after any delay, so no row can ever be forgotten. A stream-stream join would hold
+    them all in its state store; here they wait in Parquet, and a batch reads only its own months.
     """
 
     contexts = ("raw_trip_time_location", "raw_fare_payment")
 
-    def writer(self) -> DataStreamWriter:
-        streams = {
-            name: watch(self.spark, f"{self.landing_dir}/{name}", schema_of(*ROW_KEY, *CONTEXTS[name]))
+    def _table(self, path: str, *contexts: str) -> KeyedTable:
+        columns = [column for context in contexts for column in CONTEXTS[context]]
+        schema = schema_of(*ROW_KEY, *columns).add("batch_id", "long")
+        return KeyedTable(self.spark, path, schema, by_source_month())
+
+    @cached_property
+    def pairs(self) -> KeyedTable:
+        return self._table(self.output_dir, *self.contexts)
+
+    def arrivals(self) -> DataFrame:
+        return union_all(
+            watch(
+                self.spark, f"{self.landing_dir}/{name}", schema_of(*ROW_KEY, *CONTEXTS[name])
+            ).withColumn("context", F.lit(name))
             for name in self.contexts
-        }
-        pairs = rejoin_contexts(streams, ROW_KEY)
-        return pairs.writeStream.format("parquet").option("path", self.output_dir)
-
-    def start(self, **trigger) -> StreamingQuery:
-        conf = self.spark.conf
-        if any(conf.get(name, None) for name in STATE_SETTINGS):
-            return super().start(**trigger)
-        # A query copies the session's settings when it starts.
-        for name, value in STATE_SETTINGS.items():
-            conf.set(name, value)
-        try:
-            return super().start(**trigger)
-        finally:
-            for name in STATE_SETTINGS:
-                conf.unset(name)
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep the batch's rows, and append the pairs that at least one of them is part of."""
+        periods = self.pairs.periods_of(batch)
+
+        def receive(context: str) -> DataFrame:
+            received = self._table(f"{self.job_dir}/received/{context}", context)
+            received.write_batch(batch.where(F.col("context") == context), batch_id)
+            return received.read(periods).withColumnRenamed("batch_id", f"{context}_batch")
+
+        sides = run_together(self.spark, [partial(receive, name) for name in self.contexts])
+        is_new = F.greatest(*[f"{context}_batch" for context in self.contexts]) == batch_id
+        self.pairs.write_batch(join_with_hot_keys(sides, ROW_KEY).where(is_new), batch_id)
+
+    def writer(self) -> DataStreamWriter:
+        return self.arrivals().writeStream.foreachBatch(self.apply)
 
     def read(self) -> DataFrame:
-        columns = [column for name in self.contexts for column in CONTEXTS[name]]
-        return read_if_present(self.spark, self.output_dir, schema_of(*ROW_KEY, *columns))
+        return self.pairs.read().drop("batch_id")

@@ -29,11 +29,10 @@ class DedupeStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append one row for each key of the batch that no earlier batch has passed on."""
-        seen = self.table.read_near(batch).where(F.col("batch_id") < batch_id).select(*TRIP_KEY)
-        unseen = null_safe_join(
-            latest_per_key(batch, TRIP_KEY, ["record_id"]), seen, TRIP_KEY, "left_anti"
-        )
-        self.table.write(unseen.withColumn("batch_id", F.lit(batch_id)), subfolders=["batch_id"])
+        nearby = self.table.read(self.table.periods_of(batch))
+        seen = nearby.where(F.col("batch_id") < batch_id).select(*TRIP_KEY)
+        offered = latest_per_key(batch, TRIP_KEY, ["record_id"])
+        self.table.write_batch(null_safe_join(offered, seen, TRIP_KEY, "left_anti"), batch_id)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals().writeStream.foreachBatch(self.apply)
