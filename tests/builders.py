@@ -48,7 +48,8 @@ def trip(**changes) -> dict:
         "trip_miles": 3.0,
         "trip_time": 900,
     }
-    return ordinary | dict.fromkeys(AMOUNT_COLUMNS, 1.0) | dict.fromkeys(FLAG_COLUMNS, "N") | changes
+    amounts, flags = dict.fromkeys(AMOUNT_COLUMNS, 1.0), dict.fromkeys(FLAG_COLUMNS, "N")
+    return ordinary | amounts | flags | changes
 
 
 def arrow(rows: list[dict], schema: StructType) -> pa.Table:
@@ -67,7 +68,9 @@ def numbered(trips: list[dict], first_id: int = 0) -> list[dict]:
     ]
 
 
-def records(spark: SparkSession, trips: list[dict], schema: StructType = RECORD_SCHEMA) -> DataFrame:
+def records(
+    spark: SparkSession, trips: list[dict], schema: StructType = RECORD_SCHEMA
+) -> DataFrame:
     return frame(spark, numbered(trips), schema)
 
 
@@ -112,6 +115,7 @@ MOMENTS = [
 ]
 SHIFTS = [0, 0, 0, 0.000001, -1.8, 1.2, 30, 30.000001, 61, 900, 6 * 3600, 3 * 86400, -500]
 BASES = ["B1", "B1", "B1", "b1", " B1 ", "B2", "B3", "", " ", "~", "a|b", "Ü1", "～", "😀", None]
+FLAGS = ["Y", "N", "y", " Y ", "\tY", "", None]
 NUMBERS = [0.0, -0.0, 0.25, 1.0, 2.5, 4.0, 19.75, 80.0, 150.5, -3.5, 1e9, nan, inf, -inf, None]
 
 
@@ -138,7 +142,7 @@ def awkward_trips(draw: random.Random, count: int) -> list[dict]:
                 "dolocationid": draw.choice([1, 1, 1, 2, 3, 4, 5, 0, 999, None]),
                 "trip_time": draw.choice([0, -5, 15, 60, 61, 900, 961, 4000, 14400, 2**40, None]),
                 **{name: draw.choice(NUMBERS) for name in ("trip_miles", *AMOUNT_COLUMNS)},
-                **{name: draw.choice(["Y", "N", "y", " Y ", "\tY", "", None]) for name in FLAG_COLUMNS},
+                **{name: draw.choice(FLAGS) for name in FLAG_COLUMNS},
             }
         )
     return trips
@@ -151,10 +155,14 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     def as_records(trips: list[dict], months: list[str]) -> list[dict]:
         ids = [-(2**63), 2**63 - 1, *draw.sample(range(-200_000, 200_000), len(trips) // 2)]
         ids += [draw.getrandbits(62) for _ in range(len(trips) - len(ids))]
-        return [t | {"record_id": i, "source_month": draw.choice(months)} for t, i in zip(trips, ids)]
+        return [
+            row | {"record_id": record_id, "source_month": draw.choice(months)}
+            for row, record_id in zip(trips, ids)
+        ]
 
     trips = as_records(awkward_trips(draw, 1200), MONTHS * 3 + ODD_MONTHS)
-    resent = [row for row in trips if row["source_month"] == "2025-02"] * 2 + awkward_trips(draw, 60)
+    february = [row for row in trips if row["source_month"] == "2025-02"]
+    resent = february * 2 + awkward_trips(draw, 60)
     reissued = [
         row | {"issued_at": draw.choice(MOMENTS[:3])}
         for row in as_records(resent, ["2025-02"] * 9 + ["2030-01", "", ODD_MONTHS[-1]])
@@ -174,7 +182,8 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     for position, (context, name) in enumerate(STORED_TABLES.items()):
         rows = []
         for month, day in runs[:position] + runs[position + (position == 3) :]:
-            ids = [i for i in [*range(-2, 200), 2**45, 2**45 + 1] if 60 < i < 140 or draw.random() < 0.9]
+            candidates = [*range(-2, 200), 2**45, 2**45 + 1]
+            ids = [i for i in candidates if 60 < i < 140 or draw.random() < 0.9]
             keys = [{"trip_id": i, "source_month": month, "processed_date": day} for i in ids]
             keys += draw.sample(keys, 8)
             rows += [row | key for row, key in zip(awkward_trips(draw, len(keys)), keys)]

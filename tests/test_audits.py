@@ -1,5 +1,7 @@
 """Audits find faults that are made up for the test, and only those."""
 
+from math import nan
+
 from pyspark.sql import functions as F
 
 from tests.builders import frame, records, trip
@@ -14,7 +16,7 @@ from tripstrata.sources.dataset import read_table
 
 def keyed_months(spark, months):
     rows = [
-        trip(trip_id=i, processed_date="20260308", source_month=month, tolls=None, tips=float("nan"))
+        trip(trip_id=i, processed_date="20260308", source_month=month, tolls=None, tips=nan)
         for month in months
         for i in range(3)
     ]

@@ -56,7 +56,7 @@ def test_monthly_samples_have_exact_sizes_and_weights(spark, data_dir):
 
 def test_the_sampled_null_profile_is_exact_for_a_small_table(spark, data_dir):
     rows = read_rows(data_dir, "trips")
-    profile = sample_null_profile(spark, data_dir).select("column_name", "sample_rows", "null_count")
+    profile = sample_null_profile(spark, data_dir).drop("dtype", "null_pct")
     expected = [(name, len(rows), len(rows) - len(present(rows, name))) for name in TRIP_COLUMNS]
     assert profile.collect() == expected
 
@@ -107,7 +107,8 @@ def test_route_counts_are_within_five_percent(spark, data_dir):
     report = route_coverage.running_distinct_routes(spark, data_dir).collect()
     assert {row[:2]: row.n_trips for row in report} == {k: len(v) for k, v in served.items()}
     for company, month, _, month_routes, routes_to_date in report:
-        so_far = {r for (c, m), routes in served.items() if c == company and m <= month for r in routes}
+        earlier = [routes for (c, m), routes in served.items() if c == company and m <= month]
+        so_far = set().union(*earlier)
         assert month_routes == pytest.approx(len(set(served[company, month])), rel=0.05)
         assert routes_to_date == pytest.approx(len(so_far), rel=0.05)
 

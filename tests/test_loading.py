@@ -181,7 +181,8 @@ def test_a_snapshot_without_rows_still_replaces_its_day(spark, tmp_path, three_m
 
 def test_late_rows_join_their_day_once_however_often_they_are_loaded(spark, tmp_path):
     moments = [at(0), at(30 * 86400), None]
-    trips = records(spark, [trip(), *[trip(source_month="2025-02", pickup_datetime=m) for m in moments]])
+    february = [trip(source_month="2025-02", pickup_datetime=moment) for moment in moments]
+    trips = records(spark, [trip(), *february])
     for month in ("2025-01", "2025-02", "2025-02"):
         partitioning.add_to_pickup_days(trips.where(F.col("source_month") == month), str(tmp_path))
     stored = partitioning.read_pickup_days(spark, str(tmp_path))
@@ -210,7 +211,8 @@ def test_an_upsert_rewrites_only_the_pickup_months_it_touches(spark, tmp_path):
     june = data_files(tmp_path / "period=202406")
     table.upsert(records(spark, [trip(issued_at=at(0), tips=None)], REISSUE_SCHEMA))
     assert june and data_files(tmp_path / "period=202406") == june
-    assert sorted(table.read().select("action", "tips").collect()) == [("kept", 1), ("updated", None)]
+    merged = table.read().select("action", "tips")
+    assert sorted(merged.collect()) == [("kept", 1), ("updated", None)]
 
 
 def test_compaction_keeps_or_quarantines_every_distinct_row(spark, awkward_dir, tmp_path):

@@ -115,8 +115,13 @@ def test_models_give_usable_answers_with_next_to_no_history(spark, zones, n_hist
 def test_pay_formulas_are_recovered_or_null_where_ambiguous(spark):
     def rides(company: str, measures) -> list[dict]:
         return [
-            trip(hvfhs_license_num=company, trip_miles=m, trip_time=s, driver_pay=2 + 1.5 * m + s / 120)
-            for m, s in measures
+            trip(
+                hvfhs_license_num=company,
+                trip_miles=miles,
+                trip_time=seconds,
+                driver_pay=2 + 1.5 * miles + 0.5 * seconds / 60,
+            )
+            for miles, seconds in measures
         ]
 
     trips = [

@@ -40,7 +40,7 @@ def positions(rows) -> dict[int, int]:
 def test_rows_are_numbered_densely_within_each_group(spark, scattered_ids, block_bits):
     table = small_table(spark, scattered_ids, "g string, id bigint").repartition(5)
     numbered = number_rows(table, "n", id_column="id", within=["g"], block_bits=block_bits)
-    assert sorted((r.id, r.n) for r in numbered.collect()) == sorted(positions(scattered_ids).items())
+    assert sorted(numbered.select("id", "n").collect()) == sorted(positions(scattered_ids).items())
 
 
 def test_chosen_rows_get_their_position_among_all(spark, scattered_ids):
@@ -85,7 +85,8 @@ def test_quantiles_are_exact(spark):
         "far apart": [-1e300, 1e300],
         None: [4.0],
     }
-    rows = [(name, x) for name, values in groups.items() for x in [*values, None]] + [("void", None)]
+    rows = [(name, x) for name, values in groups.items() for x in [*values, None]]
+    rows.append(("void", None))
     histogram = count_values(small_table(spark, rows, "g string, x double"), ["g", "x"])
 
     middles = {r.g: (r.n_rows, r.median) for r in medians(histogram, "x", within=["g"]).collect()}
@@ -144,7 +145,8 @@ def test_a_sample_is_spread_evenly_and_changes_with_the_seed(spark):
 
 
 def test_each_group_is_sampled_on_its_own(spark):
-    table = spark.range(3000).selectExpr("id", "if(id < 20, 'few', if(id < 900, NULL, 'many')) AS g")
+    group = F.expr("CASE WHEN id < 20 THEN 'few' WHEN id >= 900 THEN 'many' END")
+    table = spark.range(3000).withColumn("g", group)
     drawn = draw_sample(table, 50, id_column="id", within=["g"]).collect()
     assert Counter((r.g, r.population) for r in drawn) == {
         ("few", 20): 20,

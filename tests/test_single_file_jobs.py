@@ -42,7 +42,8 @@ def test_files_follow_one_another_in_path_order(spark, tmp_path):
         write_file(tmp_path / f"{name}.parquet", trips_with_times(times))
     month = MonthlyFile(spark, str(tmp_path))
     for rows, n_rows in ((month.with_trip_id(), 40), (month.head(10), 10), (month.head(99), 40)):
-        assert sorted(rows.select("trip_id", "trip_time").collect()) == [(i, i) for i in range(n_rows)]
+        positions = sorted(rows.select("trip_id", "trip_time").collect())
+        assert positions == [(i, i) for i in range(n_rows)]
 
 
 def test_nullability_is_what_the_file_declares(spark, tmp_path):
@@ -56,12 +57,15 @@ def test_check_delivers_count_columns_and_previews(spark, month):
     check = check_month(spark, month)
     assert (check.n_rows, check.columns) == (30, list(TRIP_COLUMNS))
     assert check.preview.columns == ["trip_id", *TRIP_COLUMNS]
-    assert check.durations.select("time_to_pickup", "time_to_arrival").collect() == [(300, 900)] * 10
+    durations = check.durations.select("time_to_pickup", "time_to_arrival")
+    assert durations.collect() == [(300, 900)] * 10
 
 
 def test_durations_can_be_exact_intervals(spark):
-    row = select_durations(frame(spark, [trip(request_datetime=at(1.5))]), as_intervals=True).first()
-    assert (row.time_to_pickup, row.time_to_arrival) == (timedelta(seconds=-1.5), timedelta(minutes=15))
+    trips = frame(spark, [trip(request_datetime=at(1.5))])
+    row = select_durations(trips, as_intervals=True).first()
+    assert row.time_to_pickup == timedelta(seconds=-1.5)
+    assert row.time_to_arrival == timedelta(minutes=15)
 
 
 def test_a_build_reports_shapes_and_replaces_old_output(spark, tmp_path, month):

@@ -105,7 +105,8 @@ def test_a_late_pickup_merges_two_spells(feed_for):
 
     feed = feed_for(BaseActivityStream)
     just_too_late = 18 * HOUR + 0.000001
-    first = feed.deliver([*pickups(0, 0, 12 * HOUR, just_too_late), trip(dispatching_base_num=None)])
+    without_base = trip(dispatching_base_num=None)
+    first = feed.deliver([*pickups(0, 0, 12 * HOUR, just_too_late), without_base])
     assert len(first) == 3
     feed.deliver(pickups(6 * HOUR, 60))
     assert sorted(feed.replay()) == [

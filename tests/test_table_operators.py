@@ -40,7 +40,8 @@ def test_a_bad_context_map_is_rejected_with_every_offending_column():
 
 
 def test_column_names_match_in_any_case():
-    require_valid_contexts([name.replace("locationid", "LocationID") for name in TRIP_COLUMNS], CONTEXTS)
+    published = [name.replace("locationid", "LocationID") for name in TRIP_COLUMNS]
+    require_valid_contexts(published, CONTEXTS)
 
 
 def test_layouts_are_conformed_by_name(spark):
@@ -69,9 +70,15 @@ def test_only_a_side_that_fits_is_broadcast(spark, spread_out):
 
 
 def test_hot_keys_are_spread_over_tasks_and_still_multiply(spark, spread_out):
-    copies = [{1: 900, 2: 1, 3: 40, 4: 1}, {1: 1, 2: 2, 3: 30, 4: 1, 5: 99}, {1: 1, 2: 450, 3: 1, 4: 1}]
+    copies = [
+        {1: 900, 2: 1, 3: 40, 4: 1},
+        {1: 1, 2: 2, 3: 30, 4: 1, 5: 99},
+        {1: 1, 2: 450, 3: 1, 4: 1},
+    ]
     tables = [
-        small_table(spark, [(k, i // 3) for k, n in own.items() for i in range(n)], f"k int, v{t} int")
+        small_table(
+            spark, [(k, i // 3) for k, n in own.items() for i in range(n)], f"k int, v{t} int"
+        )
         for t, own in enumerate(copies)
     ]
     joined = join_with_hot_keys(tables, ["k"], rows_per_slice=10)

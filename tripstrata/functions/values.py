@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+LARGEST_BIGINT = 2**63 - 1
+
 
 def quoted(name: str) -> str:
     """A column name as SQL spells it, whatever characters it holds."""
@@ -31,6 +33,14 @@ def total(name: str) -> Column:
     return F.round(F.coalesce(F.sum(finite(name)), F.lit(0.0)), 2)
 
 
+def saturated(attempt: Column) -> Column:
+    """The result of a `try_` function on non-null input, or the largest bigint on overflow.
+
+    An audit must report a corrupt value, not fail on it.
+    """
+    return F.coalesce(attempt, F.lit(LARGEST_BIGINT))
+
+
 def clean_code(name: str) -> Column:
     """The code in upper case without surrounding spaces; null if nothing is left."""
     return F.nullif(F.upper(F.trim(name)), F.lit(""))

@@ -66,9 +66,12 @@ def fit_additive(
     n_rows, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if not n_rows:
         return AdditiveModel(covariate, fallback)
+    if lowest == highest and family == "binomial":
+        # Half an outcome of each kind keeps the odds of a unanimous history finite.
+        n_positive = lowest * n_rows
+        return AdditiveModel(covariate, math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5)))
     if lowest == highest:
-        odds = (lowest * n_rows + 0.5) / ((1 - lowest) * n_rows + 0.5) if family == "binomial" else 0
-        return AdditiveModel(covariate, math.log(odds) if odds else lowest)
+        return AdditiveModel(covariate, lowest)
 
     known = _frequent_levels(cells, factors)
     indicators = [F.equal_null(factor, F.lit(level)).cast("double") for factor, level in known]

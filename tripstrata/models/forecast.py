@@ -70,7 +70,8 @@ def _weighted_days(history: DataFrame) -> DataFrame:
     totals = history.groupBy("pickup_date").agg(F.sum("n_pickups").alias("city_pickups"))
     everything = Window.partitionBy()
     # The day size that an average pickup sees; unlike a plain mean, stray days hardly move it.
-    usual = F.sum(F.pow("city_pickups", 2)).over(everything) / F.sum("city_pickups").over(everything)
+    n_pickups = F.sum("city_pickups").over(everything)
+    usual = F.sum(F.pow("city_pickups", 2)).over(everything) / n_pickups
     age = F.row_number().over(Window.orderBy(F.desc("pickup_date"))) - 1
     return (
         totals.withColumn("usual", usual)

@@ -24,15 +24,19 @@ def fit_pay_formulas(trips: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
         trips.where(PLAUSIBLE_RIDE)
         .where("hvfhs_license_num IS NOT NULL AND driver_pay > 0 AND driver_pay <= 1000")
         .selectExpr(
-            "hvfhs_license_num", "trip_miles AS miles", "trip_time / 60 AS mins", "driver_pay AS pay"
+            "hvfhs_license_num",
+            "trip_miles AS miles",
+            "trip_time / 60 AS mins",
+            "driver_pay AS pay",
         )
     )
     variables = ("miles", "mins", "pay")
+    pairs = combinations_with_replacement(variables, 2)
     moments = usable.groupBy("hvfhs_license_num").agg(
         F.count("*").alias("n_trips"),
         F.expr("min(miles) < max(miles) AND min(mins) < max(mins)").alias("both_vary"),
         *[F.avg(name).alias(f"mean_{name}") for name in variables],
-        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)],
+        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs],
     )
     determinant = F.expr("miles_miles * mins_mins - miles_mins * miles_mins")
     is_unique = F.col("both_vary") & (determinant > F.expr("miles_miles * mins_mins") * COLLINEAR)

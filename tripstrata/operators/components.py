@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.operators.joins import as_lookup
 from tripstrata.sources.workspace import checkpoint
 
 # A task collapses this many Arrow batches at a time, which bounds its memory.
@@ -36,7 +37,8 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
 
 
 def _smallest_parents(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("child").alias(node)).agg(F.min("parent").alias("smallest"))
+    by_child = edges.groupBy(F.col("child").alias(node))
+    return as_lookup(by_child.agg(F.min("parent").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ ROWS_PER_SLICE = 100_000
 def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a join side of flat columns, and mark it for broadcast only if it fits.
 
-    A larger side is returned as it is, for a shuffle join in which Spark splits hot keys.
-    Measuring runs the side's plan, so checkpoint a side that is costly to compute.
+    A larger side is returned as it is, for a shuffle join. Measuring runs the side's plan.
     """
     text_bytes = [
         f"coalesce(octet_length({quoted(name)}), 0)"
@@ -29,6 +28,16 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(side) if size <= max_bytes else side
 
 
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Prepare per-key results for being joined back to the rows they were computed from.
+
+    The summary is computed once and broadcast if it fits, so those rows are not shuffled. If it
+    does not fit, Spark splits hot keys in the join, which it cannot do while the summary's
+    aggregation is part of the same stage.
+    """
+    return broadcast_if_small(checkpoint(summary))
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.operators.joins import as_lookup, union_all
 from tripstrata.sources.workspace import checkpoint
 
 EDGES_PER_BLOCK = 2_000_000
@@ -33,9 +34,9 @@ def page_rank(
     Their absolute errors sum to at most `tolerance`.
     """
     n_blocks = max(math.ceil(edges.count() / edges_per_block), 1)
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chance = damping * F.col("weight") / F.col("outflow")
-    links = checkpoint(edges.join(outflow, "source").select("source", "target", chance.alias("chance")))
+    outflow = as_lookup(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
+    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
+    links = checkpoint(edges.join(outflow, "source").select("source", "target", chance))
 
     block = {end: F.pmod(F.xxhash64(end), F.lit(n_blocks)) for end in ("source", "target")}
     inner = links.where(block["source"] == block["target"])
@@ -43,21 +44,24 @@ def page_rank(
     nodes = links.selectExpr("explode(array(source, target)) AS source").distinct()
 
     def with_inflow(scores: DataFrame) -> DataFrame:
-        sent = crossing.join(scores, "source").selectExpr("target AS source", "chance * score AS amount")
-        received = sent.groupBy("source").agg(F.sum("amount").alias("inflow"))
+        received = (
+            crossing.join(scores, "source")
+            .groupBy(F.col("target").alias("source"))
+            .agg(F.expr("sum(chance * score)").alias("inflow"))
+        )
         inflow = F.coalesce("inflow", F.lit(0.0)) + (1 - damping)
         return scores.join(received, "source", "left").withColumn("inflow", inflow)
 
     state = with_inflow(nodes.withColumn("score", F.lit(1.0)))
     schema = state.selectExpr("source", "score", "inflow AS assumed").schema.toNullable()
     while True:
-        work = inner.unionByName(state.selectExpr("source AS target", "inflow"), True)
+        work = union_all([inner, state.selectExpr("source AS target", "inflow")])
         settled = work.groupBy(block["target"]).applyInArrow(_block_solver(damping), schema)
         scores = checkpoint(settled)
         state = with_inflow(scores)
         mass, mismatch = state.selectExpr("sum(score)", "sum(abs(inflow - assumed))").first()
         if not mass or 2 * mismatch / (1 - damping) <= tolerance * mass:
-            return scores.select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
+            return scores.select("source", F.col("score") / mass).toDF("node", "score")
 
 
 def _block_solver(damping: float):
@@ -68,7 +72,8 @@ def _block_solver(damping: float):
     steps_to_full_precision = math.ceil(math.log(1e-16, damping))
 
     def solve(block: pa.Table) -> pa.Table:
-        nodes, links = block.filter(block["inflow"].is_valid()), block.filter(block["inflow"].is_null())
+        nodes = block.filter(block["inflow"].is_valid())
+        links = block.filter(block["inflow"].is_null())
         source, target = (
             pc.index_in(links[end], nodes["target"]).to_numpy() for end in ("source", "target")
         )

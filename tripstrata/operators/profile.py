@@ -27,13 +27,15 @@ def missing_counts(
 def missing_rates(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """As `missing_counts`, with the unrounded `null_rate` in place of the type."""
     rate = F.try_divide("null_count", "n_rows").alias("null_rate")
-    return missing_counts(rows, columns, by).select(*by, "column_name", "n_rows", "null_count", rate)
+    counts = missing_counts(rows, columns, by)
+    return counts.select(*by, "column_name", "n_rows", "null_count", rate)
 
 
 def profile_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """As `missing_counts` over the whole table, plus `null_pct`, which is null if it is empty."""
     share = percentage("null_count", "n_rows").alias("null_pct")
-    return missing_counts(rows, columns).select("column_name", "dtype", "n_rows", "null_count", share)
+    counts = missing_counts(rows, columns)
+    return counts.select("column_name", "dtype", "n_rows", "null_count", share)
 
 
 def profile_distinct(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.operators.components import with_component
+from tripstrata.operators.joins import as_lookup
 from tripstrata.sources.workspace import checkpoint
 
 # The (column, row) steps to half of a cell's neighbours; the other half step towards it.
@@ -32,9 +33,8 @@ def group_nearby(points: DataFrame, key: Sequence[str], reach: int) -> DataFrame
     links = cells.select("node", F.explode("neighbours"))
     grouped = with_component(cells.drop("neighbours"), "node", links, "group_id")
     sizes = grouped.groupBy("group_id").agg(F.sum("n").alias("group_size")).where("group_size > 1")
-    return candidates.join(grouped.join(sizes, "group_id"), cell).select(
-        "id", "group_id", "group_size"
-    )
+    members = candidates.join(grouped.join(as_lookup(sizes), "group_id"), cell)
+    return members.select("id", "group_id", "group_size")
 
 
 def _without_loners(points: DataFrame, key: Sequence[str]) -> DataFrame:

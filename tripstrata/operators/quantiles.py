@@ -84,7 +84,8 @@ def values_at_ranks(
 
     wanted = {name: rank(F.col("n_values")) for name, rank in ranks.items()}
     below_block = F.col("_through_block") - F.col("_in_block")
-    holds_rank = [rank.between(below_block + 1, F.col("_through_block")) for rank in wanted.values()]
+    first_rank, last_rank = below_block + 1, F.col("_through_block")
+    holds_rank = [rank.between(first_rank, last_rank) for rank in wanted.values()]
     needed = blocks.where(reduce(or_, holds_rank, F.col("n_values") == 0))
 
     through_value = below_block + F.sum(frequency).over(Window.partitionBy("_key").orderBy(value))

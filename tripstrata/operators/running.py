@@ -39,9 +39,10 @@ def with_preceding(
     scope = [*within, *blocks]
     marked = rows.withColumn("_is_carry", F.lit(False))
     if blocks:
+        *coarser, finest = blocks
         totals = rows.groupBy(*scope).agg(*[combine(c).alias(c) for c in measures.values()])
         earlier = with_preceding(
-            totals, measures, within=within, blocks=blocks[:-1], order_by=blocks[-1], combine=combine
+            totals, measures, within=within, blocks=coarser, order_by=finest, combine=combine
         )
         carries = earlier.select(
             *scope,

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import broadcast_if_small, null_safe_join
-from tripstrata.sources.workspace import checkpoint
+from tripstrata.operators.joins import as_lookup, null_safe_join
 
 DEFAULT_SAMPLE_SIZE = 50_000
 DEFAULT_SEED = 42
@@ -52,9 +51,7 @@ def draw_sample(
         )
         .where(F.col("_lower") < size)
     )
-    finalists = null_safe_join(
-        entrants, broadcast_if_small(checkpoint(winning_bands)), [*within, "_band"]
-    )
+    finalists = null_safe_join(entrants, as_lookup(winning_bands), [*within, "_band"])
     rank = F.row_number().over(Window.partitionBy(*within, "_band").orderBy("_ticket"))
     return (
         finalists.withColumn("sample_position", F.col("_lower") + rank - 1)

@@ -51,5 +51,6 @@ def bucketed_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest month's raw tables bucketed, and join them back without a shuffle."""
     tables = split_month(MonthlyFile(spark, table_path(data_dir, "month_trips")), RUN_DATE)
     prefix = f"tripstrata_{uuid.uuid4().hex}_"
-    bucketed = publish_bucketed(spark, tables, FILE_ROW_KEY, new_workspace(spark, "bucketed"), prefix)
+    output_dir = new_workspace(spark, "bucketed")
+    bucketed = publish_bucketed(spark, tables, FILE_ROW_KEY, output_dir, prefix)
     return rejoin_contexts(bucketed, FILE_ROW_KEY)

@@ -154,7 +154,8 @@ def _verify(
         logger.info("%s has %d rows and %d columns", name, *shape)
     if n_rejoined != n_rows:
         raise RejoinError(f"{n_rows} rows were split, but {n_rejoined} join back")
-    differing = {c.lower() for c in rejoined.columns} ^ {c.lower() for c in (*FILE_ROW_KEY, *columns)}
+    expected = {name.lower() for name in (*FILE_ROW_KEY, *columns)}
+    differing = expected ^ {name.lower() for name in rejoined.columns}
     if differing:
         raise RejoinError(f"columns differ after rejoining: {', '.join(sorted(differing))}")
     return Build(tables, shapes, rejoined)

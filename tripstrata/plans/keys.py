@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import epoch_micros
 from tripstrata.layout import TRIP_KEY
-from tripstrata.operators.joins import broadcast_if_small, null_safe_join
+from tripstrata.operators.joins import as_lookup, null_safe_join
 from tripstrata.operators.numbering import number_rows
 from tripstrata.sources.dataset import read_table
-from tripstrata.sources.workspace import checkpoint
 
 
 def with_trip_id(records: DataFrame, **options) -> DataFrame:
     """Add `trip_id`, counting each month's rows from 0. `options` go to `number_rows`."""
-    return number_rows(records, "trip_id", id_column="record_id", within=["source_month"], **options)
+    return number_rows(
+        records, "trip_id", id_column="record_id", within=["source_month"], **options
+    )
 
 
 def with_global_trip_id(records: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def with_global_trip_id(records: DataFrame) -> DataFrame:
     )
     return (
         with_trip_id(records)
-        .join(broadcast_if_small(checkpoint(month_starts)), "source_month")
+        .join(as_lookup(month_starts), "source_month")
         .selectExpr(*records.columns, "trip_id", "_month_start + trip_id AS global_trip_id")
     )
 
@@ -53,7 +54,7 @@ def with_trip_key(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_n"), F.min("record_id").alias("_first"))
         .where("_n > 1")
     )
-    return null_safe_join(records, broadcast_if_small(checkpoint(shared)), TRIP_KEY, "left").select(
+    return null_safe_join(records, as_lookup(shared), TRIP_KEY, "left").select(
         *records.columns,
         trip_key().alias("trip_key"),
         F.coalesce("_n", F.lit(1)).alias("n_sharing"),

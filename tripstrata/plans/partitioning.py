@@ -70,7 +70,9 @@ def partitioned_raw_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dated_snapshots(spark, output_dir, "raw_fare_payment")
 
 
-def pickup_day_layout(spark: SparkSession, data_dir: str, split_month: str = "2025-03") -> DataFrame:
+def pickup_day_layout(
+    spark: SparkSession, data_dir: str, split_month: str = "2025-03"
+) -> DataFrame:
     """Lay the trips out by pickup day in two loads, and summarise what each day holds."""
     trips = read_table(spark, data_dir, "trips")
     path = new_workspace(spark, "pickup-days")

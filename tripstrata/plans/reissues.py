@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tripstrata.functions.months import resolve_run_date
 from tripstrata.layout import TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, schema_of
 from tripstrata.operators.copies import count_on_both_sides, latest_per_key
-from tripstrata.operators.joins import broadcast_if_small, union_all
+from tripstrata.operators.joins import as_lookup, broadcast_if_small, union_all
 from tripstrata.plans.ingest import key_for_writing, load_all_months
 from tripstrata.sources.dataset import PREVIOUS_RUN_DATE, RUN_DATE, read_table
 from tripstrata.sources.keyed_table import KeyedTable, by_month
@@ -32,7 +32,7 @@ def compare_editions(records: DataFrame, reissued: DataFrame) -> DataFrame:
 
     Rows are compared in all trip columns, and a changed number of copies is a change.
     """
-    issues = broadcast_if_small(checkpoint(latest_issues(reissued)))
+    issues = as_lookup(latest_issues(reissued))
     columns = ("source_month", *TRIP_COLUMNS)
     versions = count_on_both_sides(
         records.join(issues, "source_month", "left_semi").select(*columns),

@@ -1,13 +1,13 @@
 """What the values look like: numeric ranges, code frequencies, and drift between months."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.values import finite
 from tripstrata.layout import AMOUNT_COLUMNS, CODE_COLUMNS, FLAG_COLUMNS, TRIP_COLUMNS
-from tripstrata.operators.joins import union_all
+from tripstrata.operators.joins import as_lookup, union_all
 from tripstrata.operators.profile import profile_distinct
 from tripstrata.operators.quantiles import count_column_values, medians
 from tripstrata.operators.running import magnitude_block, with_preceding
@@ -83,7 +83,7 @@ def measure_drift(records: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) ->
     histogram = checkpoint(count_column_values(records, values, by=["source_month"]))
     pair = ["source_month", "column_name"]
     calendar = Window.partitionBy("column_name").orderBy("source_month")
-    months = (
+    months = as_lookup(
         histogram.groupBy(*pair)
         .agg(F.expr("sum(if(value IS NULL, 0, frequency))").alias("n_current"))
         .withColumns(
@@ -119,12 +119,14 @@ def measure_drift(records: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) ->
         F.expr(f"try_divide(coalesce({side}_below, 0) + {side}, n_{side})")
         for side in ("current", "previous")
     )
-    return (
-        months.where("previous_month IS NOT NULL")
-        .join(cumulative, pair, "left")
-        .groupBy("source_month", "previous_month", "column_name", "n_current", "n_previous")
+    distances = (
+        cumulative.join(months, pair)
+        .groupBy(*pair)
         .agg(F.max(F.abs(current_share - previous_share)).alias("ks_distance"))
     )
+    columns = ("source_month", "previous_month", "column_name", "n_current", "n_previous")
+    paired = months.where("previous_month IS NOT NULL")
+    return paired.join(distances, pair, "left").select(*columns, "ks_distance")
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:

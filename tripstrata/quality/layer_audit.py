@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import mul
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstrata.functions.values import saturated
 from tripstrata.layout import AMOUNT_COLUMNS, ROW_KEY, RUN_KEY
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import count_on_both_sides
@@ -36,17 +36,19 @@ def audit_runs(tables: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
     out, so even a key that would multiply beyond measure is cheap to report.
     """
     counts = [f"n_{name}" for name in tables]
+    n_joined = reduce(lambda a, b: saturated(F.try_multiply(a, b)), map(F.col, counts))
     per_id = (
         _stack_keys(tables, "table")
         .groupBy(*ROW_KEY)
         .agg(*[F.count_if(F.col("table") == name).alias(f"n_{name}") for name in tables])
+        .withColumn("n_joined", n_joined)
     )
     measures = {
         **{name: F.sum(name) for name in counts},
         "n_ids": F.count("trip_id"),
         "n_incomplete": F.count_if(F.array_min(F.array(*counts)) == 0),
         "n_repeated": F.count_if(F.array_max(F.array(*counts)) > 1),
-        "n_rejoined": F.sum(reduce(mul, map(F.col, counts))),
+        "n_rejoined": F.when(F.count("trip_id") > 0, saturated(F.try_sum("n_joined"))),
     }
     return (
         union_all([per_id, ledger.select(*RUN_KEY, F.lit(True).alias("listed"))])
@@ -101,7 +103,8 @@ def compare_reruns(fares: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) ->
 
     Only ids that have exactly one row in each of the two runs can be compared.
     """
-    earlier = F.lag("processed_date").over(Window.partitionBy("source_month").orderBy("processed_date"))
+    history = Window.partitionBy("source_month").orderBy("processed_date")
+    earlier = F.lag("processed_date").over(history)
     pairs = checkpoint(
         fares.select(*RUN_KEY).distinct().withColumn("previous_date", earlier).dropna()
     )
@@ -111,7 +114,7 @@ def compare_reruns(fares: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) ->
         "stack(2, processed_date, true, previous_date, false) AS (processed_date, is_new)",
     )
 
-    def amount(name: str, side: str, condition: str):
+    def amount(name: str, side: str, condition: str) -> Column:
         return F.expr(f"max(if({condition}, nanvl({name}, NULL), NULL))").alias(f"{side}_{name}")
 
     compared = (
@@ -143,7 +146,9 @@ def compare_reruns(fares: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) ->
 
 
 def _stack_keys(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    return union_all(table.select(F.lit(name).alias(label), *ROW_KEY) for name, table in tables.items())
+    return union_all(
+        table.select(F.lit(name).alias(label), *ROW_KEY) for name, table in tables.items()
+    )
 
 
 def _read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.values import finite, quoted
@@ -66,7 +66,9 @@ def audit_pairing(tables: Mapping[str, DataFrame]) -> DataFrame:
         },
         "raw_fare_payment": {"log_fare": F.log(finite("base_passenger_fare"))},
     }
-    stacked = union_all(tables[name].withColumns(own).select(*ROW_KEY, *own) for name, own in facts.items())
+    stacked = union_all(
+        tables[name].withColumns(own).select(*ROW_KEY, *own) for name, own in facts.items()
+    )
     names = stacked.drop(*ROW_KEY).columns
     trips = stacked.groupBy(*ROW_KEY).agg(*[F.max(name).alias(name) for name in names])
 
@@ -78,7 +80,7 @@ def audit_pairing(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.struct(
             F.lit(table).alias("raw_table"),
             F.regr_count(*pair).alias("n_pairs"),
-            F.try_divide(F.regr_sxy(*pair), F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair))).alias("correlation"),
+            _correlation(*pair).alias("correlation"),
         )
         for table, pair in evidence.items()
     ]
@@ -91,6 +93,11 @@ def audit_pairing(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _correlation(x: str, y: str) -> Column:
+    """As `corr`, but null instead of an error where a column is constant."""
+    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+
+
 def raw_table_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the newest month's raw tables and reconcile them with the file they came from."""
     tables = split_month(MonthlyFile(spark, table_path(data_dir, "month_trips")), RUN_DATE)

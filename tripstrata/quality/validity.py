@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_start, ride_seconds
 from tripstrata.functions.months import first_day
+from tripstrata.functions.values import saturated
 from tripstrata.layout import ROUTE
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.sources.dataset import read_table, read_tables
 
 TOLERATED_MISMATCH_SECONDS = 60
-_LARGEST_BIGINT = 2**63 - 1
 
 
 def count_late_rows(records: DataFrame) -> DataFrame:
@@ -35,10 +35,8 @@ def count_late_rows(records: DataFrame) -> DataFrame:
 def audit_timestamps(records: DataFrame, tolerance: int = TOLERATED_MISMATCH_SECONDS) -> DataFrame:
     """Per month and company: times out of order, and rides that disagree with `trip_time`."""
     comparable = F.expr("ride IS NOT NULL AND trip_time IS NOT NULL")
-    # A corrupt trip_time near the limits of its type saturates instead of failing the audit.
-    difference = F.coalesce(
-        F.try_subtract(F.greatest("ride", "trip_time"), F.least("ride", "trip_time")),
-        F.lit(_LARGEST_BIGINT),
+    difference = saturated(
+        F.try_subtract(F.greatest("ride", "trip_time"), F.least("ride", "trip_time"))
     )
     pickup = F.col("pickup_datetime")
     return (

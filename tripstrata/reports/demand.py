@@ -53,9 +53,9 @@ def find_daily_peaks(trips: DataFrame) -> DataFrame:
     """
     changes = (
         trips.where("dropoff_datetime > pickup_datetime")
-        .select(
+        .selectExpr(
             "hvfhs_license_num",
-            F.posexplode(F.array("dropoff_datetime", "pickup_datetime")).alias("is_pickup", "moment"),
+            "posexplode(array(dropoff_datetime, pickup_datetime)) AS (is_pickup, moment)",
         )
         .groupBy("hvfhs_license_num", "moment")
         .agg(F.sum("is_pickup").alias("pickups"), F.count("*").alias("events"))

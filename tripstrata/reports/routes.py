@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.values import finite
 from tripstrata.layout import ROUTE
-from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.quantiles import count_values, lower_middle, medians, values_at_ranks
 from tripstrata.operators.zones import with_zone_columns
 from tripstrata.sources.dataset import read_table, read_tables
@@ -68,7 +68,7 @@ def find_fare_outliers(records: DataFrame, factor: float = OUTLIER_FACTOR) -> Da
     median = F.col("route_median")
     direction = F.when(fare > median * factor, "high").when(fare < median / factor, "low")
     return (
-        priced.join(broadcast_if_small(checkpoint(usual)), list(ROUTE))
+        priced.join(as_lookup(usual), list(ROUTE))
         .select(*priced.columns, "route_trips", "route_median", direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

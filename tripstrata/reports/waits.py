@@ -19,7 +19,9 @@ QUANTILE_ACCURACY = 2000
 def rank_waits(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of the waits of at least 0, by pickup zone and hour of the request."""
     waits = trips.select(
-        "pulocationid", F.hour("request_datetime").alias("request_hour"), wait_seconds().alias("wait")
+        "pulocationid",
+        F.hour("request_datetime").alias("request_hour"),
+        wait_seconds().alias("wait"),
     ).where("wait >= 0")
     group = ["pulocationid", "request_hour"]
     ranks = {f"p{percent}_seconds": percentile_rank(percent) for percent in percents}
@@ -55,7 +57,7 @@ def estimate_duration_quantiles(
 
 
 def measure_fulfilment(records: DataFrame) -> DataFrame:
-    """Per month, company and service: requests, how many were met, and those riders' median wait."""
+    """Per month, company and service: the requests, those met, and their median wait."""
     group = ["source_month", "hvfhs_license_num", "service"]
     services = []
     for service in SERVICES:

@@ -44,7 +44,8 @@ class KeyedTable:
 
     def read(self, periods: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given periods, or of all; none before the first write."""
-        rows = read_if_present(self.spark, self.path, StructType([*self.schema]).add("period", "integer"))
+        stored_schema = StructType([*self.schema]).add("period", "integer")
+        rows = read_if_present(self.spark, self.path, stored_schema)
         if periods is not None:
             rows = rows.where(F.col("period").isin(list(periods)))
         return rows.drop("period")

@@ -13,6 +13,7 @@ from tripstrata.operators.joins import union_all
 from tripstrata.session import run_together
 from tripstrata.sources import storage
 
+ROWS_PER_FILE = 5_000_000
 # Spark pads part numbers to five digits; beyond that, path order would not be row order.
 MAX_ORDERED_FILES = 100_000
 
@@ -45,10 +46,10 @@ class StagingFolder:
         if not months:
             return []
         order = ("source_month", "record_id")
-        n_files = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_ORDERED_FILES)
+        wanted = records.where(F.col("source_month").isin(*months))
+        n_files = max(wanted.count() // ROWS_PER_FILE, self.spark.sparkContext.defaultParallelism)
         ordered = (
-            records.where(F.col("source_month").isin(*months))
-            .repartitionByRange(n_files, *order)
+            wanted.repartitionByRange(min(n_files, MAX_ORDERED_FILES), *order)
             .sortWithinPartitions(*order)
             .select("source_month", *columns)
         )

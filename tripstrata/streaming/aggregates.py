@@ -78,9 +78,10 @@ class HourlyDemandStream(StreamJob):
         return KeyedTable(self.spark, self.output_dir, schema, by_year("hour_start"))
 
     def writer(self) -> DataStreamWriter:
-        pickups = self.arrivals().dropna(subset="pickup_datetime").withColumn("wait", wait_seconds())
+        pickups = self.arrivals().dropna(subset="pickup_datetime")
         demand = (
             with_zone_columns(pickups, self.zones, "borough", ends=["pickup"])
+            .withColumn("wait", wait_seconds())
             .groupBy(
                 hour_start("pickup_datetime").alias("hour_start"),
                 F.col("pickup_borough").alias("borough"),

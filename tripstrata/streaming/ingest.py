@@ -1,5 +1,7 @@
 """Adding monthly files to the raw layer as they arrive."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,11 +31,17 @@ class RawIngestStream(StreamJob):
         self.run_date = run_date
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Load the months of one batch."""
-        load_all_months(batch, self.layer, self.run_date)
+        """Load the months in one batch of files.
+
+        A load scans its input once per table, and Spark cannot prune the columns of a micro-batch.
+        The stream therefore hands over the files, and each scan decodes just what it needs.
+        """
+        files = [unquote(path) for (path,) in batch.distinct().collect()]
+        records = self.spark.read.schema(self.schema).parquet(*files)
+        load_all_months(records, self.layer, self.run_date)
 
     def writer(self) -> DataStreamWriter:
-        return self.arrivals().writeStream.foreachBatch(self.apply)
+        return self.arrivals().select("_metadata.file_path").writeStream.foreachBatch(self.apply)
 
     def read(self) -> DataFrame:
         return self.layer.rejoined()
