@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests import builders
-from tripstrata.session import build_session
+from tripstrata.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ from tripstrata.layout import CONTEXTS, ROW_KEY, TRIP_COLUMNS, schema_of
 from tripstrata.operators.contexts import split_contexts, stamp
 from tripstrata.plans.keys import with_trip_id
 from tripstrata.quality import reconciliation
-from tripstrata.quality.layer_audit import check_rejoin, summarise_runs
+from tripstrata.quality.layer_audit import audit_runs, check_rejoin, summarise_runs
 from tripstrata.quality.validity import audit_timestamps
 from tripstrata.sources.dataset import read_table
 
@@ -53,6 +53,14 @@ def test_run_summaries_count_rows_and_ids_separately(spark):
     assert summary.collect() == [("doubled", "2025-01", "20260308", 6, 3, 2)]
 
 
+def test_a_key_that_would_multiply_beyond_any_count_is_still_reported(spark):
+    copies = spark.range(70_000).selectExpr(
+        "0L AS trip_id", "'20260308' AS processed_date", "'2025-01' AS source_month"
+    )
+    run = audit_runs(dict.fromkeys("abcd", copies), ledger=copies.limit(1)).first()
+    assert (run.in_ledger, run.n_repeated, run.n_rejoined) == (True, 1, 2**63 - 1)
+
+
 def test_checksums_ignore_order_but_see_a_value_in_the_wrong_column(spark):
     table = keyed_months(spark, ["2025-01"])
     stored = {

@@ -8,7 +8,7 @@ import pytest
 from tests.builders import at, frame, trip
 from tripstrata.functions import clock, values
 from tripstrata.functions.months import first_day, months_from, resolve_run_date
-from tripstrata.sources.dataset import small_table
+from tripstrata.sources.tables import small_table
 
 
 def column(spark, data, data_type, expression) -> list:

@@ -14,7 +14,7 @@ from tripstrata.operators.components import with_component
 from tripstrata.operators.pagerank import page_rank
 from tripstrata.quality.duplicates import group_near_duplicates, near_duplicate_groups
 from tripstrata.reports.networks import find_base_networks, zone_flow_rank
-from tripstrata.sources.dataset import small_table
+from tripstrata.sources.tables import small_table
 
 
 def smallest_reachable(nodes, links) -> dict:
@@ -70,6 +70,7 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark, spread_out, configur
         "node",
         small_table(spark, [*links, (7000, None)], "a bigint, b bigint"),
         "label",
+        edges_per_task=30,
     )
     assert sorted(labelled.collect()) == sorted(smallest_reachable(nodes, links).items())
 

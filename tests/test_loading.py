@@ -65,7 +65,7 @@ def test_a_failed_staging_run_leaves_nothing_behind(tmp_path, three_months, monk
     def refuse(*arguments):
         raise OSError("storage is down")
 
-    monkeypatch.setattr("tripstrata.sources.storage.publish", refuse)
+    monkeypatch.setattr("tripstrata.runtime.storage.publish", refuse)
     with pytest.raises(OSError, match="storage is down"):
         stage_months(three_months, "2024-12", "2025-03", str(tmp_path))
     assert not list(tmp_path.iterdir())
@@ -204,6 +204,9 @@ def test_restating_touches_one_month_once_and_never_goes_back(spark, three_month
     assert restate_months(issue(4, 9), layer, "20260309") == {}
     assert data_files(layer.root) == restated
 
+    load_all_months(three_months, layer, "20260310")
+    assert restate_months(issue(5, 3), layer, "20260311").keys() == {"2025-01"}
+
 
 def test_an_upsert_rewrites_only_the_pickup_months_it_touches(spark, tmp_path):
     table = TripTable(spark, str(tmp_path))

@@ -16,7 +16,8 @@ from tripstrata.models.anomalies import score_anomalies, trip_anomaly_scores
 from tripstrata.models.forecast import forecast_pickups, zone_demand_forecast
 from tripstrata.models.pay_formula import fit_pay_formulas
 from tripstrata.models.zone_clusters import cluster_zones, zone_demand_clusters
-from tripstrata.sources.dataset import read_table, read_tables, small_table
+from tripstrata.sources.dataset import read_table, read_tables
+from tripstrata.sources.tables import small_table
 
 RIDES = """
     FROM trips WHERE pickup_datetime IS NOT NULL AND trip_miles > 0 AND trip_miles <= 200

@@ -19,7 +19,7 @@ from tripstrata.operators.numbering import (
 from tripstrata.operators.quantiles import count_values, medians, percentile_rank, values_at_ranks
 from tripstrata.operators.running import magnitude_block, with_preceding
 from tripstrata.operators.sampling import draw_sample
-from tripstrata.sources.dataset import small_table
+from tripstrata.sources.tables import small_table
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 

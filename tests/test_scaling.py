@@ -5,12 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import records, trip
 from tests.compare import physical_plan
 from tripstrata.plans import bucketing, build, inspection
+from tripstrata.plans.ingest import load_all_months
 from tripstrata.plans.keys import with_trip_id
 from tripstrata.quality import distributions, duplicates, nulls
 from tripstrata.reports import demand, fares, routes, waits
-from tripstrata.sources.workspace import new_workspace, shared_folder
+from tripstrata.runtime.workspace import new_workspace, shared_folder
+from tripstrata.sources.raw_layer import RawLayer
 
 SHUFFLES = ("Exchange hashpartitioning", "Exchange rangepartitioning", "Exchange SinglePartition")
 
@@ -51,6 +54,14 @@ def test_scans_the_trips_once(spark, awkward_dir, configure, query):
     assert physical_plan(query(spark, awkward_dir)).count("trips.parquet") == 1
 
 
+def test_a_filter_on_the_month_prunes_all_four_raw_tables(spark, tmp_path, spread_out):
+    layer = RawLayer(spark, str(tmp_path))
+    load_all_months(records(spark, [trip(), trip(source_month="2025-02")]), layer)
+    for file in tmp_path.glob("*/source_month=2025-02/*/*.parquet"):
+        file.write_text("made up for the test: unreadable")
+    assert len(layer.rejoined().where("source_month = '2025-01'").collect()) == 1
+
+
 def test_one_huge_month_is_numbered_by_many_tasks(spark, spread_out):
     month = spark.range(600_000).selectExpr("id * 7 AS record_id", "'2025-01' AS source_month")
     tasks = with_trip_id(month).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("trip_id"))

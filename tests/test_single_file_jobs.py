@@ -87,6 +87,13 @@ def test_nothing_is_written_for_an_absent_file_or_a_bad_map(spark, tmp_path, mon
     assert not output.exists()
 
 
+def test_a_published_column_is_never_overwritten_by_a_key(spark, tmp_path):
+    table = trips_with_times(range(1)).append_column("processed_date", pa.array(["theirs"]))
+    path = write_file(tmp_path / "month.parquet", table)
+    with pytest.raises(ContextMapError, match="processed_date is unassigned"):
+        build.build_raw_tables(spark, path, str(tmp_path / "raw"))
+
+
 def test_a_build_fails_if_a_written_table_lost_a_row(spark, tmp_path, month, monkeypatch):
     write_tables = build.write_tables
 

@@ -9,7 +9,7 @@ import pytest
 from tests.builders import NOON, arrow, at, numbered, trip, write_file
 from tripstrata.layout import CONTEXTS, ROW_KEY, TRIP_COLUMNS, schema_of
 from tripstrata.operators.contexts import ContextMapError
-from tripstrata.sources.dataset import small_table
+from tripstrata.sources.tables import small_table
 from tripstrata.streaming.aggregates import (
     BaseActivityStream,
     HourlyDemandStream,
@@ -144,6 +144,7 @@ def test_partners_meet_whichever_comes_first_and_repeats_multiply(feed_for):
             feed.land(rows, schema_of(*ROW_KEY, *CONTEXTS[context]), context)
         return sorted(row.trip_id for row in feed.run())
 
-    assert deliver([0, 1, 8], [0, 2]) == [0]
+    assert deliver([8]) == []
+    assert deliver([0, 1], [0, 2]) == [0]
     assert deliver([2, 0], [1, 0, 9]) == [0, 0, 0, 0, 1, 2]
     assert len(feed.replay()) == 6

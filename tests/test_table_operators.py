@@ -21,7 +21,8 @@ from tripstrata.operators.contexts import (
 from tripstrata.operators.copies import agreed_rows, latest_per_key, sole_rows
 from tripstrata.operators.joins import broadcast_if_small, join_with_hot_keys
 from tripstrata.operators.profile import profile_nulls
-from tripstrata.sources.dataset import read_table, small_table
+from tripstrata.sources.dataset import read_table
+from tripstrata.sources.tables import small_table
 
 
 @settings(max_examples=5, deadline=None, derandomize=True)

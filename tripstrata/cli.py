@@ -17,9 +17,9 @@ from tripstrata.plans.inspection import check_month
 from tripstrata.plans.reissues import restate_months
 from tripstrata.plans.staging import stage_months
 from tripstrata.quality.layer_audit import audit_runs
-from tripstrata.session import build_session
+from tripstrata.runtime.session import build_session
+from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.raw_layer import RawLayer
-from tripstrata.sources.workspace import checkpoint
 
 SHOWN_ROWS = 200
 

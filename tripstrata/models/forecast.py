@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.reports.demand import count_daily_pickups, unbroken_series
+from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import read_tables
-from tripstrata.sources.workspace import checkpoint
 
 HALF_LIFE_DAYS = 35
 # A day with less than this share of a usual day's pickups has no file, only late or stray rows.

@@ -1,14 +1,12 @@
 """Sorting pickup zones into types by how their demand spreads over the day."""
 
-import json
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import read_table
-from tripstrata.sources.workspace import checkpoint
 
 MIN_TRIPS = 20
 MAX_STARTS = 20
@@ -51,7 +49,7 @@ def cluster_zones(trips: DataFrame, n_clusters: int = 4, min_trips: int = MIN_TR
 
 def _assign(zones: DataFrame, centres: list[list[float]]) -> tuple[DataFrame, int]:
     """Give each zone its nearest centre; also say how many centres got a zone."""
-    table = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    table = F.lit(centres).cast("array<array<double>>")
     squares = "zip_with(profile, centre, (share, mean) -> pow(share - mean, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square))"
     nearest = zones.withColumn("centres", table).selectExpr(

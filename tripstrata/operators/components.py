@@ -18,21 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import as_lookup
-from tripstrata.sources.workspace import checkpoint
+from tripstrata.runtime.workspace import checkpoint
 
-# A task collapses this many Arrow batches at a time, which bounds its memory.
+EDGES_PER_TASK = 1_000_000
+# A task collapses at most this many Arrow batches at a time, which bounds its memory.
 BATCHES_PER_COLLAPSE = 200
 
 
-def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
+def with_component(
+    nodes: DataFrame, node: str, links: DataFrame, name: str, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Add `name`: the smallest node that a chain of `links`, a two-column table, leads to."""
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")
     )
-    edges = checkpoint(_collapse_locally(edges.distinct()))
+    n_tasks = edges.count() // edges_per_task + 1
+    edges = checkpoint(_collapse_locally(edges.distinct().coalesce(n_tasks)))
     while not _all_stars(edges):
-        edges = checkpoint(_collapse_locally(_small_star(checkpoint(_large_star(edges)))))
+        rewired = _small_star(checkpoint(_large_star(edges)))
+        edges = checkpoint(_collapse_locally(rewired.coalesce(n_tasks)))
     return nodes.join(edges.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
 

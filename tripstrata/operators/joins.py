@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.values import quoted
-from tripstrata.sources.workspace import checkpoint
+from tripstrata.runtime.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SLICE = 100_000

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import as_lookup, union_all
-from tripstrata.sources.workspace import checkpoint
+from tripstrata.runtime.workspace import checkpoint
 
 EDGES_PER_BLOCK = 2_000_000
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.operators.components import with_component
 from tripstrata.operators.joins import as_lookup
-from tripstrata.sources.workspace import checkpoint
+from tripstrata.runtime.workspace import checkpoint
 
 # The (column, row) steps to half of a cell's neighbours; the other half step towards it.
 STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -33,7 +33,7 @@ def group_nearby(points: DataFrame, key: Sequence[str], reach: int) -> DataFrame
     links = cells.select("node", F.explode("neighbours"))
     grouped = with_component(cells.drop("neighbours"), "node", links, "group_id")
     sizes = grouped.groupBy("group_id").agg(F.sum("n").alias("group_size")).where("group_size > 1")
-    members = candidates.join(grouped.join(as_lookup(sizes), "group_id"), cell)
+    members = candidates.join(as_lookup(grouped.join(as_lookup(sizes), "group_id")), cell)
     return members.select("id", "group_id", "group_size")
 
 
@@ -50,7 +50,7 @@ def _without_loners(points: DataFrame, key: Sequence[str]) -> DataFrame:
         .where("count > 1")
         .selectExpr("explode(array(pair - 1, pair)) AS slot")
     )
-    return slotted.join(crowded, "slot", "left_semi").drop("slot")
+    return slotted.join(as_lookup(crowded), "slot", "left_semi").drop("slot")
 
 
 def _link_cells(points: DataFrame, cell: Sequence[str], reach: int) -> DataFrame:

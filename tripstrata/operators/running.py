@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.sources.workspace import checkpoint
+from tripstrata.runtime.workspace import checkpoint
 
 
 def with_preceding(

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstrata.layout import FILE_ROW_KEY
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.plans.build import split_month
-from tripstrata.session import run_together
+from tripstrata.runtime.session import run_together
+from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import RUN_DATE, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
-from tripstrata.sources.workspace import new_workspace
 
 ROWS_PER_BUCKET = 5_000_000
 # Spark's default limit on the buckets of a table.

@@ -17,10 +17,11 @@ from tripstrata.operators.contexts import (
 )
 from tripstrata.operators.profile import profile_nulls
 from tripstrata.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, draw_sample
-from tripstrata.session import run_together
-from tripstrata.sources.dataset import RUN_DATE, small_table, table_path
+from tripstrata.runtime.session import run_together
+from tripstrata.runtime.workspace import checkpoint, new_workspace
+from tripstrata.sources.dataset import RUN_DATE, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
-from tripstrata.sources.workspace import checkpoint, new_workspace
+from tripstrata.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +63,7 @@ def split_month(
     month: MonthlyFile, run_date: str | None = None, contexts: ContextMap = CONTEXTS
 ) -> dict[str, DataFrame]:
     """Key a file by position, date it and split it. Nothing is shuffled or written."""
+    require_valid_contexts(month.rows.columns, contexts)
     return split_contexts(stamp(month.with_trip_id(), run_date), FILE_ROW_KEY, contexts)
 
 

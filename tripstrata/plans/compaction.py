@@ -10,11 +10,11 @@ from tripstrata.layout import ROW_KEY, TRIP_COLUMNS, schema_of
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import agreed_rows
 from tripstrata.operators.joins import join_with_hot_keys, union_all
-from tripstrata.session import run_together
-from tripstrata.sources import storage
+from tripstrata.runtime import storage
+from tripstrata.runtime.session import run_together
+from tripstrata.runtime.workspace import new_workspace, shared_folder
 from tripstrata.sources.dataset import read_stored_tables, read_table
 from tripstrata.sources.raw_layer import MonthlyTable, RawLayer, in_runs, latest_runs
-from tripstrata.sources.workspace import new_workspace, shared_folder
 
 
 def set_aside_table(layer: RawLayer) -> MonthlyTable:

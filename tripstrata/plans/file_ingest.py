@@ -18,7 +18,7 @@ from tripstrata.operators.conform import compare_layout, conform
 from tripstrata.operators.contexts import stamp
 from tripstrata.operators.joins import union_all
 from tripstrata.plans.ingest import MONTHS_PER_COMMIT, load_report
-from tripstrata.session import run_together
+from tripstrata.runtime.session import run_together
 from tripstrata.sources.monthly_file import MonthlyFile
 from tripstrata.sources.raw_layer import RawLayer
 from tripstrata.sources.staging import StagingFolder

@@ -18,21 +18,17 @@ from tripstrata.operators.conform import LayoutChange, compare_layout, conform
 from tripstrata.operators.contexts import require_valid_contexts, stamp
 from tripstrata.operators.joins import union_all
 from tripstrata.operators.numbering import block_bits_for_writing
-from tripstrata.plans.keys import with_trip_id
-from tripstrata.sources.dataset import RUN_DATE, read_table, small_table
+from tripstrata.plans.keys import count_months, with_trip_id
+from tripstrata.runtime.workspace import new_workspace
+from tripstrata.sources.dataset import RUN_DATE, read_table
 from tripstrata.sources.raw_layer import RawLayer
-from tripstrata.sources.workspace import new_workspace
+from tripstrata.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
 MONTHS_PER_COMMIT = 12
 
 
-def count_months(records: DataFrame) -> dict[str, int]:
-    """The number of rows of each month, in month order."""
-    return dict(sorted(records.groupBy("source_month").count().collect()))
-
-
 def key_for_writing(
     records: DataFrame, n_rows: int, run_date: str, sections: Sequence[str] = ()
 ) -> DataFrame:

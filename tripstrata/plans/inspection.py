@@ -17,8 +17,9 @@ from tripstrata.layout import (
 )
 from tripstrata.operators.contexts import check_contexts
 from tripstrata.operators.joins import union_all
-from tripstrata.sources.dataset import read_table, small_table, table_path
+from tripstrata.sources.dataset import read_table, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
+from tripstrata.sources.tables import small_table
 
 PREVIEW_ROWS = 10
 

@@ -1,13 +1,21 @@
 """The two keys of a trip: its position in its month, and a composite of its base and times."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import epoch_micros
 from tripstrata.layout import TRIP_KEY
-from tripstrata.operators.joins import as_lookup, null_safe_join
+from tripstrata.operators.joins import as_lookup, broadcast_if_small, null_safe_join
 from tripstrata.operators.numbering import number_rows
 from tripstrata.sources.dataset import read_table
+from tripstrata.sources.tables import small_table
+
+
+def count_months(records: DataFrame) -> dict[str, int]:
+    """The number of rows of each month, in month order."""
+    return dict(sorted(records.groupBy("source_month").count().collect()))
 
 
 def with_trip_id(records: DataFrame, **options) -> DataFrame:
@@ -19,15 +27,15 @@ def with_trip_id(records: DataFrame, **options) -> DataFrame:
 
 def with_global_trip_id(records: DataFrame) -> DataFrame:
     """Add `trip_id`, and `global_trip_id`, which counts on from one month into the next."""
-    rows_so_far = F.sum("count").over(Window.orderBy("source_month"))
-    month_starts = (
-        records.groupBy("source_month")
-        .count()
-        .select("source_month", (rows_so_far - F.col("count")).alias("_month_start"))
+    counts = count_months(records)
+    month_starts = small_table(
+        records.sparkSession,
+        zip(counts, accumulate(counts.values(), initial=0)),
+        "source_month string, _month_start bigint",
     )
     return (
         with_trip_id(records)
-        .join(as_lookup(month_starts), "source_month")
+        .join(broadcast_if_small(month_starts), "source_month")
         .selectExpr(*records.columns, "trip_id", "_month_start + trip_id AS global_trip_id")
     )
 

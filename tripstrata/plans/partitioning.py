@@ -11,9 +11,10 @@ from tripstrata.functions.months import months_from, resolve_run_date
 from tripstrata.layout import CONTEXTS, RECORD_SCHEMA, ROW_KEY, schema_of
 from tripstrata.operators.contexts import split_contexts
 from tripstrata.plans.ingest import key_for_writing
-from tripstrata.session import run_together
-from tripstrata.sources.dataset import PREVIOUS_RUN_DATE, RUN_DATE, read_if_present, read_table
-from tripstrata.sources.workspace import new_workspace
+from tripstrata.runtime.session import run_together
+from tripstrata.runtime.workspace import new_workspace
+from tripstrata.sources.dataset import PREVIOUS_RUN_DATE, RUN_DATE, read_table
+from tripstrata.sources.tables import read_if_present
 
 
 def write_dated_snapshot(records: DataFrame, output_dir: str, run_date: str | None = None) -> None:

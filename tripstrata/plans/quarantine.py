@@ -10,11 +10,12 @@ from tripstrata.functions.values import finite
 from tripstrata.layout import ROW_KEY, TRIP_COLUMNS, schema_of
 from tripstrata.operators.conform import conform
 from tripstrata.operators.zones import with_zone_columns
-from tripstrata.plans.ingest import count_months, key_for_writing
-from tripstrata.session import run_together
+from tripstrata.plans.ingest import key_for_writing
+from tripstrata.plans.keys import count_months
+from tripstrata.runtime.session import run_together
+from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import RUN_DATE, read_tables
 from tripstrata.sources.raw_layer import MonthlyTable, RawLayer
-from tripstrata.sources.workspace import new_workspace
 
 
 def quarantine_table(layer: RawLayer) -> MonthlyTable:

@@ -14,10 +14,10 @@ from tripstrata.layout import TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, schema_of
 from tripstrata.operators.copies import count_on_both_sides, latest_per_key
 from tripstrata.operators.joins import as_lookup, broadcast_if_small, union_all
 from tripstrata.plans.ingest import key_for_writing, load_all_months
+from tripstrata.runtime.workspace import checkpoint, new_workspace
 from tripstrata.sources.dataset import PREVIOUS_RUN_DATE, RUN_DATE, read_table
 from tripstrata.sources.keyed_table import KeyedTable, by_month
 from tripstrata.sources.raw_layer import RawLayer
-from tripstrata.sources.workspace import checkpoint, new_workspace
 
 ISSUE_KEY = ["source_month", "issued_at"]
 
@@ -61,7 +61,8 @@ def restate_months(
     older issue never replaces a newer one. If a run stops midway, the next one redoes its months.
     """
     run_date = resolve_run_date(run_date)
-    held = latest_issues(layer.ledger.read()).withColumnRenamed("issued_at", "held_issue")
+    last_loaded = F.max_by("issued_at", "finished_at").alias("held_issue")
+    held = layer.ledger.read().groupBy("source_month").agg(last_loaded)
     due = checkpoint(
         latest_issues(reissued)
         .join(held, "source_month", "left")

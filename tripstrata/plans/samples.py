@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tripstrata.layout import LINEAGE_COLUMNS, TRIP_COLUMNS
 from tripstrata.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, draw_sample
 from tripstrata.plans.keys import with_trip_id
+from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import read_table
-from tripstrata.sources.workspace import checkpoint
 
 ROWS_PER_MONTH = 500
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.months import file_name, months_from
-from tripstrata.sources.dataset import read_table, read_tables, small_table
+from tripstrata.runtime.workspace import new_workspace
+from tripstrata.sources.dataset import read_table, read_tables
 from tripstrata.sources.staging import StagingFolder
-from tripstrata.sources.workspace import new_workspace
+from tripstrata.sources.tables import small_table
 
 
 def stage_months(published: DataFrame, start: str, end: str, staging_dir: str) -> DataFrame:

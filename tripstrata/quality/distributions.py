@@ -11,8 +11,9 @@ from tripstrata.operators.joins import as_lookup, union_all
 from tripstrata.operators.profile import profile_distinct
 from tripstrata.operators.quantiles import count_column_values, medians
 from tripstrata.operators.running import magnitude_block, with_preceding
-from tripstrata.sources.dataset import read_table, small_table
-from tripstrata.sources.workspace import checkpoint
+from tripstrata.runtime.workspace import checkpoint
+from tripstrata.sources.dataset import read_table
+from tripstrata.sources.tables import small_table
 
 NUMERIC_COLUMNS = ("trip_miles", "trip_time", *AMOUNT_COLUMNS)
 DRIFT_COLUMNS = ("trip_miles", "trip_time", "base_passenger_fare", "driver_pay")

@@ -9,9 +9,9 @@ from tripstrata.functions.values import finite, quoted
 from tripstrata.layout import ROW_KEY, RUN_KEY
 from tripstrata.operators.joins import union_all
 from tripstrata.plans.build import split_month, write_tables
+from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import RUN_DATE, read_stored_tables, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
-from tripstrata.sources.workspace import new_workspace
 
 MIN_CORRELATION = 0.4
 MIN_PAIRS = 30

@@ -8,8 +8,8 @@ from tripstrata.operators.components import with_component
 from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.pagerank import page_rank
 from tripstrata.reports.routes import count_routes
+from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import read_table
-from tripstrata.sources.workspace import checkpoint
 
 BASE_COLUMNS = ("dispatching_base_num", "originating_base_num")
 

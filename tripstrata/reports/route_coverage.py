@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tripstrata.layout import ROUTE, schema_of
 from tripstrata.operators.profile import SKETCH_BITS
-from tripstrata.sources.dataset import overwrite_partitions, read_if_present, read_table
-from tripstrata.sources.workspace import new_workspace
+from tripstrata.runtime.workspace import new_workspace
+from tripstrata.sources.dataset import read_table
+from tripstrata.sources.tables import overwrite_partitions, read_if_present
 
 SUMMARY_SCHEMA = (
     schema_of("hvfhs_license_num", "source_month").add("n_trips", "long").add("routes", "binary")

@@ -8,8 +8,8 @@ from tripstrata.layout import ROUTE
 from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.quantiles import count_values, lower_middle, medians, values_at_ranks
 from tripstrata.operators.zones import with_zone_columns
+from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import read_table, read_tables
-from tripstrata.sources.workspace import checkpoint
 
 FREQUENT_SHARE = 0.0015
 OUTLIER_FACTOR = 4

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.sources import storage
+from tripstrata.runtime import storage
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,15 +4,12 @@ Every query of the form `query(spark, data_dir)` reads its tables from such a fo
 lists the tables.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tripstrata.session import run_together
-from tripstrata.sources import storage
+from tripstrata.runtime.session import run_together
 
 # Queries pin their run dates so that their results are repeatable. Jobs default to today.
 RUN_DATE = "20260308"
@@ -48,32 +45,3 @@ def read_stored_tables(
     """The raw tables of earlier runs, by context name."""
     names = {context: STORED_TABLES[context] for context in contexts}
     return dict(zip(names, read_tables(spark, data_dir, *names.values())))
-
-
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table with a declared schema; empty if nothing has been written there yet.
-
-    Declaring the schema keeps a partition value such as 20260308 from being read as a number.
-    """
-    paths = [path] if storage.exists(spark, path) else []
-    # A folder name cannot tell empty text from null, and a month is never null.
-    restored = {"source_month": "coalesce(source_month, '') AS source_month"}
-    columns = [restored.get(name, name) for name in schema.names]
-    return spark.read.schema(schema).parquet(*paths).selectExpr(*columns)
-
-
-def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace just the partitions that `rows` fall into, once the new files are complete.
-
-    Unlike an append, this is safe to repeat and never publishes what a crashed job left behind.
-    """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Metadata (months, files, column names) as a DataFrame that needs no Python worker."""
-    declared = StructType.fromDDL(schema)
-    rows = list(rows)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
-    return spark.createDataFrame(pa.table(columns), declared)

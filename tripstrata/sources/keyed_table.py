@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.clock import day_of
-from tripstrata.sources.dataset import overwrite_partitions, read_if_present
+from tripstrata.sources.tables import overwrite_partitions, read_if_present
 
 
 def by_month(moment: str) -> Column:

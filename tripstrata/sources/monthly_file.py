@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.values import quoted
-from tripstrata.sources import storage
-from tripstrata.sources.dataset import small_table
+from tripstrata.runtime import storage
+from tripstrata.sources.tables import small_table
 
 MAX_BROADCAST_FILES = 200_000
 

@@ -20,9 +20,9 @@ from tripstrata.layout import CONTEXTS, ROW_KEY, RUN_KEY, TRIP_SCHEMA, ContextMa
 from tripstrata.operators.conform import conform
 from tripstrata.operators.contexts import rejoin_contexts, require_valid_contexts, split_contexts
 from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.session import run_together
-from tripstrata.sources import storage
-from tripstrata.sources.dataset import overwrite_partitions, read_if_present, small_table
+from tripstrata.runtime import storage
+from tripstrata.runtime.session import run_together
+from tripstrata.sources.tables import overwrite_partitions, read_if_present, small_table
 
 # issued_at is the publication time of a republished edition, and null for a first edition.
 LEDGER_SCHEMA = schema_of(*RUN_KEY, "finished_at", "issued_at")

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from tripstrata.functions.months import file_name, months_from
 from tripstrata.layout import TRIP_COLUMNS, TRIP_SCHEMA
 from tripstrata.operators.joins import union_all
-from tripstrata.session import run_together
-from tripstrata.sources import storage
+from tripstrata.runtime import storage
+from tripstrata.runtime.session import run_together
 
 ROWS_PER_FILE = 5_000_000
 # Spark pads part numbers to five digits; beyond that, path order would not be row order.

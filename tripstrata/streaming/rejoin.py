@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripstrata.layout import CONTEXTS, ROW_KEY, schema_of
 from tripstrata.operators.joins import join_with_hot_keys, union_all
-from tripstrata.session import run_together
+from tripstrata.runtime import storage
+from tripstrata.runtime.session import run_together
 from tripstrata.sources.keyed_table import KeyedTable, by_source_month
 from tripstrata.streaming.job import StreamJob, watch
 
@@ -33,12 +34,13 @@ class ContextRejoinStream(StreamJob):
         return self._table(self.output_dir, *self.contexts)
 
     def arrivals(self) -> DataFrame:
-        return union_all(
-            watch(
-                self.spark, f"{self.landing_dir}/{name}", schema_of(*ROW_KEY, *CONTEXTS[name])
-            ).withColumn("context", F.lit(name))
-            for name in self.contexts
-        )
+        def stream(context: str) -> DataFrame:
+            folder = f"{self.landing_dir}/{context}"
+            storage.make_folder(self.spark, folder)
+            rows = watch(self.spark, folder, schema_of(*ROW_KEY, *CONTEXTS[context]))
+            return rows.withColumn("context", F.lit(context))
+
+        return union_all(map(stream, self.contexts))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's rows, and append the pairs that at least one of them is part of."""
