@@ -113,7 +113,7 @@ def test_a_stopped_load_is_hidden_from_readers_and_redone(spark, three_months, l
     load_new_months(three_months, "2024-12", "2025-03", RawLayer(spark, layer.root), "20260308")
     assert runs_on_disk(layer) == ["2024-12/20260307", "2025-01/20260308", "2025-03/20260308"]
     assert finished.items() < data_files(layer.root).items()
-    assert layer.rejoined().count() == 60
+    assert layer.rejoined(finished_only=True).count() == layer.rejoined().count() == 60
 
 
 def test_damaged_months_are_reported_and_tried_again(spark, tmp_path, layer):

@@ -103,6 +103,15 @@ def test_scored_outcomes_do_not_leak_into_predictions(spark, typical_dir):
     )
 
 
+def test_a_flood_of_copies_does_not_spoil_the_model_for_other_trips(spark, typical_dir):
+    trips, zones = read_tables(spark, typical_dir, "trips", "zones")
+    cheap_but_tipped = records(spark, [trip(base_passenger_fare=5.0)])
+    flood = cheap_but_tipped.withColumn("record_id", F.expr("explode(sequence(1L, 8000L))"))
+    rows = trip_models.predict_tips(trips.unionByName(flood), zones).toArrow().to_pandas()
+    assert area_under_curve(rows.tip_probability, rows.tipped) >= 0.68
+    assert rows.tip_probability.mean() == pytest.approx(rows.tipped.mean(), abs=0.04)
+
+
 @pytest.mark.parametrize("n_history", [0, 1, 2])
 def test_models_give_usable_answers_with_next_to_no_history(spark, zones, n_history):
     history = [trip(), trip(tips=0.0, trip_time=500, on_scene_datetime=at(-5), pulocationid=2)]
@@ -188,6 +197,15 @@ def test_a_forecast_follows_the_week_across_an_absent_month(spark, zones):
     assert [row.forecast_pickups for row in sorted(forecast.collect())] == pytest.approx(expected)
 
 
+def test_a_forecast_follows_a_new_level_but_not_a_flood_of_copies(spark, zones):
+    days = [datetime(2025, 3, 3) + timedelta(days=offset) for offset in range(84)]
+    history = [trip(pickup_datetime=day) for day in days[:63] * 20 + days[63:] * 50]
+    flood = [trip(pickup_datetime=days[-5], pulocationid=2)] * 3000
+    forecast = forecast_pickups(frame(spark, history + flood), zones, date(2025, 5, 26))
+    expected = [50] * 7 + [0] * 7
+    assert [row.forecast_pickups for row in sorted(forecast.collect())] == pytest.approx(expected)
+
+
 def test_ordinary_values_in_an_impossible_combination_score_highest(spark):
     draw = random.Random(8)
 

@@ -20,12 +20,17 @@ from tripstrata.runtime.workspace import checkpoint
 # levels, share the baseline.
 MAX_LEVELS = 64
 MIN_ROWS_PER_LEVEL = 5
+# So does a single cell with this share of all rows, or a flood of copies would bend every effect.
+DOMINANT_CELL_SHARE = 0.05
 CELLS_PER_COVARIATE_UNIT = 8
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """intercept + slope * covariate + the effect of each factor's level."""
+    """intercept + slope * covariate + the effect of each factor's level.
+
+    `effects` maps the SQL expression for a factor to the effect of each of its values.
+    """
 
     covariate: str
     intercept: float
@@ -37,7 +42,7 @@ class AdditiveModel:
         value = F.lit(self.intercept) + self.slope * F.col(self.covariate)
         for factor, effects in self.effects.items():
             table = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-            value += F.coalesce(F.try_element_at(table, F.col(factor).cast("string")), F.lit(0.0))
+            value += F.coalesce(F.try_element_at(table, F.expr(factor)), F.lit(0.0))
         return value
 
 
@@ -55,9 +60,9 @@ def fit_additive(
     Without training rows the model is the constant `fallback`. A light ridge penalty centres each
     factor's effects on zero, which makes the baseline a sensible guess for an unseen level.
     """
-    levels = [F.col(factor).cast("string").alias(factor) for factor in factors]
+    band = f"floor({covariate} * {CELLS_PER_COVARIATE_UNIT})"
     cells = checkpoint(
-        rows.groupBy(*levels, F.floor(F.col(covariate) * CELLS_PER_COVARIATE_UNIT)).agg(
+        rows.groupBy(*factors, F.expr(band)).agg(
             F.avg(covariate).alias(covariate),
             F.avg(target).alias("label"),
             F.count("*").alias("weight"),
@@ -73,12 +78,16 @@ def fit_additive(
     if lowest == highest:
         return AdditiveModel(covariate, lowest)
 
-    known = _frequent_levels(cells, factors)
-    indicators = [F.equal_null(factor, F.lit(level)).cast("double") for factor, level in known]
-    features = array_to_vector(F.array(F.col(covariate), *indicators))
+    min_rows = {f"string({factor})": MIN_ROWS_PER_LEVEL for factor in factors}
+    whole_cell = f"string(struct({', '.join(factors)}, {band}))"
+    min_rows[whole_cell] = max(int(n_rows * DOMINANT_CELL_SHARE), MIN_ROWS_PER_LEVEL)
+    known = _frequent_levels(cells, min_rows)
+
+    indicators = [F.equal_null(F.expr(factor), F.lit(level)) for factor, level in known]
+    features = F.concat(F.array(covariate), F.array(*indicators).cast("array<double>"))
     fit = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=1 / n_rows, tol=1e-3
-    ).fit(cells.select(features.alias("features"), "label", "weight"))
+    ).fit(cells.select(array_to_vector(features).alias("features"), "label", "weight"))
 
     slope, *coefficients = map(float, fit.coefficients)
     effects: dict[str, dict[str, float]] = {}
@@ -87,15 +96,18 @@ def fit_additive(
     return AdditiveModel(covariate, float(fit.intercept), slope, effects)
 
 
-def _frequent_levels(cells: DataFrame, factors: Sequence[str]) -> list[tuple[str, str]]:
+def _frequent_levels(cells: DataFrame, min_rows: Mapping[str, int]) -> list[tuple[str, str]]:
+    """The (factor, level) pairs that get an effect, given the rows that each factor demands."""
+    factors = list(min_rows)
+    levels = F.posexplode(F.array(*map(F.expr, factors))).alias("factor", "level")
     by_frequency = Window.partitionBy("factor").orderBy(F.desc("weight"), "level")
     frequent = (
-        cells.unpivot("weight", list(factors), "factor", "level")
+        cells.select(levels, "weight")
         .where("level IS NOT NULL")
         .groupBy("factor", "level")
         .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= MIN_ROWS_PER_LEVEL)
+        .where(F.col("weight") >= F.lit(list(min_rows.values()))[F.col("factor")])
         .withColumn("rank", F.row_number().over(by_frequency))
         .where(F.col("rank") <= MAX_LEVELS)
     )
-    return sorted((row.factor, row.level) for row in frequent.collect())
+    return sorted((factors[row.factor], row.level) for row in frequent.collect())

@@ -9,9 +9,13 @@ from tripstrata.reports.demand import count_daily_pickups, unbroken_series
 from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import read_tables
 
+# The city's level is taken from its last days; a zone's share fades in over a longer time.
+LEVEL_DAYS = 14
 HALF_LIFE_DAYS = 35
 # A day with less than this share of a usual day's pickups has no file, only late or stray rows.
 COVERED_SHARE = 0.2
+# A day with this many times the pickups of the days around it is a fault or a one-off.
+SPIKE_FACTOR = 3
 # A zone needs about this many pickups on a weekday for its own rhythm to outweigh the city's.
 RHYTHM_PRIOR_PICKUPS = 200
 
@@ -21,21 +25,21 @@ def forecast_pickups(
 ) -> DataFrame:
     """Forecast and actual pickups for every zone and day, learned from before `first_day`.
 
-    The starting guess is the zone's share of all pickups times the city's usual total on that
+    The starting guess is the zone's share of all pickups times the city's present total on that
     weekday. It is corrected towards the zone's own record for the weekday as far as the zone has
     the volume to support it. Recent days weigh more, and absent months do not count as quiet.
     """
     daily = checkpoint(count_daily_pickups(trips))
-    days = checkpoint(_weighted_days(daily.where(F.col("pickup_date") < first_day)))
+    days = checkpoint(_weighted(_ordinary_days(daily.where(F.col("pickup_date") < first_day))))
     city = days.groupBy("weekday").agg(
-        F.sum("weight").alias("n_days"), F.expr("sum(weight * city_pickups)").alias("city_pickups")
+        F.sum("recency").alias("n_days"), F.expr("sum(weight * total)").alias("city_pickups")
     )
     observed = (
         daily.join(days, "pickup_date")
         .groupBy("location_id", "weekday")
         .agg(F.expr("sum(weight * n_pickups)").alias("observed"))
     )
-    all_pickups = days.agg(F.expr("sum(weight * city_pickups)")).scalar()
+    all_pickups = days.agg(F.expr("sum(weight * total)")).scalar()
     shares = (
         observed.groupBy("location_id")
         .agg(F.sum("observed").alias("observed"))
@@ -62,26 +66,35 @@ def forecast_pickups(
     )
 
 
-def _weighted_days(history: DataFrame) -> DataFrame:
-    """The days that the files cover, each with a weight that halves with its age in such days.
+def _ordinary_days(history: DataFrame) -> DataFrame:
+    """The city's total on each day that the files cover, with the `typical` total around it.
 
-    The windows here run over one row per calendar day.
+    From here on, windows run over one row per calendar day.
     """
-    totals = history.groupBy("pickup_date").agg(F.sum("n_pickups").alias("city_pickups"))
-    everything = Window.partitionBy()
-    # The day size that an average pickup sees; unlike a plain mean, stray days hardly move it.
-    n_pickups = F.sum("city_pickups").over(everything)
-    usual = F.sum(F.pow("city_pickups", 2)).over(everything) / n_pickups
+    totals = history.groupBy("pickup_date").agg(F.sum("n_pickups").alias("total"))
+    # A geometric mean that leans towards full days, so that neither a crowd of stray dates nor a
+    # few enormous ones move it far.
+    leaning, everything = F.sqrt("total"), Window.partitionBy()
+    log_usual = F.sum(leaning * F.log("total")).over(everything) / F.sum(leaning).over(everything)
+    week_around = Window.orderBy("pickup_date").rowsBetween(-3, 3)
+    return (
+        totals.withColumn("usual", F.exp(log_usual))
+        .where(F.col("total") >= COVERED_SHARE * F.col("usual"))
+        .withColumn("typical", F.percentile("total", 0.5).over(week_around))
+        .where(F.col("total") <= SPIKE_FACTOR * F.col("typical"))
+    )
+
+
+def _weighted(days: DataFrame) -> DataFrame:
+    """Add each day's `recency`, and the `weight` that also scales it to the present level."""
     age = F.row_number().over(Window.orderBy(F.desc("pickup_date"))) - 1
+    rhythm = F.median(F.col("total") / F.col("typical")).over(Window.partitionBy("weekday"))
+    recent_level = F.when(F.col("age") < LEVEL_DAYS, F.col("total") / F.col("rhythm"))
     return (
-        totals.withColumn("usual", usual)
-        .where(F.col("city_pickups") >= COVERED_SHARE * F.col("usual"))
-        .select(
-            "pickup_date",
-            "city_pickups",
-            F.weekday("pickup_date").alias("weekday"),
-            F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight"),
-        )
+        days.withColumns({"age": age, "weekday": F.weekday("pickup_date")})
+        .withColumns({"rhythm": rhythm, "recency": F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)})
+        .withColumn("level", F.median(recent_level).over(Window.partitionBy()))
+        .withColumn("weight", F.expr("recency * level * rhythm / total"))
     )
 
 

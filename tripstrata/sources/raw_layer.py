@@ -147,6 +147,6 @@ class RawLayer:
         runs = latest_runs(self.ledger.read())
         return {name: in_runs(table, runs) for name, table in self.read().items()}
 
-    def rejoined(self) -> DataFrame:
-        """The stored trips as one wide table."""
-        return rejoin_contexts(self.read(), ROW_KEY)
+    def rejoined(self, finished_only: bool = False) -> DataFrame:
+        """The stored trips as one wide table. A filter on the month prunes every table."""
+        return rejoin_contexts(self.read_finished() if finished_only else self.read(), ROW_KEY)

@@ -54,6 +54,7 @@ class StagingFolder:
             .select("source_month", *columns)
         )
         with storage.hidden_folder(self.spark, self.root) as incoming:
+            # One file per task and month, so that the part numbers alone give the order.
             writer = ordered.write.mode("append").option("maxRecordsPerFile", 0)
             writer.partitionBy("source_month").parquet(incoming)
             written = storage.list_names(self.spark, incoming)
