@@ -119,7 +119,7 @@ def test_a_stopped_load_is_hidden_from_readers_and_redone(spark, three_months, l
 def test_damaged_months_are_reported_and_tried_again(spark, tmp_path, layer):
     sound = arrow([trip(trip_time=time) for time in range(50)], TRIP_SCHEMA)
     without_tips = sound.drop_columns("tips")
-    paths = {n: tmp_path / "staging" / file_name(f"2025-{n:02d}") for n in range(1, 11)}
+    paths = {n: tmp_path / "staging" / file_name(f"2025-{n:02d}") for n in range(1, 12)}
     # The damage is made up for the test.
     write_file(paths[1], sound.rename_columns({"pulocationid": "PULocationID"}))
     whole = paths[1].read_bytes()
@@ -133,12 +133,14 @@ def test_damaged_months_are_reported_and_tried_again(spark, tmp_path, layer):
     (paths[9] / "b.parquet").write_bytes(b"")
     write_file(paths[10] / "a.parquet", sound)
     write_file(paths[10] / "b.parquet", without_tips)
+    unsupported = pa.array([1] * 50, pa.timestamp("ns"))
+    write_file(paths[11], without_tips.append_column("tips", unsupported))
 
     staging = str(tmp_path / "staging")
-    report = load_staged_months(staging, "2025-01", "2025-10", layer, "20260307")
+    report = load_staged_months(staging, "2025-01", "2025-11", layer, "20260307")
     assert [status for status, _ in statuses(report)] == [
         *["loaded", "failed", "failed", "rejected", "missing"],
-        *["rejected", "loaded", "failed", "failed", "rejected"],
+        *["rejected", "loaded", "failed", "failed", "rejected", "rejected"],
     ]
     assert runs_on_disk(layer) == ["2025-01/20260307", "2025-07/20260307"]
     loaded = layer.rejoined().where("trip_id = trip_time AND tips = 1 AND pulocationid = 1")

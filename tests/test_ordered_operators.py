@@ -9,7 +9,7 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from tripstrata.operators.gaps import find_gaps, id_stretches
+from tripstrata.operators.id_sets import find_gaps, id_stretches
 from tripstrata.operators.numbering import (
     MAX_BLOCK_BITS,
     MIN_BLOCK_BITS,

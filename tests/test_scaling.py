@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import records, trip
 from tests.compare import physical_plan
-from tripstrata.plans import bucketing, build, inspection
+from tripstrata.plans import bucketing, build, compaction, inspection
 from tripstrata.plans.ingest import load_all_months
 from tripstrata.plans.keys import with_trip_id
 from tripstrata.quality import distributions, duplicates, nulls
@@ -28,6 +28,15 @@ def test_runs_without_a_shuffle(spark, awkward_dir, spread_out, query):
     assert not any(shuffle in plan for shuffle in SHUFFLES)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [build.raw_layer_build, compaction.context_rejoin],
+    ids=lambda query: query.__name__,
+)
+def test_raw_tables_are_not_broadcast_however_small_they_are_on_disk(spark, typical_dir, query):
+    assert "Broadcast" not in physical_plan(query(spark, typical_dir))
+
+
 def test_a_context_reads_only_its_own_columns(spark, typical_dir):
     plan = physical_plan(build.dispatch_base_context(spark, typical_dir))
     assert "originating_base_num" in plan and "pickup_datetime" not in plan

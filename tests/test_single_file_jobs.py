@@ -94,15 +94,24 @@ def test_a_published_column_is_never_overwritten_by_a_key(spark, tmp_path):
         build.build_raw_tables(spark, path, str(tmp_path / "raw"))
 
 
-def test_a_build_fails_if_a_written_table_lost_a_row(spark, tmp_path, month, monkeypatch):
+@pytest.mark.parametrize(
+    ("damage", "finding"),
+    [
+        (lambda table: table.where("trip_id <> 3"), "29 join back"),
+        (lambda table: table.replace(3, 4, "trip_id"), "29 join back"),
+        (lambda table: table.union(table.limit(1)), "the tables hold .* 31"),
+    ],
+    ids=["lost", "mislabelled", "doubled"],
+)
+def test_a_build_fails_if_a_table_is_damaged(spark, tmp_path, month, monkeypatch, damage, finding):
     write_tables = build.write_tables
 
-    def write_and_lose(spark, tables, output_dir):
-        lossy = {"raw_fare_payment": tables["raw_fare_payment"].where("trip_id <> 3")}
-        return write_tables(spark, tables | lossy, output_dir)
+    def write_damaged(spark, tables, output_dir):
+        damaged = {"raw_fare_payment": damage(tables["raw_fare_payment"])}
+        return write_tables(spark, tables | damaged, output_dir)
 
-    monkeypatch.setattr(build, "write_tables", write_and_lose)
-    with pytest.raises(build.RejoinError, match="30 rows were split, but 29"):
+    monkeypatch.setattr(build, "write_tables", write_damaged)
+    with pytest.raises(build.RejoinError, match=f"30 rows were split, but {finding}"):
         build.build_raw_tables(spark, month, str(tmp_path / "raw"))
 
 

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.months import resolve_run_date
 from tripstrata.layout import CONTEXTS, ContextMap
+from tripstrata.operators.joins import merge_join
 
 
 class ContextMapError(ValueError):
@@ -68,8 +68,5 @@ def split_contexts(
 
 
 def rejoin_contexts(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The wide table again: the inner join of all tables on the keys.
-
-    All joins share their keys, so each table is shuffled once.
-    """
-    return reduce(lambda wide, table: wide.join(table, list(keys)), tables.values())
+    """The wide table again: the inner join of all tables on the keys."""
+    return merge_join(tables.values(), keys)

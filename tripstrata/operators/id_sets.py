@@ -1,31 +1,56 @@
-"""Finding the absent stretches of an id sequence.
+"""Comparing sets of dense integer ids: what several tables share, and what one of them lacks.
 
 Ids are packed 64 to a word before the shuffle, which also absorbs repeats. Absent ids are never
 listed one by one, so a gap of a billion ids costs no more than a gap of one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.operators.joins import union_all
 from tripstrata.operators.running import with_preceding
 
 
+def id_words(rows: DataFrame, id_column: str, within: Sequence[str]) -> DataFrame:
+    """Each group's ids as the `_bits` of each `_word`, with the `_n_rows` that set them."""
+    return rows.groupBy(*within, F.shiftright(id_column, 6).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({id_column} & 63)))").alias("_bits"),
+        F.count("*").alias("_n_rows"),
+    )
+
+
+def count_shared_keys(
+    tables: Mapping[str, DataFrame], id_column: str, within: Sequence[str]
+) -> tuple[int, dict[str, int]]:
+    """The number of keys that every table holds, and each table's number of rows.
+
+    If all these numbers are equal, the tables join one to one into that many rows.
+    """
+    words = union_all(
+        id_words(table, id_column, within).withColumnRenamed("_n_rows", name)
+        for name, table in tables.items()
+    )
+    n_shared = F.when(F.count("*") == len(tables), F.bit_count(F.bit_and("_bits")))
+    per_word = words.groupBy(*within, "_word").agg(
+        n_shared.alias("_n_shared"), *[F.sum(name).alias(name) for name in tables]
+    )
+    shared, *counts = per_word.groupBy().sum("_n_shared", *tables).fillna(0).first()
+    return shared, dict(zip(tables, counts))
+
+
 def id_stretches(rows: DataFrame, id_column: str, within: Sequence[str]) -> DataFrame:
     """The ids present in each group, as stretches `first_id` to `last_id` that do not overlap.
 
     Neighbouring stretches may touch. Negative ids are ignored.
     """
-    words = (
-        rows.where(F.col(id_column) >= 0)
-        .groupBy(*within, F.expr(f"bigint({id_column}) & -64L").alias("_base"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int({id_column} & 63)))").alias("_bits"))
-    )
+    words = id_words(rows.where(F.col(id_column) >= 0), id_column, within)
 
     def ids_at(bits: str, in_full_word: int) -> str:
         positions = f"filter(sequence(0, 63), bit -> getbit({bits}, bit) = 1)"
-        return f"transform(if(_bits = -1, array({in_full_word}), {positions}), bit -> _base + bit)"
+        positions = f"if(_bits = -1, array({in_full_word}), {positions})"
+        return f"transform({positions}, bit -> _word * 64L + bit)"
 
     firsts = F.expr(ids_at("_bits & ~shiftleft(_bits, 1)", 0)).alias("first_id")
     lasts = F.expr(ids_at("_bits & ~shiftrightunsigned(_bits, 1)", 63)).alias("last_id")

@@ -47,6 +47,15 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def merge_join(tables: Iterable[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join tables that all grow with the data, shuffling each once and broadcasting none.
+
+    Spark judges a table by its size on disk, where a month of ids and flags takes a few megabytes.
+    Left to itself, it would broadcast those millions of rows.
+    """
+    return reduce(lambda wide, table: wide.join(table.hint("merge"), list(keys), how), tables)
+
+
 def join_with_hot_keys(
     tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
@@ -72,7 +81,7 @@ def join_with_hot_keys(
         hot = broadcast_if_small(hot)
         tables = [_sliced(table, hot, keys, own) for own, table in zip(slices, tables)]
         keys += slices
-    return reduce(lambda wide, table: wide.join(table, keys), tables).drop(*slices)
+    return merge_join(tables, keys).drop(*slices)
 
 
 def _sliced(table: DataFrame, hot: DataFrame, keys: list[str], own: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import RUN_DATE, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
+from tripstrata.sources.tables import parquet_writer
 
 ROWS_PER_BUCKET = 5_000_000
 # Spark's default limit on the buckets of a table.
@@ -39,8 +40,8 @@ def publish_bucketed(
     n_buckets = min(wanted, MAX_BUCKETS)
 
     def publish(name: str, table: DataFrame) -> DataFrame:
-        writer = table.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
-        writer.saveAsTable(prefix + name, "parquet", "overwrite", path=f"{output_dir}/{name}")
+        writer = parquet_writer(table.repartition(n_buckets, *keys)).bucketBy(n_buckets, *keys)
+        writer.sortBy(*keys).saveAsTable(prefix + name, path=f"{output_dir}/{name}")
         return spark.table(prefix + name)
 
     published = run_together(spark, [partial(publish, *entry) for entry in tables.items()])

@@ -15,13 +15,14 @@ from tripstrata.operators.contexts import (
     split_contexts,
     stamp,
 )
+from tripstrata.operators.id_sets import count_shared_keys
 from tripstrata.operators.profile import profile_nulls
 from tripstrata.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, draw_sample
 from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import checkpoint, new_workspace
 from tripstrata.sources.dataset import RUN_DATE, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
-from tripstrata.sources.tables import small_table
+from tripstrata.sources.tables import parquet_writer, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +74,7 @@ def write_tables(
     """Write each table under its name, replacing only its own old output, and read it back."""
 
     def write(name: str, table: DataFrame) -> DataFrame:
-        table.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        parquet_writer(table).parquet(f"{output_dir}/{name}")
         return spark.read.schema(table.schema).parquet(f"{output_dir}/{name}")
 
     written = run_together(spark, [partial(write, *entry) for entry in tables.items()])
@@ -93,7 +94,7 @@ def build_raw_tables(
     """
     month = MonthlyFile(spark, input_path)
     written = write_tables(spark, split_month(month, run_date, contexts), output_dir)
-    return _verify(spark, written, month.count(), month.rows.columns)
+    return _verify(written, month.count(), month.rows.columns)
 
 
 def export_context(
@@ -142,20 +143,21 @@ def explore_month(
         ],
     )
     logger.info("%s has %d rows of %s", input_path, n_rows, month.rows.schema.simpleString())
-    build = _verify(spark, written, min(size, n_rows), columns)
+    build = _verify(written, min(size, n_rows), columns)
     return Exploration(n_rows, month.describe(), profile, build)
 
 
-def _verify(
-    spark: SparkSession, tables: dict[str, DataFrame], n_rows: int, columns: list[str]
-) -> Build:
-    rejoined = rejoin_contexts(tables, FILE_ROW_KEY)
-    n_rejoined, *counts = run_together(spark, [t.count for t in (rejoined, *tables.values())])
-    shapes = {name: (n, len(table.columns)) for (name, table), n in zip(tables.items(), counts)}
+def _verify(tables: dict[str, DataFrame], n_rows: int, columns: list[str]) -> Build:
+    """Check the size of the rejoin from the tables' keys, without carrying the join out."""
+    n_rejoined, counts = count_shared_keys(tables, "trip_id", within=["processed_date"])
+    shapes = {name: (counts[name], len(table.columns)) for name, table in tables.items()}
     for name, shape in shapes.items():
         logger.info("%s has %d rows and %d columns", name, *shape)
     if n_rejoined != n_rows:
         raise RejoinError(f"{n_rows} rows were split, but {n_rejoined} join back")
+    if any(count != n_rows for count in counts.values()):
+        raise RejoinError(f"{n_rows} rows were split, but the tables hold {counts}")
+    rejoined = rejoin_contexts(tables, FILE_ROW_KEY)
     expected = {name.lower() for name in (*FILE_ROW_KEY, *columns)}
     differing = expected ^ {name.lower() for name in rejoined.columns}
     if differing:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripstrata.layout import ROW_KEY, TRIP_COLUMNS, schema_of
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import agreed_rows
-from tripstrata.operators.joins import join_with_hot_keys, union_all
+from tripstrata.operators.joins import join_with_hot_keys, merge_join, union_all
 from tripstrata.runtime import storage
 from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import new_workspace, shared_folder
@@ -43,7 +43,7 @@ def compact(tables: Mapping[str, DataFrame], ledger: DataFrame, output_dir: str)
         trips.write.parquet(f"{scratch}/sound")
         sound = spark.read.schema(trips.schema).parquet(f"{scratch}/sound")
         unsound = union_all(
-            table.join(sound, list(ROW_KEY), "left_anti").withColumn("raw_table", F.lit(name))
+            merge_join([table, sound], ROW_KEY, "left_anti").withColumn("raw_table", F.lit(name))
             for name, table in current.items()
         )
         writes = [

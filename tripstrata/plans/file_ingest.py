@@ -33,7 +33,7 @@ UNREADABLE = (
     "UNABLE_TO_INFER_SCHEMA",
     "ChecksumException",
 )
-INCONSISTENT = ("CANNOT_MERGE_SCHEMAS", "COLUMN_ALREADY_EXISTS")
+UNUSABLE_SCHEMA = ("CANNOT_MERGE_SCHEMAS", "COLUMN_ALREADY_EXISTS", "PARQUET_TYPE_")
 
 
 def load_staged_months(
@@ -88,7 +88,7 @@ def _examine(
         patchy = file.read_through()
     except (Py4JJavaError, PySparkException) as error:
         message = str(error)
-        condition = next((name for name in UNREADABLE + INCONSISTENT if name in message), None)
+        condition = next((name for name in UNREADABLE + UNUSABLE_SCHEMA if name in message), None)
         if condition is None:
             raise
         logger.warning("%s: %s", path, condition)

@@ -14,7 +14,7 @@ from tripstrata.plans.ingest import key_for_writing
 from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import PREVIOUS_RUN_DATE, RUN_DATE, read_table
-from tripstrata.sources.tables import read_if_present
+from tripstrata.sources.tables import parquet_writer, read_if_present
 
 
 def write_dated_snapshot(records: DataFrame, output_dir: str, run_date: str | None = None) -> None:
@@ -27,7 +27,7 @@ def write_dated_snapshot(records: DataFrame, output_dir: str, run_date: str | No
     tables = split_contexts(key_for_writing(records, records.count(), run_date), ROW_KEY)
 
     def write(name: str, table: DataFrame) -> None:
-        writer = table.drop("processed_date").write.mode("overwrite")
+        writer = parquet_writer(table.drop("processed_date"))
         writer.parquet(f"{output_dir}/{name}/processed_date={run_date}")
 
     run_together(records.sparkSession, [partial(write, *entry) for entry in tables.items()])

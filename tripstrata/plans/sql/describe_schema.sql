@@ -1,4 +1,5 @@
 -- The columns of both file layouts, under Spark's type names.
+-- A view reports every column as nullable, so this holds for files without required columns.
 SELECT
     table_name,
     ordinal_position::INT AS ordinal,

@@ -10,7 +10,7 @@ from tripstrata.functions.values import saturated
 from tripstrata.layout import AMOUNT_COLUMNS, ROW_KEY, RUN_KEY
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import count_on_both_sides
-from tripstrata.operators.gaps import find_gaps, id_stretches
+from tripstrata.operators.id_sets import find_gaps, id_stretches
 from tripstrata.operators.joins import broadcast_if_small, union_all
 from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import STORED_TABLES, read_stored_tables, read_table

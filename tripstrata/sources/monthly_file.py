@@ -11,7 +11,8 @@ from tripstrata.functions.values import quoted
 from tripstrata.runtime import storage
 from tripstrata.sources.tables import small_table
 
-MAX_BROADCAST_FILES = 200_000
+# One path and one offset per file: a couple of hundred megabytes at this limit.
+MAX_BROADCAST_FILES = 1_000_000
 
 _FILE = "_metadata.file_path"
 _ROW_IN_FILE = "_metadata.row_index"
@@ -53,7 +54,7 @@ class MonthlyFile:
         return positioned.where(F.col("trip_id") < n_rows).limit(n_rows)
 
     def describe(self) -> DataFrame:
-        """One row per column: position from 1, name, type and declared nullability."""
+        """One row per column: position from 1, name, type and the first file's nullability."""
         nullable = storage.declared_columns(self.spark, min(self.rows.inputFiles()))
         columns = [
             (ordinal, name, data_type, nullable.get(name, True))

@@ -22,7 +22,12 @@ from tripstrata.operators.contexts import rejoin_contexts, require_valid_context
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.runtime import storage
 from tripstrata.runtime.session import run_together
-from tripstrata.sources.tables import overwrite_partitions, read_if_present, small_table
+from tripstrata.sources.tables import (
+    overwrite_partitions,
+    parquet_writer,
+    read_if_present,
+    small_table,
+)
 
 # issued_at is the publication time of a republished edition, and null for a first edition.
 LEDGER_SCHEMA = schema_of(*RUN_KEY, "finished_at", "issued_at")
@@ -105,7 +110,7 @@ class MonthlyTable:
 
     def _overwrite(self, rows: DataFrame, month: str, folder: str) -> None:
         own_rows = rows.where(F.col("source_month") == month).drop("source_month")
-        writer = own_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = parquet_writer(own_rows).option("partitionOverwriteMode", "static")
         writer.partitionBy("processed_date").parquet(folder)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tripstrata.runtime import storage
@@ -21,12 +21,20 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(*paths).selectExpr(*columns)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target and stores rising integers as differences.
+
+    Every raw table repeats `trip_id`. Stored plainly, the keys would be a quarter of the layer.
+    """
+    return rows.write.format("parquet").mode("overwrite").option("parquet.writer.version", "v2")
+
+
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace just the partitions that `rows` fall into, once the new files are complete.
 
     Unlike an append, this is safe to repeat and never publishes what a crashed job left behind.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = parquet_writer(rows).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
 
 
