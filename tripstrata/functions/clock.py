@@ -28,7 +28,10 @@ def ride_seconds() -> Column:
 def epoch_micros(moment: str) -> Column:
     """Wall-clock microseconds since the start of 1970."""
     elapsed = F.col(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (elapsed.cast("decimal(19, 6)") * MICROS_PER_SECOND).cast("long")
+    # An interval casts to whole seconds, so the rest of a second is magnified and cast on its own.
+    seconds = elapsed.cast("long")
+    rest = elapsed - seconds.cast("interval second")
+    return seconds * MICROS_PER_SECOND + (rest * MICROS_PER_SECOND).cast("long")
 
 
 def day_of(moment: str) -> Column:

@@ -56,20 +56,20 @@ def score_anomalies(records: DataFrame) -> DataFrame:
         .withColumns({name: _signed_log(name) for name in measures})
         .withColumns({name: F.expr(f"{top} - {bottom}") for name, (top, bottom) in RATIOS.items()})
     )
-    deviations = {
-        name: F.expr(f"abs({name} - {centre!r}D) / {spread!r}D")
+    squared_deviations = {
+        name: F.expr(f"pow(({name} - {centre!r}D) * {1 / spread!r}D, 2)")
         for name, (centre, spread) in _learn_scales(signals, names).items()
     }
     n_signals = " + ".join(f"int({name} IS NOT NULL)" for name in names)
-    squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in names)
-    by_value = " ".join(f"WHEN {name} THEN '{name}'" for name in names)
+    sum_of_squares = F.expr(" + ".join(f"coalesce({name}, 0)" for name in names))
+    largest = F.array_position("squares", F.array_max("squares")).cast("int")
     return (
-        signals.withColumns(deviations)
-        .withColumns({"largest": F.greatest(*names), "n_signals": F.expr(n_signals)})
-        .selectExpr(
+        signals.withColumns(squared_deviations)
+        .withColumns({"squares": F.array(*names), "n_signals": F.expr(n_signals)})
+        .select(
             "record_id",
-            f"sqrt(({squares}) / greatest(n_signals, 1)) AS anomaly_score",
-            f"CASE largest {by_value} END AS main_signal",
+            F.sqrt(sum_of_squares / F.greatest("n_signals", F.lit(1))).alias("anomaly_score"),
+            F.try_element_at(F.lit(names), largest).alias("main_signal"),
             "n_signals",
         )
     )

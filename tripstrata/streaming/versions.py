@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tripstrata.layout import LINEAGE_COLUMNS, REISSUE_SCHEMA, TRIP_COLUMNS, TRIP_KEY
 from tripstrata.operators.copies import latest_per_key
-from tripstrata.operators.joins import null_safe_join, union_all
+from tripstrata.operators.joins import union_all
 from tripstrata.sources.keyed_table import KeyedTable, by_month
 from tripstrata.streaming.job import StreamJob
 
@@ -30,9 +30,12 @@ class DedupeStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append one row for each key of the batch that no earlier batch has passed on."""
         nearby = self.table.read(self.table.periods_of(batch))
-        seen = nearby.where(F.col("batch_id") < batch_id).select(*TRIP_KEY)
-        offered = latest_per_key(batch, TRIP_KEY, ["record_id"])
-        self.table.write_batch(null_safe_join(offered, seen, TRIP_KEY, "left_anti"), batch_id)
+        seen = nearby.where(F.col("batch_id") < batch_id).select(*TRIP_KEY, "batch_id")
+        # One aggregation settles both the repeats within the batch and those of earlier ones.
+        keys = latest_per_key(
+            union_all([batch, seen]), TRIP_KEY, ["record_id"], batch_id=F.max("batch_id")
+        )
+        self.table.write_batch(keys.where("batch_id IS NULL"), batch_id)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals().writeStream.foreachBatch(self.apply)
