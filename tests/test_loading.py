@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import arrow, at, data_files, records, trip, write_file
@@ -18,7 +19,7 @@ from tripstrata.plans.ingest import load_all_months, load_mixed_layouts, load_ne
 from tripstrata.plans.reissues import TripTable, restate_months
 from tripstrata.plans.staging import stage_months
 from tripstrata.sources.dataset import read_stored_tables, read_table, read_tables
-from tripstrata.sources.monthly_file import MonthlyFile
+from tripstrata.sources.monthly_file import MonthlyFile, input_faults
 from tripstrata.sources.raw_layer import RawLayer, in_runs, latest_runs
 from tripstrata.sources.staging import StagingFolder
 
@@ -61,6 +62,17 @@ def test_staging_skips_what_is_there_and_keeps_row_order(spark, tmp_path, three_
         assert [row.trip_time for row in sorted(staged.collect())] == list(range(first, 60, 3))
 
 
+def test_a_damaged_file_in_the_staging_folder_is_left_alone_and_reported(tmp_path, three_months):
+    (tmp_path / file_name("2024-12")).write_text("made up for the test: not Parquet")
+    report = stage_months(three_months, "2024-12", "2025-01", str(tmp_path))
+    assert statuses(report) == [("skipped", None), ("saved", 20)]
+
+
+def test_a_failure_that_is_not_the_fault_of_a_file_passes_through(spark):
+    with pytest.raises(PySparkException, match="out of order"), input_faults():
+        spark.range(1).select(F.raise_error("out of order")).collect()
+
+
 def test_a_failed_staging_run_leaves_nothing_behind(tmp_path, three_months, monkeypatch):
     def refuse(*arguments):
         raise OSError("storage is down")

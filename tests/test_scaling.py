@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import records, trip
+from tests.builders import data_files, records, trip
 from tests.compare import physical_plan
-from tripstrata.plans import bucketing, build, compaction, inspection
+from tripstrata.operators.proximity import group_nearby
+from tripstrata.plans import bucketing, build, compaction, inspection, partitioning
 from tripstrata.plans.ingest import load_all_months
 from tripstrata.plans.keys import with_trip_id
 from tripstrata.quality import distributions, duplicates, nulls
@@ -79,6 +80,23 @@ def test_one_huge_month_is_numbered_by_many_tasks(spark, spread_out):
     assert max(sizes) < 600_000 / 5
 
 
+def test_one_huge_pickup_day_is_written_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    day = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "id AS record_id",
+        "'2025-01' AS source_month",
+        "TIMESTAMP_NTZ '2025-01-15 12:00:00' AS pickup_datetime",
+    )
+    partitioning.add_to_pickup_days(day, str(tmp_path))
+    assert len(data_files(tmp_path)) == 8
+
+
+def test_a_hundred_thousand_copies_are_grouped_without_forming_pairs(spark):
+    copies = spark.range(100_000).selectExpr("id", "'B1' AS base", "id div 10 AS x", "0L AS y")
+    groups = group_nearby(copies, ["base"], reach=1000).groupBy("group_id", "group_size").count()
+    assert groups.collect() == [(0, 100_000, 100_000)]
+
+
 def test_scratch_space_is_where_the_session_says(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     shared_folder(spark)

@@ -65,7 +65,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stage(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy a range of months from a table of published records into the staging folder."""
     report = stage_months(spark.read.parquet(args.records), args.start, args.end, args.staging_dir)
-    return _show_report(report, "status = 'missing'")
+    return _show_report(report, "status = 'missing' OR n_rows IS NULL")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:

@@ -18,7 +18,7 @@ WIDER_TYPES = {
 
 
 class LayoutError(ValueError):
-    """A column's type cannot be brought to the wanted type without loss."""
+    """A table cannot be brought to the wanted columns and types without loss."""
 
 
 class LayoutChange(NamedTuple):

@@ -7,34 +7,22 @@ import logging
 from functools import partial
 from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.months import months_from, resolve_run_date
 from tripstrata.layout import TRIP_SCHEMA
-from tripstrata.operators.conform import compare_layout, conform
+from tripstrata.operators.conform import LayoutError, compare_layout, conform
 from tripstrata.operators.contexts import stamp
 from tripstrata.operators.joins import union_all
 from tripstrata.plans.ingest import MONTHS_PER_COMMIT, load_report
 from tripstrata.runtime.session import run_together
-from tripstrata.sources.monthly_file import MonthlyFile
+from tripstrata.sources.monthly_file import MonthlyFile, UnreadableFileError, input_faults
 from tripstrata.sources.raw_layer import RawLayer
 from tripstrata.sources.staging import StagingFolder
 
 logger = logging.getLogger(__name__)
 
-# The errors by which Spark reports bad input. Any other failure, such as lost executors, says
-# nothing about the month and stops the run.
-UNREADABLE = (
-    "FAILED_READ_FILE",
-    "CANNOT_READ_FILE_FOOTER",
-    "UNABLE_TO_INFER_SCHEMA",
-    "ChecksumException",
-)
-UNUSABLE_SCHEMA = ("CANNOT_MERGE_SCHEMAS", "COLUMN_ALREADY_EXISTS", "PARQUET_TYPE_")
-
 
 def load_staged_months(
     staging_dir: str,
@@ -58,48 +46,41 @@ def load_staged_months(
     folder = StagingFolder(spark, staging_dir)
     listed = layer.ledger.months()
     statuses = {month: "skipped" if month in listed else "missing" for month in months}
+    sound: dict[str, MonthlyFile] = {}
+
+    def examine(month: str) -> str:
+        try:
+            sound[month] = _open_sound(spark, folder.path(month), allow_drift)
+        except (UnreadableFileError, LayoutError) as fault:
+            logger.warning("%s: %s", folder.path(month), fault)
+            return "rejected" if isinstance(fault, LayoutError) else "failed"
+        return "loaded"
 
     staged = folder.staged([month for month in months if month not in listed])
-    examinations = [partial(_examine, spark, folder.path(month), allow_drift) for month in staged]
-    sound = {}
-    for month, (fault, file) in zip(staged, run_together(spark, examinations)):
-        statuses[month] = fault or "loaded"
-        if not fault:
-            sound[month] = file
+    statuses.update(zip(staged, run_together(spark, [partial(examine, m) for m in staged])))
 
-    for group in batched(sound, months_per_commit):
-        keyed = union_all(
-            conform(sound[month].with_trip_id(), TRIP_SCHEMA, keep=["trip_id"]).withColumn(
-                "source_month", F.lit(month)
-            )
-            for month in group
-        )
+    for group in batched(sorted(sound), months_per_commit):
+        keyed = union_all(_keyed(sound[month], month) for month in group)
         layer.write(stamp(keyed, run_date), group)
         layer.ledger.record(group, run_date)
     return load_report(spark, statuses, {month: file.count() for month, file in sound.items()})
 
 
-def _examine(
-    spark: SparkSession, path: str, allow_drift: bool
-) -> tuple[str | None, MonthlyFile | None]:
-    """Decode a whole month before any of it is written. Returns its fault, or else the file."""
-    try:
+def _open_sound(spark: SparkSession, path: str, allow_drift: bool) -> MonthlyFile:
+    """Decode a whole month and check its columns, before any of it is written."""
+    with input_faults():
         file = MonthlyFile(spark, path, mergeSchema="true")
         patchy = file.read_through()
-    except (Py4JJavaError, PySparkException) as error:
-        message = str(error)
-        condition = next((name for name in UNREADABLE + UNUSABLE_SCHEMA if name in message), None)
-        if condition is None:
-            raise
-        logger.warning("%s: %s", path, condition)
-        return "failed" if condition in UNREADABLE else "rejected", None
-
     tolerated = ("widened", "absent", "unassigned") if allow_drift else ("widened",)
     changes = compare_layout(file.rows.schema, TRIP_SCHEMA)
     faults = [f"{c.column_name} is {c.change}" for c in changes if c.change not in tolerated]
     if not allow_drift:
         faults += [f"{name} is absent from some files" for name in sorted(patchy)]
     if faults:
-        logger.warning("%s: %s", path, "; ".join(faults))
-        return "rejected", None
-    return None, file
+        raise LayoutError("; ".join(faults))
+    return file
+
+
+def _keyed(file: MonthlyFile, month: str) -> DataFrame:
+    trips = conform(file.with_trip_id(), TRIP_SCHEMA, keep=["trip_id"])
+    return trips.withColumn("source_month", F.lit(month))

@@ -1,11 +1,12 @@
 """Filling the staging folder for a range of months, and reporting what is ready to load."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.months import file_name, months_from
+from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import read_table, read_tables
 from tripstrata.sources.staging import StagingFolder
@@ -16,17 +17,21 @@ def stage_months(published: DataFrame, start: str, end: str, staging_dir: str) -
     """Save each month of a range from the publisher's records, unless it is staged already.
 
     Returns one row per month: `skipped`, `saved`, or `missing` if the publisher has no rows for
-    it, with the number of rows now staged. A missing month does not stop the others.
+    it. `n_rows` is the number of rows now staged, or null if what was there cannot be counted.
+    Neither a missing nor a damaged month stops the others.
     """
     spark = published.sparkSession
     months = months_from(start, end)
     folder = StagingFolder(spark, staging_dir)
     skipped = folder.staged(months)
     saved = folder.add(published, [month for month in months if month not in skipped])
-    month = F.col("source_month")
-    status = F.when(month.isin(skipped), "skipped").when(month.isin(saved), "saved")
-    calendar = _calendar(spark, months).withColumn("status", status.otherwise("missing"))
-    return _with_row_counts(calendar, folder.scan(start, end))
+    statuses = dict.fromkeys(skipped, "skipped") | dict.fromkeys(saved, "saved")
+    counts = dict(zip(statuses, run_together(spark, [partial(folder.count, m) for m in statuses])))
+    return small_table(
+        spark,
+        [(m, file_name(m), statuses.get(m, "missing"), counts.get(m, 0)) for m in months],
+        "source_month string, file_name string, status string, n_rows bigint",
+    )
 
 
 def report_coverage(
@@ -45,23 +50,16 @@ def report_coverage(
         .when(F.col("size_bytes") < F.col("expected_bytes"), "failed")
         .otherwise("ready")
     )
-    calendar = (
-        _calendar(records.sparkSession, months)
+    counts = records.where(F.col("source_month").isin(months)).groupBy("source_month").count()
+    calendar = [(month, file_name(month)) for month in months]
+    return (
+        small_table(records.sparkSession, calendar, "source_month string, file_name string")
         .join(loaded, "source_month", "left")
         .join(listing.withColumn("is_listed", F.lit(True)), "file_name", "left")
-        .select("source_month", "file_name", status.alias("status"))
+        .join(counts, "source_month", "left")
+        .withColumns({"status": status, "n_rows": F.coalesce("count", F.lit(0))})
+        .select("source_month", "file_name", "status", "n_rows")
     )
-    return _with_row_counts(calendar, records.where(F.col("source_month").isin(months)))
-
-
-def _calendar(spark: SparkSession, months: Sequence[str]) -> DataFrame:
-    rows = [(month, file_name(month)) for month in months]
-    return small_table(spark, rows, "source_month string, file_name string")
-
-
-def _with_row_counts(calendar: DataFrame, rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy("source_month").agg(F.count("*").alias("n_rows"))
-    return calendar.join(counts, "source_month", "left").fillna({"n_rows": 0})
 
 
 def stage_month_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,8 +84,10 @@ def check_rejoin(
     rejoined = rejoin_contexts(tables, keys)
     columns_match = sorted(rejoined.columns) == sorted(original.columns)
     shared = [name for name in original.columns if rejoined.columns.count(name) == 1]
+    # Partitioned like the join, the original meets the rejoined rows without their moving again.
+    aligned = original.select(shared).repartition(*keys)
     return (
-        count_on_both_sides(original.select(shared), rejoined.select(shared))
+        count_on_both_sides(aligned, rejoined.select(shared))
         .groupBy(*by)
         .agg(
             F.sum("n_old").alias("n_original"),

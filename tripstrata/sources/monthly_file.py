@@ -1,13 +1,18 @@
 """One published month: a Parquet file, or a folder of files that follow in path order."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from itertools import accumulate, compress
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.values import quoted
+from tripstrata.operators.conform import LayoutError
 from tripstrata.runtime import storage
 from tripstrata.sources.tables import small_table
 
@@ -17,6 +22,35 @@ MAX_BROADCAST_FILES = 1_000_000
 _FILE = "_metadata.file_path"
 _ROW_IN_FILE = "_metadata.row_index"
 
+# The names by which Spark reports bad data, and a schema that it cannot use.
+_UNREADABLE = (
+    "FAILED_READ_FILE",
+    "CANNOT_READ_FILE_FOOTER",
+    "UNABLE_TO_INFER_SCHEMA",
+    "ChecksumException",
+)
+_UNUSABLE_SCHEMA = ("CANNOT_MERGE_SCHEMAS", "COLUMN_ALREADY_EXISTS", "PARQUET_TYPE_")
+
+
+class UnreadableFileError(OSError):
+    """A monthly file is cut short or corrupt."""
+
+
+@contextmanager
+def input_faults() -> Iterator[None]:
+    """Raise Spark's complaints about a file as UnreadableFileError or LayoutError.
+
+    Any other failure, such as lost executors, says nothing about the file and passes through.
+    """
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        message = str(error)
+        for fault, names in ((UnreadableFileError, _UNREADABLE), (LayoutError, _UNUSABLE_SCHEMA)):
+            if found := [name for name in names if name in message]:
+                raise fault(found[0]) from error
+        raise
+
 
 class MonthlyFile:
     """A month read with its own schema. Raises AnalysisException if the path is absent."""

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from tripstrata.functions.months import file_name, months_from
 from tripstrata.layout import TRIP_COLUMNS, TRIP_SCHEMA
+from tripstrata.operators.conform import LayoutError
 from tripstrata.operators.joins import union_all
 from tripstrata.runtime import storage
 from tripstrata.runtime.session import run_together
+from tripstrata.sources.monthly_file import MonthlyFile, UnreadableFileError, input_faults
 
 ROWS_PER_FILE = 5_000_000
 # Spark pads part numbers to five digits; beyond that, path order would not be row order.
@@ -34,6 +36,14 @@ class StagingFolder:
         names = set(storage.list_names(self.spark, self.root))
         return [month for month in months if file_name(month) in names]
 
+    def count(self, month: str) -> int | None:
+        """The rows of a staged month, or None if its files cannot be opened."""
+        try:
+            with input_faults():
+                return MonthlyFile(self.spark, self.path(month), mergeSchema="true").rows.count()
+        except (UnreadableFileError, LayoutError):
+            return None
+
     def add(
         self, records: DataFrame, months: Sequence[str], columns: Sequence[str] = TRIP_COLUMNS
     ) -> list[str]:
