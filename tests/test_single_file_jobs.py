@@ -87,6 +87,12 @@ def test_nothing_is_written_for_an_absent_file_or_a_bad_map(spark, tmp_path, mon
     assert not output.exists()
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/b"])
+def test_a_table_name_cannot_lead_out_of_its_folder(spark, tmp_path, month, name):
+    with pytest.raises(ValueError, match="cannot name a table"):
+        build.build_raw_tables(spark, month, str(tmp_path / "raw"), contexts={name: TRIP_COLUMNS})
+
+
 def test_a_published_column_is_never_overwritten_by_a_key(spark, tmp_path):
     table = trips_with_times(range(1)).append_column("processed_date", pa.array(["theirs"]))
     path = write_file(tmp_path / "month.parquet", table)

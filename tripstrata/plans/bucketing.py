@@ -17,7 +17,7 @@ from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import RUN_DATE, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
-from tripstrata.sources.tables import parquet_writer
+from tripstrata.sources.tables import parquet_writer, table_folder
 
 ROWS_PER_BUCKET = 5_000_000
 # Spark's default limit on the buckets of a table.
@@ -41,7 +41,7 @@ def publish_bucketed(
 
     def publish(name: str, table: DataFrame) -> DataFrame:
         writer = parquet_writer(table.repartition(n_buckets, *keys)).bucketBy(n_buckets, *keys)
-        writer.sortBy(*keys).saveAsTable(prefix + name, path=f"{output_dir}/{name}")
+        writer.sortBy(*keys).saveAsTable(prefix + name, path=table_folder(output_dir, name))
         return spark.table(prefix + name)
 
     published = run_together(spark, [partial(publish, *entry) for entry in tables.items()])

@@ -22,7 +22,7 @@ from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import checkpoint, new_workspace
 from tripstrata.sources.dataset import RUN_DATE, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
-from tripstrata.sources.tables import parquet_writer, small_table
+from tripstrata.sources.tables import parquet_writer, small_table, table_folder
 
 logger = logging.getLogger(__name__)
 
@@ -73,12 +73,12 @@ def write_tables(
 ) -> dict[str, DataFrame]:
     """Write each table under its name, replacing only its own old output, and read it back."""
 
-    def write(name: str, table: DataFrame) -> DataFrame:
-        parquet_writer(table).parquet(f"{output_dir}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{output_dir}/{name}")
+    def write(folder: str, table: DataFrame) -> DataFrame:
+        parquet_writer(table).parquet(folder)
+        return spark.read.schema(table.schema).parquet(folder)
 
-    written = run_together(spark, [partial(write, *entry) for entry in tables.items()])
-    return dict(zip(tables, written))
+    writes = [partial(write, table_folder(output_dir, name), rows) for name, rows in tables.items()]
+    return dict(zip(tables, run_together(spark, writes)))
 
 
 def build_raw_tables(

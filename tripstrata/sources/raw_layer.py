@@ -27,6 +27,7 @@ from tripstrata.sources.tables import (
     parquet_writer,
     read_if_present,
     small_table,
+    table_folder,
 )
 
 # issued_at is the publication time of a republished edition, and null for a first edition.
@@ -124,7 +125,7 @@ class RawLayer:
         self.contexts = contexts
         self.ledger = Ledger(spark, f"{root}/loaded_months")
         self.tables = {
-            name: MonthlyTable(spark, f"{root}/{name}", schema_of(*ROW_KEY, *columns))
+            name: MonthlyTable(spark, table_folder(root, name), schema_of(*ROW_KEY, *columns))
             for name, columns in contexts.items()
         }
 

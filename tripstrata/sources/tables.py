@@ -9,6 +9,13 @@ from pyspark.sql.types import StructType
 from tripstrata.runtime import storage
 
 
+def table_folder(root: str, name: str) -> str:
+    """A table's folder under `root`. Writing replaces it, so the name must not lead elsewhere."""
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} cannot name a table; use letters, digits and underscores")
+    return f"{root}/{name}"
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table with a declared schema; empty if nothing has been written there yet.
 
