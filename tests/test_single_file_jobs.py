@@ -68,6 +68,17 @@ def test_durations_can_be_exact_intervals(spark):
     assert row.time_to_arrival == timedelta(minutes=15)
 
 
+def test_a_file_is_built_with_its_own_order_spelling_and_types(spark, tmp_path):
+    table = trips_with_times(range(2)).select(TRIP_COLUMNS[::-1]).drop_columns("pulocationid")
+    table = table.append_column("PULocationID", pa.array([7, 8], pa.int32()))
+    path = write_file(tmp_path / "month.parquet", table)
+    zones = build.build_raw_tables(spark, path, str(tmp_path / "raw")).rejoined.select(
+        "trip_id", "pulocationid"
+    )
+    assert zones.dtypes[1] == ("pulocationid", "int")
+    assert sorted(zones.collect()) == [(0, 7), (1, 8)]
+
+
 def test_a_build_reports_shapes_and_replaces_old_output(spark, tmp_path, month):
     output = str(tmp_path / "new" / "raw")
     longer = write_file(tmp_path / "longer.parquet", trips_with_times(range(50)))

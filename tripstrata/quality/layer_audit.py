@@ -110,6 +110,7 @@ def compare_reruns(fares: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) ->
     pairs = checkpoint(
         fares.select(*RUN_KEY).distinct().withColumn("previous_date", earlier).dropna()
     )
+    # A run in the middle of a month's history is the new side of one pair and the old of the next.
     roles = pairs.selectExpr(
         "source_month",
         "processed_date AS rerun_date",
@@ -138,6 +139,7 @@ def compare_reruns(fares: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) ->
         )
         for name in columns
     ]
+    # Stacking the pairs in keeps those without any comparable id, with counts of 0.
     return (
         union_all([compared, pairs])
         .groupBy(*RUN_KEY)

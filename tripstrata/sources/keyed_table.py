@@ -45,10 +45,8 @@ class KeyedTable:
     def read(self, periods: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given periods, or of all; none before the first write."""
         stored_schema = StructType([*self.schema]).add("period", "integer")
-        rows = read_if_present(self.spark, self.path, stored_schema)
-        if periods is not None:
-            rows = rows.where(F.col("period").isin(list(periods)))
-        return rows.drop("period")
+        folders = None if periods is None else {f"period={period}" for period in periods}
+        return read_if_present(self.spark, self.path, stored_schema, folders).drop("period")
 
     def write(self, rows: DataFrame) -> None:
         """Replace the periods that `rows` fall into."""

@@ -1,6 +1,6 @@
 """Reading and writing partitioned Parquet tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,16 +16,23 @@ def table_folder(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_if_present(
+    spark: SparkSession, path: str, schema: StructType, partitions: Collection[str] | None = None
+) -> DataFrame:
     """A Parquet table with a declared schema; empty if nothing has been written there yet.
 
     Declaring the schema keeps a partition value such as 20260308 from being read as a number.
+    `partitions` names the only folders to read; the others are then not even listed.
     """
-    paths = [path] if storage.exists(spark, path) else []
+    if partitions is None:
+        paths = [path] if storage.exists(spark, path) else []
+    else:
+        paths = [f"{path}/{name}" for name in storage.list_names(spark, path) if name in partitions]
+    reader = spark.read.option("basePath", path) if paths else spark.read
     # A folder name cannot tell empty text from null, and a month is never null.
     restored = {"source_month": "coalesce(source_month, '') AS source_month"}
     columns = [restored.get(name, name) for name in schema.names]
-    return spark.read.schema(schema).parquet(*paths).selectExpr(*columns)
+    return reader.schema(schema).parquet(*paths).selectExpr(*columns)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -15,7 +15,8 @@ class RawIngestStream(StreamJob):
     """Loads each month exactly once. A month must land whole, by one rename.
 
     A replayed batch writes its months in place of what its first attempt left, so no row is ever
-    added twice. The context map is checked before the stream starts.
+    added twice. For the same reason, a month that lands again replaces its earlier delivery. The
+    context map is checked before the stream starts.
     """
 
     def __init__(
