@@ -59,8 +59,7 @@ def solve_page_rank(weights: dict[tuple, int]) -> dict:
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15) / len(nodes))))
 
 
-def test_components_of_a_long_chain_a_hub_and_strays(spark, spread_out, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+def test_components_of_a_long_chain_a_hub_and_strays(spark, spread_out):
     chain = random.Random(5).sample(range(1000), 150)
     links = [*zip(chain, chain[1:]), *[(5000, leaf) for leaf in range(2000, 2200)]]
     links += [(7000, 7000), (7001, 7002), (7002, 7001)]
@@ -70,7 +69,6 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark, spread_out, configur
         "node",
         small_table(spark, [*links, (7000, None)], "a bigint, b bigint"),
         "label",
-        edges_per_task=30,
     )
     assert sorted(labelled.collect()) == sorted(smallest_reachable(nodes, links).items())
 

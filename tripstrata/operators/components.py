@@ -2,66 +2,47 @@
 
 The graph is rewired until every component is a star around its smallest node, by the large-star
 and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-They never add edges and finish in a logarithmic number of passes. Between passes each task also
-collapses whatever it can see of the graph, which saves most of them.
+They never add edges and finish in a logarithmic number of passes. Each step is an aggregation and
+a join in which the edges of a hub are spread over all tasks.
 
 Edges are kept as (`child`, `parent`) with the smaller node as the parent.
 """
 
-from collections.abc import Iterator
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import as_lookup
+from tripstrata.operators.groups import with_group_totals
 from tripstrata.runtime.workspace import checkpoint
 
-EDGES_PER_TASK = 1_000_000
-# A task collapses at most this many Arrow batches at a time, which bounds its memory.
-BATCHES_PER_COLLAPSE = 200
-
 
-def with_component(
-    nodes: DataFrame, node: str, links: DataFrame, name: str, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add `name`: the smallest node that a chain of `links`, a two-column table, leads to."""
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")
     )
-    n_tasks = edges.count() // edges_per_task + 1
-    edges = checkpoint(_collapse_locally(edges.distinct().coalesce(n_tasks)))
+    edges = checkpoint(edges.distinct())
     while not _all_stars(edges):
-        rewired = _small_star(checkpoint(_large_star(edges)))
-        edges = checkpoint(_collapse_locally(rewired.coalesce(n_tasks)))
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))).distinct())
     return nodes.join(edges.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _smallest_parents(edges: DataFrame, node: str) -> DataFrame:
-    by_child = edges.groupBy(F.col("child").alias(node))
-    return as_lookup(by_child.agg(F.min("parent").alias("smallest")))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's children over to its smallest parent."""
+    ends = edges.selectExpr("stack(2, child, parent, parent, child) AS (node, neighbour)")
+    smallest = {"smallest": (F.min, F.least("node", "neighbour"))}
     return (
-        edges.join(_smallest_parents(edges, "parent"), "parent", "left")
-        .select("child", F.coalesce("smallest", "parent").alias("parent"))
-        .distinct()
+        with_group_totals(ends, ["node"], smallest, spread_by=["neighbour"])
+        .where("neighbour > node")
+        .selectExpr("neighbour AS child", "smallest AS parent")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and all its other parents, to its smallest parent."""
-    moved = F.when(F.col("parent") == F.col("smallest"), F.col("child")).otherwise(F.col("parent"))
-    return (
-        edges.join(_smallest_parents(edges, "child"), "child")
-        .select(moved.alias("child"), F.col("smallest").alias("parent"))
-        .distinct()
+    smallest = {"smallest": (F.min, F.col("parent"))}
+    return with_group_totals(edges, ["child"], smallest, spread_by=["parent"]).selectExpr(
+        "if(parent = smallest, child, parent) AS child", "smallest AS parent"
     )
 
 
@@ -70,24 +51,3 @@ def _all_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
     return nodes.where("is_child = 1 AND n > 1").isEmpty()
-
-
-def _collapse_locally(edges: DataFrame) -> DataFrame:
-    """Replace the edges in each task by stars that connect the same nodes."""
-
-    # Nested, so that it is shipped by value and executors need not import this package.
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, BATCHES_PER_COLLAPSE):
-            table = pa.Table.from_batches(chunk)
-            nodes = pc.unique(pa.chunked_array(table[0].chunks + table[1].chunks)).sort()
-            ends = np.array([pc.index_in(end, nodes).to_numpy() for end in table.columns])
-            root = np.arange(len(nodes))
-            while np.ptp(roots := root[ends], axis=0).any():
-                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-                while not np.array_equal(root[root], root):
-                    root = root[root]
-            children = np.flatnonzero(root != np.arange(len(nodes)))
-            stars = [nodes.take(children), nodes.take(root[children])]
-            yield pa.RecordBatch.from_arrays(stars, schema=table.schema)
-
-    return edges.mapInArrow(collapse, edges.schema)

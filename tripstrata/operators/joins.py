@@ -14,14 +14,17 @@ ROWS_PER_SLICE = 100_000
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a join side of flat columns, and mark it for broadcast only if it fits.
+    """Measure a join side, and mark it for broadcast only if it fits.
 
     A larger side is returned as it is, for a shuffle join. Measuring runs the side's plan.
     """
+    # A nested value is measured as JSON, in which even a one-digit number takes two bytes.
     text_bytes = [
-        f"coalesce(octet_length({quoted(name)}), 0)"
+        f"coalesce(4L * octet_length(to_json({quoted(name)})), 0)"
+        if "<" in data_type
+        else f"coalesce(octet_length({quoted(name)}), 0)"
         for name, data_type in side.dtypes
-        if data_type in ("string", "binary")
+        if data_type in ("string", "binary") or "<" in data_type
     ]
     row_bytes = " + ".join([f"{8 * (len(side.columns) + 1)}L", *text_bytes])
     (size,) = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()

@@ -35,6 +35,20 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def group_count(spark: SparkSession, total: int, smallest: int, largest: int) -> int:
+    """Into how many groups to deal `total` units of work.
+
+    One group for each shuffle task, unless groups would then average fewer than `smallest` or more
+    than `largest` units.
+    """
+    return max(1, -(-total // largest), min(shuffle_partitions(spark), total // smallest))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once and return their results in order.
 

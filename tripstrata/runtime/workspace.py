@@ -34,3 +34,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into the shared scratch space and continue from there."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` now as a table in the shared scratch space and continue from there.
+
+    Unlike a checkpoint, the table is compressed and later steps read only the columns they use.
+    """
+    spark = rows.sparkSession
+    path = f"{new_workspace(spark, label)}/rows"
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
