@@ -2,12 +2,14 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -58,6 +60,22 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, holds the rows that its stages have `read`, `shuffled` and `written`."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage, counts = context.dagScheduler().nextStageId(), Counter()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        counts.update(
+            read=stage.inputRecords(),
+            shuffled=stage.shuffleWriteRecords(),
+            written=stage.outputRecords(),
+        )
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

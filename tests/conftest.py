@@ -8,6 +8,12 @@ from tests import builders
 from tripstrata.runtime.session import build_session
 
 
+def dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -53,12 +59,12 @@ def spread_out(configure):
 
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 
 from tests.builders import at, frame, numbered, read_rows, records, trip
+from tests.compare import physical_plan
 from tripstrata.layout import RECORD_SCHEMA, ROUTE
 from tripstrata.operators.components import with_component
 from tripstrata.operators.pagerank import page_rank
 from tripstrata.quality.duplicates import group_near_duplicates, near_duplicate_groups
 from tripstrata.reports.networks import find_base_networks, zone_flow_rank
+from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.tables import small_table
 
 
@@ -121,10 +123,29 @@ def test_zone_ranks_solve_the_linear_system(spark, data_dir):
     assert all((r.n_out, r.n_in) == (pickups[r[0]], dropoffs[r[0]]) for r in ranked)
 
 
-def test_page_rank_converges_across_blocks(spark):
+def test_page_rank_converges_on_a_graph_that_mixes_slowly(spark):
     # With a closed loop, a node without exits and a node without arrivals.
     weights = {(1, 2): 1, (2, 3): 1, (3, 1): 1, (2, 4): 30, (4, 4): 1, (3, 5): 50, (6, 1): 2}
     rows = [(*edge, weight) for edge, weight in weights.items()]
     edges = small_table(spark, rows, "source bigint, target bigint, weight bigint")
-    scores = page_rank(edges, tolerance=1e-6, edges_per_block=2)
+    scores = page_rank(edges, tolerance=1e-6)
     assert dict(scores.collect()) == pytest.approx(solve_page_rank(weights), abs=1e-6)
+
+
+def test_graph_passes_are_joins_and_aggregations_in_many_tasks(spark, spread_out, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    for module in ("components", "pagerank"):
+        monkeypatch.setattr(f"tripstrata.operators.{module}.checkpoint", recording)
+    edges = spark.range(3).selectExpr("id AS source", "id + 1 AS target", "1L AS weight")
+    with_component(edges.select("source"), "source", edges.drop("weight"), "label")
+    n_component_steps = len(plans)
+    page_rank(edges, tolerance=0.1)
+    for plan in (plans[n_component_steps - 1], plans[-1]):
+        assert "Join" in plan and "HashAggregate" in plan and "hashpartitioning" in plan
+    for single_task in ("Arrow", "Python", "Coalesce", "SinglePartition"):
+        assert not any(single_task in plan for plan in plans)

@@ -5,12 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import data_files, records, trip
-from tests.compare import physical_plan
+from tests.builders import at, data_files, records, trip
+from tests.compare import assert_same_rows, physical_plan
 from tripstrata.operators.proximity import group_nearby
 from tripstrata.plans import bucketing, build, compaction, inspection, partitioning
 from tripstrata.plans.ingest import load_all_months
-from tripstrata.plans.keys import with_trip_id
+from tripstrata.plans.keys import with_trip_id, with_trip_key
 from tripstrata.quality import distributions, duplicates, nulls
 from tripstrata.reports import demand, fares, routes, waits
 from tripstrata.runtime.workspace import new_workspace, shared_folder
@@ -97,6 +97,17 @@ def test_a_hundred_thousand_copies_are_grouped_without_forming_pairs(spark):
     assert groups.collect() == [(0, 100_000, 100_000)]
 
 
+@pytest.mark.parametrize("job", [with_trip_key, duplicates.group_near_duplicates])
+def test_a_key_on_a_third_of_the_rows_is_sliced_if_no_lookup_fits(spark, spread_out, monkeypatch, job):
+    trips = records(spark, [trip(pickup_datetime=at(600 * max(n // 2, 500))) for n in range(3000)])
+    expected = job(trips).toArrow()
+    monkeypatch.setattr("tripstrata.operators.joins.MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("tripstrata.operators.joins.ROWS_PER_SLICE", 25)
+    result = job(trips)
+    assert_same_rows(result, expected)
+    assert max(size for _, size in result.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
 def test_scratch_space_is_where_the_session_says(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     shared_folder(spark)

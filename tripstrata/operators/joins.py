@@ -13,11 +13,8 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SLICE = 100_000
 
 
-def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a join side, and mark it for broadcast only if it fits.
-
-    A larger side is returned as it is, for a shuffle join. Measuring runs the side's plan.
-    """
+def is_small(side: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a join side fits in `max_bytes`, or `MAX_BROADCAST_BYTES`. This runs its plan."""
     # A nested value is measured as JSON, in which even a one-digit number takes two bytes.
     text_bytes = [
         f"coalesce(4L * octet_length(to_json({quoted(name)})), 0)"
@@ -28,7 +25,12 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     ]
     row_bytes = " + ".join([f"{8 * (len(side.columns) + 1)}L", *text_bytes])
     (size,) = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(side) if size <= max_bytes else side
+    return size <= (max_bytes or MAX_BROADCAST_BYTES)
+
+
+def broadcast_if_small(side: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Measure a join side, and mark it for broadcast only if it fits; else it is shuffled."""
+    return F.broadcast(side) if is_small(side, max_bytes) else side
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:
@@ -50,6 +52,34 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    n_rows: str,
+    spread_by: Sequence[str],
+    rows_per_slice: int | None = None,
+) -> DataFrame:
+    """Join one row per key back to the rows it was computed from; null keys match.
+
+    A summary that fits is broadcast. Otherwise its column `n_rows` tells which keys are hot. Their
+    rows are spread over slices by the columns `spread_by`, and each slice gets a copy of the key's
+    summary. The summary is read several times, so it should be a checkpoint or a scan.
+    """
+    if is_small(summary):
+        return null_safe_join(rows, F.broadcast(summary), keys, how)
+    n_slices = F.greatest(F.ceil(F.col(n_rows) / (rows_per_slice or ROWS_PER_SLICE)), F.lit(1))
+    hot = summary.select(*keys, n_slices.alias("_n_slices")).where("_n_slices > 1")
+    sliced = null_safe_join(rows, broadcast_if_small(hot), keys, "left").withColumn(
+        "_slice", F.pmod(F.xxhash64(*spread_by), F.coalesce("_n_slices", F.lit(1)))
+    )
+    copies = summary.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    joined = null_safe_join(sliced, copies.hint("merge"), [*keys, "_slice"], how)
+    return joined.drop("_slice", "_n_slices")
+
+
 def merge_join(tables: Iterable[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join tables that all grow with the data, shuffling each once and broadcasting none.
 
@@ -60,7 +90,7 @@ def merge_join(tables: Iterable[DataFrame], keys: Sequence[str], how: str = "inn
 
 
 def join_with_hot_keys(
-    tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+    tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int | None = None
 ) -> DataFrame:
     """The inner join of file scans in which a key may repeat any number of times.
 
@@ -68,7 +98,7 @@ def join_with_hot_keys(
     in each table where it is hot, and every combination of slices is joined on its own. A thin
     sample of the keys decides the number of slices, which affects the speed but not the result.
     """
-    keys = list(keys)
+    keys, rows_per_slice = list(keys), rows_per_slice or ROWS_PER_SLICE
     slices = [f"_slice{index}" for index in range(len(tables))]
     fraction = min(100 / rows_per_slice, 1.0)
     sampled = union_all(

@@ -1,86 +1,62 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by power iteration: each pass joins the scores to the edges and sums them."""
 
-Nodes are hashed into blocks of a bounded number of edges. In each pass, Spark sums what flows
-into every node from other blocks, and one task per block settles the flow along the block's own
-edges. A huge graph thus advances like ordinary power iteration, while a small one is done in a
-single pass instead of dozens of tiny jobs.
-"""
-
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import as_lookup, union_all
+from tripstrata.operators.joins import as_lookup, is_small, null_safe_join, union_all
 from tripstrata.runtime.workspace import checkpoint
 
-EDGES_PER_BLOCK = 2_000_000
+PASSES_PER_CHECKPOINT = 8
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each `node`'s `score`, from distinct edges (`source`, `target`) with a positive `weight`.
 
     A walker follows an edge with probability `damping`, chosen by weight, and otherwise jumps to
-    any node; from a node without edges it always jumps. Jumps bring every node the same amount,
-    which only scales the solution, so it is fixed here and the scores are normalised at the end.
-    Their absolute errors sum to at most `tolerance`.
+    any node; from a node without edges it always jumps. Iteration ends when all scores together
+    change by at most `tolerance` between two checkpoints.
     """
-    n_blocks = max(math.ceil(edges.count() / edges_per_block), 1)
-    outflow = as_lookup(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
-    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    links = checkpoint(edges.join(outflow, "source").select("source", "target", chance))
-
-    block = {end: F.pmod(F.xxhash64(end), F.lit(n_blocks)) for end in ("source", "target")}
-    inner = links.where(block["source"] == block["target"])
-    crossing = links.where(block["source"] != block["target"])
-    nodes = links.selectExpr("explode(array(source, target)) AS source").distinct()
-
-    def with_inflow(scores: DataFrame) -> DataFrame:
-        received = (
-            crossing.join(scores, "source")
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.expr("sum(chance * score)").alias("inflow"))
-        )
-        inflow = F.coalesce("inflow", F.lit(0.0)) + (1 - damping)
-        return scores.join(received, "source", "left").withColumn("inflow", inflow)
+    ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (source, weight)")
+    nodes = as_lookup(ends.groupBy("source").agg(F.sum("weight").alias("outflow")))
+    n_nodes = nodes.count()
+    scores = nodes.select("source", F.lit(1 / max(n_nodes, 1)).alias("score"))
+    if not n_nodes:
+        return scores.toDF("node", "score")
+    moves = checkpoint(_moves(edges, nodes, n_nodes, damping))
+    hint = "broadcast" if is_small(scores) else "merge"
 
-    state = with_inflow(nodes.withColumn("score", F.lit(1.0)))
-    schema = state.selectExpr("source", "score", "inflow AS assumed").schema.toNullable()
     while True:
-        work = union_all([inner, state.selectExpr("source AS target", "inflow")])
-        settled = work.groupBy(block["target"]).applyInArrow(_block_solver(damping), schema)
-        scores = checkpoint(settled)
-        state = with_inflow(scores)
-        mass, mismatch = state.selectExpr("sum(score)", "sum(abs(inflow - assumed))").first()
-        if not mass or 2 * mismatch / (1 - damping) <= tolerance * mass:
-            return scores.select("source", F.col("score") / mass).toDF("node", "score")
+        before = scores
+        for _ in range(PASSES_PER_CHECKPOINT):
+            scores = (
+                null_safe_join(moves, scores.hint(hint), ["source"])
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.expr("sum(chance * score) AS score"))
+            )
+        scores = checkpoint(scores)
+        change, mass = (
+            null_safe_join(scores, before.toDF("source", "before").hint(hint), ["source"])
+            .where("source IS NOT NULL")
+            .selectExpr("sum(abs(score - before))", "sum(score)")
+            .first()
+        )
+        if change <= tolerance * mass:
+            return scores.dropna().select("source", F.col("score") / mass).toDF("node", "score")
 
 
-def _block_solver(damping: float):
-    """A function from a block's edges and inflows to its scores.
+def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """The `chance` of every step. Jumps lead through one extra node, null, to keep them sparse.
 
-    It is a closure so that it is shipped by value and executors need not import this package.
+    Time spent there only scales the other scores. The walker lingers in it half the time, or it
+    could swing back and forth between that node and those without edges.
     """
-    steps_to_full_precision = math.ceil(math.log(1e-16, damping))
-
-    def solve(block: pa.Table) -> pa.Table:
-        nodes = block.filter(block["inflow"].is_valid())
-        links = block.filter(block["inflow"].is_null())
-        source, target = (
-            pc.index_in(links[end], nodes["target"]).to_numpy() for end in ("source", "target")
-        )
-        chance, inflow = links["chance"].to_numpy(), nodes["inflow"].to_numpy()
-        score = inflow
-        for _ in range(steps_to_full_precision):
-            score = inflow + np.bincount(target, chance * score[source], minlength=len(inflow))
-        return pa.table({"source": nodes["target"], "score": score, "assumed": inflow})
-
-    return solve
+    hub = F.lit(None).cast(nodes.schema["source"].dataType)
+    follow = damping * F.col("weight") / F.col("outflow")
+    jump = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0)
+    steps = [
+        edges.join(nodes, "source").select("source", "target", follow),
+        nodes.select("source", hub, jump),
+        nodes.select(hub, "source", F.lit(0.5 / n_nodes)),
+        edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(0.5)),
+    ]
+    return union_all(step.toDF("source", "target", "chance") for step in steps)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.operators.components import with_component
-from tripstrata.operators.joins import as_lookup
+from tripstrata.operators.groups import with_group_totals
+from tripstrata.operators.joins import join_summary
 from tripstrata.runtime.workspace import checkpoint
 
 # The (column, row) steps to half of a cell's neighbours; the other half step towards it.
@@ -32,8 +33,10 @@ def group_nearby(points: DataFrame, key: Sequence[str], reach: int) -> DataFrame
     cells = checkpoint(_link_cells(candidates, cell, reach))
     links = cells.select("node", F.explode("neighbours"))
     grouped = with_component(cells.drop("neighbours"), "node", links, "group_id")
-    sizes = grouped.groupBy("group_id").agg(F.sum("n").alias("group_size")).where("group_size > 1")
-    members = candidates.join(as_lookup(grouped.join(as_lookup(sizes), "group_id")), cell)
+    size = {"group_size": (F.sum, F.col("n"))}
+    sized = with_group_totals(grouped, ["group_id"], size, spread_by=["node"])
+    groups = checkpoint(sized.where("group_size > 1"))
+    members = join_summary(candidates, groups, cell, n_rows="n", spread_by=["id"])
     return members.select("id", "group_id", "group_size")
 
 
@@ -48,9 +51,13 @@ def _without_loners(points: DataFrame, key: Sequence[str]) -> DataFrame:
         .groupBy("pair")
         .count()
         .where("count > 1")
-        .selectExpr("explode(array(pair - 1, pair)) AS slot")
+        .selectExpr("explode(array(pair - 1, pair)) AS slot", "count")
+        .groupBy("slot")
+        .agg(F.max("count").alias("n"))
     )
-    return slotted.join(as_lookup(crowded), "slot", "left_semi").drop("slot")
+    return join_summary(
+        slotted, checkpoint(crowded), ["slot"], "left_semi", n_rows="n", spread_by=["id"]
+    ).drop("slot")
 
 
 def _link_cells(points: DataFrame, cell: Sequence[str], reach: int) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import epoch_micros
 from tripstrata.layout import TRIP_KEY
-from tripstrata.operators.joins import as_lookup, broadcast_if_small, null_safe_join
+from tripstrata.operators.joins import broadcast_if_small, join_summary
 from tripstrata.operators.numbering import number_rows
+from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import read_table
 from tripstrata.sources.tables import small_table
 
@@ -62,7 +63,10 @@ def with_trip_key(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_n"), F.min("record_id").alias("_first"))
         .where("_n > 1")
     )
-    return null_safe_join(records, as_lookup(shared), TRIP_KEY, "left").select(
+    joined = join_summary(
+        records, checkpoint(shared), TRIP_KEY, "left", n_rows="_n", spread_by=["record_id"]
+    )
+    return joined.select(
         *records.columns,
         trip_key().alias("trip_key"),
         F.coalesce("_n", F.lit(1)).alias("n_sharing"),
