@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, records, trip
 from tests.compare import assert_matches_sql, assert_same_rows, connect
+from tripstrata.layout import AMOUNT_COLUMNS
 from tripstrata.models import trip_models
+from tripstrata.models.additive import fit_additive
 from tripstrata.models.anomalies import score_anomalies, trip_anomaly_scores
 from tripstrata.models.forecast import forecast_pickups, zone_demand_forecast
 from tripstrata.models.pay_formula import fit_pay_formulas
@@ -122,6 +124,14 @@ def test_models_give_usable_answers_with_next_to_no_history(spark, zones, n_hist
     assert 0 < trip_models.predict_tips(trips, zones).first().tip_probability < 1
 
 
+def test_each_of_three_hundred_levels_gets_its_own_effect(spark):
+    rows = spark.range(6000).selectExpr("id % 300 AS zone", "double(id div 300) AS x")
+    model = fit_additive(rows, F.expr("zone + 2 * x"), "x", ["zone"], fallback=0.0)
+    fitted = model.with_predictor(rows.where("x = 0")).orderBy("zone").collect()
+    steps = np.diff([row.predictor for row in fitted])
+    assert len(steps) == 299 and steps == pytest.approx(1, abs=0.06)
+
+
 def test_pay_formulas_are_recovered_or_null_where_ambiguous(spark):
     def rides(company: str, measures) -> list[dict]:
         return [
@@ -187,21 +197,36 @@ def test_forecasts_beat_repeating_last_week(spark, data_dir):
         assert np.linalg.norm(rows.forecast_pickups - rows.actual_pickups) <= 0.95 * naive_error
 
 
+def pickup(day: datetime, **changes) -> dict:
+    """A trip in the file of its own month."""
+    return trip(pickup_datetime=day, source_month=f"{day:%Y-%m}") | changes
+
+
+def test_a_flood_or_a_quiet_day_stays_in_the_history_of_the_other_zones(spark, zones):
+    days = [datetime(2025, 3, 3) + timedelta(days=offset) for offset in range(7)]
+    usual = [40, 40, 50, 40, 40, 40, 2]
+    history = [pickup(day) for day, count in zip(days, usual) for _ in range(count)]
+    flood = [pickup(days[2], pulocationid=2)] * 3000
+    forecast = forecast_pickups(records(spark, history + flood), zones, date(2025, 3, 10))
+    expected = usual + [0] * 7
+    assert [row.forecast_pickups for row in sorted(forecast.collect())] == pytest.approx(expected)
+
+
 def test_a_forecast_follows_the_week_across_an_absent_month(spark, zones):
     days = [datetime(2025, 3, 3) + timedelta(days=offset) for offset in range(28)]
-    history = [trip(pickup_datetime=day) for day in days for _ in range(20 + 2 * day.weekday())]
-    strays = [trip(pickup_datetime=datetime(2025, 4, day)) for day in range(1, 30)]
-    future = [trip(pickup_datetime=datetime(2025, 5, 5))] * 500
-    forecast = forecast_pickups(frame(spark, history + strays + future), zones, date(2025, 5, 5))
+    history = [pickup(day) for day in days for _ in range(20 + 2 * day.weekday())]
+    strays = [pickup(datetime(2025, 4, day), source_month="2025-03") for day in range(1, 30)]
+    future = [pickup(datetime(2025, 5, 5))] * 500
+    forecast = forecast_pickups(records(spark, history + strays + future), zones, date(2025, 5, 5))
     expected = [20 + 2 * weekday for weekday in range(7)] + [0] * 7
     assert [row.forecast_pickups for row in sorted(forecast.collect())] == pytest.approx(expected)
 
 
 def test_a_forecast_follows_a_new_level_but_not_a_flood_of_copies(spark, zones):
     days = [datetime(2025, 3, 3) + timedelta(days=offset) for offset in range(84)]
-    history = [trip(pickup_datetime=day) for day in days[:63] * 20 + days[63:] * 50]
-    flood = [trip(pickup_datetime=days[-5], pulocationid=2)] * 3000
-    forecast = forecast_pickups(frame(spark, history + flood), zones, date(2025, 5, 26))
+    history = [pickup(day) for day in days[:63] * 20 + days[63:] * 50]
+    flood = [pickup(days[-5], pulocationid=2)] * 3000
+    forecast = forecast_pickups(records(spark, history + flood), zones, date(2025, 5, 26))
     expected = [50] * 7 + [0] * 7
     assert [row.forecast_pickups for row in sorted(forecast.collect())] == pytest.approx(expected)
 
@@ -233,6 +258,19 @@ def test_ordinary_values_in_an_impossible_combination_score_highest(spark):
     assert (signals[1], signals[3]) == ("reported_to_clock_time", "levy_to_tax")
 
 
+def test_an_absurd_value_in_any_amount_or_time_scores_near_the_top(spark, typical_dir):
+    trips = read_table(spark, typical_dir, "trips")
+    calmest = score_anomalies(trips).orderBy(F.desc("n_signals"), "anomaly_score").first()
+    ordinary = trips.where(F.col("record_id") == calmest.record_id).first().asDict()
+    # Faults made up for the test.
+    faults = [{name: value} for name in AMOUNT_COLUMNS for value in (1e6, -5e4)]
+    faults += [{name: datetime(2001, 1, 1)} for name in ordinary if name.endswith("_datetime")]
+    absurd = [ordinary | fault | {"record_id": -1 - n} for n, fault in enumerate(faults)]
+    scores = score_anomalies(trips.unionByName(records(spark, absurd))).toArrow().to_pandas()
+    ranks = scores.anomaly_score.rank(pct=True)[scores.record_id < 0]
+    assert len(ranks) == 22 and ranks.min() > 0.97
+
+
 def test_infinite_values_are_anomalous_and_missing_ones_are_not(spark):
     blank = dict.fromkeys(trip())
     trips = records(spark, [trip(trip_miles=inf), blank] + [trip()] * 20)

@@ -1,49 +1,46 @@
-"""Additive models that are learned in one pass over the trips and applied as a plain expression.
+"""Additive models: an intercept, a slope on one covariate, and an effect for each factor level.
 
 Trips with the same factor levels and a similar covariate are merged into one weighted cell before
-the shuffle. MLlib then iterates over the cells, whose number hardly grows with the data. The
-fitted model is a sum of table lookups, so scoring needs neither a join nor a UDF.
+the shuffle. MLlib then iterates over the cells, whose number hardly grows with the data. Levels
+are sparse one-hot features, so a factor may have any number of them.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.runtime.workspace import checkpoint
 
-# A factor's most frequent levels get an effect of their own. The rest, like null and unseen
-# levels, share the baseline.
-MAX_LEVELS = 64
-MIN_ROWS_PER_LEVEL = 5
-# So does a single cell with this share of all rows, or a flood of copies would bend every effect.
-DOMINANT_CELL_SHARE = 0.05
+# Rows of one cell share whatever the model leaves out, so each further row tells less. A cell's
+# weight approaches this many rows, which also keeps a flood of copies from bending every effect.
+FULL_CELL_WEIGHT = 50
 CELLS_PER_COVARIATE_UNIT = 8
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """intercept + slope * covariate + the effect of each factor's level.
-
-    `effects` maps the SQL expression for a factor to the effect of each of its values.
-    """
+    """A fitted pipeline, or just a `constant` where the training rows do not differ."""
 
-    covariate: str
-    intercept: float
-    slope: float = 0.0
-    effects: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    factors: Sequence[str] = ()
+    pipeline: PipelineModel | None = None
+    constant: float = 0.0
 
-    def predictor(self) -> Column:
-        """The model's value for each row: the mean, or the log-odds of a binomial model."""
-        value = F.lit(self.intercept) + self.slope * F.col(self.covariate)
-        for factor, effects in self.effects.items():
-            table = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-            value += F.coalesce(F.try_element_at(table, F.expr(factor)), F.lit(0.0))
-        return value
+    def with_predictor(self, rows: DataFrame) -> DataFrame:
+        """Add `predictor`: the model's mean, or the log-odds of a binomial model."""
+        if self.pipeline is None:
+            return rows.withColumn("predictor", F.lit(float(self.constant)))
+        scored = self.pipeline.transform(rows.withColumns(_levels(self.factors)))
+        is_binomial = "rawPrediction" in scored.columns
+        value = vector_to_array(F.col("rawPrediction"))[1] if is_binomial else F.col("prediction")
+        return scored.select(*rows.columns, value.alias("predictor"))
 
 
 def fit_additive(
@@ -57,57 +54,50 @@ def fit_additive(
 ) -> AdditiveModel:
     """Fit `target`, which is 0 or 1 for the `binomial` family. Target and covariate are finite.
 
-    Without training rows the model is the constant `fallback`. A light ridge penalty centres each
-    factor's effects on zero, which makes the baseline a sensible guess for an unseen level.
+    Every level gets an effect. A ridge penalty shrinks the effects of rare levels and centres each
+    factor on zero, which is the guess for an unseen level. Without training rows the model is the
+    constant `fallback`.
     """
-    band = f"floor({covariate} * {CELLS_PER_COVARIATE_UNIT})"
+    levels = _levels(factors)
+    n_rows = F.count("*")
     cells = checkpoint(
-        rows.groupBy(*factors, F.expr(band)).agg(
+        rows.withColumns(levels)
+        .groupBy(*levels, F.floor(F.col(covariate) * CELLS_PER_COVARIATE_UNIT).alias("band"))
+        .agg(
             F.avg(covariate).alias(covariate),
             F.avg(target).alias("label"),
-            F.count("*").alias("weight"),
+            (n_rows / (1 + (n_rows - 1) / FULL_CELL_WEIGHT)).alias("weight"),
         )
     )
-    n_rows, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if not n_rows:
-        return AdditiveModel(covariate, fallback)
+    total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    if not total:
+        return AdditiveModel(constant=fallback)
     if lowest == highest and family == "binomial":
         # Half an outcome of each kind keeps the odds of a unanimous history finite.
-        n_positive = lowest * n_rows
-        return AdditiveModel(covariate, math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5)))
+        return AdditiveModel(constant=math.log((lowest * total + 0.5) / ((1 - lowest) * total + 0.5)))
     if lowest == highest:
-        return AdditiveModel(covariate, lowest)
-
-    min_rows = {f"string({factor})": MIN_ROWS_PER_LEVEL for factor in factors}
-    whole_cell = f"string(struct({', '.join(factors)}, {band}))"
-    min_rows[whole_cell] = max(int(n_rows * DOMINANT_CELL_SHARE), MIN_ROWS_PER_LEVEL)
-    known = _frequent_levels(cells, min_rows)
-
-    indicators = [F.equal_null(F.expr(factor), F.lit(level)) for factor, level in known]
-    features = F.concat(F.array(covariate), F.array(*indicators).cast("array<double>"))
-    fit = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=1 / n_rows, tol=1e-3
-    ).fit(cells.select(array_to_vector(features).alias("features"), "label", "weight"))
-
-    slope, *coefficients = map(float, fit.coefficients)
-    effects: dict[str, dict[str, float]] = {}
-    for (factor, level), coefficient in zip(known, coefficients):
-        effects.setdefault(factor, {})[level] = coefficient
-    return AdditiveModel(covariate, float(fit.intercept), slope, effects)
-
-
-def _frequent_levels(cells: DataFrame, min_rows: Mapping[str, int]) -> list[tuple[str, str]]:
-    """The (factor, level) pairs that get an effect, given the rows that each factor demands."""
-    factors = list(min_rows)
-    levels = F.posexplode(F.array(*map(F.expr, factors))).alias("factor", "level")
-    by_frequency = Window.partitionBy("factor").orderBy(F.desc("weight"), "level")
-    frequent = (
-        cells.select(levels, "weight")
-        .where("level IS NOT NULL")
-        .groupBy("factor", "level")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= F.lit(list(min_rows.values()))[F.col("factor")])
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= MAX_LEVELS)
-    )
-    return sorted((factors[row.factor], row.level) for row in frequent.collect())
+        return AdditiveModel(constant=lowest)
+
+    ridge = {"weightCol": "weight", "regParam": 1 / total, "standardization": False}
+    if family == "binomial":
+        regression = LogisticRegression(**ridge, tol=1e-4)
+        outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+        cells = cells.selectExpr(*levels, covariate, outcomes)
+    else:
+        regression = LinearRegression(**ridge)
+    indices, indicators = ([f"{level}_{kind}" for level in levels] for kind in ("index", "one_hot"))
+    stages = [
+        StringIndexer(inputCols=list(levels), outputCols=indices, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indices, outputCols=indicators),
+        VectorAssembler(inputCols=[covariate, *indicators], outputCol="features"),
+        regression,
+    ]
+    return AdditiveModel(factors, Pipeline(stages=stages).fit(cells))
+
+
+def _levels(factors: Sequence[str]) -> dict[str, Column]:
+    """Each factor as text that is never null or empty, which MLlib could not use as a level."""
+    return {
+        f"{factor}_level": F.concat_ws("=", F.lit(factor), F.col(factor).cast("string"))
+        for factor in factors
+    }

@@ -4,14 +4,18 @@ A 40-mile ride is ordinary and so is an 8-dollar fare; only together are they a
 are the logarithms of the measures and of the ratios between measures that should move together.
 Their centres and spreads are medians and quartiles learned from the trips themselves, so the
 faults being looked for do not shift them and no limit has to be written down.
+
+Tips, tolls and fees are mostly zero and have no spread of their own, so they are held against the
+usual fare. Like the waits, they enter as roots, which flatten a huge value less than a logarithm.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import ride_seconds, wait_seconds
+from tripstrata.functions.clock import ride_seconds, seconds_between, wait_seconds
 from tripstrata.operators.quantiles import count_column_values, percentile_rank, values_at_ranks
 from tripstrata.sources.dataset import read_table
 
@@ -26,6 +30,10 @@ RATIOS = {
     "levy_to_tax": ("levy", "tax"),
 }
 
+EXTRAS = ("tips", "tolls", "airport_fee", "congestion_surcharge", "cbd_congestion_fee")
+# An extra as large as the usual fare lies this many deviations out; a negative one, far more.
+FARE_SIZED_EXTRA, NEGATIVE_EXTRA_FACTOR = 2, 10
+
 # The quartiles of a normal distribution are this many standard deviations apart.
 NORMAL_QUARTILE_RANGE = 1.349
 # Keeps a signal that is almost always the same from making a tiny deviation look huge.
@@ -40,8 +48,11 @@ def score_anomalies(records: DataFrame) -> DataFrame:
     The score is the root mean square of the signals in robust standard deviations: about 1 for
     an ordinary trip, and 0 if all its measures are missing. One pass learns and one scores.
     """
-    measures = {
+    waits = {
         "wait": wait_seconds(),
+        "arrival_gap": seconds_between("on_scene_datetime", "pickup_datetime"),
+    }
+    measures = {
         "ride_time": ride_seconds(),
         "reported_time": F.col("trip_time"),
         "miles": F.col("trip_miles"),
@@ -50,16 +61,22 @@ def score_anomalies(records: DataFrame) -> DataFrame:
         "tax": F.col("sales_tax"),
         "levy": F.col("bcf"),
     }
-    names = [*measures, *RATIOS]
+    learned = [*waits, *measures, *RATIOS]
+    names = [*learned, *EXTRAS]
     signals = (
-        records.select("record_id", *[value.alias(name) for name, value in measures.items()])
+        records.withColumns(waits | measures)
+        .select("record_id", *waits, *measures, *EXTRAS)
+        .withColumns({name: F.cbrt(name) for name in waits})
         .withColumns({name: _signed_log(name) for name in measures})
         .withColumns({name: F.expr(f"{top} - {bottom}") for name, (top, bottom) in RATIOS.items()})
     )
+    scales = _learn_scales(signals, learned)
+    log_fare, _ = scales.get("fare", (0, 0))
+    usual_fare = max(math.expm1(min(log_fare, 100)) / 100, 1)
     squared_deviations = {
         name: F.expr(f"pow(({name} - {centre!r}D) * {1 / spread!r}D, 2)")
-        for name, (centre, spread) in _learn_scales(signals, names).items()
-    }
+        for name, (centre, spread) in scales.items()
+    } | {name: _squared_extra(name, usual_fare) for name in EXTRAS}
     n_signals = " + ".join(f"int({name} IS NOT NULL)" for name in names)
     sum_of_squares = F.expr(" + ".join(f"coalesce({name}, 0)" for name in names))
     largest = F.array_position("squares", F.array_max("squares")).cast("int")
@@ -80,6 +97,13 @@ def _signed_log(name: str) -> Column:
     return F.expr(f"nanvl(signum({name}), NULL) * least(log1p(100 * abs(double({name}))), 1000)")
 
 
+def _squared_extra(name: str, usual_fare: float) -> Column:
+    """The squared deviation of an amount that is mostly zero. NaN is null; infinity is just large."""
+    sign = F.expr(f"nanvl(signum({name}), NULL)")
+    steepness = FARE_SIZED_EXTRA * F.when(sign < 0, NEGATIVE_EXTRA_FACTOR).otherwise(sign)
+    return steepness**2 * F.least(F.abs(name) / usual_fare, F.lit(1e9))
+
+
 def _learn_scales(signals: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The median and robust standard deviation of each signal that has any value."""
     on_grid = {name: F.expr(f"int(rint({name} * {GRID_STEPS}))") for name in names}

@@ -2,9 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import day_of
+from tripstrata.functions.months import first_day as first_day_of
 from tripstrata.reports.demand import count_daily_pickups, unbroken_series
 from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import read_tables
@@ -12,89 +14,109 @@ from tripstrata.sources.dataset import read_tables
 # The city's level is taken from its last days; a zone's share fades in over a longer time.
 LEVEL_DAYS = 14
 HALF_LIFE_DAYS = 35
-# A day with less than this share of a usual day's pickups has no file, only late or stray rows.
-COVERED_SHARE = 0.2
-# A day with this many times the pickups of the days around it is a fault or a one-off.
-SPIKE_FACTOR = 3
+# A zone's count starts to lose weight this many deviations above the days around it.
+SPIKE_DEVIATIONS = 4
+# Beyond chance, a zone's ordinary days differ by about this share.
+DAILY_VARIATION = 0.3
 # A zone needs about this many pickups on a weekday for its own rhythm to outweigh the city's.
 RHYTHM_PRIOR_PICKUPS = 200
 
 
 def forecast_pickups(
-    trips: DataFrame, zones: DataFrame, first_day: date, n_days: int = 7
+    records: DataFrame, zones: DataFrame, first_day: date, n_days: int = 7
 ) -> DataFrame:
     """Forecast and actual pickups for every zone and day, learned from before `first_day`.
 
     The starting guess is the zone's share of all pickups times the city's present total on that
     weekday. It is corrected towards the zone's own record for the weekday as far as the zone has
-    the volume to support it. Recent days weigh more, and absent months do not count as quiet.
+    the volume to support it. Recent days weigh more. A month without a file, going by
+    `source_month`, does not count as quiet, and a one-off flood weighs little in its own zone.
     """
-    daily = checkpoint(count_daily_pickups(trips))
-    days = checkpoint(_weighted(_ordinary_days(daily.where(F.col("pickup_date") < first_day))))
-    city = days.groupBy("weekday").agg(
-        F.sum("recency").alias("n_days"), F.expr("sum(weight * total)").alias("city_pickups")
-    )
-    observed = (
-        daily.join(days, "pickup_date")
-        .groupBy("location_id", "weekday")
-        .agg(F.expr("sum(weight * n_pickups)").alias("observed"))
-    )
-    all_pickups = days.agg(F.expr("sum(weight * total)")).scalar()
-    shares = (
-        observed.groupBy("location_id")
-        .agg(F.sum("observed").alias("observed"))
-        .select("location_id", (F.col("observed") / all_pickups).alias("share"))
+    daily = checkpoint(count_daily_pickups(records))
+    days = _covered_days(records.where(day_of("pickup_datetime") < first_day))
+    history = checkpoint(_damped(daily, zones, days))
+    observed = history.groupBy("location_id", "weekday").agg(
+        F.expr("sum(recency * n_pickups)").alias("observed")
     )
+    city = _city_outlook(history)
 
-    expected = F.col("share") * F.col("city_pickups")
-    own_rhythm = (F.coalesce("observed", F.lit(0)) + RHYTHM_PRIOR_PICKUPS) / (
-        expected + RHYTHM_PRIOR_PICKUPS
+    share = F.try_divide(F.sum("observed").over(Window.partitionBy("location_id")), "all_observed")
+    own_rhythm = (F.col("observed") + RHYTHM_PRIOR_PICKUPS) / (
+        share * F.col("city_observed") + RHYTHM_PRIOR_PICKUPS
+    )
+    forecasts = observed.join(city, "weekday").withColumn(
+        "forecast", share * own_rhythm * F.col("city_forecast")
     )
-    forecast = F.coalesce(expected * own_rhythm / F.col("n_days"), F.lit(0.0))
     return (
         unbroken_series(daily, zones, first_day, first_day + timedelta(days=n_days - 1))
         .withColumn("weekday", F.weekday("pickup_date"))
-        .join(observed, ["location_id", "weekday"], "left")
-        .join(shares, "location_id", "left")
-        .join(city, "weekday", "left")
+        .join(forecasts, ["location_id", "weekday"], "left")
         .select(
             "location_id",
             "pickup_date",
             F.col("n_pickups").alias("actual_pickups"),
-            forecast.alias("forecast_pickups"),
+            F.coalesce("forecast", F.lit(0.0)).alias("forecast_pickups"),
         )
     )
 
 
-def _ordinary_days(history: DataFrame) -> DataFrame:
-    """The city's total on each day that the files cover, with the `typical` total around it.
+def _covered_days(history: DataFrame) -> Column:
+    """An array, newest first, of the days from each file's first to its last pickup in its month."""
+    files = (
+        history.select("source_month", day_of("pickup_datetime").alias("day"))
+        .distinct()
+        .where(F.trunc("day", "month") == first_day_of("source_month"))
+        .groupBy("source_month")
+        .agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    )
+    return files.agg(F.sort_array(F.flatten(F.collect_list("days")), asc=False)).scalar()
+
+
+def _damped(daily: DataFrame, zones: DataFrame, days: Column) -> DataFrame:
+    """Every zone's pickups and `recency` on every covered day.
 
-    From here on, windows run over one row per calendar day.
+    The further a count stands above the zone's week around it, the more it gives way to that
+    week's median. Quiet days keep their full weight, and no zone affects another.
     """
-    totals = history.groupBy("pickup_date").agg(F.sum("n_pickups").alias("total"))
-    # A geometric mean that leans towards full days, so that neither a crowd of stray dates nor a
-    # few enormous ones move it far.
-    leaning, everything = F.sqrt("total"), Window.partitionBy()
-    log_usual = F.sum(leaning * F.log("total")).over(everything) / F.sum(leaning).over(everything)
-    week_around = Window.orderBy("pickup_date").rowsBetween(-3, 3)
+    week_around = Window.partitionBy("location_id").orderBy("age").rowsBetween(-3, 3)
+    count, typical = F.col("n_pickups"), F.col("typical")
+    deviations = (count - typical) / F.sqrt(1 + typical + (DAILY_VARIATION * typical) ** 2)
+    weight = F.exp(-(F.greatest(deviations / SPIKE_DEVIATIONS - 1, F.lit(0.0)) ** 2))
     return (
-        totals.withColumn("usual", F.exp(log_usual))
-        .where(F.col("total") >= COVERED_SHARE * F.col("usual"))
-        .withColumn("typical", F.percentile("total", 0.5).over(week_around))
-        .where(F.col("total") <= SPIKE_FACTOR * F.col("typical"))
+        zones.select("location_id", days.alias("days"))
+        .select("location_id", F.posexplode("days").alias("age", "pickup_date"))
+        .join(daily, ["location_id", "pickup_date"], "left")
+        .fillna({"n_pickups": 0})
+        .withColumn("typical", F.percentile("n_pickups", 0.5).over(week_around))
+        .select(
+            "location_id",
+            "age",
+            F.weekday("pickup_date").alias("weekday"),
+            F.pow(0.5, F.col("age") / HALF_LIFE_DAYS).alias("recency"),
+            (typical + weight * (count - typical)).alias("n_pickups"),
+        )
     )
 
 
-def _weighted(days: DataFrame) -> DataFrame:
-    """Add each day's `recency`, and the `weight` that also scales it to the present level."""
-    age = F.row_number().over(Window.orderBy(F.desc("pickup_date"))) - 1
-    rhythm = F.median(F.col("total") / F.col("typical")).over(Window.partitionBy("weekday"))
-    recent_level = F.when(F.col("age") < LEVEL_DAYS, F.col("total") / F.col("rhythm"))
+def _city_outlook(history: DataFrame) -> DataFrame:
+    """Per weekday: the city's expected total, and its recent pickups on that and on all weekdays.
+
+    The windows here run over one row per calendar day.
+    """
+    totals = history.groupBy("age", "weekday", "recency").agg(F.sum("n_pickups").alias("total"))
+    week_around, everything = Window.orderBy("age").rowsBetween(-3, 3), Window.partitionBy()
+    rhythm = F.median(F.try_divide("total", "typical")).over(Window.partitionBy("weekday"))
+    recent_level = F.when(F.col("age") < LEVEL_DAYS, F.try_divide("total", "rhythm"))
     return (
-        days.withColumns({"age": age, "weekday": F.weekday("pickup_date")})
-        .withColumns({"rhythm": rhythm, "recency": F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)})
-        .withColumn("level", F.median(recent_level).over(Window.partitionBy()))
-        .withColumn("weight", F.expr("recency * level * rhythm / total"))
+        totals.withColumn("typical", F.percentile("total", 0.5).over(week_around))
+        .withColumn("rhythm", rhythm)
+        .withColumn("level", F.median(recent_level).over(everything))
+        .groupBy("weekday")
+        .agg(
+            F.expr("max(level * rhythm)").alias("city_forecast"),
+            F.expr("sum(recency * total)").alias("city_observed"),
+        )
+        .withColumn("all_observed", F.sum("city_observed").over(everything))
     )
 
 

@@ -51,8 +51,8 @@ def predict_ride_times(
         ["hour", "areas", "shared_matched"],
         fallback=math.log(20 * 60),
     )
-    predicted = F.exp(model.predictor()).alias("predicted_seconds")
-    return rides.where(~is_history).select("record_id", "trip_time", predicted)
+    predicted = F.exp("predictor").alias("predicted_seconds")
+    return model.with_predictor(rides.where(~is_history)).select("record_id", "trip_time", predicted)
 
 
 def impute_arrivals(
@@ -80,8 +80,8 @@ def impute_arrivals(
         ["wait_band", "hour", "pickup_service_zone", "wheelchair_requested"],
         fallback=math.log(60),
     )
-    estimate = F.least(F.greatest(F.expm1(model.predictor()), F.lit(0.0)), F.col("wait"))
-    return waits.where(is_unreported | (is_valid & ~is_history)).select(
+    estimate = F.least(F.greatest(F.expm1("predictor"), F.lit(0.0)), F.col("wait"))
+    return model.with_predictor(waits.where(is_unreported | (is_valid & ~is_history))).select(
         "record_id",
         F.when(is_unreported, "imputed").otherwise("holdout").alias("row_role"),
         F.col("gap").alias("actual_gap"),
@@ -106,8 +106,8 @@ def predict_tips(
         family="binomial",
         fallback=0.0,
     )
-    probability = (1 / (1 + F.exp(-model.predictor()))).alias("tip_probability")
-    return paid.where(~is_history).select("record_id", "tipped", probability)
+    probability = (1 / (1 + F.exp(-F.col("predictor")))).alias("tip_probability")
+    return model.with_predictor(paid.where(~is_history)).select("record_id", "tipped", probability)
 
 
 def ride_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
