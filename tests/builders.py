@@ -196,6 +196,10 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
         "trips": arrow(trips, RECORD_SCHEMA),
         "month_trips": arrow(awkward_trips(draw, 800), TRIP_SCHEMA),
         "legacy_trips": legacy,
+        "restaged_trips": arrow(
+            as_records(awkward_trips(draw, 600), ["2025-09", "2025-10", "2025-10", "", "2031-01"]),
+            RECORD_SCHEMA,
+        ),
         "reissued_trips": arrow(reissued, REISSUE_SCHEMA),
         "loaded_months": arrow(ledger, schema_of(*RUN_KEY, "finished_at")),
         "staging_files": pa.table(

@@ -12,6 +12,7 @@ from tests.builders import arrow, at, data_files, records, trip, write_file
 from tests.compare import assert_same_rows
 from tripstrata.functions.months import file_name
 from tripstrata.layout import CONTEXTS, REISSUE_SCHEMA, ROW_KEY, TRIP_COLUMNS, TRIP_SCHEMA
+from tripstrata.operators.conform import LayoutError
 from tripstrata.operators.contexts import ContextMapError
 from tripstrata.plans import compaction, partitioning, quarantine
 from tripstrata.plans.file_ingest import load_staged_months
@@ -94,6 +95,22 @@ def test_a_range_scan_opens_only_its_own_files(spark, tmp_path):
     assert folder.scan("2020-01", "2020-02").collect() == []
 
 
+def test_a_range_scan_refuses_other_columns_unless_drift_is_allowed(spark, tmp_path):
+    renamed = arrow([trip()], TRIP_SCHEMA).rename_columns({"tips": "gratuity"})
+    write_file(tmp_path / file_name("2025-01"), renamed)
+    folder = StagingFolder(spark, str(tmp_path))
+    with pytest.raises(LayoutError, match="2025-01.parquet: tips is absent; gratuity is unassigned"):
+        folder.scan("2025-01", "2025-01")
+    assert folder.scan("2025-01", "2025-01", allow_drift=True).first().tips is None
+
+
+def test_a_load_replaces_what_an_unlisted_attempt_left_in_a_table(three_months, layer):
+    leftover = Path(layer.root) / "raw_fare_payment/source_month=2025-01/processed_date=20260301"
+    write_file(leftover / "part.parquet", pa.table({"trip_id": [0]}))
+    load_new_months(three_months, "2025-01", "2025-01", layer, "20260308")
+    assert runs_on_disk(layer) == ["2025-01/20260308"]
+
+
 def test_a_rerun_loads_only_new_months(three_months, layer):
     load_new_months(three_months, "2025-01", "2025-01", layer, "20260307")
     report = load_new_months(three_months, "2024-12", "2025-03", layer, "20260308")
@@ -116,10 +133,10 @@ def test_a_stopped_load_is_hidden_from_readers_and_redone(spark, three_months, l
 
     load_new_months(three_months, "2024-12", "2024-12", layer, "20260307")
     finished = data_files(layer.root)
-    monkeypatch.setattr(layer.tables["raw_fare_payment"], "replace", stop)
+    monkeypatch.setattr(layer.tables["raw_fare_payment"], "stage", stop)
     with pytest.raises(InterruptedError):
         load_new_months(three_months, "2024-12", "2025-03", layer, "20260307", months_per_commit=1)
-    assert layer.read()["raw_dispatch_base"].count() == 40
+    assert data_files(layer.root) == finished
     assert layer.read_finished()["raw_dispatch_base"].count() == 20
 
     load_new_months(three_months, "2024-12", "2025-03", RawLayer(spark, layer.root), "20260308")

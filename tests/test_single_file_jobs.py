@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.builders import arrow, at, data_files, frame, trip, write_file
-from tests.compare import assert_same_rows, sorted_rows
+from tests.compare import assert_same_rows, sorted_rows, counting_rows
 from tripstrata.layout import CONTEXTS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripstrata.operators.contexts import ContextMapError
 from tripstrata.operators.profile import profile_nulls
@@ -36,6 +36,15 @@ def test_positions_hold_when_a_file_is_split_among_tasks(spark, tmp_path, config
     assert sorted(row[:2] for row in rows) == [(i, i) for i in range(600)]
 
 
+def test_a_preview_stops_early_in_a_file_of_many_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "32768"})
+    trips = trips_with_times(range(20_000))
+    preview = check_month(spark, write_file(tmp_path / "m.parquet", trips, row_group_size=500)).preview
+    with counting_rows(spark) as rows:
+        preview.write.parquet(str(tmp_path / "preview"))
+    assert rows["written"] == 10 and rows["read"] <= 500
+
+
 def test_files_follow_one_another_in_path_order(spark, tmp_path):
     parts = {"z": range(9, 40), "a!": range(4, 9), "a b": range(4), "m": range(0)}
     for name, times in parts.items():

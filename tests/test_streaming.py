@@ -5,10 +5,15 @@ from functools import partial
 from math import nan
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.builders import NOON, arrow, at, numbered, trip, write_file
-from tripstrata.layout import CONTEXTS, ROW_KEY, TRIP_COLUMNS, schema_of
+from tests.builders import NOON, arrow, at, numbered, records, trip, write_file
+from tests.compare import counting_rows
+from tripstrata.functions.months import file_name
+from tripstrata.layout import CONTEXTS, ROW_KEY, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 from tripstrata.operators.contexts import ContextMapError
+from tripstrata.sources.staging import StagingFolder
 from tripstrata.sources.tables import small_table
 from tripstrata.streaming.aggregates import (
     BaseActivityStream,
@@ -57,14 +62,43 @@ def feed_for(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
 
 
-def test_each_month_is_loaded_once(feed_for):
+def test_each_staged_month_is_loaded_once(spark, feed_for):
     feed = feed_for(RawIngestStream)
-    assert len(feed.deliver([trip(source_month="2025-03")] * 2)) == 2
-    feed.deliver([trip(source_month="2025-01"), trip(source_month="2025-02")])
+    months = ["2025-03", "2025-03", "2025-01", "2025-02"]
+    published = records(spark, [trip(source_month=month) for month in months])
+    folder = StagingFolder(spark, str(feed.landing))
+    folder.add(published, ["2025-03"])
+    assert len(feed.run()) == 2
+    folder.add(published, ["2025-01", "2025-02"])
+    (feed.landing / "notes.txt").write_text("not a month")
+    feed.run()
     keys = sorted((row.source_month, row.trip_id) for row in feed.replay())
     assert keys == [("2025-01", 0), ("2025-02", 0), ("2025-03", 0), ("2025-03", 1)]
 
 
+def test_a_month_that_arrives_in_two_batches_is_complete(feed_for):
+    feed = feed_for(RawIngestStream)
+    for times in ([0, 1], [2]):
+        feed.land([trip(trip_time=time) for time in times], TRIP_SCHEMA, file_name("2025-01"))
+        rows = feed.run()
+    assert sorted((row.trip_id, row.trip_time) for row in rows) == [(0, 0), (1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("subfolder", "schema", "complaint"),
+    [
+        ("", TRIP_SCHEMA, "does not belong to a month"),
+        (file_name("2025-13"), TRIP_SCHEMA, "does not belong to a month"),
+        (file_name("2025-01"), schema_of(*TRIP_COLUMNS[1:]), "hvfhs_license_num is absent"),
+    ],
+)
+def test_a_file_without_a_month_or_its_columns_stops_the_ingest(feed_for, subfolder, schema, complaint):
+    feed = feed_for(RawIngestStream)
+    feed.land([trip()], schema, subfolder)
+    with pytest.raises(StreamingQueryException, match=complaint):
+        feed.run()
+
+
 def test_a_bad_context_map_stops_the_ingest_before_it_starts(spark, tmp_path):
     with pytest.raises(ContextMapError):
         RawIngestStream(spark, str(tmp_path), str(tmp_path), contexts={"only": ["tips"]})
@@ -148,3 +182,36 @@ def test_partners_meet_whichever_comes_first_and_repeats_multiply(feed_for):
     assert deliver([0, 1], [0, 2]) == [0]
     assert deliver([2, 0], [1, 0, 9]) == [0, 0, 0, 0, 1, 2]
     assert len(feed.replay()) == 6
+
+
+def test_compaction_drops_old_versions_and_changes_no_result(feed_for, monkeypatch):
+    monkeypatch.setattr("tripstrata.sources.keyed_table.COMPACT_EVERY", 2)
+    feed = feed_for(LatestIssueStream)
+    for issue in range(3):
+        rows = feed.deliver([trip(issued_at=at(issue))])
+    assert [(row.issued_at, row.n_versions) for row in rows] == [(at(2), 3)]
+    assert feed.make_job().table.read().count() == 2
+
+
+@pytest.mark.parametrize("make_job", [DedupeStream, LatestIssueStream, ContextRejoinStream])
+def test_a_small_batch_after_a_large_one_costs_what_it_holds(spark, tmp_path, spread_out, make_job):
+    def batch(ids):
+        """Trips three minutes apart, which makes seven months; as times and fares in turn."""
+        number = F.col("record_id")
+        return records(spark, [trip()]).withColumn("record_id", F.explode(ids)).withColumns(
+            {
+                "pickup_datetime": F.expr("pickup_datetime + INTERVAL 3 MINUTES * record_id"),
+                "issued_at": F.col("request_datetime"),
+                "trip_id": F.floor(number / 2),
+                "processed_date": F.lit("20260308"),
+                "context": F.lit(list(ContextRejoinStream.contexts))[number % 2],
+            }
+        )
+
+    job = make_job(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
+    job.apply(batch(F.expr("sequence(0L, 99999L)")), 0)
+    with counting_rows(spark) as rows:
+        job.apply(batch(F.expr("sequence(7L, 110000L, 1101L)")), 1)
+    assert 0 < rows["written"] <= 300 and 0 < rows["shuffled"] <= 1500
+    n_expected = 50_000 + 91 if make_job is ContextRejoinStream else 100_000 + 9
+    assert job.read().count() == n_expected

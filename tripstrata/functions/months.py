@@ -2,17 +2,26 @@
 
 import re
 from datetime import date
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The publisher's name for a month's file.
 FILE_NAME = "fhvhv_tripdata_{month}.parquet"
+FILE_PATTERN = re.escape(FILE_NAME).replace(re.escape("{month}"), "([^/]*)")
+MONTH_PATTERN = "[0-9]{4}-(?:0[1-9]|1[0-2])"
 
 
 def file_name(month: str) -> str:
-    """The name under which a month is published and staged."""
-    return FILE_NAME.format(month=month)
+    """The name under which a month is published and staged. An odd label is percent-encoded."""
+    return FILE_NAME.format(month=quote(month, safe=""))
+
+
+def label_of_file(name: str) -> str | None:
+    """The label that `file_name` turns into this name, if there is one."""
+    parts = re.fullmatch(FILE_PATTERN, name)
+    return parts and unquote(parts[1])
 
 
 def months_from(start: str, end: str) -> list[str]:
@@ -40,10 +49,15 @@ def _months_since_year_zero(label: str) -> int:
 
 def first_day(label: str) -> Column:
     """The first day of the month that a column names; null unless it is exactly `yyyy-MM`."""
-    well_formed = F.col(label).rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z")
+    well_formed = F.col(label).rlike(rf"\A{MONTH_PATTERN}\z")
     return F.when(well_formed, F.col(label).try_cast("date"))
 
 
+def record_id(position: str) -> Column:
+    """An id that is unique across `yyyy-MM` values of `source_month`, from the position in one."""
+    return F.shiftleft(F.expr("bigint(replace(source_month, '-', ''))"), 42) + F.col(position)
+
+
 def resolve_run_date(run_date: str | None = None) -> str:
     """The checked `yyyyMMdd` date of a run, today's by default.
 

@@ -50,6 +50,17 @@ def compare_layout(found: StructType, wanted: StructType) -> list[LayoutChange]:
     ]
 
 
+def require_layout(found: StructType, wanted: StructType, allow_drift: bool = False) -> None:
+    """Raise LayoutError unless the columns are the wanted ones, in those or narrower types.
+
+    With `allow_drift`, absent and extra columns pass too.
+    """
+    tolerated = ("widened", "absent", "unassigned") if allow_drift else ("widened",)
+    faults = [change for change in compare_layout(found, wanted) if change.change not in tolerated]
+    if faults:
+        raise LayoutError("; ".join(f"{fault.column_name} is {fault.change}" for fault in faults))
+
+
 def conform(rows: DataFrame, wanted: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns, then exactly the wanted ones: widened, or null where absent."""
     changes = compare_layout(rows.schema, wanted)

@@ -54,4 +54,7 @@ def bucketed_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     prefix = f"tripstrata_{uuid.uuid4().hex}_"
     output_dir = new_workspace(spark, "bucketed")
     bucketed = publish_bucketed(spark, tables, FILE_ROW_KEY, output_dir, prefix)
+    # The files end with the application, so no catalog entry may outlive this call.
+    for name in bucketed:
+        spark.sql(f"DROP TABLE {prefix}{name}")
     return rejoin_contexts(bucketed, FILE_ROW_KEY)

@@ -1,7 +1,6 @@
 """Reading stored raw tables back as trips, and rewriting them without their damage."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +10,15 @@ from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import agreed_rows
 from tripstrata.operators.joins import join_with_hot_keys, merge_join, union_all
 from tripstrata.runtime import storage
-from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import new_workspace, shared_folder
 from tripstrata.sources.dataset import read_stored_tables, read_table
 from tripstrata.sources.raw_layer import MonthlyTable, RawLayer, in_runs, latest_runs
 
 
 def set_aside_table(layer: RawLayer) -> MonthlyTable:
-    """Rows that compaction quarantined. Each fills the columns of the table it came from."""
+    """Rows that compaction or a repair took out. Each fills the columns of the table it came from."""
     schema = schema_of(*ROW_KEY, *TRIP_COLUMNS).add("raw_table", "string")
-    return MonthlyTable(layer.spark, f"{layer.root}/quarantined_rows", schema)
+    return MonthlyTable(layer.folder, "quarantined_rows", schema)
 
 
 def compact(tables: Mapping[str, DataFrame], ledger: DataFrame, output_dir: str) -> RawLayer:
@@ -46,12 +44,8 @@ def compact(tables: Mapping[str, DataFrame], ledger: DataFrame, output_dir: str)
             merge_join([table, sound], ROW_KEY, "left_anti").withColumn("raw_table", F.lit(name))
             for name, table in current.items()
         )
-        writes = [
-            partial(layer.write, sound, months),
-            partial(set_aside_table(layer).replace, unsound.distinct(), months),
-        ]
-        run_together(spark, writes)
-    layer.ledger.adopt(in_runs(ledger, runs).distinct())
+        contents = {**layer.split(sound), set_aside_table(layer): unsound.distinct()}
+        layer.commit(contents, months, in_runs(ledger, runs).distinct())
     return layer
 
 

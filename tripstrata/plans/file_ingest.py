@@ -4,15 +4,17 @@ Rows are keyed by their position in the file, so a load is a scan and four write
 """
 
 import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.months import months_from, resolve_run_date
 from tripstrata.layout import TRIP_SCHEMA
-from tripstrata.operators.conform import LayoutError, compare_layout, conform
+from tripstrata.operators.conform import LayoutError, conform, require_layout
 from tripstrata.operators.contexts import stamp
 from tripstrata.operators.joins import union_all
 from tripstrata.plans.ingest import MONTHS_PER_COMMIT, load_report
@@ -24,6 +26,13 @@ from tripstrata.sources.staging import StagingFolder
 logger = logging.getLogger(__name__)
 
 
+class Edition(NamedTuple):
+    """A staged month that was read through without fault, and the state of its files."""
+
+    file: MonthlyFile
+    signature: str
+
+
 def load_staged_months(
     staging_dir: str,
     start: str,
@@ -40,45 +49,86 @@ def load_staged_months(
     months are written and recorded, so the next run tries the others again. With `allow_drift`,
     absent columns become null and extra ones are left out instead of rejecting the month.
     """
-    spark = layer.spark
     months = months_from(start, end)
-    run_date = resolve_run_date(run_date)
-    folder = StagingFolder(spark, staging_dir)
+    folder = StagingFolder(layer.spark, staging_dir)
     listed = layer.ledger.months()
     statuses = {month: "skipped" if month in listed else "missing" for month in months}
-    sound: dict[str, MonthlyFile] = {}
+    due = folder.staged([month for month in months if month not in listed])
+    sound, faults = open_editions(folder, due, allow_drift)
+    load_editions(sound, layer, run_date, months_per_commit)
+    return editions_report(layer, statuses, sound, faults)
+
+
+def reload_months(
+    folder: StagingFolder, months: Sequence[str], layer: RawLayer, run_date: str | None = None
+) -> None:
+    """Load those of the staged `months` that are new or changed. Any fault is an error."""
+    sound, faults = open_editions(folder, changed_months(folder, months, layer))
+    for month, fault in faults.items():
+        raise type(fault)(f"{folder.path(month)}: {fault}") from fault
+    load_editions(sound, layer, run_date)
 
-    def examine(month: str) -> str:
+
+def changed_months(folder: StagingFolder, months: Sequence[str], layer: RawLayer) -> list[str]:
+    """Those of the staged `months` that the layer lacks, or holds from other files than these."""
+    held = layer.ledger.current()
+    known = [month for month in months if month in held]
+    now = dict(zip(known, run_together(layer.spark, [partial(folder.signature, m) for m in known])))
+    return [month for month in months if month not in held or now[month] != held[month].signature]
+
+
+def open_editions(
+    folder: StagingFolder, months: Sequence[str], allow_drift: bool = False
+) -> tuple[dict[str, Edition], dict[str, Exception]]:
+    """Decode whole months and check their columns. Returns the sound ones and the others' faults."""
+    sound, faults = {}, {}
+
+    def examine(month: str) -> None:
         try:
-            sound[month] = _open_sound(spark, folder.path(month), allow_drift)
+            # Taken first, so that a file which arrives meanwhile makes the month count as changed.
+            signature = folder.signature(month)
+            with input_faults():
+                file = MonthlyFile(folder.spark, folder.path(month), mergeSchema="true")
+                patchy = file.read_through()
+            require_layout(file.rows.schema, TRIP_SCHEMA, allow_drift)
+            if patchy and not allow_drift:
+                raise LayoutError(f"some files lack {', '.join(sorted(patchy))}")
+            sound[month] = Edition(file, signature)
         except (UnreadableFileError, LayoutError) as fault:
             logger.warning("%s: %s", folder.path(month), fault)
-            return "rejected" if isinstance(fault, LayoutError) else "failed"
-        return "loaded"
-
-    staged = folder.staged([month for month in months if month not in listed])
-    statuses.update(zip(staged, run_together(spark, [partial(examine, m) for m in staged])))
-
-    for group in batched(sorted(sound), months_per_commit):
-        keyed = union_all(_keyed(sound[month], month) for month in group)
-        layer.write(stamp(keyed, run_date), group)
-        layer.ledger.record(group, run_date)
-    return load_report(spark, statuses, {month: file.count() for month, file in sound.items()})
-
-
-def _open_sound(spark: SparkSession, path: str, allow_drift: bool) -> MonthlyFile:
-    """Decode a whole month and check its columns, before any of it is written."""
-    with input_faults():
-        file = MonthlyFile(spark, path, mergeSchema="true")
-        patchy = file.read_through()
-    tolerated = ("widened", "absent", "unassigned") if allow_drift else ("widened",)
-    changes = compare_layout(file.rows.schema, TRIP_SCHEMA)
-    faults = [f"{c.column_name} is {c.change}" for c in changes if c.change not in tolerated]
-    if not allow_drift:
-        faults += [f"{name} is absent from some files" for name in sorted(patchy)]
-    if faults:
-        raise LayoutError("; ".join(faults))
-    return file
+            faults[month] = fault
+
+    run_together(folder.spark, [partial(examine, month) for month in months])
+    return sound, faults
+
+
+def load_editions(
+    editions: Mapping[str, Edition],
+    layer: RawLayer,
+    run_date: str | None = None,
+    months_per_commit: int = MONTHS_PER_COMMIT,
+) -> None:
+    """Write months in place of what the layer holds for them."""
+    run_date = resolve_run_date(run_date)
+    signatures = {month: edition.signature for month, edition in editions.items()}
+    for group in batched(sorted(editions), months_per_commit):
+        keyed = union_all(_keyed(editions[month].file, month) for month in group)
+        layer.load(stamp(keyed, run_date), group, run_date, signatures=signatures)
+
+
+def editions_report(
+    layer: RawLayer,
+    statuses: Mapping[str, str],
+    loaded: Mapping[str, Edition],
+    faults: Mapping[str, Exception],
+) -> DataFrame:
+    """The `statuses` of all months, corrected for those that were loaded, rejected or failed."""
+    outcomes = dict.fromkeys(loaded, "loaded") | {
+        month: "rejected" if isinstance(fault, LayoutError) else "failed"
+        for month, fault in faults.items()
+    }
+    counts = {month: edition.file.count() for month, edition in loaded.items()}
+    return load_report(layer.spark, {**statuses, **outcomes}, counts)
 
 
 def _keyed(file: MonthlyFile, month: str) -> DataFrame:

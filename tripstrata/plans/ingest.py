@@ -1,7 +1,7 @@
 """Loading months from a table of records into the raw layer.
 
 Records are trips with a `source_month` and a `record_id` that rises with their place in the
-month. A month enters the ledger only after all its tables are written, and writing a month
+month. A month's tables and its ledger entry are committed together, and writing a month
 replaces what was there, so any load can be stopped at any point and simply run again.
 """
 
@@ -121,8 +121,8 @@ def _commit(
     sections: Sequence[str] = (),
 ) -> None:
     if counts:
-        layer.write(key_for_writing(records, sum(counts.values()), run_date, sections), counts)
-        layer.ledger.record(counts, run_date)
+        keyed = key_for_writing(records, sum(counts.values()), run_date, sections)
+        layer.load(keyed, counts, run_date)
 
 
 def incremental_ingest(

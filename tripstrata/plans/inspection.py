@@ -56,13 +56,20 @@ def select_durations(trips: DataFrame, *keys: str, as_intervals: bool = False) -
     )
 
 
-def check_month(spark: SparkSession, path: str, preview_rows: int = PREVIEW_ROWS) -> MonthCheck:
+def check_month(
+    spark: SparkSession, path: str, preview_rows: int = PREVIEW_ROWS, as_intervals: bool = False
+) -> MonthCheck:
     """Count a newly arrived file, list its columns and preview it. Fails if it is absent."""
-    month = MonthlyFile(spark, path)
+    return check_file(MonthlyFile(spark, path), preview_rows, as_intervals)
+
+
+def check_file(
+    month: MonthlyFile, preview_rows: int = PREVIEW_ROWS, as_intervals: bool = False
+) -> MonthCheck:
+    """As `check_month`, for a file that is already open."""
     preview = month.head(preview_rows)
-    return MonthCheck(
-        month.count(), month.rows.columns, preview, select_durations(preview, "trip_id")
-    )
+    durations = select_durations(preview, "trip_id", as_intervals=as_intervals)
+    return MonthCheck(month.count(), month.rows.columns, preview, durations)
 
 
 def report_assignments(

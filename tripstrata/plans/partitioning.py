@@ -13,29 +13,32 @@ from tripstrata.operators.contexts import split_contexts
 from tripstrata.plans.ingest import key_for_writing
 from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import new_workspace
+from tripstrata.sources.commits import TableFolder
 from tripstrata.sources.dataset import PREVIOUS_RUN_DATE, RUN_DATE, read_table
-from tripstrata.sources.tables import parquet_writer, read_if_present
+from tripstrata.sources.tables import read_if_present
 
 
 def write_dated_snapshot(records: DataFrame, output_dir: str, run_date: str | None = None) -> None:
     """Write the raw tables partitioned by run date alone, replacing that date and no other.
 
-    Each table's date folder is written directly, so that a rerun without any rows also replaces
-    the earlier output of its day.
+    The four tables change in one commit. A rerun without any rows also replaces its day.
     """
     run_date = resolve_run_date(run_date)
     tables = split_contexts(key_for_writing(records, records.count(), run_date), ROW_KEY)
 
-    def write(name: str, table: DataFrame) -> None:
-        writer = parquet_writer(table.drop("processed_date"))
-        writer.parquet(f"{output_dir}/{name}/processed_date={run_date}")
+    folder, day = TableFolder(records.sparkSession, output_dir), f"processed_date={run_date}"
+    with folder.commit() as draft:
 
-    run_together(records.sparkSession, [partial(write, *entry) for entry in tables.items()])
+        def write(name: str, table: DataFrame) -> None:
+            draft.write(f"{name}/{day}", table.drop("processed_date"))
+            draft.replace(name, [day])
+
+        run_together(folder.spark, [partial(write, *entry) for entry in tables.items()])
 
 
 def read_dated_snapshots(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     """All dates of one table written by `write_dated_snapshot`."""
-    return read_if_present(spark, f"{output_dir}/{table}", schema_of(*ROW_KEY, *CONTEXTS[table]))
+    return TableFolder(spark, output_dir).read(table, schema_of(*ROW_KEY, *CONTEXTS[table]))
 
 
 def add_to_pickup_days(records: DataFrame, path: str) -> None:

@@ -1,27 +1,24 @@
 """Loading months while diverting impossible trips to a quarantine table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.months import resolve_run_date
 from tripstrata.functions.values import finite
 from tripstrata.layout import ROW_KEY, TRIP_COLUMNS, schema_of
-from tripstrata.operators.conform import conform
 from tripstrata.operators.zones import with_zone_columns
 from tripstrata.plans.ingest import key_for_writing
 from tripstrata.plans.keys import count_months
-from tripstrata.runtime.session import run_together
 from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import RUN_DATE, read_tables
 from tripstrata.sources.raw_layer import MonthlyTable, RawLayer
 
+QUARANTINE_SCHEMA = schema_of(*ROW_KEY, *TRIP_COLUMNS).add("reasons", "string")
+
 
 def quarantine_table(layer: RawLayer) -> MonthlyTable:
     """The layer's diverted trips: their keys, all trip columns and `reasons`."""
-    schema = schema_of(*ROW_KEY, *TRIP_COLUMNS).add("reasons", "string")
-    return MonthlyTable(layer.spark, f"{layer.root}/quarantine", schema)
+    return MonthlyTable(layer.folder, "quarantine", QUARANTINE_SCHEMA)
 
 
 def with_fault_reasons(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -58,13 +55,7 @@ def load_with_quarantine(
     keyed = key_for_writing(judged, sum(months.values()), run_date)
     faultless = keyed.where("reasons IS NULL").drop("reasons", "_faulty_trip")
     faulty = keyed.where("reasons IS NOT NULL").select(*ROW_KEY, "_faulty_trip.*", "reasons")
-    quarantine = quarantine_table(layer)
-    writes = [
-        partial(layer.write, faultless, months),
-        partial(quarantine.replace, conform(faulty, quarantine.schema), months),
-    ]
-    run_together(layer.spark, writes)
-    layer.ledger.record(months, run_date)
+    layer.load(faultless, months, run_date, beside={quarantine_table(layer): faulty})
 
 
 def trip_destinations(layer: RawLayer) -> DataFrame:

@@ -58,7 +58,7 @@ def restate_months(
     """Replace each republished month by its newest issue, and return the issues loaded.
 
     The ledger remembers which issue a month holds, so restating again changes nothing and an
-    older issue never replaces a newer one. If a run stops midway, the next one redoes its months.
+    older issue never replaces a newer one. A run that fails leaves the old editions in place.
     """
     run_date = resolve_run_date(run_date)
     last_loaded = F.max_by("issued_at", "finished_at").alias("held_issue")
@@ -72,8 +72,7 @@ def restate_months(
     issues = dict(due.collect())
     if issues:
         records = reissued.join(broadcast_if_small(due), ISSUE_KEY, "left_semi").drop("issued_at")
-        layer.write(key_for_writing(records, records.count(), run_date), issues)
-        layer.ledger.record(issues, run_date, issues)
+        layer.load(key_for_writing(records, records.count(), run_date), issues, run_date, issues)
     return issues
 
 
@@ -90,7 +89,7 @@ class TripTable(KeyedTable):
         """Start the table from first editions, keeping each key's last delivery."""
         newest = latest_per_key(records, TRIP_KEY, ["source_month", "record_id"])
         first_edition = {"issued_at": F.lit(None).cast("timestamp_ntz"), "action": F.lit("kept")}
-        self.write(newest.withColumns(first_edition))
+        self.merge(records, lambda stored, incoming: newest.withColumns(first_edition))
 
     def upsert(self, reissued: DataFrame) -> None:
         """Let each key's newest republished row replace the stored one, or insert it."""

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tripstrata.layout import ROUTE, schema_of
 from tripstrata.operators.profile import SKETCH_BITS
 from tripstrata.runtime.workspace import new_workspace
+from tripstrata.sources.commits import TableFolder
 from tripstrata.sources.dataset import read_table
-from tripstrata.sources.tables import overwrite_partitions, read_if_present
 
 SUMMARY_SCHEMA = (
     schema_of("hvfhs_license_num", "source_month").add("n_trips", "long").add("routes", "binary")
@@ -25,13 +25,15 @@ def store_route_summaries(records: DataFrame, path: str) -> None:
         .groupBy("hvfhs_license_num", "source_month")
         .agg(F.count("*").alias("n_trips"), F.hll_sketch_agg("route", SKETCH_BITS).alias("routes"))
     )
-    overwrite_partitions(summaries, path, "source_month")
+    with TableFolder(records.sparkSession, path).commit() as draft:
+        draft.write("", summaries, "source_month")
+        draft.replace("", TableFolder(records.sparkSession, draft.path).names(""))
 
 
 def report_route_coverage(spark: SparkSession, path: str) -> DataFrame:
     """Each company's estimated routes per month and to date, from the stored sketches alone."""
     to_date = Window.partitionBy("hvfhs_license_num").orderBy("source_month")
-    return read_if_present(spark, path, SUMMARY_SCHEMA).select(
+    return TableFolder(spark, path).read("", SUMMARY_SCHEMA).select(
         "hvfhs_license_num",
         "source_month",
         "n_trips",

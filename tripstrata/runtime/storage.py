@@ -6,9 +6,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+HIDDEN_PREFIX = "_incoming-"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,6 +34,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file and its parent folders, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def publish(spark: SparkSession, finished: str, target: str) -> None:
     """Give finished output its final name, which must still be free."""
     file_system, source = _locate(spark, finished)
@@ -43,15 +51,23 @@ def publish(spark: SparkSession, finished: str, target: str) -> None:
 
 
 @contextmanager
-def hidden_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder inside `parent` that Spark's readers skip; removed when the block ends."""
-    folder = f"{parent}/_incoming-{uuid.uuid4().hex}"
+def hidden_folder(
+    spark: SparkSession, parent: str, keep_on_failure_with: str | None = None
+) -> Iterator[str]:
+    """A new folder inside `parent` that Spark's readers skip; removed when the block ends.
+
+    If the block fails after it has put a file named `keep_on_failure_with` there, the folder stays.
+    """
+    folder = f"{parent}/{HIDDEN_PREFIX}{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     try:
         yield folder
-    finally:
-        file_system.delete(location, True)
+    except BaseException:
+        if not (keep_on_failure_with and exists(spark, f"{folder}/{keep_on_failure_with}")):
+            file_system.delete(location, True)
+        raise
+    file_system.delete(location, True)
 
 
 def session_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -1,13 +1,24 @@
-"""A Parquet table that takes merges by rewriting only the partitions they touch."""
+"""Parquet tables that are partitioned by a period of their key, and changed by commits."""
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.clock import day_of
-from tripstrata.sources.tables import overwrite_partitions, read_if_present
+from tripstrata.operators.copies import latest_per_key
+from tripstrata.operators.joins import broadcast_if_small, null_safe_join
+from tripstrata.runtime import storage
+from tripstrata.sources.commits import Draft, TableFolder
+
+APPLIED_BATCHES = "applied_batches"
+# Stored files are skipped by the range of a batch's values in each of so many periods at most.
+MAX_RANGE_FILTERS = 100
+# Every so many batches, a period is rewritten if it has grown by this share or has that many parts.
+COMPACT_EVERY, COMPACT_GROWTH, COMPACT_PARTS = 32, 0.25, 256
 
 
 def by_month(moment: str) -> Column:
@@ -29,41 +40,129 @@ class KeyedTable:
     """Rows partitioned by a calendar `period` that follows from their key.
 
     A key never moves between periods, so a merge reads and rewrites only the periods of the
-    incoming rows, however long the table's history is. One writer at a time.
+    incoming rows, however long the table's history is. The rows lie in the subfolder `name`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: Column):
-        self.spark = spark
-        self.path = path
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, period: Column, name: str = ""
+    ):
+        self.folder = TableFolder(spark, path)
         self.schema = schema
         self.period = period
+        self.name = name
 
     def periods_of(self, rows: DataFrame) -> list[int]:
         """The periods that `rows` fall into."""
         return [period for (period,) in rows.select(self.period).distinct().collect()]
 
-    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The rows of the given periods, or of all; none before the first write."""
         stored_schema = StructType([*self.schema]).add("period", "integer")
-        folders = None if periods is None else {f"period={period}" for period in periods}
-        return read_if_present(self.spark, self.path, stored_schema, folders).drop("period")
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the periods that `rows` fall into."""
-        overwrite_partitions(self._placed(rows), self.path, "period")
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append to a table with a `batch_id` column. A repeated batch replaces its own rows."""
-        numbered = rows.withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(self._placed(numbered), self.path, "period", "batch_id")
+        folders = None if periods is None else _folders(periods)
+        return self.folder.read(self.name, stored_schema, folders).drop("period")
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Store `combine(stored rows of the touched periods, incoming)` in their place."""
-        self.write(combine(self.read(self.periods_of(incoming)), incoming))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
+        with self.folder.commit() as draft:
+            periods = self.periods_of(incoming)
+            self.stage(draft, combine(self.read(periods), incoming), periods)
+
+    def stage(
+        self,
+        draft: Draft,
+        rows: DataFrame,
+        replacing: Collection[int] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        """Write rows to a commit, as the whole content of the periods that they are `replacing`."""
         # Rebalancing spreads a large period over many tasks and gives a small one a single file.
         placed = rows.select(*self.schema.names, self.period.alias("period"))
-        return placed.hint("rebalance", "period")
+        placed = placed.hint("rebalance", "period").sortWithinPartitions("period", *sort_by)
+        draft.write(self.name, placed, "period")
+        draft.replace(self.name, _folders(replacing).intersection(self.folder.names(self.name)))
+
+
+class BatchTable(KeyedTable):
+    """A table that a stream appends to, at a cost that follows the batch and not the history.
+
+    Rows carry the `batch_id` that wrote or compacted them. Files are sorted by `cluster_by`, which
+    is one of the `key` columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        period: Column,
+        key: Sequence[str],
+        cluster_by: str,
+    ):
+        super().__init__(spark, path, StructType([*schema]).add("batch_id", "long"), period, "rows")
+        self.key = list(key)
+        self.cluster_by = cluster_by
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch is in the table, as when a stream replays it after a stop."""
+        self.folder.recover()
+        return storage.exists(self.folder.spark, f"{self.folder.root}/{APPLIED_BATCHES}/{batch_id}")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch that the table lacks, in one commit with the record of it."""
+        with self.folder.commit() as draft:
+            numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self.stage(draft, numbered, sort_by=[self.cluster_by])
+            storage.touch(draft.spark, f"{draft.path}/{APPLIED_BATCHES}/{batch_id}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.compact()
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with one of `rows`.
+
+        Other periods are not opened, and Parquet statistics skip what lies outside the range of
+        the rows in a period. Unless the keys are too many to broadcast, nothing stored is shuffled.
+        """
+        keys, value = rows.select(self.key).distinct(), F.col(self.cluster_by)
+        ends = [end(value).cast("string") for end in (F.min, F.max)]
+        ranges = keys.groupBy(self.period).agg(*ends).collect()
+        stored = self.read([period for period, *_ in ranges])
+        if len(ranges) <= MAX_RANGE_FILTERS:
+            kind = self.schema[self.cluster_by].dataType
+            spans = [value.between(*[F.lit(end).cast(kind) for end in row[1:]]) for row in ranges]
+            stored = stored.where(reduce(operator.or_, spans, value.isNull()))
+        return null_safe_join(stored, broadcast_if_small(keys), self.key, "left_semi")
+
+    def compact(self) -> None:
+        """Rewrite the periods to which batches have added much, or often, as few large files."""
+        with self.folder.commit() as draft:
+            parts = self.read().groupBy(self.period.alias("period"), "batch_id").count()
+            has_grown = F.sum("count") >= (1 + COMPACT_GROWTH) * F.max("count")
+            due = parts.groupBy("period").agg(
+                F.max("batch_id").alias("newest"),
+                (has_grown | (F.count("*") >= COMPACT_PARTS)).alias("is_due"),
+            )
+            if newest := dict(due.where("is_due").drop("is_due").collect()):
+                rows = self._consolidated(self.read(newest))
+                merged = rows.withColumn("batch_id", F.lit(max(newest.values())).cast("long"))
+                self.stage(draft, merged, newest, sort_by=[self.cluster_by])
+
+    def _consolidated(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class UpsertTable(BatchTable):
+    """One current row per key. A batch appends the keys it changes; compaction drops old rows."""
+
+    def current(self, matching: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or of the keys of the `matching` rows."""
+        stored = self.read() if matching is None else self.matching(matching)
+        return self._consolidated(stored).drop("batch_id")
+
+    def _consolidated(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, ["batch_id"])
+
+
+def _folders(periods: Collection[int]) -> set[str]:
+    return {f"period={period}" for period in periods}

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, compress
 from urllib.parse import unquote
 
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.values import quoted
 from tripstrata.operators.conform import LayoutError
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES, union_all
 from tripstrata.runtime import storage
+from tripstrata.runtime.session import run_together
 from tripstrata.sources.tables import small_table
 
-# One path and one offset per file: a couple of hundred megabytes at this limit.
-MAX_BROADCAST_FILES = 1_000_000
-
 _FILE = "_metadata.file_path"
 _ROW_IN_FILE = "_metadata.row_index"
 
@@ -79,13 +78,34 @@ class MonthlyFile:
         The position is the Parquet row index plus the rows of earlier files. It takes no sort
         or shuffle and is the same in every job, however the files are split among tasks.
         """
-        return self._positioned(self.rows)
+        position = F.col(_ROW_IN_FILE).alias("trip_id")
+        if len(self.rows.inputFiles()) <= 1:
+            return self.rows.select(position, "*")
+        first_ids = small_table(self.spark, self._first_ids.items(), "_file string, _first bigint")
+        if sum(len(path) + 24 for path in self._rows_per_file) <= MAX_BROADCAST_BYTES:
+            first_ids = F.broadcast(first_ids)
+        return (
+            self.rows.select(position, "*", F.col(_FILE).alias("_file"))
+            .join(first_ids, "_file")
+            .withColumn("trip_id", F.col("_first") + F.col("trip_id"))
+            .drop("_file", "_first")
+        )
 
     def head(self, n_rows: int) -> DataFrame:
-        """The first rows with their `trip_id`. Only the files that hold them are scanned."""
-        leading = [path for path, first_id in self._first_ids.items() if first_id < n_rows]
-        positioned = self._positioned(self.rows.where(F.col(_FILE).isin(leading)))
-        return positioned.where(F.col("trip_id") < n_rows).limit(n_rows)
+        """The first rows with their `trip_id`.
+
+        Only the files that hold them are opened. One task walks the splits of such a file in
+        order, so it stops after the first few rows instead of searching every split for them.
+        """
+        parts = [
+            self.rows.where((F.col(_FILE) == path) & (F.col(_ROW_IN_FILE) < n_rows - first_id))
+            .select((F.col(_ROW_IN_FILE) + first_id).alias("trip_id"), "*")
+            .coalesce(1)
+            .limit(n_rows - first_id)
+            for path, first_id in self._first_ids.items()
+            if first_id < n_rows
+        ]
+        return union_all(parts or [self.with_trip_id().limit(0)])
 
     def describe(self) -> DataFrame:
         """One row per column: position from 1, name, type and the first file's nullability."""
@@ -108,22 +128,7 @@ class MonthlyFile:
         self._rows_per_file = {path: n_rows for path, n_rows, _ in files}
         used = {path: set(compress(self.rows.columns, counts)) for path, _, counts in files}
         used_anywhere = set().union(*used.values())
-        return {
-            name
-            for path, own in used.items()
-            if own != used_anywhere
-            for name in used_anywhere - storage.declared_columns(self.spark, path).keys()
-        }
-
-    def _positioned(self, scan: DataFrame) -> DataFrame:
-        if len(self.rows.inputFiles()) <= 1:
-            return scan.select(F.col(_ROW_IN_FILE).alias("trip_id"), "*")
-        first_ids = small_table(self.spark, self._first_ids.items(), "_file string, _first bigint")
-        if len(self._rows_per_file) <= MAX_BROADCAST_FILES:
-            first_ids = F.broadcast(first_ids)
-        return (
-            scan.select(F.col(_ROW_IN_FILE).alias("trip_id"), "*", F.col(_FILE).alias("_file"))
-            .join(first_ids, "_file")
-            .withColumn("trip_id", F.col("_first") + F.col("trip_id"))
-            .drop("_file", "_first")
-        )
+        sparse = [path for path, own in used.items() if own != used_anywhere]
+        footers = [partial(storage.declared_columns, self.spark, path) for path in sparse]
+        declared = run_together(self.spark, footers)
+        return {name for columns in declared for name in used_anywhere - columns.keys()}

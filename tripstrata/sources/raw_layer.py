@@ -5,33 +5,38 @@
 
 The month is the outer folder because it is the unit of work. Writing a month replaces whatever
 that folder held, so neither a stopped attempt nor an older edition can linger under another date.
+All tables and the ledger change in one commit, so a failed load leaves the layer as it was.
 """
 
 from collections.abc import Collection, Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstrata.layout import CONTEXTS, ROW_KEY, RUN_KEY, TRIP_SCHEMA, ContextMap, schema_of
+from tripstrata.functions.months import record_id
+from tripstrata.layout import (
+    CONTEXTS,
+    RECORD_SCHEMA,
+    ROW_KEY,
+    RUN_KEY,
+    TRIP_SCHEMA,
+    ContextMap,
+    schema_of,
+)
 from tripstrata.operators.conform import conform
 from tripstrata.operators.contexts import rejoin_contexts, require_valid_contexts, split_contexts
 from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.runtime import storage
 from tripstrata.runtime.session import run_together
-from tripstrata.sources.tables import (
-    overwrite_partitions,
-    parquet_writer,
-    read_if_present,
-    small_table,
-    table_folder,
-)
+from tripstrata.sources.commits import Draft, TableFolder
+from tripstrata.sources.tables import partition_value, small_table, table_folder
 
+LEDGER = "loaded_months"
 # issued_at is the publication time of a republished edition, and null for a first edition.
-LEDGER_SCHEMA = schema_of(*RUN_KEY, "finished_at", "issued_at")
+# signature tells the state of the staged files that were loaded, and is null for other sources.
+LEDGER_SCHEMA = schema_of(*RUN_KEY, "finished_at", "issued_at").add("signature", "string")
 
 
 def latest_runs(ledger: DataFrame) -> DataFrame:
@@ -48,71 +53,53 @@ def in_runs(table: DataFrame, runs: DataFrame) -> DataFrame:
 class Ledger:
     """The append-only list of finished loads. A month counts as loaded only if it is listed."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, folder: TableFolder):
+        self.folder = folder
 
     def read(self) -> DataFrame:
         """All entries; none for a new ledger."""
-        return read_if_present(self.spark, self.path, LEDGER_SCHEMA)
+        return self.folder.read(LEDGER, LEDGER_SCHEMA)
+
+    def current(self) -> dict[str, Row]:
+        """The newest entry of each month."""
+        entries = self.read()
+        if not entries.inputFiles():
+            return {}
+        entry = F.struct("processed_date", "finished_at", "issued_at", "signature")
+        return dict(entries.groupBy("source_month").agg(F.max(entry)).collect())
 
     def months(self) -> set[str]:
         """The months listed under any date."""
-        return {month for (month,) in self.read().select("source_month").distinct().collect()}
+        return set(self.current())
 
     def adopt(self, entries: DataFrame) -> None:
         """Take over the entries of another ledger."""
-        conform(entries, LEDGER_SCHEMA).write.mode("append").parquet(self.path)
+        with self.folder.commit() as draft:
+            self.stage(draft, entries)
 
-    def record(
-        self, months: Collection[str], run_date: str, issues: Mapping[str, datetime] | None = None
-    ) -> None:
-        """Enter months whose tables are all written. One file, so all of them or none."""
-        entries = small_table(
-            self.spark,
-            [(month, run_date, (issues or {}).get(month)) for month in months],
-            "source_month string, processed_date string, issued_at timestamp_ntz",
-        )
-        self.adopt(entries.withColumn("finished_at", F.localtimestamp()).coalesce(1))
+    def stage(self, draft: Draft, entries: DataFrame) -> None:
+        """Add entries as part of a commit."""
+        draft.write(LEDGER, conform(entries, LEDGER_SCHEMA))
 
 
 class MonthlyTable:
     """One Parquet table, partitioned by month and run date, that is written month by month."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
+    def __init__(self, folder: TableFolder, name: str, schema: StructType):
+        self.folder = folder
+        self.name = name
+        self.path = table_folder(folder.root, name)
         self.schema = schema
 
     def read(self) -> DataFrame:
         """All rows, with the partition columns as text and in their declared places."""
-        return read_if_present(self.spark, self.path, self.schema)
+        return self.folder.read(self.name, self.schema)
 
-    def replace(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make `rows`, which hold no other month, the whole content of `months`.
-
-        All months that are new to the table share one write.
-        """
-        held = {month: folder for month, folder in self._folders().items() if month in months}
-        writes = [partial(self._overwrite, rows, month, folder) for month, folder in held.items()]
-        if len(held) < len(months):
-            new_rows = rows.where(~F.col("source_month").isin(*held))
-            writes.append(partial(overwrite_partitions, new_rows, self.path, *RUN_KEY))
-        run_together(self.spark, writes)
-
-    def _folders(self) -> dict[str, str]:
-        folders = {}
-        for name in storage.list_names(self.spark, self.path):
-            column, _, value = name.partition("=")
-            if column == "source_month":
-                month = "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
-                folders[month] = f"{self.path}/{name}"
-        return folders
-
-    def _overwrite(self, rows: DataFrame, month: str, folder: str) -> None:
-        own_rows = rows.where(F.col("source_month") == month).drop("source_month")
-        writer = parquet_writer(own_rows).option("partitionOverwriteMode", "static")
-        writer.partitionBy("processed_date").parquet(folder)
+    def stage(self, draft: Draft, rows: DataFrame, months: Collection[str]) -> None:
+        """Write `rows`, which hold no other month, to a commit as the whole content of `months`."""
+        draft.write(self.name, conform(rows, self.schema), *RUN_KEY)
+        held = self.folder.names(self.name)
+        draft.replace(self.name, [name for name in held if partition_value(name) in months])
 
 
 class RawLayer:
@@ -123,27 +110,57 @@ class RawLayer:
         self.spark = spark
         self.root = root
         self.contexts = contexts
-        self.ledger = Ledger(spark, f"{root}/loaded_months")
+        self.folder = TableFolder(spark, root)
+        self.ledger = Ledger(self.folder)
         self.tables = {
-            name: MonthlyTable(spark, table_folder(root, name), schema_of(*ROW_KEY, *columns))
+            name: MonthlyTable(self.folder, name, schema_of(*ROW_KEY, *columns))
             for name, columns in contexts.items()
         }
 
-    def write(self, keyed: DataFrame, months: Collection[str]) -> None:
-        """Replace `months` in every table by keyed trips. The ledger is left to the caller.
+    def load(
+        self,
+        keyed: DataFrame,
+        months: Collection[str],
+        run_date: str,
+        issues: Mapping[str, datetime] | None = None,
+        signatures: Mapping[str, str] | None = None,
+        beside: Mapping[MonthlyTable, DataFrame] | None = None,
+    ) -> None:
+        """Replace `months` in every table, and in those `beside` them, and record the run.
+
+        Raises ValueError for a run date before a month's current one, as readers take the latest.
+        """
+        for month, entry in self.ledger.current().items():
+            if month in months and run_date < entry.processed_date:
+                raise ValueError(f"{month} was loaded on {entry.processed_date}, after {run_date}")
+        entries = small_table(
+            self.spark,
+            [(m, run_date, (issues or {}).get(m), (signatures or {}).get(m)) for m in months],
+            "source_month string, processed_date string, issued_at timestamp_ntz, signature string",
+        )
+        now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+        entries = entries.withColumn("finished_at", now).coalesce(1)
+        self.commit({**self.split(keyed), **(beside or {})}, months, entries)
+
+    def split(self, keyed: DataFrame) -> dict[MonthlyTable, DataFrame]:
+        """Each table's columns of keyed trips."""
+        parts = split_contexts(keyed, ROW_KEY, self.contexts)
+        return {table: parts[name] for name, table in self.tables.items()}
+
+    def commit(
+        self, contents: Mapping[MonthlyTable, DataFrame], months: Collection[str], entries: DataFrame
+    ) -> None:
+        """Replace `months` in the given tables and add ledger entries: all of it, or nothing.
 
         Each table is a job of its own that reads and moves only its own columns, so nothing wide
         is cached. The keys must therefore come out the same on every evaluation.
         """
-        parts = split_contexts(keyed, ROW_KEY, self.contexts)
-        writes = [
-            partial(table.replace, conform(parts[name], table.schema), months)
-            for name, table in self.tables.items()
-        ]
-        run_together(self.spark, writes)
+        with self.folder.commit() as draft:
+            writes = [partial(table.stage, draft, rows, months) for table, rows in contents.items()]
+            run_together(self.spark, [*writes, partial(self.ledger.stage, draft, entries)])
 
     def read(self) -> dict[str, DataFrame]:
-        """The tables as they are stored, unfinished loads included."""
+        """The tables as they are stored, including runs that the ledger does not list."""
         return dict(
             zip(self.tables, run_together(self.spark, [t.read for t in self.tables.values()]))
         )
@@ -156,3 +173,8 @@ class RawLayer:
     def rejoined(self, finished_only: bool = False) -> DataFrame:
         """The stored trips as one wide table. A filter on the month prunes every table."""
         return rejoin_contexts(self.read_finished() if finished_only else self.read(), ROW_KEY)
+
+    def records(self) -> DataFrame:
+        """The finished loads with a `record_id`, as the jobs over many months expect their input."""
+        trips = self.rejoined(finished_only=True)
+        return trips.withColumn("record_id", record_id("trip_id")).select(*RECORD_SCHEMA.names)

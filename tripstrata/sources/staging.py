@@ -1,19 +1,28 @@
 """The staging folder: one Parquet file, or folder of files, per published month."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstrata.functions.months import file_name, months_from
-from tripstrata.layout import TRIP_COLUMNS, TRIP_SCHEMA
-from tripstrata.operators.conform import LayoutError
+from tripstrata.functions.months import (
+    MONTH_PATTERN,
+    file_name,
+    label_of_file,
+    months_from,
+    record_id,
+)
+from tripstrata.layout import RECORD_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
+from tripstrata.operators.conform import LayoutError, conform, require_layout
 from tripstrata.operators.joins import union_all
 from tripstrata.runtime import storage
 from tripstrata.runtime.session import run_together
+from tripstrata.sources.commits import superseded_folder
 from tripstrata.sources.monthly_file import MonthlyFile, UnreadableFileError, input_faults
+from tripstrata.sources.tables import partition_value
 
 ROWS_PER_FILE = 5_000_000
 # Spark pads part numbers to five digits; beyond that, path order would not be row order.
@@ -36,6 +45,17 @@ class StagingFolder:
         names = set(storage.list_names(self.spark, self.root))
         return [month for month in months if file_name(month) in names]
 
+    def months(self) -> list[str]:
+        """All months in the folder, in order."""
+        labels = map(label_of_file, storage.list_names(self.spark, self.root))
+        return self.staged(sorted({m for m in labels if m and re.fullmatch(MONTH_PATTERN, m)}))
+
+    def signature(self, month: str) -> str:
+        """A value that changes when a file of the month is added or replaced. No file is opened."""
+        files = self.spark.read.format("binaryFile").load(self.path(month))
+        marks = "xxhash64(_metadata.file_name, length, modificationTime)"
+        return files.selectExpr(f"concat_ws('-', count(*), hex(bit_xor({marks})))").first()[0]
+
     def count(self, month: str) -> int | None:
         """The rows of a staged month, or None if its files cannot be opened."""
         try:
@@ -45,13 +65,18 @@ class StagingFolder:
             return None
 
     def add(
-        self, records: DataFrame, months: Sequence[str], columns: Sequence[str] = TRIP_COLUMNS
+        self,
+        records: DataFrame,
+        months: Sequence[str],
+        columns: Sequence[str] = TRIP_COLUMNS,
+        replace: bool = False,
     ) -> list[str]:
         """Stage those of `months` that have rows, in `record_id` order, and return them.
 
         All months share one range-partitioned write, so a large month becomes many files whose
         path order is its row order. The write goes to a hidden folder and each month is renamed
         when complete: a stopped run leaves nothing that a later one would take for staged.
+        A month that is already staged is an error, unless `replace` lets it be set aside.
         """
         if not months:
             return []
@@ -67,23 +92,57 @@ class StagingFolder:
             # One file per task and month, so that the part numbers alone give the order.
             writer = ordered.write.mode("append").option("maxRecordsPerFile", 0)
             writer.partitionBy("source_month").parquet(incoming)
-            written = storage.list_names(self.spark, incoming)
-            saved = [month for month in months if f"source_month={month}" in written]
-            for month in saved:
-                storage.publish(self.spark, f"{incoming}/source_month={month}", self.path(month))
-        return saved
-
-    def scan(self, start: str, end: str, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+            names = [name for name in storage.list_names(self.spark, incoming) if "=" in name]
+            written = {partition_value(name): f"{incoming}/{name}" for name in names}
+            replaced = self.staged(list(written)) if replace else []
+            for month, folder in written.items():
+                if month in replaced:
+                    self._set_aside(month)
+                storage.publish(self.spark, folder, self.path(month))
+        return [month for month in months if month in written]
+
+    def scan(
+        self, start: str, end: str, schema: StructType = TRIP_SCHEMA, allow_drift: bool = False
+    ) -> DataFrame:
         """The staged months from `start` to `end` as one table, led by `source_month`.
 
         No file outside the range is opened, and a month without a file adds no rows. The month
-        is a constant of each scan, so a later filter on it removes whole scans from the plan.
+        is a constant of each scan, so a later filter on it removes whole scans from the plan. A
+        month with other columns raises LayoutError; with `allow_drift`, absent columns become null
+        and extra ones are left out.
         """
-
-        def read(month: str | None, *paths: str) -> DataFrame:
-            label = F.lit(month).cast("string").alias("source_month")
-            return self.spark.read.schema(schema).parquet(*paths).select(label, "*")
+        return self._stack(start, end, schema, allow_drift, lambda month: month.rows)
+
+    def records(self, start: str, end: str, allow_drift: bool = False) -> DataFrame:
+        """As `scan`, with the `record_id` that jobs over many months expect."""
+        rows = self._stack(start, end, TRIP_SCHEMA, allow_drift, MonthlyFile.with_trip_id, "trip_id")
+        return rows.withColumn("record_id", record_id("trip_id")).select(*RECORD_SCHEMA.names)
+
+    def _stack(
+        self,
+        start: str,
+        end: str,
+        schema: StructType,
+        allow_drift: bool,
+        rows_of: Callable[[MonthlyFile], DataFrame],
+        *positions: str,
+    ) -> DataFrame:
+        wanted = StructType([*schema_of(*positions), *schema])
+
+        def read(month: str) -> DataFrame:
+            file = MonthlyFile(self.spark, self.path(month), mergeSchema="true")
+            try:
+                require_layout(file.rows.schema, schema, allow_drift)
+            except LayoutError as fault:
+                raise LayoutError(f"{self.path(month)}: {fault}") from None
+            return conform(rows_of(file), wanted).select(F.lit(month).alias("source_month"), "*")
 
         months = self.staged(months_from(start, end))
-        scans = run_together(self.spark, [partial(read, m, self.path(m)) for m in months])
-        return union_all(scans or [read(None)])
+        if not months:
+            return self.spark.read.schema(StructType([*schema_of("source_month"), *wanted])).parquet()
+        return union_all(run_together(self.spark, [partial(read, month) for month in months]))
+
+    def _set_aside(self, month: str) -> None:
+        archive = superseded_folder(self.root)
+        storage.make_folder(self.spark, archive)
+        storage.publish(self.spark, self.path(month), f"{archive}/{file_name(month)}")

@@ -1,6 +1,7 @@
 """Reading and writing partitioned Parquet tables."""
 
 from collections.abc import Collection, Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +17,12 @@ def table_folder(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
+def partition_value(folder: str) -> str:
+    """The text that a partition folder such as `source_month=2025-01` stands for."""
+    value = folder.partition("=")[2]
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
 def read_if_present(
     spark: SparkSession, path: str, schema: StructType, partitions: Collection[str] | None = None
 ) -> DataFrame:
@@ -43,15 +50,6 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").mode("overwrite").option("parquet.writer.version", "v2")
 
 
-def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace just the partitions that `rows` fall into, once the new files are complete.
-
-    Unlike an append, this is safe to repeat and never publishes what a crashed job left behind.
-    """
-    writer = parquet_writer(rows).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Metadata (months, files, column names) as a DataFrame that needs no Python worker."""
     declared = StructType.fromDDL(schema)

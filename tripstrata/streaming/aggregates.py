@@ -4,7 +4,6 @@ Their state grows with the calendar and the number of companies, boroughs or bas
 the number of trips. Each batch is aggregated before the shuffle, so a hot key is harmless.
 """
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,30 +13,23 @@ from pyspark.sql.types import StructType
 
 from tripstrata.functions.clock import epoch_hour, hour_start, wait_seconds
 from tripstrata.layout import TRIP_COLUMNS
-from tripstrata.operators.joins import null_safe_join
 from tripstrata.operators.profile import missing_rates
 from tripstrata.operators.zones import with_zone_columns
-from tripstrata.sources.keyed_table import KeyedTable, by_year
+from tripstrata.sources.keyed_table import UpsertTable, by_year
 from tripstrata.streaming.job import StreamJob
 
 MAX_PAUSE_HOURS = 6
 
 
-def upsert_changes(summary: DataFrame, table: KeyedTable, key: Sequence[str]) -> DataStreamWriter:
-    """Keep `table` equal to a streaming aggregate by replacing the rows that a batch changes.
-
-    The changed rows hold totals, not increments, so applying a batch twice does no harm.
-    """
-
-    def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return null_safe_join(stored, changed.select(*key), key, "left_anti").unionByName(changed)
+def upsert_changes(summary: DataFrame, table: UpsertTable) -> DataStreamWriter:
+    """Keep `table` equal to a streaming aggregate by writing just the rows that a batch changes."""
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            table.merge(changed, replace)
-        finally:
-            changed.unpersist()
+        if table.has_batch(batch_id):
+            # A replayed batch must still be computed, for Spark to advance its own state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.append(changed, batch_id)
 
     return summary.writeStream.outputMode("update").foreachBatch(apply)
 
@@ -46,21 +38,20 @@ class NullProfileStream(StreamJob):
     """Keeps the count and rate of missing values per company and column."""
 
     @cached_property
-    def table(self) -> KeyedTable:
+    def table(self) -> UpsertTable:
         schema = StructType.fromDDL(
             "hvfhs_license_num string, column_name string,"
             " n_rows bigint, null_count bigint, null_rate double"
         )
-        return KeyedTable(self.spark, self.output_dir, schema, period=F.lit(0))
+        key = ["hvfhs_license_num", "column_name"]
+        return UpsertTable(self.spark, self.output_dir, schema, F.lit(0), key, "column_name")
 
     def writer(self) -> DataStreamWriter:
         profile = missing_rates(self.arrivals(), TRIP_COLUMNS, by=["hvfhs_license_num"])
-        # Nearly every batch changes every row of the profile, so it is written whole.
-        writer = profile.writeStream.outputMode("complete")
-        return writer.foreachBatch(lambda rows, batch_id: self.table.write(rows))
+        return upsert_changes(profile, self.table)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.current()
 
 
 class HourlyDemandStream(StreamJob):
@@ -71,11 +62,12 @@ class HourlyDemandStream(StreamJob):
         self.zones = zones
 
     @cached_property
-    def table(self) -> KeyedTable:
+    def table(self) -> UpsertTable:
         schema = StructType.fromDDL(
             "hour_start timestamp_ntz, borough string, n_trips bigint, mean_wait_seconds double"
         )
-        return KeyedTable(self.spark, self.output_dir, schema, by_year("hour_start"))
+        period, key = by_year("hour_start"), ["hour_start", "borough"]
+        return UpsertTable(self.spark, self.output_dir, schema, period, key, "hour_start")
 
     def writer(self) -> DataStreamWriter:
         pickups = self.arrivals().dropna(subset="pickup_datetime")
@@ -91,10 +83,10 @@ class HourlyDemandStream(StreamJob):
                 F.expr("avg(if(wait >= 0, wait, NULL))").alias("mean_wait_seconds"),
             )
         )
-        return upsert_changes(demand, self.table, ["hour_start", "borough"])
+        return upsert_changes(demand, self.table)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.current()
 
 
 class BaseActivityStream(StreamJob):
@@ -106,14 +98,15 @@ class BaseActivityStream(StreamJob):
     """
 
     @cached_property
-    def table(self) -> KeyedTable:
+    def table(self) -> UpsertTable:
         schema = StructType.fromDDL(
             "dispatching_base_num string, slot bigint,"
             " first_pickup timestamp_ntz, last_pickup timestamp_ntz, n_trips bigint"
         )
         slots_per_year = 365 * 24 // MAX_PAUSE_HOURS
         period = F.floor(F.col("slot") / slots_per_year).cast("int")
-        return KeyedTable(self.spark, self.output_dir, schema, period)
+        key = ["dispatching_base_num", "slot"]
+        return UpsertTable(self.spark, self.output_dir, schema, period, key, "slot")
 
     def writer(self) -> DataStreamWriter:
         slot = F.floor(epoch_hour("pickup_datetime") / MAX_PAUSE_HOURS)
@@ -127,13 +120,13 @@ class BaseActivityStream(StreamJob):
                 F.count("*").alias("n_trips"),
             )
         )
-        return upsert_changes(slots, self.table, ["dispatching_base_num", "slot"])
+        return upsert_changes(slots, self.table)
 
     def read(self) -> DataFrame:
         in_order = Window.partitionBy("dispatching_base_num").orderBy("slot")
         pause = F.col("first_pickup") - F.lag("last_pickup").over(in_order)
         return (
-            self.table.read()
+            self.table.current()
             .withColumn("follows_pause", pause > F.expr(f"INTERVAL {MAX_PAUSE_HOURS} HOURS"))
             .withColumn("spell", F.count_if("follows_pause").over(in_order))
             .groupBy("dispatching_base_num", "spell")

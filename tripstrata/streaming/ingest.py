@@ -1,24 +1,32 @@
-"""Adding monthly files to the raw layer as they arrive."""
+"""Adding monthly files to the raw layer as they arrive in the staging folder."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripstrata.layout import CONTEXTS, ContextMap
-from tripstrata.plans.ingest import load_all_months
+from tripstrata.functions.months import FILE_PATTERN, MONTH_PATTERN, label_of_file
+from tripstrata.layout import CONTEXTS, TRIP_SCHEMA, ContextMap
+from tripstrata.plans.file_ingest import reload_months
 from tripstrata.sources.raw_layer import RawLayer
+from tripstrata.sources.staging import StagingFolder
 from tripstrata.streaming.job import StreamJob
 
 
 class RawIngestStream(StreamJob):
-    """Loads each month exactly once. A month must land whole, by one rename.
+    """Keeps the raw layer equal to a staging folder of published files.
 
-    A replayed batch writes its months in place of what its first attempt left, so no row is ever
-    added twice. For the same reason, a month that lands again replaces its earlier delivery. The
-    context map is checked before the stream starts.
+    The month comes from a file's name and `trip_id` from the position in it. When any file of a
+    month arrives, the whole month is checked and loaded in place of what the layer held. Neither a
+    replayed batch nor a month that arrives in parts can therefore double or lose a row. The context
+    map is checked before the stream starts. A damaged month, a month with other columns and a
+    Parquet file whose name is no `label_pattern` month stop the stream with an error.
     """
 
+    schema = TRIP_SCHEMA
+
     def __init__(
         self,
         spark: SparkSession,
@@ -26,20 +34,23 @@ class RawIngestStream(StreamJob):
         job_dir: str,
         run_date: str | None = None,
         contexts: ContextMap = CONTEXTS,
+        label_pattern: str = MONTH_PATTERN,
     ):
         super().__init__(spark, landing_dir, job_dir)
         self.layer = RawLayer(spark, self.output_dir, contexts)
         self.run_date = run_date
+        self.label_pattern = label_pattern
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Load the months in one batch of files.
-
-        A load scans its input once per table, and Spark cannot prune the columns of a micro-batch.
-        The stream therefore hands over the files, and each scan decodes just what it needs.
-        """
-        files = [unquote(path) for (path,) in batch.distinct().collect()]
-        records = self.spark.read.schema(self.schema).parquet(*files)
-        load_all_months(records, self.layer, self.run_date)
+        """Load the months to which one batch of files belongs."""
+        staged_name = F.regexp_extract("file_path", f"/({FILE_PATTERN})(?:/|$)", 1)
+        months = []
+        for name, example in batch.groupBy(staged_name).agg(F.min("file_path")).collect():
+            months.append(label_of_file(unquote(name)))
+            if months[-1] is None or not re.fullmatch(self.label_pattern, months[-1]):
+                raise ValueError(f"{example} does not belong to a month's file")
+        folder = StagingFolder(self.spark, self.landing_dir)
+        reload_months(folder, months, self.layer, self.run_date)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals().select("_metadata.file_path").writeStream.foreachBatch(self.apply)

@@ -14,11 +14,13 @@ from tripstrata.layout import RECORD_SCHEMA
 
 
 def watch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream.
+    """The `.parquet` files that appear anywhere under a folder, as a stream.
 
     Names that start with an underscore are skipped: deliver under such a name, then rename.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    )
     # Copied files may keep old timestamps; by default those over a week old would be ignored.
     return reader.option("maxFileAge", "36500d").parquet(folder)
 

@@ -10,7 +10,7 @@ from tripstrata.layout import CONTEXTS, ROW_KEY, schema_of
 from tripstrata.operators.joins import join_with_hot_keys, union_all
 from tripstrata.runtime import storage
 from tripstrata.runtime.session import run_together
-from tripstrata.sources.keyed_table import KeyedTable, by_source_month
+from tripstrata.sources.keyed_table import BatchTable, by_source_month
 from tripstrata.streaming.job import StreamJob, watch
 
 
@@ -19,18 +19,18 @@ class ContextRejoinStream(StreamJob):
 
     Each context lands in the subfolder named after its raw table. A partner, or a repeat of one,
     may come after any delay, so no row can ever be forgotten. A stream-stream join would hold
-    them all in its state store; here they wait in Parquet, and a batch reads only its own months.
+    them all in its state store; here they wait in Parquet, and a batch fetches only its own keys.
     """
 
     contexts = ("raw_trip_time_location", "raw_fare_payment")
 
-    def _table(self, path: str, *contexts: str) -> KeyedTable:
+    def _table(self, path: str, *contexts: str) -> BatchTable:
         columns = [column for context in contexts for column in CONTEXTS[context]]
-        schema = schema_of(*ROW_KEY, *columns).add("batch_id", "long")
-        return KeyedTable(self.spark, path, schema, by_source_month())
+        schema = schema_of(*ROW_KEY, *columns)
+        return BatchTable(self.spark, path, schema, by_source_month(), ROW_KEY, "trip_id")
 
     @cached_property
-    def pairs(self) -> KeyedTable:
+    def pairs(self) -> BatchTable:
         return self._table(self.output_dir, *self.contexts)
 
     def arrivals(self) -> DataFrame:
@@ -44,16 +44,21 @@ class ContextRejoinStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's rows, and append the pairs that at least one of them is part of."""
-        periods = self.pairs.periods_of(batch)
-
-        def receive(context: str) -> DataFrame:
-            received = self._table(f"{self.job_dir}/received/{context}", context)
-            received.write_batch(batch.where(F.col("context") == context), batch_id)
-            return received.read(periods).withColumnRenamed("batch_id", f"{context}_batch")
-
-        sides = run_together(self.spark, [partial(receive, name) for name in self.contexts])
-        is_new = F.greatest(*[f"{context}_batch" for context in self.contexts]) == batch_id
-        self.pairs.write_batch(join_with_hot_keys(sides, ROW_KEY).where(is_new), batch_id)
+        times, fares = (self._table(f"{self.job_dir}/received/{n}", n) for n in self.contexts)
+        new_times, new_fares = (
+            batch.where(F.col("context") == name).select(*ROW_KEY, *CONTEXTS[name])
+            for name in self.contexts
+        )
+        # The pairs are committed first, so the received tables still hold only earlier rows here.
+        if not self.pairs.has_batch(batch_id):
+            old_times = times.matching(new_fares).drop("batch_id")
+            all_fares = fares.matching(new_times).drop("batch_id").union(new_fares)
+            joins = [[new_times, all_fares], [old_times, new_fares]]
+            pairs = run_together(self.spark, [partial(join_with_hot_keys, j, ROW_KEY) for j in joins])
+            self.pairs.append(union_all(pairs), batch_id)
+        due = ((times, new_times), (fares, new_fares))
+        appends = [partial(t.append, rows, batch_id) for t, rows in due if not t.has_batch(batch_id)]
+        run_together(self.spark, appends)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals().writeStream.foreachBatch(self.apply)

@@ -1,8 +1,8 @@
 """Streams that keep one row per composite trip key: its first delivery, or its newest version.
 
 There is a key for nearly every trip ever seen, which is too much for a state store. These jobs
-look keys up in their own output table instead, reading only the pickup months that a batch
-touches. Rows carry the number of the batch that wrote them, which makes a replay harmless.
+look a batch's keys up in their own output table instead, and write only the keys that change.
+A batch is committed together with the record of it, so a replay is skipped.
 """
 
 from functools import cached_property
@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from tripstrata.layout import LINEAGE_COLUMNS, REISSUE_SCHEMA, TRIP_COLUMNS, TRIP_KEY
 from tripstrata.operators.copies import latest_per_key
-from tripstrata.operators.joins import union_all
-from tripstrata.sources.keyed_table import KeyedTable, by_month
+from tripstrata.operators.joins import null_safe_join, union_all
+from tripstrata.sources.keyed_table import BatchTable, UpsertTable, by_month
 from tripstrata.streaming.job import StreamJob
 
 
@@ -23,19 +23,18 @@ class DedupeStream(StreamJob):
     """Appends each trip once, recognising a redelivery however much later it comes."""
 
     @cached_property
-    def table(self) -> KeyedTable:
-        schema = StructType([*self.schema]).add("batch_id", "long")
-        return KeyedTable(self.spark, self.output_dir, schema, by_month("pickup_datetime"))
+    def table(self) -> BatchTable:
+        period = by_month("pickup_datetime")
+        return BatchTable(
+            self.spark, self.output_dir, self.schema, period, TRIP_KEY, "pickup_datetime"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append one row for each key of the batch that no earlier batch has passed on."""
-        nearby = self.table.read(self.table.periods_of(batch))
-        seen = nearby.where(F.col("batch_id") < batch_id).select(*TRIP_KEY, "batch_id")
-        # One aggregation settles both the repeats within the batch and those of earlier ones.
-        keys = latest_per_key(
-            union_all([batch, seen]), TRIP_KEY, ["record_id"], batch_id=F.max("batch_id")
-        )
-        self.table.write_batch(keys.where("batch_id IS NULL"), batch_id)
+        if not self.table.has_batch(batch_id):
+            seen = self.table.matching(batch).select(*TRIP_KEY)
+            arrived = latest_per_key(batch, TRIP_KEY, ["record_id"])
+            self.table.append(null_safe_join(arrived, seen, TRIP_KEY, "left_anti"), batch_id)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals().writeStream.foreachBatch(self.apply)
@@ -50,28 +49,23 @@ class LatestIssueStream(StreamJob):
     schema = REISSUE_SCHEMA
 
     @cached_property
-    def table(self) -> KeyedTable:
-        schema = StructType([*self.schema]).add("n_versions", "long").add("batch_id", "long")
-        return KeyedTable(self.spark, self.output_dir, schema, by_month("pickup_datetime"))
+    def table(self) -> UpsertTable:
+        schema = StructType([*self.schema]).add("n_versions", "long")
+        period = by_month("pickup_datetime")
+        return UpsertTable(self.spark, self.output_dir, schema, period, TRIP_KEY, "pickup_datetime")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the table."""
-        # Only stored rows have n_versions and batch_id.
-        is_replay = F.max("batch_id") >= batch_id
-        n_received = F.when(is_replay, 0).otherwise(F.count_if(F.isnull("batch_id")))
-        self.table.merge(
-            batch,
-            lambda stored, incoming: latest_per_key(
-                union_all([stored, incoming]),
-                TRIP_KEY,
-                ["issued_at", "record_id"],
-                n_versions=F.coalesce(F.max("n_versions"), F.lit(0)) + n_received,
-                batch_id=F.lit(batch_id).cast("long"),
-            ),
-        )
+        """Upsert the keys of one batch."""
+        if not self.table.has_batch(batch_id):
+            versions = union_all([self.table.current(matching=batch), batch])
+            n_versions = F.sum(F.coalesce("n_versions", F.lit(1)))
+            order = ["issued_at", "record_id"]
+            newest = latest_per_key(versions, TRIP_KEY, order, n_versions=n_versions)
+            self.table.append(newest, batch_id)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals().writeStream.foreachBatch(self.apply)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*LINEAGE_COLUMNS, "issued_at", "n_versions", *TRIP_COLUMNS)
+        columns = (*LINEAGE_COLUMNS, "issued_at", "n_versions", *TRIP_COLUMNS)
+        return self.table.current().select(*columns)
