@@ -1,17 +1,22 @@
 """Audits find faults that are made up for the test, and only those."""
 
+from collections import defaultdict
+from itertools import product
 from math import nan
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, records, trip
+from tests.builders import frame, read_rows, records, trip
+from tests.compare import physical_plan
+from tests.conftest import dataset
 from tripstrata.layout import CONTEXTS, ROW_KEY, TRIP_COLUMNS, schema_of
 from tripstrata.operators.contexts import split_contexts, stamp
 from tripstrata.plans.keys import with_trip_id
 from tripstrata.quality import reconciliation
 from tripstrata.quality.layer_audit import audit_runs, check_rejoin, summarise_runs
 from tripstrata.quality.validity import audit_timestamps
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import STORED_TABLES, read_table
 
 
 def keyed_months(spark, months):
@@ -81,10 +86,10 @@ def test_written_tables_reconcile_with_their_file(spark, data_dir):
     assert sorted(report) == [(name, n_rows, n_rows, True) for name in sorted(CONTEXTS)]
 
 
-def test_a_table_numbered_on_its_own_is_suspect(spark, typical_dir):
-    keyed = stamp(with_trip_id(read_table(spark, typical_dir, "trips"))).drop("record_id")
+def test_a_table_numbered_on_its_own_is_suspect(spark, large_dir):
+    keyed = stamp(with_trip_id(read_table(spark, large_dir, "trips"))).drop("record_id")
     tables = split_contexts(keyed, ROW_KEY)
-    shifted = {"raw_dispatch_base": "2025-01", "raw_fare_payment": "2025-03"}
+    shifted = dict(zip(reconciliation.PAIRING_EVIDENCE, ["2025-01", "2025-03", "2025-04"]))
     for name, month in shifted.items():
         moved = F.col("trip_id") + (F.col("source_month") == month).cast("long") * 100
         tables[name] = tables[name].withColumn("trip_id", moved)
@@ -92,6 +97,50 @@ def test_a_table_numbered_on_its_own_is_suspect(spark, typical_dir):
     assert sorted(suspects.select("raw_table", "source_month").collect()) == list(shifted.items())
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_stored_run_that_was_numbered_from_a_sample_never_passes(spark, scale):
+    report = reconciliation.context_pairing_audit(spark, dataset(scale)).collect()
+    verdicts = {(row.source_month, row.processed_date): row.is_run_sound for row in report}
+    assert len(report) == 3 * len(verdicts)
+    assert verdicts.pop(("2025-09", "20260306")) is (None if scale == "sf0.001" else False)
+    assert False not in verdicts.values() and (scale != "sf0.1" or True in verdicts.values())
+
+
+def test_runs_reconcile_with_their_files_as_a_row_by_row_comparison_says(spark, data_dir):
+    def values(row: dict, context: str) -> list:
+        return ["NaN" if row[name] != row[name] else row[name] for name in CONTEXTS[context]]
+
+    files, runs, expected = defaultdict(list), defaultdict(lambda: defaultdict(list)), []
+    for row in sorted(read_rows(data_dir, "restaged_trips"), key=lambda row: row["record_id"]):
+        files[row["source_month"]].append(row)
+    for context, name in STORED_TABLES.items():
+        for row in read_rows(data_dir, name):
+            run = runs[row["source_month"], row["processed_date"]]
+            run[name, row["trip_id"]].append(values(row, context))
+    for (run, held), (context, name) in product(runs.items(), STORED_TABLES.items()):
+        n_stored = sum(len(rows) for (table, _), rows in held.items() if table == name)
+        file = files[run[0]]
+        n_matched = sum(values(row, context) in held[name, i] for i, row in enumerate(file))
+        n_missing = sum(not held[name, i] for i in range(len(file)))
+        n_altered = len(file) - n_matched - n_missing
+        status = "equal" if n_matched == len(file) == n_stored else "differs"
+        outcome = (n_matched, n_missing, n_altered, n_stored - n_matched - n_altered, status)
+        outcome = outcome if file else (None, None, None, None, "no_source")
+        expected.append((*run, name, len(file), n_stored, *outcome))
+    assert sorted(reconciliation.raw_layer_reconcile(spark, data_dir).collect()) == sorted(expected)
+
+
+def test_the_rejoin_check_slices_a_key_that_repeats(spark, spread_out, monkeypatch):
+    monkeypatch.setattr("tripstrata.operators.joins.ROWS_PER_SLICE", 10)
+    original = keyed_months(spark, ["2025-01"])
+    tables = split_contexts(original, ROW_KEY)
+    copies = F.explode(F.expr("sequence(1, if(trip_id = 0, 50, 1))"))
+    tables["raw_fare_payment"] = tables["raw_fare_payment"].withColumn("n", copies).drop("n")
+    report = check_rejoin(original, tables, ROW_KEY, [])
+    assert "_slice" in physical_plan(report)
+    assert report.collect() == [(3, 52, 0, 49, True, False)]
+
+
 def test_the_pairing_audit_copes_with_any_stored_values(spark, data_dir):
     for row in reconciliation.context_pairing_audit(spark, data_dir).collect():
         assert row.correlation is None or -1 <= row.correlation <= 1

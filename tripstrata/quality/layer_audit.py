@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.values import saturated
 from tripstrata.layout import AMOUNT_COLUMNS, ROW_KEY, RUN_KEY
-from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import count_on_both_sides
 from tripstrata.operators.id_sets import find_gaps, id_stretches
-from tripstrata.operators.joins import broadcast_if_small, union_all
+from tripstrata.operators.joins import as_lookup, broadcast_if_small, join_with_hot_keys, union_all
 from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import STORED_TABLES, read_stored_tables, read_table
 
@@ -19,7 +18,7 @@ from tripstrata.sources.dataset import STORED_TABLES, read_stored_tables, read_t
 def summarise_runs(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and run: its rows, its distinct ids and its largest id."""
     return (
-        _stack_keys(tables, "raw_table")
+        stack_keys(tables, "raw_table")
         .groupBy("raw_table", *RUN_KEY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -38,7 +37,7 @@ def audit_runs(tables: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
     counts = [f"n_{name}" for name in tables]
     n_joined = reduce(lambda a, b: saturated(F.try_multiply(a, b)), map(F.col, counts))
     per_id = (
-        _stack_keys(tables, "table")
+        stack_keys(tables, "table")
         .groupBy(*ROW_KEY)
         .agg(*[F.count_if(F.col("table") == name).alias(f"n_{name}") for name in tables])
         .withColumn("n_joined", n_joined)
@@ -64,7 +63,7 @@ def audit_runs(tables: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
 def find_lost_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and run: the stretches of ids it lacks, up to the run's largest id in any table."""
     scope = ["table_name", *RUN_KEY]
-    stretches = checkpoint(id_stretches(_stack_keys(tables, "table_name"), "trip_id", scope))
+    stretches = checkpoint(id_stretches(stack_keys(tables, "table_name"), "trip_id", scope))
     expected = (
         stretches.groupBy(*RUN_KEY)
         .agg(F.max("last_id").alias("max_id"))
@@ -79,9 +78,10 @@ def check_rejoin(
     """Join `tables` back and compare the result with `original`, value by value, per `by` group.
 
     Rows pair off one to one, so a doubled row is one extra, and an altered row is one lost and
-    one extra. If the column names differ, the shared columns are compared.
+    one extra. If the column names differ, the shared columns are compared. Pass stored tables:
+    each is read twice, once to find keys that repeat so often that they must be sliced.
     """
-    rejoined = rejoin_contexts(tables, keys)
+    rejoined = join_with_hot_keys(list(tables.values()), keys)
     columns_match = sorted(rejoined.columns) == sorted(original.columns)
     shared = [name for name in original.columns if rejoined.columns.count(name) == 1]
     # Partitioned like the join, the original meets the rejoined rows without their moving again.
@@ -149,12 +149,18 @@ def compare_reruns(fares: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) ->
     )
 
 
-def _stack_keys(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack_keys(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The keys of all tables, each with its table's name in the column `label`."""
     return union_all(
         table.select(F.lit(name).alias(label), *ROW_KEY) for name, table in tables.items()
     )
 
 
+def stored_runs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The runs that any of the tables holds, ready to be joined to large tables."""
+    return as_lookup(union_all(table.select(*RUN_KEY) for table in tables.values()).distinct())
+
+
 def _read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     stored = read_stored_tables(spark, data_dir)
     return {STORED_TABLES[context]: table for context, table in stored.items()}

@@ -2,22 +2,38 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.values import finite, quoted
+from tripstrata.functions.values import clean_code, finite, quoted
 from tripstrata.layout import ROW_KEY, RUN_KEY
+from tripstrata.operators.copies import count_on_both_sides
 from tripstrata.operators.joins import union_all
 from tripstrata.plans.build import split_month, write_tables
-from tripstrata.runtime.workspace import new_workspace
-from tripstrata.sources.dataset import RUN_DATE, read_stored_tables, table_path
+from tripstrata.plans.keys import with_trip_id
+from tripstrata.quality.layer_audit import stored_runs
+from tripstrata.runtime.workspace import new_workspace, stored
+from tripstrata.sources.dataset import (
+    RUN_DATE,
+    STORED_TABLES,
+    read_stored_tables,
+    read_table,
+    table_path,
+)
 from tripstrata.sources.monthly_file import MonthlyFile
 
-MIN_CORRELATION = 0.4
-MIN_PAIRS = 30
+# For each table: a fact of its own, the fact of the time table that goes with it, and the least
+# correlation between the two that a sound run has.
+PAIRING_EVIDENCE = {
+    "raw_dispatch_base": ("no_origin", "no_arrival", 0.8),
+    "raw_fare_payment": ("log_fare", "log_miles", 0.5),
+    "raw_request_flags": ("has_transit_flag", "no_arrival", 0.15),
+}
+# The bounds on a correlation are this many standard errors wide, for 99% confidence.
+CONFIDENCE_ERRORS = 2.576
 
 
-def reconcile(expected: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile(expected: Mapping[str, DataFrame], written: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: the rows expected and stored, and whether their checksums agree.
 
     A checksum sums the hashes of whole rows, keys included, in any order. Each side is scanned
@@ -29,7 +45,7 @@ def reconcile(expected: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
             F.lit(name).alias("raw_table"), F.struct("*").alias(side)
         )
         for name, table in expected.items()
-        for side, tables in (("expected", expected), ("stored", stored))
+        for side, tables in (("expected", expected), ("stored", written))
     )
     return (
         sides.groupBy("raw_table")
@@ -43,6 +59,50 @@ def reconcile(expected: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
     )
 
 
+def reconcile_runs(tables: Mapping[str, DataFrame], records: DataFrame) -> DataFrame:
+    """Hold each table of each stored run against the `records` of its month's file.
+
+    Every row of the file is `n_matched`, `n_missing` or `n_altered`, and the stored rows beyond one
+    for each id of the file are `n_surplus`. The `status` is `equal`, `differs` or `no_source`.
+    Repeated rows collapse before the shuffle, and no rows are ever paired up.
+    """
+    runs = stored_runs(tables)
+    files = stored(with_trip_id(records.join(runs, "source_month", "left_semi")), "files")
+    due = files.join(runs, "source_month")
+    versions = union_all(
+        count_on_both_sides(due.select(table.columns), table).select(
+            F.lit(name).alias("table_name"), *ROW_KEY, "n_old", "n_new"
+        )
+        for name, table in tables.items()
+    )
+    ids = versions.groupBy("table_name", *ROW_KEY).agg(
+        F.sum("n_old").alias("n_source"),
+        F.sum("n_new").alias("n_stored"),
+        F.expr("some(n_old > 0 AND n_new > 0) AS is_matched"),
+    )
+    every_table = runs.withColumn("table_name", F.explode(F.lit(list(tables))))
+    outcomes = {
+        "n_matched": "count_if(is_matched)",
+        "n_missing": "count_if(n_stored = 0)",
+        "n_altered": "count_if(n_source > 0 AND n_stored > 0 AND NOT is_matched)",
+        "n_surplus": "sum(greatest(n_stored - n_source, 0))",
+    }
+    status = (
+        F.when(F.col("n_source") == 0, "no_source")
+        .when(F.expr("n_matched = n_source AND n_matched = n_stored"), "equal")
+        .otherwise("differs")
+    )
+    return (
+        union_all([ids, every_table])
+        .groupBy(*RUN_KEY, "table_name")
+        .agg(
+            *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_source", "n_stored")],
+            *[F.expr(f"if(sum(n_source) > 0, {n}, NULL) AS {name}") for name, n in outcomes.items()],
+        )
+        .withColumn("status", status)
+    )
+
+
 def _checksum(rows: DataFrame) -> DataFrame:
     # Spark's hashes skip nulls, so a value that slips into a neighbouring column would go unseen.
     cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
@@ -56,7 +116,12 @@ def audit_pairing(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Tables that were numbered separately, say one from a file and one from a sample of it, still
     join cleanly. What gives them away is that facts of one trip stop going together: a company
-    that omits the originating base omits the arrival time too, and longer rides cost more.
+    that omits the arrival time omits the originating base too but always fills in the transit flag,
+    and longer rides cost more.
+
+    Each table is held against the time table. It `is_suspect` if the confidence bounds on its
+    correlation rule out that of a sound run, and is cleared if they rule out only chance. Too few
+    rows rule out neither and give null. `is_run_sound` sums up a run in the same three ways.
     """
     facts = {
         "raw_dispatch_base": {"no_origin": F.isnull("originating_base_num").cast("double")},
@@ -65,6 +130,9 @@ def audit_pairing(tables: Mapping[str, DataFrame]) -> DataFrame:
             "log_miles": F.log(finite("trip_miles")),
         },
         "raw_fare_payment": {"log_fare": F.log(finite("base_passenger_fare"))},
+        "raw_request_flags": {
+            "has_transit_flag": clean_code("access_a_ride_flag").isNotNull().cast("double")
+        },
     }
     stacked = union_all(
         tables[name].withColumns(own).select(*ROW_KEY, *own) for name, own in facts.items()
@@ -72,24 +140,27 @@ def audit_pairing(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = stacked.drop(*ROW_KEY).columns
     trips = stacked.groupBy(*ROW_KEY).agg(*[F.max(name).alias(name) for name in names])
 
-    evidence = {
-        "raw_dispatch_base": ("no_origin", "no_arrival"),
-        "raw_fare_payment": ("log_fare", "log_miles"),
-    }
-    verdicts = [
+    findings = [
         F.struct(
             F.lit(table).alias("raw_table"),
             F.regr_count(*pair).alias("n_pairs"),
             _correlation(*pair).alias("correlation"),
+            F.lit(threshold).alias("threshold"),
         )
-        for table, pair in evidence.items()
+        for table, (*pair, threshold) in PAIRING_EVIDENCE.items()
     ]
-    is_suspect = (F.col("n_pairs") >= MIN_PAIRS) & (F.col("correlation") < MIN_CORRELATION)
+    # Fisher's transformation. One pair in doubt keeps a perfect correlation of few from being sure.
+    centre = F.atanh(F.col("correlation") * F.col("n_pairs") / (F.col("n_pairs") + 1))
+    margin = F.when(F.col("n_pairs") > 3, CONFIDENCE_ERRORS / F.sqrt(F.col("n_pairs") - 3))
+    is_suspect = F.expr("CASE WHEN high < threshold THEN true WHEN low > 0 THEN false END")
+    verdicts = F.collect_list(F.struct("is_suspect")).over(Window.partitionBy(*RUN_KEY))
     return (
         trips.groupBy(*RUN_KEY)
-        .agg(F.array(*verdicts).alias("verdicts"))
-        .select(*RUN_KEY, F.inline("verdicts"))
-        .withColumn("is_suspect", F.coalesce(is_suspect, F.lit(False)))
+        .agg(F.array(*findings).alias("findings"))
+        .select(*RUN_KEY, F.inline("findings"))
+        .withColumns({"low": F.tanh(centre - margin), "high": F.tanh(centre + margin)})
+        .withColumn("is_suspect", is_suspect)
+        .withColumn("is_run_sound", F.forall(verdicts, lambda verdict: ~verdict["is_suspect"]))
     )
 
 
@@ -105,5 +176,11 @@ def raw_table_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored runs whose dispatch or fare rows do not belong to their time rows."""
+    """Whether each stored run's dispatch, fare and flag rows belong to its time rows."""
     return audit_pairing(read_stored_tables(spark, data_dir))
+
+
+def raw_layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored table of each run has kept, lost, altered or added against its file."""
+    tables = {STORED_TABLES[name]: rows for name, rows in read_stored_tables(spark, data_dir).items()}
+    return reconcile_runs(tables, read_table(spark, data_dir, "restaged_trips"))
