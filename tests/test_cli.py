@@ -2,7 +2,10 @@
 
 import pytest
 
+from tests.builders import arrow, trip, write_file
 from tripstrata.cli import main
+from tripstrata.functions.months import file_name
+from tripstrata.layout import TRIP_SCHEMA
 from tripstrata.sources.dataset import table_path
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -12,6 +15,8 @@ def test_single_file_commands(typical_dir, tmp_path, capsys):
     month, output = table_path(typical_dir, "month_trips"), str(tmp_path)
     assert main(["check", month]) == 0
     assert "time_to_pickup" in capsys.readouterr().out
+    assert main(["check", month, "--intervals"]) == 0
+    assert "INTERVAL" in capsys.readouterr().out
     assert main(["explore", month, output, "--size", "40"]) == 0
     assert "raw_fare_payment: 40 rows, 11 columns" in capsys.readouterr().out
     assert main(["build", month, output, "--run-date", "20260308"]) == 0
@@ -22,13 +27,28 @@ def test_single_file_commands(typical_dir, tmp_path, capsys):
 def test_staging_loading_and_maintaining_a_layer(typical_dir, tmp_path, capsys):
     staging, raw, compacted = (str(tmp_path / name) for name in ("staging", "raw", "compacted"))
     assert main(["stage", table_path(typical_dir, "trips"), "2025-2", "2025-03", staging]) == 0
-    assert main(["load", staging, "2025-02", "2025-04", raw]) == 1
+    assert main(["load", staging, "2025-02", "2025-04", raw, "--months-per-commit", "1"]) == 1
     assert "missing" in capsys.readouterr().out
+    assert main(["reconcile", staging, "2025-02", "2025-03", raw]) == 0
+    assert main(["repair", staging, "2025-02", "2025-03", raw, str(tmp_path / "repaired")]) == 0
+    assert main(["clean", staging, table_path(typical_dir, "zones"), str(tmp_path)]) == 0
     assert main(["restate", table_path(typical_dir, "reissued_trips"), raw]) == 0
     assert main(["compact", raw, compacted]) == 0
     assert main(["audit", compacted]) == 0
 
 
+def test_a_long_report_shows_its_bad_rows_first_and_can_be_saved_whole(
+    spark, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr("tripstrata.cli.SHOWN_ROWS", 1)
+    write_file(tmp_path / "staging" / file_name("2025-01"), arrow([trip()], TRIP_SCHEMA))
+    staging, raw, report = (str(tmp_path / name) for name in ("staging", "raw", "report"))
+    assert main(["load", staging, "2025-01", "2025-02", raw, "--output", report]) == 1
+    shown = capsys.readouterr().out
+    assert "missing" in shown and "loaded" not in shown and "1 of 2 rows" in shown
+    assert spark.read.parquet(report).count() == 2
+
+
 def test_a_query_result_can_be_saved(spark, typical_dir, tmp_path):
     output = str(tmp_path / "profile")
     assert main(["query", "quality.nulls.null_profile", typical_dir, "--output", output]) == 0

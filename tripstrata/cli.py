@@ -6,20 +6,26 @@ import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata.functions.months import month_label, resolve_run_date
 from tripstrata.layout import CONTEXTS
 from tripstrata.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED
 from tripstrata.plans.build import Build, build_raw_tables, explore_month, export_context
+from tripstrata.plans.cleaning import refresh_clean_layer
 from tripstrata.plans.compaction import compact
 from tripstrata.plans.file_ingest import load_staged_months
+from tripstrata.plans.ingest import MONTHS_PER_COMMIT
 from tripstrata.plans.inspection import check_month
 from tripstrata.plans.reissues import restate_months
+from tripstrata.plans.repair import repair, unmended_table
 from tripstrata.plans.staging import stage_months
 from tripstrata.quality.layer_audit import audit_runs
+from tripstrata.quality.reconciliation import reconcile_runs
 from tripstrata.runtime.session import build_session
 from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.raw_layer import RawLayer
+from tripstrata.sources.staging import StagingFolder
 
 SHOWN_ROWS = 200
 
@@ -34,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count a monthly file, list its columns and preview its first trips."""
-    check = check_month(spark, args.file)
+    check = check_month(spark, args.file, as_intervals=args.intervals)
     print(f"{check.n_rows} rows of {', '.join(check.columns)}")
     _show(check.preview)
     _show(check.durations)
@@ -65,16 +71,22 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stage(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy a range of months from a table of published records into the staging folder."""
     report = stage_months(spark.read.parquet(args.records), args.start, args.end, args.staging_dir)
-    return _show_report(report, "status = 'missing' OR n_rows IS NULL")
+    return _show_report(report, "status = 'missing' OR n_rows IS NULL", args.output)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load the staged months of a range that the raw layer lacks."""
     layer = RawLayer(spark, args.raw_dir)
-    report = load_staged_months(
-        args.staging_dir, args.start, args.end, layer, args.run_date, args.allow_drift
-    )
-    return _show_report(report, "status NOT IN ('loaded', 'skipped')")
+    options = (args.run_date, args.allow_drift, args.months_per_commit)
+    report = load_staged_months(args.staging_dir, args.start, args.end, layer, *options)
+    return _show_report(report, "status NOT IN ('loaded', 'skipped')", args.output)
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Take new and republished files through the raw layer to a table of valid, unrepeated trips."""
+    zones = spark.read.parquet(args.zones)
+    refresh = refresh_clean_layer(args.staging_dir, zones, args.output_dir, args.run_date)
+    return _show_report(refresh.report, "status NOT IN ('loaded', 'skipped')", args.output)
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +101,23 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check that every run of the raw layer is in the ledger and joins one to one."""
     layer = RawLayer(spark, args.raw_dir)
     report = audit_runs(layer.read(), layer.ledger.read())
-    return _show_report(report, "NOT (in_ledger AND is_one_to_one)")
+    return _show_report(report, "NOT (in_ledger AND is_one_to_one)", args.output)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Compare the raw layer's runs of a range of months with their staged files."""
+    in_range = F.col("source_month").between(args.start, args.end)
+    tables = {n: table.where(in_range) for n, table in RawLayer(spark, args.raw_dir).read().items()}
+    records = StagingFolder(spark, args.staging_dir).records(args.start, args.end, args.allow_drift)
+    return _show_report(reconcile_runs(tables, records), "status != 'equal'", args.output)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Copy the raw layer to a new one, mending lost and repeated keys from the staged files."""
+    layer = RawLayer(spark, args.raw_dir)
+    records = StagingFolder(spark, args.staging_dir).records(args.start, args.end, args.allow_drift)
+    repaired = repair(layer.read(), records, args.output_dir, layer.ledger.read())
+    return _show_report(unmended_table(repaired).read(), "true", args.output)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "file": {"help": "a month's Parquet file, or folder of files"},
         "records": {"help": "a Parquet table of trips with record_id and source_month"},
+        "zones": {"help": "a Parquet table of the known zones"},
         "context": {"choices": list(CONTEXTS)},
         "start": {"type": month_label, "help": "the first month, as yyyy-MM"},
         "end": {"type": month_label, "help": "the last month, as yyyy-MM"},
@@ -123,17 +152,27 @@ def _parser() -> argparse.ArgumentParser:
         "--size": {"type": int, "default": DEFAULT_SAMPLE_SIZE, "help": "rows in the sample"},
         "--seed": {"type": int, "default": DEFAULT_SEED},
         "--allow-drift": {"action": "store_true", "help": "accept absent and extra columns"},
-        "--output": {"help": "write the whole result to this new folder instead of showing it"},
+        "--intervals": {"action": "store_true", "help": "show exact durations, not whole seconds"},
+        "--months-per-commit": {
+            "type": int,
+            "default": MONTHS_PER_COMMIT,
+            "help": "fewer lose less work when the load is stopped",
+        },
+        "--output": {"help": f"a new folder for the whole result; at most {SHOWN_ROWS} rows are shown"},
     }
+    from_staging = "staging_dir start end raw_dir --allow-drift --output"
     commands = {
-        "check": (_check, "file"),
+        "check": (_check, "file --intervals"),
         "explore": (_explore, "file output_dir --run-date --size --seed"),
         "build": (_build, "file output_dir --run-date"),
         "export": (_export, "file context output_dir --run-date"),
-        "stage": (_stage, "records start end staging_dir"),
-        "load": (_load, "staging_dir start end raw_dir --run-date --allow-drift"),
+        "stage": (_stage, "records start end staging_dir --output"),
+        "load": (_load, f"{from_staging} --run-date --months-per-commit"),
+        "clean": (_clean, "staging_dir zones output_dir --run-date --output"),
         "restate": (_restate, "records raw_dir --run-date"),
-        "audit": (_audit, "raw_dir"),
+        "audit": (_audit, "raw_dir --output"),
+        "reconcile": (_reconcile, from_staging),
+        "repair": (_repair, f"{from_staging} output_dir"),
         "compact": (_compact, "raw_dir output_dir"),
         "query": (_query, "name data_dir --output"),
     }
@@ -158,7 +197,12 @@ def _show_shapes(build: Build) -> None:
         print(f"{name}: {n_rows} rows, {n_columns} columns")
 
 
-def _show_report(report: DataFrame, needs_attention: str) -> bool:
-    report = checkpoint(report)
-    _show(report.orderBy("source_month"))
-    return not report.where(needs_attention).isEmpty()
+def _show_report(report: DataFrame, needs_attention: str, output: str | None) -> bool:
+    """Show a report with its bad rows first, save it whole if asked, and say whether any is bad."""
+    report = checkpoint(report.withColumn("needs_attention", F.expr(needs_attention)))
+    if output:
+        report.write.parquet(output)
+    _show(report.orderBy(F.desc("needs_attention"), "source_month"))
+    n_bad, n_rows = report.agg(F.count_if("needs_attention"), F.count("*")).first()
+    print(f"{n_bad} of {n_rows} rows need attention")
+    return n_bad > 0
