@@ -1,6 +1,7 @@
 """Wherever a writer dies, readers see all of the old state or all of the new."""
 
 from datetime import datetime
+from functools import partial
 from itertools import count
 
 import pytest
@@ -60,7 +61,8 @@ def test_a_commit_is_whole_after_any_number_of_its_renames(spark, tmp_path):
     for n_renames in count():
         folder = TableFolder(spark, str(tmp_path / str(n_renames)))
         write(folder, "old", [0, 1, 2, 3], [])
-        died = dies_after_renames(n_renames, lambda: write(folder, "new", [1, 3, 4], ["part=1", "part=2"]))
+        change = partial(write, folder, "new", [1, 3, 4], ["part=1", "part=2"])
+        died = dies_after_renames(n_renames, change)
         assert sorted(folder.read("table", schema).collect()) == expected
         folder.recover()
         assert sorted(spark.read.parquet(f"{folder.root}/table").collect()) == expected

@@ -67,7 +67,8 @@ def test_the_clean_layer_follows_republished_files(tmp_path, publish, zones):
     publish("2025-01", [])
     publish("2025-06", [trip()], schema_of(*TRIP_COLUMNS[1:]))
     second = refresh("20260309")
-    assert [row.status for row in sorted(second.report.collect())] == ["loaded", "skipped", "rejected"]
+    statuses = [row.status for row in sorted(second.report.collect())]
+    assert statuses == ["loaded", "skipped", "rejected"]
     assert kept(second) == [("2025-02", 0, 2), ("2025-06", 0, 1)] and second.quarantine.isEmpty()
     june = {file: time for file, time in before.items() if "period=202506" in file}
     assert june and june.items() <= data_files(tmp_path / "out").items()
@@ -86,7 +87,8 @@ def test_the_jobs_over_many_months_run_on_published_files_alone(spark, tmp_path,
     issued_at = F.lit("2026-03-08").cast("timestamp_ntz")
     reissued = folder.records("2025-06", "2025-06").withColumn("issued_at", issued_at)
     assert restate_months(reissued, layer, "20260308").keys() == {"2025-06"}
-    assert sorted(row.n_copies for row in keep_first_deliveries(layer.records()).collect()) == [1, 1, 3]
+    unrepeated = keep_first_deliveries(layer.records()).collect()
+    assert sorted(row.n_copies for row in unrepeated) == [1, 1, 3]
     predicted = predict_ride_times(layer.records(), zones).select("record_id")
     assert_same_rows(predicted, reissued.select("record_id"))
 
@@ -149,12 +151,11 @@ def test_the_star_gives_back_each_sound_trip_with_one_key_per_member(spark, data
 
 
 def test_repeating_a_load_of_the_star_adds_nothing(spark, awkward_dir, tmp_path):
-    inputs = read_stored_tables(spark, awkward_dir), *read_tables(
-        spark, awkward_dir, "loaded_months", "zones"
-    )
+    tables = read_stored_tables(spark, awkward_dir)
+    ledger, zones = read_tables(spark, awkward_dir, "loaded_months", "zones")
     warehouse, contents = star.TripStar(spark, str(tmp_path)), []
     for _ in range(2):
-        warehouse.load(*inputs)
+        warehouse.load(tables, ledger, zones)
         small = [*map(warehouse.dimension, star.DIMENSIONS), warehouse.left_out.read()]
         contents.append([warehouse.facts.read().count(), *[Counter(t.collect()) for t in small]])
     assert contents[0] == contents[1]

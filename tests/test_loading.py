@@ -99,7 +99,7 @@ def test_a_range_scan_refuses_other_columns_unless_drift_is_allowed(spark, tmp_p
     renamed = arrow([trip()], TRIP_SCHEMA).rename_columns({"tips": "gratuity"})
     write_file(tmp_path / file_name("2025-01"), renamed)
     folder = StagingFolder(spark, str(tmp_path))
-    with pytest.raises(LayoutError, match="2025-01.parquet: tips is absent; gratuity is unassigned"):
+    with pytest.raises(LayoutError, match="01.parquet: tips is absent; gratuity is unassigned"):
         folder.scan("2025-01", "2025-01")
     assert folder.scan("2025-01", "2025-01", allow_drift=True).first().tips is None
 

@@ -98,7 +98,9 @@ def test_a_hundred_thousand_copies_are_grouped_without_forming_pairs(spark):
 
 
 @pytest.mark.parametrize("job", [with_trip_key, duplicates.group_near_duplicates])
-def test_a_key_on_a_third_of_the_rows_is_sliced_if_no_lookup_fits(spark, spread_out, monkeypatch, job):
+def test_a_key_on_a_third_of_the_rows_is_sliced_if_no_lookup_fits(
+    spark, spread_out, monkeypatch, job
+):
     trips = records(spark, [trip(pickup_datetime=at(600 * max(n // 2, 500))) for n in range(3000)])
     expected = job(trips).toArrow()
     monkeypatch.setattr("tripstrata.operators.joins.MAX_BROADCAST_BYTES", 1000)

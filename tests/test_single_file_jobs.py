@@ -38,8 +38,8 @@ def test_positions_hold_when_a_file_is_split_among_tasks(spark, tmp_path, config
 
 def test_a_preview_stops_early_in_a_file_of_many_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "32768"})
-    trips = trips_with_times(range(20_000))
-    preview = check_month(spark, write_file(tmp_path / "m.parquet", trips, row_group_size=500)).preview
+    path = write_file(tmp_path / "m.parquet", trips_with_times(range(20_000)), row_group_size=500)
+    preview = check_month(spark, path).preview
     with counting_rows(spark) as rows:
         preview.write.parquet(str(tmp_path / "preview"))
     assert rows["written"] == 10 and rows["read"] <= 500

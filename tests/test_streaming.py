@@ -92,7 +92,9 @@ def test_a_month_that_arrives_in_two_batches_is_complete(feed_for):
         (file_name("2025-01"), schema_of(*TRIP_COLUMNS[1:]), "hvfhs_license_num is absent"),
     ],
 )
-def test_a_file_without_a_month_or_its_columns_stops_the_ingest(feed_for, subfolder, schema, complaint):
+def test_a_file_without_a_month_or_its_columns_stops_the_ingest(
+    feed_for, subfolder, schema, complaint
+):
     feed = feed_for(RawIngestStream)
     feed.land([trip()], schema, subfolder)
     with pytest.raises(StreamingQueryException, match=complaint):
@@ -198,7 +200,8 @@ def test_a_small_batch_after_a_large_one_costs_what_it_holds(spark, tmp_path, sp
     def batch(ids):
         """Trips three minutes apart, which makes seven months; as times and fares in turn."""
         number = F.col("record_id")
-        return records(spark, [trip()]).withColumn("record_id", F.explode(ids)).withColumns(
+        trips = records(spark, [trip()]).withColumn("record_id", F.explode(ids))
+        return trips.withColumns(
             {
                 "pickup_datetime": F.expr("pickup_datetime + INTERVAL 3 MINUTES * record_id"),
                 "issued_at": F.col("request_datetime"),

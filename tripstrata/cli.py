@@ -83,7 +83,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Take new and republished files through the raw layer to a table of valid, unrepeated trips."""
+    """Take new and republished files through the raw layer to a table of clean trips."""
     zones = spark.read.parquet(args.zones)
     refresh = refresh_clean_layer(args.staging_dir, zones, args.output_dir, args.run_date)
     return _show_report(refresh.report, "status NOT IN ('loaded', 'skipped')", args.output)
@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
             "default": MONTHS_PER_COMMIT,
             "help": "fewer lose less work when the load is stopped",
         },
-        "--output": {"help": f"a new folder for the whole result; at most {SHOWN_ROWS} rows are shown"},
+        "--output": {"help": f"a new folder for all rows; only {SHOWN_ROWS} are shown"},
     }
     from_staging = "staging_dir start end raw_dir --allow-drift --output"
     commands = {

@@ -74,7 +74,8 @@ def fit_additive(
         return AdditiveModel(constant=fallback)
     if lowest == highest and family == "binomial":
         # Half an outcome of each kind keeps the odds of a unanimous history finite.
-        return AdditiveModel(constant=math.log((lowest * total + 0.5) / ((1 - lowest) * total + 0.5)))
+        odds = (lowest * total + 0.5) / ((1 - lowest) * total + 0.5)
+        return AdditiveModel(constant=math.log(odds))
     if lowest == highest:
         return AdditiveModel(constant=lowest)
 

@@ -98,7 +98,7 @@ def _signed_log(name: str) -> Column:
 
 
 def _squared_extra(name: str, usual_fare: float) -> Column:
-    """The squared deviation of an amount that is mostly zero. NaN is null; infinity is just large."""
+    """The squared deviation of a tip, toll or fee. NaN is null; infinity is just large."""
     sign = F.expr(f"nanvl(signum({name}), NULL)")
     steepness = FARE_SIZED_EXTRA * F.when(sign < 0, NEGATIVE_EXTRA_FACTOR).otherwise(sign)
     return steepness**2 * F.least(F.abs(name) / usual_fare, F.lit(1e9))

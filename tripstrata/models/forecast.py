@@ -61,7 +61,7 @@ def forecast_pickups(
 
 
 def _covered_days(history: DataFrame) -> Column:
-    """An array, newest first, of the days from each file's first to its last pickup in its month."""
+    """The days from each file's first to its last pickup in its own month, newest first."""
     files = (
         history.select("source_month", day_of("pickup_datetime").alias("day"))
         .distinct()

@@ -52,7 +52,8 @@ def predict_ride_times(
         fallback=math.log(20 * 60),
     )
     predicted = F.exp("predictor").alias("predicted_seconds")
-    return model.with_predictor(rides.where(~is_history)).select("record_id", "trip_time", predicted)
+    scored = model.with_predictor(rides.where(~is_history))
+    return scored.select("record_id", "trip_time", predicted)
 
 
 def impute_arrivals(

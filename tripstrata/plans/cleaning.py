@@ -33,7 +33,7 @@ COVERAGE_SCHEMA = (
 
 
 class CleanLayer:
-    """The clean `trips`, the `quarantine` of invalid ones, and the `coverage` they were built from."""
+    """The clean `trips`, the `quarantine` of invalid ones, and the loads they cover."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,7 +63,7 @@ class CleanLayer:
         )
         judged = stored(with_fault_reasons(affected, zones), "judged")
         invalid = judged.where(F.isnotnull("reasons") & F.col("source_month").isin(*stale))
-        covered = [(m, load.processed_date, load.finished_at, reach[m]) for m, load in stale.items()]
+        covered = [(m, run.processed_date, run.finished_at, reach[m]) for m, run in stale.items()]
         coverage = small_table(self.spark, covered, COVERAGE_SCHEMA)
         with self.folder.commit() as draft:
             writes = [

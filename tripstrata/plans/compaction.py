@@ -16,7 +16,7 @@ from tripstrata.sources.raw_layer import MonthlyTable, RawLayer, in_runs, latest
 
 
 def set_aside_table(layer: RawLayer) -> MonthlyTable:
-    """Rows that compaction or a repair took out. Each fills the columns of the table it came from."""
+    """Rows that compaction or a repair took out. Each fills the columns of its own table."""
     schema = schema_of(*ROW_KEY, *TRIP_COLUMNS).add("raw_table", "string")
     return MonthlyTable(layer.folder, "quarantined_rows", schema)
 

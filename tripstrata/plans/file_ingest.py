@@ -80,7 +80,7 @@ def changed_months(folder: StagingFolder, months: Sequence[str], layer: RawLayer
 def open_editions(
     folder: StagingFolder, months: Sequence[str], allow_drift: bool = False
 ) -> tuple[dict[str, Edition], dict[str, Exception]]:
-    """Decode whole months and check their columns. Returns the sound ones and the others' faults."""
+    """Decode and check whole months. Returns the sound ones, and the faults of the others."""
     sound, faults = {}, {}
 
     def examine(month: str) -> None:

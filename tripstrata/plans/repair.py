@@ -61,8 +61,8 @@ def repair(
     for name, table in tables.items():
         own = broadcast_if_small(repairs.where(F.col("raw_table") == name).select(*ROW_KEY))
         refills = files.join(own, FILE_KEY).select(table.columns)
-        contents[layer.tables[name]] = table.join(own, own.columns, "left_anti").unionByName(refills)
-        replaced = table.join(own, own.columns, "left_semi")
+        untouched, replaced = (table.join(own, own.columns, how) for how in ("anti", "semi"))
+        contents[layer.tables[name]] = untouched.unionByName(refills)
         set_aside.append(replaced.withColumn("raw_table", F.lit(name)))
 
     gaps = find_lost_ids({n: table.select(*ROW_KEY).union(due) for n, table in tables.items()})
@@ -97,12 +97,13 @@ def _find_faults(tables: Mapping[str, DataFrame], due: DataFrame) -> DataFrame:
 
 
 def raw_layer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the stored tables; return the trips that have a file, with the tables mended for each."""
+    """Repair the stored tables; return the trips that have a file, and what was mended in each."""
     records = read_table(spark, data_dir, "restaged_trips")
     layer = repair(read_stored_tables(spark, data_dir), records, new_workspace(spark, "repaired"))
     sizes = as_lookup(records.groupBy("source_month").count())
+    is_in_file = F.col("trip_id").between(0, F.col("count") - 1)
     in_file = {
-        name: table.join(sizes, "source_month").where("trip_id BETWEEN 0 AND count - 1").drop("count")
+        name: table.join(sizes, "source_month").where(is_in_file).drop("count")
         for name, table in layer.read().items()
     }
     counts = {"n_refilled": F.col("n_held") == 0, "n_replaced": F.col("n_held") > 1}

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.values import clean_code
-from tripstrata.layout import CODE_COLUMNS, FLAG_COLUMNS, ROUTE, ROW_KEY, TRIP_COLUMNS, schema_of
+from tripstrata.layout import (
+    CODE_COLUMNS,
+    FLAG_COLUMNS,
+    ROUTE,
+    ROW_KEY,
+    RUN_KEY,
+    TRIP_COLUMNS,
+    schema_of,
+)
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import sole_rows
 from tripstrata.operators.joins import broadcast_if_small, null_safe_join, union_all
@@ -85,8 +93,8 @@ class TripStar:
         keys = StructType.fromDDL(", ".join(f"{key} bigint" for key in KEY_COLUMNS))
         facts = StructType([*schema_of(*ROW_KEY), *keys, *schema_of(*MEASURES)])
         self.facts = MonthlyTable(self.folder, "fact_trip", facts)
-        counts = "source_month string, processed_date string, n_incomplete bigint, n_repeated bigint"
-        self.left_out = MonthlyTable(self.folder, "left_out", StructType.fromDDL(counts))
+        counts = schema_of(*RUN_KEY).add("n_incomplete", "long").add("n_repeated", "long")
+        self.left_out = MonthlyTable(self.folder, "left_out", counts)
 
     def dimension(self, name: str) -> DataFrame:
         """The members of a dimension, each with its `member_key`."""

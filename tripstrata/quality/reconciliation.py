@@ -87,6 +87,7 @@ def reconcile_runs(tables: Mapping[str, DataFrame], records: DataFrame) -> DataF
         "n_altered": "count_if(n_source > 0 AND n_stored > 0 AND NOT is_matched)",
         "n_surplus": "sum(greatest(n_stored - n_source, 0))",
     }
+    has_file = F.sum("n_source") > 0
     status = (
         F.when(F.col("n_source") == 0, "no_source")
         .when(F.expr("n_matched = n_source AND n_matched = n_stored"), "equal")
@@ -97,7 +98,7 @@ def reconcile_runs(tables: Mapping[str, DataFrame], records: DataFrame) -> DataF
         .groupBy(*RUN_KEY, "table_name")
         .agg(
             *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_source", "n_stored")],
-            *[F.expr(f"if(sum(n_source) > 0, {n}, NULL) AS {name}") for name, n in outcomes.items()],
+            *[F.when(has_file, F.expr(count)).alias(name) for name, count in outcomes.items()],
         )
         .withColumn("status", status)
     )
@@ -182,5 +183,5 @@ def context_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stored table of each run has kept, lost, altered or added against its file."""
-    tables = {STORED_TABLES[name]: rows for name, rows in read_stored_tables(spark, data_dir).items()}
+    tables = dict(zip(STORED_TABLES.values(), read_stored_tables(spark, data_dir).values()))
     return reconcile_runs(tables, read_table(spark, data_dir, "restaged_trips"))

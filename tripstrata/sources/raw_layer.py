@@ -148,7 +148,10 @@ class RawLayer:
         return {table: parts[name] for name, table in self.tables.items()}
 
     def commit(
-        self, contents: Mapping[MonthlyTable, DataFrame], months: Collection[str], entries: DataFrame
+        self,
+        contents: Mapping[MonthlyTable, DataFrame],
+        months: Collection[str],
+        entries: DataFrame,
     ) -> None:
         """Replace `months` in the given tables and add ledger entries: all of it, or nothing.
 
@@ -175,6 +178,6 @@ class RawLayer:
         return rejoin_contexts(self.read_finished() if finished_only else self.read(), ROW_KEY)
 
     def records(self) -> DataFrame:
-        """The finished loads with a `record_id`, as the jobs over many months expect their input."""
+        """The finished loads, with the `record_id` that jobs over many months expect."""
         trips = self.rejoined(finished_only=True)
         return trips.withColumn("record_id", record_id("trip_id")).select(*RECORD_SCHEMA.names)

@@ -1,7 +1,7 @@
 """The staging folder: one Parquet file, or folder of files, per published month."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,23 +111,17 @@ class StagingFolder:
         month with other columns raises LayoutError; with `allow_drift`, absent columns become null
         and extra ones are left out.
         """
-        return self._stack(start, end, schema, allow_drift, lambda month: month.rows)
+        return self._stack(months_from(start, end), schema, allow_drift, with_trip_id=False)
 
     def records(self, start: str, end: str, allow_drift: bool = False) -> DataFrame:
         """As `scan`, with the `record_id` that jobs over many months expect."""
-        rows = self._stack(start, end, TRIP_SCHEMA, allow_drift, MonthlyFile.with_trip_id, "trip_id")
+        rows = self._stack(months_from(start, end), TRIP_SCHEMA, allow_drift, with_trip_id=True)
         return rows.withColumn("record_id", record_id("trip_id")).select(*RECORD_SCHEMA.names)
 
     def _stack(
-        self,
-        start: str,
-        end: str,
-        schema: StructType,
-        allow_drift: bool,
-        rows_of: Callable[[MonthlyFile], DataFrame],
-        *positions: str,
+        self, months: Sequence[str], schema: StructType, allow_drift: bool, with_trip_id: bool
     ) -> DataFrame:
-        wanted = StructType([*schema_of(*positions), *schema])
+        wanted = StructType([*schema_of("trip_id"), *schema]) if with_trip_id else schema
 
         def read(month: str) -> DataFrame:
             file = MonthlyFile(self.spark, self.path(month), mergeSchema="true")
@@ -135,12 +129,12 @@ class StagingFolder:
                 require_layout(file.rows.schema, schema, allow_drift)
             except LayoutError as fault:
                 raise LayoutError(f"{self.path(month)}: {fault}") from None
-            return conform(rows_of(file), wanted).select(F.lit(month).alias("source_month"), "*")
+            rows = conform(file.with_trip_id() if with_trip_id else file.rows, wanted)
+            return rows.select(F.lit(month).alias("source_month"), "*")
 
-        months = self.staged(months_from(start, end))
-        if not months:
-            return self.spark.read.schema(StructType([*schema_of("source_month"), *wanted])).parquet()
-        return union_all(run_together(self.spark, [partial(read, month) for month in months]))
+        scans = run_together(self.spark, [partial(read, month) for month in self.staged(months)])
+        labelled = StructType([*schema_of("source_month"), *wanted])
+        return union_all(scans or [self.spark.read.schema(labelled).parquet()])
 
     def _set_aside(self, month: str) -> None:
         archive = superseded_folder(self.root)

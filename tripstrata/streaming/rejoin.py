@@ -44,22 +44,36 @@ class ContextRejoinStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's rows, and append the pairs that at least one of them is part of."""
-        times, fares = (self._table(f"{self.job_dir}/received/{n}", n) for n in self.contexts)
-        new_times, new_fares = (
+        received = [self._table(f"{self.job_dir}/received/{name}", name) for name in self.contexts]
+        arrived = [
             batch.where(F.col("context") == name).select(*ROW_KEY, *CONTEXTS[name])
             for name in self.contexts
-        )
+        ]
         # The pairs are committed first, so the received tables still hold only earlier rows here.
         if not self.pairs.has_batch(batch_id):
-            old_times = times.matching(new_fares).drop("batch_id")
-            all_fares = fares.matching(new_times).drop("batch_id").union(new_fares)
-            joins = [[new_times, all_fares], [old_times, new_fares]]
-            pairs = run_together(self.spark, [partial(join_with_hot_keys, j, ROW_KEY) for j in joins])
-            self.pairs.append(union_all(pairs), batch_id)
-        due = ((times, new_times), (fares, new_fares))
-        appends = [partial(t.append, rows, batch_id) for t, rows in due if not t.has_batch(batch_id)]
+            self.pairs.append(self._new_pairs(*received, *arrived), batch_id)
+        appends = [
+            partial(table.append, rows, batch_id)
+            for table, rows in zip(received, arrived)
+            if not table.has_batch(batch_id)
+        ]
         run_together(self.spark, appends)
 
+    def _new_pairs(
+        self, times: BatchTable, fares: BatchTable, new_times: DataFrame, new_fares: DataFrame
+    ) -> DataFrame:
+        """New times with all fares, and earlier times with new fares."""
+
+        def with_new_times() -> DataFrame:
+            earlier = fares.matching(new_times).drop("batch_id")
+            return join_with_hot_keys([new_times, earlier.union(new_fares)], ROW_KEY)
+
+        def with_earlier_times() -> DataFrame:
+            earlier = times.matching(new_fares).drop("batch_id")
+            return join_with_hot_keys([earlier, new_fares], ROW_KEY)
+
+        return union_all(run_together(self.spark, [with_new_times, with_earlier_times]))
+
     def writer(self) -> DataStreamWriter:
         return self.arrivals().writeStream.foreachBatch(self.apply)
 
