@@ -24,8 +24,8 @@ SYLLABLES = {
 def prose(seed: int, n_words: int, lang: str = "en") -> str:
     """Invented words of a language, different for each seed."""
     chance = random.Random(f"{lang}{seed}")
-    words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words))
-    return " ".join(words)
+    words = (chance.choices(SYLLABLES[lang], k=chance.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def odd_rows() -> list[tuple]:
@@ -56,7 +56,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFrame:
     """Rows of `doc_id`, `text` and the columns in `more`, in several partitions, with clashes."""
-    return with_clashes(small_table(spark, rows, f"doc_id bigint, text string{more}").repartition(3))
+    table = small_table(spark, rows, f"doc_id bigint, text string{more}")
+    return with_clashes(table.repartition(3))
 
 
 def split(text: str | None) -> list[str]:

@@ -57,7 +57,8 @@ def fewest_bins(lengths: tuple[int, ...], capacity: int, rooms: tuple[int, ...]
 def test_the_optimum_lies_between_the_bound_and_best_fit(lengths, capacity):
     bins, _ = best_fit_decreasing(np.array(lengths), capacity)
     bound = lower_bound(np.array(lengths), capacity)
-    assert sum(lengths) / capacity <= bound <= fewest_bins(tuple(lengths), capacity) <= max(bins) + 1
+    optimum = fewest_bins(tuple(lengths), capacity)
+    assert sum(lengths) / capacity <= bound <= optimum <= max(bins) + 1
 
 
 def test_the_bound_sees_more_than_total_length():

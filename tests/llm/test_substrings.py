@@ -26,7 +26,8 @@ def by_comparing_windows(rows: list[tuple], size: int) -> Counter:
 
 
 def outcome(result) -> Counter:
-    return Counter((r.doc_id, r.n_words, r.n_removed, tuple(split(r.text))) for r in result.collect())
+    rows = result.collect()
+    return Counter((r.doc_id, r.n_words, r.n_removed, tuple(split(r.text))) for r in rows)
 
 
 def test_query_matches_its_statement(spark, typical_dir):

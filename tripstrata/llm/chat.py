@@ -202,7 +202,8 @@ def _windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
 
 def _render(members: DataFrame, template: ChatTemplate) -> DataFrame:
     """Join each window's turns into its text, and locate the targets in it."""
-    head = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.separator))
+    role = template.escape(F.col("role"))
+    head = F.concat(F.lit(template.start), role, F.lit(template.separator))
     marked = members.withColumn("text", template.escape(F.col("text"))).withColumn(
         "marked", F.concat(head, "text", F.lit(template.end))
     )

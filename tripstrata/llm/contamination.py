@@ -52,7 +52,8 @@ def measure_contamination(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that are not contaminated, with all their columns."""
-    return without(docs, measure_contamination(scratch_index(docs), benchmark).where("contaminated"))
+    measured = measure_contamination(scratch_index(docs), benchmark)
+    return without(docs, measured.where("contaminated"))
 
 
 def scratch_index(docs: DataFrame) -> PositionalIndex:

@@ -36,7 +36,9 @@ class Posterior(NamedTuple):
         return (left / totals) @ right.T * self.transitions
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> Posterior:
+def forward_backward(
+    emissions: np.ndarray, transitions: np.ndarray, opens: np.ndarray
+) -> Posterior:
     """Run both passes.
 
     Args:

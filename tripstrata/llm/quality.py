@@ -30,7 +30,7 @@ EPOCHS = 3
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The FTRL-Proximal optimiser. Its state is `z` followed by `n`, the sum of squared gradients."""
+    """FTRL-Proximal. Its state is `z` followed by `n`, the sum of squared gradients."""
 
     alpha: float = 2.0
     beta: float = 0.05

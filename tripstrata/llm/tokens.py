@@ -52,7 +52,7 @@ def tokenize_into_pieces(
 
 
 class Encoder:
-    """Encodes texts. Under a tokenizer that drops white space, each distinct word costs one call."""
+    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
