@@ -19,6 +19,7 @@ from tripstrata.operators.contexts import (
     split_contexts,
 )
 from tripstrata.operators.copies import agreed_rows, latest_per_key, sole_rows
+from tripstrata.operators.groups import with_group_totals, with_group_values
 from tripstrata.operators.joins import broadcast_if_small, join_with_hot_keys
 from tripstrata.operators.profile import profile_nulls
 from tripstrata.sources.dataset import read_table
@@ -107,3 +108,13 @@ def test_ways_of_settling_a_repeated_key(spark):
     assert_same_rows(agreed_rows(table, ["k"]), small_table(spark, rows[:2], schema))
     latest = latest_per_key(table, ["k"], ["version"])
     assert_same_rows(latest, small_table(spark, [*rows[:2], rows[4]], schema))
+
+
+def test_a_huge_group_gets_its_totals_and_values_in_many_tasks(spark, spread_out):
+    rows = spark.range(3000).selectExpr("id", "if(id < 1500, 0, id) AS k")
+    totals = with_group_totals(rows, ["k"], {"n": (F.sum, F.lit(1))}, spread_by=["id"])
+    counts = rows.groupBy("k").agg(F.count("*").alias("n"))
+    for result in (totals, with_group_values(rows, counts, ["k"], spread_by=["id"])):
+        found = result.select("id", "n", F.spark_partition_id().alias("task")).collect()
+        assert [row.n for row in sorted(found)] == [1500] * 1500 + [1] * 1500
+        assert max(Counter(row.task for row in found).values()) < 400

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tripstrata.operators.joins import null_safe_join
 from tripstrata.runtime.session import shuffle_partitions
 
+# Slices are hashed to tasks; several for each task even out the collisions.
+SLICES_PER_TASK = 3
+
 Aggregate = tuple[Callable[[Column], Column], Column]
 
 
@@ -16,7 +19,7 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over all rows with the same keys, without bringing those rows together.
 
-    Each group is cut into at most one slice per shuffle task. Slices are totalled before the
+    Each group is cut into at most a few slices per shuffle task. Slices are totalled before the
     shuffle, only their totals meet, and every row is joined to its own slice. Nothing is broadcast
     or replicated, so the plan is the same for a pair of rows and for a third of the table.
 
@@ -26,8 +29,7 @@ def with_group_totals(
         totals: new column name -> (sum, min or max; the value to aggregate).
         spread_by: columns that differ between the rows of a large group.
     """
-    n_slices = shuffle_partitions(rows.sparkSession)
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), F.lit(n_slices)))
+    sliced = _sliced(rows, spread_by)
     partial = sliced.groupBy(*keys, "_slice").agg(
         *[combine(value).alias(name) for name, (combine, value) in totals.items()]
     )
@@ -36,3 +38,20 @@ def with_group_totals(
         {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
     )
     return null_safe_join(sliced, whole.hint("merge"), [*keys, "_slice"]).drop("_slice")
+
+
+def with_group_values(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """The inner join of `rows` with one row of `values` per key, sliced in the same way.
+
+    The values are first joined to the slices that exist, so they are copied only where needed.
+    """
+    sliced = _sliced(rows, spread_by)
+    copies = sliced.select(*keys, "_slice").distinct().join(values.hint("merge"), list(keys))
+    return sliced.join(copies.hint("merge"), [*keys, "_slice"]).drop("_slice")
+
+
+def _sliced(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    n_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), F.lit(n_slices)))
