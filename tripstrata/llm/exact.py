@@ -2,7 +2,8 @@
 
 The index is a Parquet table that is bucketed and sorted by digest. A new batch is reduced to one
 candidate per digest, the candidates are sort-merge anti-joined with the index, and those that are
-left are appended. The index, which outgrows every batch, is never shuffled, and no text is.
+left are appended. Each row then learns from the index which document stands for its text. The
+index, which outgrows every batch, is never shuffled, and no text is.
 """
 
 import uuid
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.documents import IDENTITY, first_row, identified, kept_rows
-from tripstrata.operators.groups import with_group_totals
+from tripstrata.operators.groups import with_group_values
 from tripstrata.runtime import storage
 from tripstrata.runtime.session import shuffle_partitions
 from tripstrata.runtime.workspace import stored
@@ -73,39 +74,15 @@ class DigestIndex:
             text), `keep_id`, `group_size` (equal rows in this batch) and `kept`.
         """
         rows = stored(_digests(docs), "digests")
-        rank = first_row((-F.col("n_chars")).alias("shortness"))
-        candidates = (
-            rows.groupBy("digest")
-            .agg(F.min(rank).alias("best"))
-            .select("digest", "best.doc_id", "best.text_hash", F.lit(batch).alias("batch"))
-            .repartition(self.n_buckets, "digest")
-        )
+        candidates = stored(_candidates(rows, batch), "candidates")
+        bucketed = candidates.repartition(self.n_buckets, "digest")
         with self.table() as name:
             index = self.spark.table(name)
-            earlier = index.where(F.col("batch") != batch).hint("merge")
-            known = stored(earlier.join(candidates, "digest", "left_semi"), "known-digests")
-            unseen(candidates, index).write.insertInto(name)
-
-        # An entry of an earlier batch joins its group as one more row, which outranks the others.
-        contest = rows.withColumn("is_new", F.lit(True)).unionByName(
-            known.select("digest", *IDENTITY, F.lit(False).alias("is_new")),
-            allowMissingColumns=True,
-        )
-        totals = {
-            "best": (F.min, F.struct("is_new", rank.alias("row"))),
-            "group_size": (F.sum, F.col("is_new").cast("long")),
-        }
-        return (
-            with_group_totals(contest, ["digest"], totals, spread_by=["row_id"])
-            .where("is_new")
-            .selectExpr(
-                *IDENTITY,
-                "digest",
-                "best.row.doc_id AS keep_id",
-                "group_size",
-                "best.row.row_id <=> row_id AS kept",
-            )
-        )
+            unseen(bucketed, index).select(index.columns).write.insertInto(name)
+            keepers = stored(_keepers(bucketed, self.spark.table(name)), "keepers")
+        decided = with_group_values(rows, keepers, ["digest"], spread_by=["row_id"])
+        kept = F.col("row_id").eqNullSafe(F.col("kept_row")).alias("kept")
+        return decided.select(*IDENTITY, "digest", "keep_id", "group_size", kept)
 
     def deduplicate(self, docs: DataFrame, batch: str) -> DataFrame:
         """Record a batch and return the rows that stay, with all their columns."""
@@ -124,3 +101,26 @@ def _digests(docs: DataFrame) -> DataFrame:
         F.length("text").alias("n_chars"),
         F.unhex(F.sha2(F.regexp_replace("text", WHITE_SPACE, ""), 256)).alias("digest"),
     )
+
+
+def _candidates(rows: DataFrame, batch: str) -> DataFrame:
+    """For each digest of a batch: its best row, and the number of its rows."""
+    best = F.min(first_row((-F.col("n_chars")).alias("shortness"))).alias("best")
+    return (
+        rows.groupBy("digest")
+        .agg(best, F.count("*").alias("group_size"))
+        .select("digest", "best.doc_id", "best.text_hash", "best.row_id", "group_size")
+        .withColumn("batch", F.lit(batch))
+    )
+
+
+def _keepers(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """The document that the index holds for each candidate, and `kept_row` if that is itself."""
+    entries = index.select("digest", F.struct(*IDENTITY, "batch").alias("entry")).hint("merge")
+    is_entry = F.col("entry") == F.struct(*IDENTITY, "batch")
+    return candidates.join(entries, "digest").select(
+        "digest",
+        F.col("entry.doc_id").alias("keep_id"),
+        "group_size",
+        F.when(is_entry, F.col("row_id")).alias("kept_row"),
+    )
