@@ -19,8 +19,10 @@ LAYOUTS = {
     "classes": "<div class='page has-sidebar'><div id='topMenu'>{menu}</div><div class='post-{n}'>"
     "<h1>{title}</h1><div class=body>{body}</div></div><div class='cookie-notice'>{noise}</div>"
     "<div class=sidebar><p>{noise}</p></div></div>",
-    "nameless": "<div>{menu}</div><div>Welcome, dear reader, to the finest site in all the land</div>"
+    "nameless": "<div>{menu}</div><div>Welcome, dear reader, to the finest site of all</div>"
     "<div><h1>{title}</h1>{body}<div>Tell your friends about us</div></div><div>Page {n}</div>",
+    "obscure": "<div class=qx>{menu}</div><div class=zr><h1>{title}</h1><div class=kp>{body}</div>"
+    "<div class=wd>{remarks}</div></div><div class=vb><p>{noise} {noise}</p></div>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>Imprint</table></form>",
 }
 
@@ -29,9 +31,11 @@ def page(layout: str, n: int) -> tuple[str, str]:
     """A page's HTML and its main text."""
     blocks = [prose(100 * n + k, 25) for k in range(1 + n % 5)]
     tags = ["p", "p", "h2", "blockquote", "p"]
+    links = "".join(f"<li><a href='/{k}'>{prose(k, 2)}</a>" for k in range(3 + n % 3))
     source = LAYOUTS[layout].format(
         n=n,
-        menu="<ul>" + "".join(f"<li><a href='/{k}'>{prose(k, 2)}</a>" for k in range(3 + n % 3)) + "</ul>",
+        menu=f"<ul>{links}</ul>",
+        remarks="".join(f"<div><b>reader{k}</b><p>{prose(k + n, 60)}</div>" for k in range(n % 4)),
         title=prose(n, 4),
         body="".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks)),
         noise=prose(-n - 1, 30, "de"),
@@ -78,13 +82,16 @@ def test_hosts_with_different_and_mixed_layouts(spark, spread_out, monkeypatch,
 
 
 def test_odd_pages(spark):
-    varied = [f"<{t} class=c{prose(n, 1)}>w{n}</{t}>" for n, t in enumerate(["p", "h2", "pre"] * 2000)]
+    tags = ["p", "h2", "pre"] * 2000
+    varied = [f"<{tag} class=c{prose(n, 1)}>w{n}</{tag}>" for n, tag in enumerate(tags)]
     cases = [
         (None, ""),
         ("", ""),
         ("<nav>only a menu</nav>", ""),
         ("1 < 2 &amp; 3 &lt;b&gt; &#x1F600;&nbsp;&eacute;", "1 < 2 & 3 <b> 😀 é"),
-        ("<p>un<b>bro</b>ken<br>line\n\t two</div><p title='a>b'>next<!-- <p>no", "unbroken line two next"),
+        ("<p>un<b>bro</b>ken<br>line\n\t two</div>", "unbroken line two"),
+        ("<p title='a>b'>shown<!-- <p>not shown", "shown"),
+        ("<pre>x <span class=comment># note</span></pre>", "x # note"),
         ("<p>text <span class=ad>buy</span> on</p><script>'</p>'</script><style>p{}", "text on"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut off<a href='", "cut off"),

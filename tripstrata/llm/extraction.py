@@ -6,7 +6,7 @@ thus learned by all tasks, and no HTML is shuffled for it.
 
 A wrapper tells which texts belong to the template and how much prose each slot usually holds. The
 article is the smallest element around most of that prose, less what calls itself a menu, an advert
-or a comment.
+or a comment, and less the repeated records that a short label leads, as an author leads a comment.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,8 +30,12 @@ MERGE_SLICES = 256
 PAGES_PER_SLICE = 2_000
 
 MIN_ARTICLE_SHARE = 0.6
+MIN_HEADED_SHARE = 0.2
 MAX_LINKED_SHARE = 0.8
 PROSE_TAGS = frozenset({"p", "pre", "blockquote", *markup.HEADINGS})
+MAX_LABEL_CHARS = 40
+SECTION_HEADINGS = frozenset({"h1", "h2", "h3"})
+RECORD_TAGS = frozenset({"div", "li", "article"})
 LIST_TAGS = frozenset({"ul", "ol", "dl", "figure"})
 
 
@@ -57,14 +61,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         ordered = ((host, wrappers.loads(text), len(text)) for host, text in _rows(batches))
         return _merge_by_host(ordered, hosts_are_adjacent=True)
 
-    def merged(partials: DataFrame, *spread: Column) -> DataFrame:
-        dealt = partials.select("host", "wrapper").repartition("host", *spread)
-        in_order = dealt.sortWithinPartitions("host", "wrapper")
+    def merged(partials: DataFrame, spread: Column) -> DataFrame:
+        dealt = partials.withColumn("slice", spread).repartition("host", "slice")
+        in_order = dealt.select("host", "wrapper").sortWithinPartitions("host", "wrapper")
         return in_order.mapInArrow(from_partials, PARTIAL_SCHEMA)
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("html != ''")
     partials = hosted.mapInArrow(from_pages, PARTIAL_SCHEMA)
-    return merged(merged(partials, F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SLICES))))
+    return merged(merged(partials, F.spark_partition_id() % MERGE_SLICES), F.lit(0))
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -138,11 +142,14 @@ def _merge_by_host(
 def _main_text(html: str | None, wrapper: str | None) -> str:
     page, texts = wrappers.parse_page(html or "")
     site = wrappers.loads(wrapper) if wrapper else Term("")
-    slots = {id(text): slot for slot, text in wrappers.match(site, page)}
+    slots = {id(term): slot for slot, term in wrappers.match(site, page)}
     _drop_furniture(page, _size(page))
 
     weights: dict[int, float] = {}
     _weigh(page, slots, site.n_pages, weights)
+    if _has_paragraph(page, slots, weights):
+        _drop_records(page, slots)
+        _weigh(page, slots, site.n_pages, weights)
     article = _article(page, weights)
     headlines = [term for term in page.walk() if _tag(term) == "h1"]
     if any(_tag(term) == "h1" for term in article.walk()):
@@ -177,6 +184,34 @@ def _wraps_article(element: Term, page_size: int) -> bool:
     return "main" in tags or {"h1", "p"} <= tags and 2 * _size(element) > page_size
 
 
+def _is_record(term: Term, slots: dict[int, Term]) -> bool:
+    """Whether an element repeats, and holds a short label and then further blocks."""
+    usual = slots.get(id(term), term)
+    repeats = any(own.opens_group and own.closes_group for own in (term, usual))
+    if not repeats or _tag(term) not in RECORD_TAGS or len(term.children) < 2:
+        return False
+    label = list(term.children[0].walk())
+    is_short = sum(t.n_chars for t in label) <= MAX_LABEL_CHARS * sum(len(t.blocks) for t in label)
+    is_sublist = _tag(term.children[1]) in LIST_TAGS
+    return is_short and not is_sublist and not any(_tag(t) in SECTION_HEADINGS for t in label)
+
+
+def _has_paragraph(element: Term, slots: dict[int, Term], weights: dict[int, float]) -> bool:
+    """Whether some paragraph lies outside all records; if none does, they are the content."""
+    return any(
+        _tag(child) == "p" or _has_paragraph(child, slots, weights)
+        for child in element.children
+        if weights[id(child)] and not _is_record(child, slots)
+    )
+
+
+def _drop_records(element: Term, slots: dict[int, Term]) -> None:
+    element.children = [child for child in element.children if not _is_record(child, slots)]
+    for child in element.children:
+        if _tag(child) != "article":
+            _drop_records(child, slots)
+
+
 def _weigh(
     term: Term, slots: dict[int, Term], n_pages: int, weights: dict[int, float], prose: bool = False
 ) -> float:
@@ -201,18 +236,18 @@ def _weigh(
 
 
 def _article(element: Term, weights: dict[int, float]) -> Term:
-    """Descend while one container holds the marked article, or most of the prose and all blocks."""
-    if _tag(element) == "article":
-        return element
+    """Descend while one container holds most of the prose, and no paragraph stands beside it.
+
+    A container with an `article` or `main`, or else with a headline and paragraphs, comes first.
+    """
     children = [child for child in element.children if weights[id(child)]]
-    marked = [
-        child
-        for child in children
-        if any(_tag(term) in ("article", "main") and weights[id(term)] for term in child.walk())
-    ]
-    rivals = marked or children
-    if not rivals:
+    if _tag(element) == "article" or not children:
         return element
+    inside = [{_tag(term) for term in child.walk() if weights[id(term)]} for child in children]
+    marked = [child for child, tags in zip(children, inside) if tags & {"article", "main"}]
+    headed = [child for child, tags in zip(children, inside) if tags >= {"h1", "p"}]
+    enough = MIN_HEADED_SHARE * weights[id(element)]
+    rivals = marked or [child for child in headed if weights[id(child)] >= enough] or children
     heaviest = max(rivals, key=lambda child: weights[id(child)])
     dominates = weights[id(heaviest)] >= MIN_ARTICLE_SHARE * sum(weights[id(c)] for c in rivals)
     is_block = heaviest.label == TEXT_LABEL or _tag(heaviest) in LIST_TAGS

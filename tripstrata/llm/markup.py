@@ -83,7 +83,9 @@ def tokens(html: str) -> Iterator[tuple]:
         label = _label(name, attributes) if attributes and not closes else name
         if name == "a":
             in_link = not closes and "href" in attributes.lower()
-        if name in INLINE and (name == "img" or name not in names and not is_furniture(label)):
+        # An inline element counts only where it sets furniture apart, which it never does in code.
+        sets_apart = name in names or is_furniture(label) and name != "img" and "pre" not in names
+        if name in INLINE and not sets_apart:
             continue
         if name in EMPTY or name in FRAME:
             pending.append(" ")

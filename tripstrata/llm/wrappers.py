@@ -66,7 +66,8 @@ class Term:
                 body = f"<{term.label}>{term.expression()}</>"
             closes = term.closes_group and depth + term.opens_group > 0
             depth += term.opens_group - closes
-            parts += ["(" * term.opens_group, f"({body})?" if term.optional else body, ")+" * closes]
+            body = f"({body})?" if term.optional else body
+            parts += ["(" * term.opens_group, body, ")+" * closes]
         return "".join(parts) + ")+" * depth
 
 
@@ -106,7 +107,8 @@ def generalise(wrapper: Term, other: Term, same_pages: bool = False) -> Term:
         if wrapper.constant is None or wrapper.constant != other.constant:
             wrapper.constant, wrapper.witnesses = None, ()
         else:
-            wrapper.witnesses = tuple(sorted({*wrapper.witnesses, *other.witnesses}))[:MIN_WITNESSES]
+            witnesses = sorted({*wrapper.witnesses, *other.witnesses})
+            wrapper.witnesses = tuple(witnesses[:MIN_WITNESSES])
         return wrapper
 
     if _labels(wrapper.children) != _labels(other.children):
@@ -123,10 +125,8 @@ def generalise(wrapper: Term, other: Term, same_pages: bool = False) -> Term:
 
 
 def match(wrapper: Term, page: Term) -> Iterator[tuple[Term, Term]]:
-    """Pair the page's texts with the wrapper's, folding the page's repeats on the way."""
-    if page.label == TEXT_LABEL:
-        yield wrapper, page
-        return
+    """Pair the page's terms with the wrapper's, folding the page's repeats on the way."""
+    yield wrapper, page
     if _labels(wrapper.children) != _labels(page.children):
         page.children = _fold(page.children)
     for ours, theirs in _align(wrapper.children, page.children):
