@@ -18,15 +18,16 @@ Learner = Callable[[np.ndarray, pa.Table, np.random.Generator], None]
 def sample_ids(labelled: DataFrame, max_ids: int, within: Sequence[str] = ()) -> DataFrame:
     """At most `max_ids` distinct rows for each value of `within`, chosen by a hash of `doc_id`.
 
-    A threshold on the hash thins each group to about twice the bound before any row is ranked.
+    A threshold on the hash thins each group to about twice the bound before any row is shuffled.
     """
-    rows = labelled.withColumn("_group", F.xxhash64(F.lit(0), *within)).distinct()
+    rows = labelled.withColumn("_group", F.xxhash64(F.lit(0), *within))
     sizes = broadcast_if_small(checkpoint(rows.groupBy("_group").agg(F.count("*").alias("_size"))))
     draw = F.pmod(F.xxhash64("doc_id"), F.col("_size"))
     rank = F.row_number().over(Window.partitionBy("_group").orderBy(draw, *labelled.columns))
     return (
         rows.join(sizes, "_group")
         .where(draw < 2 * max_ids)
+        .distinct()
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= max_ids)
         .select(labelled.columns)
