@@ -1,4 +1,9 @@
-"""Totals of a group on each of its rows, however many rows the group has."""
+"""Bringing a group's totals or values to each of its rows, however many rows the group has.
+
+Each group is cut into slices, and every row is joined to its own slice. Neighbouring slices form a
+bundle that is summed up before the shuffle, so a group meets in one task only as a row per bundle.
+Nothing is broadcast, and the plan is the same for a pair of rows and for a third of the table.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -8,8 +13,8 @@ from pyspark.sql import functions as F
 from tripstrata.operators.joins import null_safe_join
 from tripstrata.runtime.session import shuffle_partitions
 
-# Slices are hashed to tasks; several for each task even out the collisions.
-SLICES_PER_TASK = 3
+# There is one bundle for each task. Slices are hashed to tasks, and having many evens that out.
+SLICES_PER_BUNDLE = 16
 
 Aggregate = tuple[Callable[[Column], Column], Column]
 
@@ -19,10 +24,6 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over all rows with the same keys, without bringing those rows together.
 
-    Each group is cut into at most a few slices per shuffle task. Slices are totalled before the
-    shuffle, only their totals meet, and every row is joined to its own slice. Nothing is broadcast
-    or replicated, so the plan is the same for a pair of rows and for a third of the table.
-
     Args:
         rows: read twice, so they should be a scan, a checkpoint or cheap to recompute.
         keys: the columns that form a group; null is a value like any other.
@@ -30,28 +31,32 @@ def with_group_totals(
         spread_by: columns that differ between the rows of a large group.
     """
     sliced = _sliced(rows, spread_by)
-    partial = sliced.groupBy(*keys, "_slice").agg(
-        *[combine(value).alias(name) for name, (combine, value) in totals.items()]
-    )
+    partial = [combine(value).alias(name) for name, (combine, value) in totals.items()]
     group = Window.partitionBy(*keys)
-    whole = partial.withColumns(
-        {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
-    )
-    return null_safe_join(sliced, whole.hint("merge"), [*keys, "_slice"]).drop("_slice")
+    whole = {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
+    return _join_by_slice(sliced, _bundles(sliced, keys, *partial).withColumns(whole), keys)
 
 
 def with_group_values(
     rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """The inner join of `rows` with one row of `values` per key, sliced in the same way.
-
-    The values are first joined to the slices that exist, so they are copied only where needed.
-    """
+    """The inner join of `rows` with one row of `values` per key, sliced in the same way."""
     sliced = _sliced(rows, spread_by)
-    copies = sliced.select(*keys, "_slice").distinct().join(values.hint("merge"), list(keys))
-    return sliced.join(copies.hint("merge"), [*keys, "_slice"]).drop("_slice")
+    bundles = _bundles(sliced, keys).join(values.hint("merge"), list(keys))
+    return _join_by_slice(sliced, bundles, keys)
 
 
 def _sliced(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    n_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_slices = SLICES_PER_BUNDLE * shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), F.lit(n_slices)))
+
+
+def _bundles(sliced: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    bundle = F.expr(f"_slice div {SLICES_PER_BUNDLE} AS _bundle")
+    occupied = F.sequence(F.min("_slice"), F.max("_slice")).alias("_slice")
+    return sliced.groupBy(*keys, bundle).agg(occupied, *aggregates).drop("_bundle")
+
+
+def _join_by_slice(sliced: DataFrame, bundles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    slices = bundles.withColumn("_slice", F.explode("_slice"))
+    return null_safe_join(sliced, slices.hint("merge"), [*keys, "_slice"]).drop("_slice")
