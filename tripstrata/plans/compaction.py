@@ -1,6 +1,7 @@
 """Reading stored raw tables back as trips, and rewriting them without their damage."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from tripstrata.layout import ROW_KEY, TRIP_COLUMNS, schema_of
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.operators.copies import agreed_rows
-from tripstrata.operators.joins import join_with_hot_keys, merge_join, union_all
+from tripstrata.operators.joins import join_summary, join_with_hot_keys, merge_join, union_all
 from tripstrata.runtime import storage
-from tripstrata.runtime.workspace import new_workspace, shared_folder
+from tripstrata.runtime.session import run_together
+from tripstrata.runtime.workspace import checkpoint, new_workspace, stored
 from tripstrata.sources.dataset import read_stored_tables, read_table
 from tripstrata.sources.raw_layer import MonthlyTable, RawLayer, in_runs, latest_runs
 
@@ -36,19 +38,22 @@ def compact(tables: Mapping[str, DataFrame], ledger: DataFrame, output_dir: str)
     current = {name: in_runs(table, runs) for name, table in tables.items()}
     trips = rejoin_contexts({n: agreed_rows(t, ROW_KEY) for n, t in current.items()}, ROW_KEY)
 
-    with storage.hidden_folder(spark, shared_folder(spark)) as scratch:
-        # Five writes depend on the four-way join. As Parquet, each rereads only its own columns.
-        trips.write.parquet(f"{scratch}/sound")
-        sound = spark.read.schema(trips.schema).parquet(f"{scratch}/sound")
-        unsound = union_all(
-            merge_join([table, sound], ROW_KEY, "left_anti").withColumn("raw_table", F.lit(name))
-            for name, table in current.items()
-        )
-        contents = {**layer.split(sound), set_aside_table(layer): unsound.distinct()}
-        layer.commit(contents, months, in_runs(ledger, runs).distinct())
+    # Five writes depend on the four-way join. As Parquet, each rereads only its own columns.
+    sound = stored(trips, "sound")
+    searches = [partial(_unsound_rows, name, table, sound) for name, table in current.items()]
+    unsound = union_all(run_together(spark, searches)).distinct()
+    contents = {**layer.split(sound), set_aside_table(layer): unsound}
+    layer.commit(contents, months, in_runs(ledger, runs).distinct())
     return layer
 
 
+def _unsound_rows(name: str, table: DataFrame, sound: DataFrame) -> DataFrame:
+    """A table's rows whose key is not sound. Keys are counted first, so a flood is one row."""
+    faulty = checkpoint(merge_join([table.groupBy(*ROW_KEY).count(), sound], ROW_KEY, "left_anti"))
+    rows = join_summary(table, faulty, ROW_KEY, "semi", n_rows="count", spread_by=table.columns)
+    return rows.withColumn("raw_table", F.lit(name))
+
+
 def context_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw tables joined back as they are; repeated keys multiply."""
     return join_with_hot_keys(list(read_stored_tables(spark, data_dir).values()), ROW_KEY)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.values import clean_code
 from tripstrata.operators.components import with_component
-from tripstrata.operators.joins import as_lookup
+from tripstrata.operators.groups import with_group_totals
 from tripstrata.operators.pagerank import page_rank
 from tripstrata.reports.routes import count_routes
 from tripstrata.runtime.workspace import checkpoint
@@ -23,8 +23,8 @@ def find_base_networks(trips: DataFrame) -> DataFrame:
     pairs = checkpoint(spellings.select(*[clean_code(name).alias(name) for name in BASE_COLUMNS]))
     bases = pairs.select(F.explode(F.array(*BASE_COLUMNS)).alias("base_num")).dropna().distinct()
     members = with_component(bases, "base_num", pairs, "network_id")
-    sizes = as_lookup(members.groupBy("network_id").agg(F.count("*").alias("network_size")))
-    return members.join(sizes, "network_id").select("base_num", "network_id", "network_size")
+    size = {"network_size": (F.sum, F.lit(1))}
+    return with_group_totals(members, ["network_id"], size, spread_by=["base_num"])
 
 
 def rank_zones_by_flow(trips: DataFrame) -> DataFrame:
