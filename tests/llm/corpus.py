@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +69,24 @@ def split(text: str | None) -> list[str]:
 def id_order(doc_id: int | None) -> tuple:
     """Sorts null ids last."""
     return doc_id is None, doc_id or 0
+
+
+def words(text: str | None) -> tuple[str, ...]:
+    """The words as the index and the licence scan see them."""
+    lowered = re.sub("[A-Z]", lambda found: found[0].lower(), text or "")
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
+
+
+def benchmark(spark: SparkSession, items: list[tuple]) -> DataFrame:
+    """Rows of `item_id` and `text`, with clashes."""
+    return with_clashes(small_table(spark, items, "item_id bigint, text string"))
+
+
+def count_gapless_sequences(placements: list, capacity: int) -> int:
+    """The number of sequences, each of which must be filled from 0 and within its capacity."""
+    filled = defaultdict(int)
+    for row in sorted(placements, key=lambda row: (row.offset, row.length or 0)):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length or 0
+    assert max(filled.values()) <= capacity
+    return len(filled)

@@ -1,22 +1,16 @@
 """The positional index and benchmark overlap, against brute force."""
 
-import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
 from tests.builders import read_rows
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import benchmark, documents, odd_rows, prose, words
 from tripstrata.llm import queries
 from tripstrata.llm.contamination import decontaminate, measure_contamination, scratch_index
 from tripstrata.llm.postings import PositionalIndex
 from tripstrata.sources.tables import small_table
 
 
-def words(text: str | None) -> tuple[str, ...]:
-    lowered = re.sub("[A-Z]", lambda found: found[0].lower(), text or "")
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
-
-
 def by_scanning(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     holders, result = defaultdict(set), []
     for item_id, item in ((item_id, words(text)) for item_id, text in items):
@@ -34,10 +28,6 @@ def by_scanning(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return result
 
 
-def benchmark(spark, items):
-    return with_clashes(small_table(spark, items, "item_id bigint, text string"))
-
-
 def test_query_matches_brute_force(spark, typical_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(typical_dir, "documents")]
     items = [tuple(row.values()) for row in read_rows(typical_dir, "benchmark")]

@@ -6,8 +6,7 @@ import pytest
 
 from tests.builders import read_rows
 from tests.compare import physical_plan
-from tests.llm.corpus import documents, odd_rows, prose
-from tests.llm.test_contamination import words
+from tests.llm.corpus import documents, odd_rows, prose, words
 from tripstrata.llm import licenses, queries
 from tripstrata.llm.license_texts import LICENSE_TEXTS
 

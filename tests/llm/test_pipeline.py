@@ -3,9 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpus import SYLLABLES, documents, prose
-from tests.llm.test_contamination import benchmark
-from tests.llm.test_packing import count_gapless_sequences
+from tests.llm.corpus import SYLLABLES, benchmark, count_gapless_sequences, documents, prose
 from tripstrata.runtime.workspace import stored
 
 
