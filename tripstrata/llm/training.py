@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.runtime.workspace import checkpoint
+from tripstrata.operators.joins import as_lookup, null_safe_join
 
 N_SHARDS = 8
 
@@ -20,13 +19,14 @@ def sample_ids(labelled: DataFrame, max_ids: int, within: Sequence[str] = ()) ->
 
     A threshold on the hash thins each group to about twice the bound before any row is shuffled.
     """
-    rows = labelled.withColumn("_group", F.xxhash64(F.lit(0), *within))
-    sizes = broadcast_if_small(checkpoint(rows.groupBy("_group").agg(F.count("*").alias("_size"))))
-    draw = F.pmod(F.xxhash64("doc_id"), F.col("_size"))
-    rank = F.row_number().over(Window.partitionBy("_group").orderBy(draw, *labelled.columns))
+    if within:
+        rows = null_safe_join(labelled, as_lookup(labelled.groupBy(*within).count()), within)
+    else:
+        rows = labelled.withColumn("count", F.lit(max(labelled.count(), 1)))
+    draw = F.pmod(F.xxhash64("doc_id"), F.col("count"))
+    rank = F.row_number().over(Window.partitionBy(*within).orderBy(draw, *labelled.columns))
     return (
-        rows.join(sizes, "_group")
-        .where(draw < 2 * max_ids)
+        rows.where(draw < 2 * max_ids)
         .distinct()
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= max_ids)
