@@ -68,5 +68,11 @@ def test_edited_wordings_match_exactly_when_enough_shingles_survive(spark):
     assert 50 < len(found) < 150
 
 
+def test_each_of_many_notices_in_one_text_is_reported(spark):
+    text = f"Released under the MIT License. {prose(1, 30)} " * 3000
+    (row,) = licenses.scan_licenses(documents(spark, [(1, text)])).collect()
+    assert row.licenses == ["MIT"] and [m.start for m in row.matches] == list(range(0, 105_000, 35))
+
+
 def test_no_rows_give_no_rows(spark):
     assert licenses.scan_licenses(documents(spark, [])).isEmpty()

@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.documents import IDENTITY, identified
@@ -159,7 +159,8 @@ def scan_licenses(
         .select(*IDENTITY, words, "hits")
         .select(*IDENTITY, "words", F.inline("hits"))
     )
-    matches = _best_matches(_containments(candidates, templates), min_containment)
+    longest = 2 * max(len(template.words) for template in parsed)
+    matches = _best_matches(_containments(candidates, templates), min_containment, longest)
     found = null_safe_join(rows.select(IDENTITY), matches, IDENTITY, "left").withColumn(
         "matches", F.coalesce("matches", F.array())
     )
@@ -246,17 +247,19 @@ def _containments(candidates: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def _best_matches(compared: DataFrame, min_containment: float) -> DataFrame:
+def _best_matches(compared: DataFrame, min_containment: float, longest: int) -> DataFrame:
     """Each document's verified `matches`, without those that a better one mostly covers."""
-    match = F.struct("start", "end", "license", "containment", "n_found")
-    verified = F.collect_set(F.when(F.col("containment") >= min_containment, match))
-    beaten = (
-        "exists(verified, rival -> rival.n_found > own.n_found AND "
-        "2 * (least(own.end, rival.end) - greatest(own.start, rival.start)) > own.end - own.start)"
+    is_verified = F.col("containment") >= min_containment
+    nearby = Window.partitionBy(IDENTITY).orderBy("start").rangeBetween(-longest, longest)
+    rivals = F.collect_list(F.when(is_verified, F.struct("start", "end", "n_found"))).over(nearby)
+    is_beaten = F.expr(
+        "exists(rivals, rival -> rival.n_found > n_found AND "
+        "2 * (least(end, rival.end) - greatest(start, rival.start)) > end - start)"
     )
-    winners = F.expr(f"filter(verified, own -> NOT {beaten})")
+    match = F.when(is_verified & ~is_beaten, F.struct("start", "end", "license", "containment"))
     return (
-        compared.groupBy(IDENTITY)
-        .agg(F.sort_array(verified).alias("verified"))
-        .select(*IDENTITY, F.transform(winners, lambda m: m.dropFields("n_found")).alias("matches"))
+        compared.distinct()
+        .withColumn("rivals", rivals)
+        .groupBy(IDENTITY)
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
     )
