@@ -105,6 +105,12 @@ def test_odd_pages(spark):
     assert Counter(map(tuple, result)) == Counter(expected)
 
 
+def test_articles_that_share_their_headline_keep_it(spark):
+    rows = [(n, "http://a.example/", f"<article><h1>News</h1><p>{prose(n, 9)}") for n in range(5)]
+    result = extraction.extract_main_text(pages(spark, rows)).collect()
+    assert {r.page_id: r.text for r in result} == {n: f"News {prose(n, 9)}" for n in range(5)}
+
+
 def test_stored_wrappers_serve_new_pages_and_unknown_hosts(spark):
     known = [(n, "http://a.example/", page("nameless", n)[0]) for n in range(12)]
     inferred = extraction.infer_wrappers(pages(spark, known))

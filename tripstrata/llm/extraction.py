@@ -2,11 +2,8 @@
 
 Inference is an aggregation by host. Every task aligns the pages it reads into one partial wrapper
 per host, and the partial wrappers are merged in two levels. A host with a third of all pages is
-thus learned by all tasks, and no HTML is shuffled for it.
-
-A wrapper tells which texts belong to the template and how much prose each slot usually holds. The
-article is the smallest element around most of that prose, less what calls itself a menu, an advert
-or a comment, and less the repeated records that a short label leads, as an author leads a comment.
+thus learned by all tasks, and no HTML is shuffled for it. The wrappers are then joined back to the
+pages, and `articles` picks each page's text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm import markup, wrappers
-from tripstrata.llm.wrappers import TEXT_LABEL, Term
+from tripstrata.llm import wrappers
+from tripstrata.llm.articles import WrappedPage
+from tripstrata.llm.wrappers import Term
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.runtime.workspace import stored
 
@@ -29,15 +27,6 @@ ROWS_PER_BATCH = 500
 MERGE_SLICES = 256
 PAGES_PER_SLICE = 2_000
 
-MIN_ARTICLE_SHARE = 0.6
-MIN_HEADED_SHARE = 0.2
-MAX_LINKED_SHARE = 0.8
-PROSE_TAGS = frozenset({"p", "pre", "blockquote", *markup.HEADINGS})
-MAX_LABEL_CHARS = 40
-SECTION_HEADINGS = frozenset({"h1", "h2", "h3"})
-RECORD_TAGS = frozenset({"div", "li", "article"})
-LIST_TAGS = frozenset({"ul", "ol", "dl", "figure"})
-
 
 def host_of(url: Column) -> Column:
     """The host in lower case; empty if the URL is null or has none."""
@@ -101,7 +90,10 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_main_text(*row) for row in _rows([batch.select(["html", "wrapper"])])]
+            texts = [
+                WrappedPage(html or "", wrappers.loads(text) if text else Term("")).main_text()
+                for html, text in _rows([batch.select(["html", "wrapper"])])
+            ]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, "string"))
 
     return wrapped.mapInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
@@ -137,120 +129,3 @@ def _merge_by_host(
         by_host[host] = wrappers.generalise(by_host[host], wrapper) if host in by_host else wrapper
         n_chars += size
     yield from hand_on()
-
-
-def _main_text(html: str | None, wrapper: str | None) -> str:
-    page, texts = wrappers.parse_page(html or "")
-    site = wrappers.loads(wrapper) if wrapper else Term("")
-    slots = {id(term): slot for slot, term in wrappers.match(site, page)}
-    _drop_furniture(page, _size(page))
-
-    weights: dict[int, float] = {}
-    _weigh(page, slots, site.n_pages, weights)
-    if _has_paragraph(page, slots, weights):
-        _drop_records(page, slots)
-        _weigh(page, slots, site.n_pages, weights)
-    article = _article(page, weights)
-    headlines = [term for term in page.walk() if _tag(term) == "h1"]
-    if any(_tag(term) == "h1" for term in article.walk()):
-        headlines = []
-    kept = (term for part in (article, *headlines) for term in part.walk() if weights[id(term)])
-    return " ".join(texts[block] for block in sorted({b for term in kept for b in term.blocks}))
-
-
-def _tag(term: Term) -> str:
-    return term.label.partition(".")[0]
-
-
-def _size(term: Term) -> int:
-    return sum(text.n_chars - text.n_linked for text in term.walk())
-
-
-def _drop_furniture(element: Term, page_size: int, in_article: bool = False) -> None:
-    """Remove what calls itself furniture, unless it only wraps the page or the article's title."""
-    in_article = in_article or _tag(element) in ("article", "main")
-    children = []
-    for child in element.children:
-        if not markup.is_furniture(child.label) or _wraps_article(child, page_size):
-            _drop_furniture(child, page_size, in_article)
-            children.append(child)
-        elif in_article and "header" in child.label.split("."):
-            children += [term for term in child.walk() if _tag(term) in markup.HEADINGS]
-    element.children = children
-
-
-def _wraps_article(element: Term, page_size: int) -> bool:
-    tags = {_tag(term) for term in element.walk()}
-    return "main" in tags or {"h1", "p"} <= tags and 2 * _size(element) > page_size
-
-
-def _is_record(term: Term, slots: dict[int, Term]) -> bool:
-    """Whether an element repeats, and holds a short label and then further blocks."""
-    usual = slots.get(id(term), term)
-    repeats = any(own.opens_group and own.closes_group for own in (term, usual))
-    if not repeats or _tag(term) not in RECORD_TAGS or len(term.children) < 2:
-        return False
-    label = list(term.children[0].walk())
-    is_short = sum(t.n_chars for t in label) <= MAX_LABEL_CHARS * sum(len(t.blocks) for t in label)
-    is_sublist = _tag(term.children[1]) in LIST_TAGS
-    return is_short and not is_sublist and not any(_tag(t) in SECTION_HEADINGS for t in label)
-
-
-def _has_paragraph(element: Term, slots: dict[int, Term], weights: dict[int, float]) -> bool:
-    """Whether some paragraph lies outside all records; if none does, they are the content."""
-    return any(
-        _tag(child) == "p" or _has_paragraph(child, slots, weights)
-        for child in element.children
-        if weights[id(child)] and not _is_record(child, slots)
-    )
-
-
-def _drop_records(element: Term, slots: dict[int, Term]) -> None:
-    element.children = [child for child in element.children if not _is_record(child, slots)]
-    for child in element.children:
-        if _tag(child) != "article":
-            _drop_records(child, slots)
-
-
-def _weigh(
-    term: Term, slots: dict[int, Term], n_pages: int, weights: dict[int, float], prose: bool = False
-) -> float:
-    """Record the characters of prose that each term usually holds on its host.
-
-    The template's own words weigh nothing, nor do lists of links outside paragraphs.
-    """
-    if term.label == TEXT_LABEL:
-        slot = slots.get(id(term), term)
-        is_template = (
-            len(slot.witnesses) >= wrappers.MIN_WITNESSES
-            and slot.constant == term.constant
-            and 2 * slot.n_pages >= n_pages
-        )
-        is_links = not prose and slot.n_linked > MAX_LINKED_SHARE * slot.n_chars
-        weight = 0 if is_template or is_links else (slot.n_chars - slot.n_linked + 1) / slot.n_pages
-    else:
-        prose = prose or _tag(term) in PROSE_TAGS
-        weight = sum(_weigh(child, slots, n_pages, weights, prose) for child in term.children)
-    weights[id(term)] = weight
-    return weight
-
-
-def _article(element: Term, weights: dict[int, float]) -> Term:
-    """Descend while one container holds most of the prose, and no paragraph stands beside it.
-
-    A container with an `article` or `main`, or else with a headline and paragraphs, comes first.
-    """
-    children = [child for child in element.children if weights[id(child)]]
-    if _tag(element) == "article" or not children:
-        return element
-    inside = [{_tag(term) for term in child.walk() if weights[id(term)]} for child in children]
-    marked = [child for child, tags in zip(children, inside) if tags & {"article", "main"}]
-    headed = [child for child, tags in zip(children, inside) if tags >= {"h1", "p"}]
-    enough = MIN_HEADED_SHARE * weights[id(element)]
-    rivals = marked or [child for child in headed if weights[id(child)] >= enough] or children
-    heaviest = max(rivals, key=lambda child: weights[id(child)])
-    dominates = weights[id(heaviest)] >= MIN_ARTICLE_SHARE * sum(weights[id(c)] for c in rivals)
-    is_block = heaviest.label == TEXT_LABEL or _tag(heaviest) in LIST_TAGS
-    if not dominates or is_block or any(_tag(child) in PROSE_TAGS for child in rivals):
-        return element
-    return _article(heaviest, weights)

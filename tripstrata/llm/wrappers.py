@@ -25,7 +25,7 @@ MAX_WRAPPER_TERMS = 2_000
 MIN_WITNESSES = 3
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Term:
     """An element with the sequence of terms inside it, or a text.
 
@@ -49,6 +49,11 @@ class Term:
     n_linked: int = 0
     blocks: list[int] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        """The element's name, without the rest of its label."""
+        return self.label.partition(".")[0]
+
     def walk(self) -> Iterator["Term"]:
         """This term and all below it, in no particular order."""
         pending = [self]
