@@ -70,7 +70,8 @@ def remove_repeats(
     n_shards = group_count(docs.sparkSession, n_bytes or 0, MIN_SHARD_BYTES, max_shard_bytes)
     search = _Search(min_words, n_shards)
     shards = (
-        texts.mapInArrow(_count_copies, "doc_id bigint, text string, copies bigint")
+        texts.withColumn("copies", F.lit(1).cast("long"))
+        .mapInArrow(_merge_in_batches, "doc_id bigint, text string, copies bigint")
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)))
         .groupBy("shard")
     )
@@ -90,7 +91,8 @@ class _Shard:
     """The words of a shard's documents in id order. A *place* is an index into those words."""
 
     def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        # Every step must find the same places, in whatever order and batches the rows came.
+        self.rows = _merge_copies(rows).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["shard"][0].as_py()
         self.ids = self.rows["doc_id"].fill_null(NO_ID).to_numpy()
         self.words = split_words(self.rows["text"])
@@ -231,14 +233,17 @@ class _Search:
         return places[repeated], ids[answer], starts[answer].astype(np.int64)
 
 
-def _count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse repeated rows, which would all be dealt to the same shard."""
+def _merge_copies(rows: pa.Table) -> pa.Table:
+    """One row for all with the same id and text, which are all dealt to the same shard."""
+    if pc.count_distinct(rows["doc_id"], mode="all").as_py() == len(rows):
+        return rows
+    merged = rows.group_by(["doc_id", "text"]).aggregate([("copies", "sum")])
+    return merged.rename_columns({"copies_sum": "copies"})
+
+
+def _merge_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if pc.count_distinct(batch["doc_id"], mode="all").as_py() == len(batch):
-            yield batch.append_column("copies", pa.array(np.ones(len(batch), np.int64)))
-        else:
-            counted = pa.table(batch).group_by(["doc_id", "text"]).aggregate([([], "count_all")])
-            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+        yield from _merge_copies(pa.table(batch)).to_batches()
 
 
 def _find_anchors(bucket: pa.Table) -> pa.Table:
