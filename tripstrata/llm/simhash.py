@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripstrata.llm.documents import IDENTITY, first_row, identified, kept_rows
 from tripstrata.llm.vantage import MAX_SHARD_POINTS, close_links
 from tripstrata.operators.components import with_component
-from tripstrata.operators.groups import with_group_totals
+from tripstrata.operators.groups import with_group_totals, with_group_values
 from tripstrata.runtime.workspace import stored
 
 SHINGLE_WORDS = 4
@@ -63,13 +63,8 @@ def group_near_duplicates(
     rows = stored(prints.withColumn("row_id", F.monotonically_increasing_id()), "fingerprints")
     points = stored(rows.select("fingerprint").distinct(), "points")
     links = close_links(points, max_distance, max_shard_points)
-    roots = with_component(points, "fingerprint", links, "point_root")
-
-    # Each point's root reaches its documents as one more row of their group, however large it is.
-    together = rows.unionByName(roots, allowMissingColumns=True)
-    root = {"root": (F.min, F.col("point_root"))}
-    rooted = with_group_totals(together, ["fingerprint"], root, spread_by=["row_id"])
-    rooted = stored(rooted.where("row_id IS NOT NULL").drop("point_root"), "rooted")
+    roots = with_component(points, "fingerprint", links, "root")
+    rooted = stored(with_group_values(rows, roots, ["fingerprint"], spread_by=["row_id"]), "rooted")
     totals = {"first": (F.min, first_row()), "group_size": (F.sum, F.lit(1))}
     return with_group_totals(rooted, ["root"], totals, spread_by=["row_id"]).selectExpr(
         *IDENTITY,
