@@ -3,20 +3,21 @@
 import os
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.builders import read_rows
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import count_gapless_sequences, documents, odd_rows, prose
 from tripstrata.llm import queries
 from tripstrata.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack
-from tripstrata.llm.tokens import DEFAULT_TOKENIZER, tokenize_into_pieces
+from tripstrata.llm.tokens import DEFAULT_TOKENIZER, Encoder, tokenize_into_pieces
 from tripstrata.sources.tables import small_table
 
 
@@ -34,15 +35,6 @@ def expected_pieces(rows: list[tuple], limit: int, name: str = DEFAULT_TOKENIZER
     return pieces
 
 
-def count_gapless_sequences(placements: list, capacity: int) -> int:
-    filled = defaultdict(int)
-    for row in sorted(placements, key=lambda row: (row.offset, row.length or 0)):
-        assert row.offset == filled[row.sequence_id]
-        filled[row.sequence_id] += row.length or 0
-    assert max(filled.values()) <= capacity
-    return len(filled)
-
-
 @cache
 def fewest_bins(lengths: tuple[int, ...], capacity: int, rooms: tuple[int, ...] = ()) -> int:
     if not lengths:
@@ -69,11 +61,20 @@ def test_the_bound_sees_more_than_total_length():
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_equal_whole_text_tokenisation(spark, name):
-    rows = [*odd_rows(), (1, "é ́x ΟΔΟΣ it's<|endoftext|>A  b\x85c 's")]
+    rows = [*odd_rows(), (1, "é ́x ΟΔΟΣ it's<|endoftext|>A  b\x85c 's ~ a~b")]
     pieces = tokenize_into_pieces(documents(spark, rows), 500, tokenizer_file(name)).collect()
     assert Counter(map(tuple, pieces)) == Counter(expected_pieces(rows, 500, name))
 
 
+def test_words_are_encoded_alike_after_some_were_forgotten(monkeypatch):
+    monkeypatch.setattr("tripstrata.llm.tokens.MAX_KNOWN_WORDS", 50)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = Encoder(tokenizer)
+    for text in (prose(seed, 80) for seed in range(5)):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert encoder.by_word and list(ids) == tokenizer.encode(text).ids
+
+
 def test_query_places_every_piece_in_nearly_the_fewest_sequences(spark, typical_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(typical_dir, "documents")]
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(rows, 2048)]

@@ -2,22 +2,24 @@
 
 import os
 from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripstrata.llm.words import as_bytes, chunks, split_words
+from tripstrata.llm.words import chunks, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_BYTES = 4
-MAX_CACHED_WORDS = 1_000_000
-STRINGS_PER_CALL = 2_000
+MAX_KNOWN_WORDS = 2_000_000
+WORDS_PER_CALL = 64
+WORD_SEPARATOR = " ~ "
 
 
 def tokenize_into_pieces(
@@ -38,13 +40,16 @@ def tokenize_into_pieces(
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(Tokenizer.from_str(definition))
+        # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
+        if "encoder" not in (own := shared.value):
+            own["encoder"] = Encoder(Tokenizer.from_str(own["definition"]))
         for chunk in chunks(batches):
-            ids, offsets = encoder.encode(chunk["text"])
+            ids, offsets = own["encoder"].encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(chunk["doc_id"], ended, np.diff(offsets) + 1, max_tokens)
 
@@ -58,38 +63,56 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
+        self.known_words = pa.array([], pa.large_string())
+        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self.separator = self._ids(WORD_SEPARATOR)
         probe = " It's  one,\ttwo .\n\n3 4\r\n\x0bé\x0c(x) "
-        self.by_word = self._encode_each([probe])[0] == b"".join(self._encode_each(probe.split()))
+        word_by_word = [token for word in probe.split() for token in self._ids(word)]
+        self.by_word = self._ids(probe) == word_by_word and len(self.separator) == 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the offsets that separate the texts."""
-        if self.by_word:
-            words = split_words(texts)
-            data, offsets = as_bytes(self._look_up(words.vocabulary).take(words.codes))
-            offsets = offsets[words.offsets]
-        else:
-            encoded = self._encode_each(texts.fill_null("").to_pylist())
-            data, offsets = as_bytes(pa.array(encoded, pa.large_binary()))
-        return data.view("<u4"), offsets // ID_BYTES
+        if not self.by_word:
+            lists = pa.array(map(self._ids, texts.fill_null("").to_pylist()), self.known_ids.type)
+            return lists.flatten().to_numpy(), lists.offsets.to_numpy()
+        words = split_words(texts)
+        lists = self._look_up(words.vocabulary.cast(pa.large_string())).take(words.codes)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets]
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self._encode_each(new)))
-        return pa.array([self.known[word] for word in words], pa.large_binary())
-
-    def _encode_each(self, strings: list[str]) -> list[bytes]:
-        results = []
-        for some in batched(strings, STRINGS_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            data = np.fromiter(chain.from_iterable(lists), "<u4").tobytes()
-            offsets = (ID_BYTES * np.cumsum([0, *map(len, lists)])).tolist()
-            results += [data[start:end] for start, end in pairwise(offsets)]
-        return results
+        if len(self.known_words) > MAX_KNOWN_WORDS:
+            # The words that came first are mostly the frequent ones.
+            self.known_words = self.known_words[: MAX_KNOWN_WORDS // 2]
+            self.known_ids = self.known_ids[: MAX_KNOWN_WORDS // 2]
+        places = pc.index_in(self.known_words, vocabulary).fill_null(-1).to_numpy()
+        entries = np.full(len(vocabulary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = vocabulary.filter(entries < 0)
+        entries[entries < 0] = len(self.known_words) + np.arange(len(new))
+        self.known_words, self.known_ids = (
+            pa.concat_arrays([self.known_words, new]),
+            pa.concat_arrays([self.known_ids, self._encode_words(new)]),
+        )
+        return self.known_ids.take(entries)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs as much as a word, so words go in together, with a separator after each."""
+        ids, lengths = [np.empty(0, np.uint32)], [[0]]
+        for some in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
+            joined = np.array(self._ids(WORD_SEPARATOR.join([*some, ""])), np.uint32)
+            ends = np.flatnonzero(joined == self.separator[0])
+            if len(ends) == len(some):
+                ids.append(joined[joined != self.separator[0]])
+                lengths.append(ends - np.append(0, ends[:-1] + 1))
+            else:
+                apart = [np.array(self._ids(word), np.uint32) for word in some]
+                ids += apart
+                lengths.append([len(own) for own in apart])
+        offsets = np.cumsum(np.concatenate(lengths))
+        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, limit: int) -> pa.RecordBatch:
