@@ -6,7 +6,7 @@ length covers a whole block of its source. The search has three steps:
 1. **Probe.** The blocks form a hash-partitioned index, which every rolling window of the block
    length probes. A block that some other document also holds is an *anchor*.
 2. **Extend.** Each hit is extended to the minimum length, in every way from all to the left to all
-   to the right. Equal extensions meet by a 128-bit hash and learn their earliest occurrence.
+   to the right. Equal extensions meet by a 96-bit hash and learn their earliest occurrence.
 3. **Cut.** Extensions that continue one another are chained into maximal repeats and cut out.
 
 Documents are shuffled once, into shards of bounded size. A shard sends each distinct hash once, so
@@ -37,8 +37,8 @@ IS_BLOCK, IN_SEVERAL, FLAG_BITS = 1, 2, 2
 
 HASHES_SCHEMA = "bucket bigint, shard bigint, hashes array<int>"
 EXTENSIONS_SCHEMA = (
-    "bucket bigint, shard bigint, high array<bigint>, low array<bigint>, doc_id array<bigint>, "
-    "start array<int>, place array<int>, in_several array<boolean>"
+    "bucket bigint, shard bigint, high array<bigint>, low array<int>, doc_id array<bigint>, "
+    "origin array<int>, place array<int>, in_several array<boolean>"
 )
 SOURCES_SCHEMA = (
     "bucket bigint, shard bigint, place array<int>, doc_id array<bigint>, start array<int>"
@@ -163,18 +163,19 @@ class _Search:
         places = places[near_hit[places]]
         high, low = (shard.hashes(places, self.min_words, half).view(np.int64) for half in (0, 1))
         *_, first, in_several = shard.distinct(places, high, low)
-        # In the order of the text, ids and places compress well.
+        # In the order of the text, the ids and origins of documents repeat and compress well.
         in_order = np.argsort(first)
         first, in_several = first[in_order], in_several[in_order]
+        owners = shard.owners[places[first]]
         return _packets(
             "bucket",
-            high[first] % self.n_buckets,
+            (low[first] >> 32) % self.n_buckets,
             "shard",
             shard.number,
             high=high[first],
-            low=low[first],
-            doc_id=shard.ids[shard.owners[places[first]]],
-            start=shard.starts(places[first]).astype(np.int32),
+            low=low[first].astype(np.int32),
+            doc_id=shard.ids[owners],
+            origin=shard.words.offsets[owners].astype(np.int32),
             place=places[first].astype(np.int32),
             in_several=in_several,
         )
@@ -261,14 +262,14 @@ def _find_anchors(bucket: pa.Table) -> pa.Table:
 
 def _find_sources(bucket: pa.Table) -> pa.Table:
     """Tell each shard the earliest occurrence of those of its extensions that are repeats."""
-    shards, high, low, ids, starts, places, in_several = _entries(
-        bucket, "shard", "high", "low", "doc_id", "start", "place", "in_several"
+    shards, high, low, ids, origins, places, in_several = _entries(
+        bucket, "shard", "high", "low", "doc_id", "origin", "place", "in_several"
     )
     order, runs = _runs(high, low)
     group = np.empty_like(order)
     group[order] = np.repeat(np.arange(len(runs)), np.diff(runs, append=len(order)))
     first_id = np.minimum.reduceat(ids[order], runs)[group]
-    own_starts = np.where(ids == first_id, starts, np.iinfo(np.int32).max)
+    own_starts = np.where(ids == first_id, places - origins, np.iinfo(np.int32).max)
     first_start = np.minimum.reduceat(own_starts[order], runs)[group]
     wanted = (first_id < ids) | in_several
     return _packets(
