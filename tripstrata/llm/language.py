@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripstrata.llm.crf import forward_backward
 from tripstrata.llm.documents import IDENTITY, identified, without
 from tripstrata.llm.training import sample_ids, train
-from tripstrata.llm.words import Words, as_bytes, chunks, extend_hash, split_words
+from tripstrata.llm.words import Words, as_bytes, chunks, extend_hash, map_texts, split_words
 from tripstrata.operators.joins import broadcast_if_small, null_safe_join
 from tripstrata.runtime.workspace import stored
 
@@ -105,11 +105,7 @@ class LanguageModel:
             in it), `certainty` (the mean probability of each word's own label, which stays high in
             mixed text), `n_words`, and `spans` of one language as `start` and `length` in words.
         """
-
-        def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(self._label_chunk, chunks(batches))
-
-        return identified(docs).mapInArrow(label, RESULT_SCHEMA)
+        return map_texts(identified(docs), self._label_chunk, RESULT_SCHEMA)
 
     def learn(self, state: np.ndarray, examples: pa.Table, random: np.random.Generator) -> None:
         """One pass of AdaGrad. `state` holds the weights, then their summed squared gradients."""
@@ -237,21 +233,19 @@ def keep_identified(
 def _lexicons(examples: DataFrame) -> dict[str, np.ndarray]:
     """The hashes of the most frequent words of each language that has words, by language name."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words, spelling = _lettered_words(chunk["text"])
-            seen = {
-                "lang": chunk["lang"].take(words.owners),
-                "word": spelling.word_hashes()[words.codes],
-            }
-            counted = pa.table(seen).group_by(["lang", "word"]).aggregate([([], "count_all")])
-            yield from counted.to_batches()
+    def count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words, spelling = _lettered_words(chunk["text"])
+        pairs = words.owners.astype(np.int64) * len(words.vocabulary) + words.codes
+        distinct, counts = np.unique(pairs, return_counts=True)
+        owners, codes = np.divmod(distinct, len(words.vocabulary))
+        found = [chunk["lang"].take(owners), spelling.word_hashes()[codes], counts]
+        return pa.record_batch(found, names=["lang", "word", "n"])
 
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     rows = (
-        examples.mapInArrow(count_words, "lang string, word bigint, count_all bigint")
+        map_texts(examples, count_words, "lang string, word bigint, n bigint")
         .groupBy("lang", "word")
-        .agg(F.sum("count_all").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .withColumn("rank", F.row_number().over(by_frequency))
         .where(F.col("rank") <= LEXICON_WORDS)
         .groupBy("lang")

@@ -9,7 +9,6 @@ whether it repeats the word before. Shapes carry over to words that training nev
 are the unigrams and bigrams of both forms.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.training import sample_ids, train
-from tripstrata.llm.words import Words, as_bytes, chunks, extend_hash, hash_strings, split_words
+from tripstrata.llm.words import (
+    Words,
+    as_bytes,
+    chunks,
+    extend_hash,
+    hash_strings,
+    map_texts,
+    split_words,
+)
 from tripstrata.runtime.workspace import stored
 
 N_FEATURES = 1 << 18
@@ -72,16 +79,15 @@ class QualityModel:
         """
         weights = self.weights
 
-        def dot_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                words = split_words(chunk["text"])
-                per_word = weights[_features(words, len(weights))].sum(axis=0)
-                sums = np.bincount(words.owners, per_word, len(chunk))
-                scores = _sigmoid(weights[0] + sums / np.maximum(words.counts, 1))
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
+        def dot_products(chunk: pa.RecordBatch) -> pa.RecordBatch:
+            words = split_words(chunk["text"])
+            per_word = weights[_features(words, len(weights))].sum(axis=0)
+            sums = np.bincount(words.owners, per_word, len(chunk))
+            scores = _sigmoid(weights[0] + sums / np.maximum(words.counts, 1))
+            return pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        return texts.mapInArrow(dot_products, "doc_id bigint, score double")
+        return map_texts(texts, dot_products, "doc_id bigint, score double")
 
 
 def fit_quality_model(

@@ -4,7 +4,6 @@ Documents with the same fingerprint are collapsed first, so copies cost one poin
 fingerprints are linked by `vantage.close_links`, and the links are resolved into components.
 """
 
-from collections.abc import Iterator
 from itertools import batched, repeat
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.documents import IDENTITY, first_row, identified, kept_rows
 from tripstrata.llm.vantage import MAX_SHARD_POINTS, close_links
+from tripstrata.llm.words import map_texts
 from tripstrata.operators.components import with_component
 from tripstrata.operators.groups import with_group_totals, with_group_values
 from tripstrata.runtime.workspace import stored
@@ -33,15 +33,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     shingle, and a null or blank text has the fingerprint 0.
     """
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"].cast(pa.large_binary())
-            packed = b"".join(_fingerprint(text.as_py(), shingle_words) for text in texts)
-            values = pa.array(np.frombuffer(packed, "<i8"))
-            yield batch.select(IDENTITY).append_column("fingerprint", values)
+    def compute(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        texts = chunk["text"].cast(pa.large_binary())
+        packed = b"".join(_fingerprint(text.as_py(), shingle_words) for text in texts)
+        values = pa.array(np.frombuffer(packed, "<i8"))
+        return chunk.select(IDENTITY).append_column("fingerprint", values)
 
-    texts = identified(docs)
-    return texts.mapInArrow(compute, texts.select(IDENTITY).schema.add("fingerprint", "long"))
+    rows = identified(docs)
+    return map_texts(rows, compute, rows.select(IDENTITY).schema.add("fingerprint", "long"))
 
 
 def group_near_duplicates(

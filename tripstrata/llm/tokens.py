@@ -1,7 +1,6 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
 
@@ -12,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripstrata.llm.words import chunks, split_words
+from tripstrata.llm.words import map_texts, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_BYTES = 4
-MAX_KNOWN_WORDS = 2_000_000
+MAX_KNOWN_WORDS = 1_500_000
 WORDS_PER_CALL = 64
 WORD_SEPARATOR = " ~ "
 
@@ -42,18 +41,17 @@ def tokenize_into_pieces(
     definition = Path(path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def tokenize(chunk: pa.RecordBatch) -> pa.RecordBatch:
         # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
         if "encoder" not in (own := shared.value):
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             own["encoder"] = Encoder(Tokenizer.from_str(own["definition"]))
-        for chunk in chunks(batches):
-            ids, offsets = own["encoder"].encode(chunk["text"])
-            ended = np.insert(ids, offsets[1:], end_id)
-            yield _cut(chunk["doc_id"], ended, np.diff(offsets) + 1, max_tokens)
+        ids, offsets = own["encoder"].encode(chunk["text"])
+        ended = np.insert(ids, offsets[1:], end_id)
+        return _cut(chunk["doc_id"], ended, np.diff(offsets) + 1, max_tokens)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, PIECE_SCHEMA)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), tokenize, PIECE_SCHEMA)
 
 
 class Encoder:
@@ -63,8 +61,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
-        self.known_words = pa.array([], pa.large_string())
-        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self.known_words = pa.array([], pa.string())
+        self.known_ids = pa.array([], pa.list_(pa.uint32()))
         self.separator = self._ids(WORD_SEPARATOR)
         probe = " It's  one,\ttwo .\n\n3 4\r\n\x0bé\x0c(x) "
         word_by_word = [token for word in probe.split() for token in self._ids(word)]
@@ -76,7 +74,7 @@ class Encoder:
             lists = pa.array(map(self._ids, texts.fill_null("").to_pylist()), self.known_ids.type)
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         words = split_words(texts)
-        lists = self._look_up(words.vocabulary.cast(pa.large_string())).take(words.codes)
+        lists = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes)
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets]
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
@@ -108,8 +106,8 @@ class Encoder:
                 apart = [np.array(self._ids(word), np.uint32) for word in some]
                 ids += apart
                 lengths.append([len(own) for own in apart])
-        offsets = np.cumsum(np.concatenate(lengths))
-        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))
+        offsets = np.cumsum(np.concatenate(lengths), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -1,6 +1,6 @@
 """Words of Arrow texts as NumPy arrays, for the operators that work on batches inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 4 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -47,11 +50,32 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return words.only(pc.binary_length(words.vocabulary).to_numpy() > 0)
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Apply a function to chunks of rows with a `text`, in little memory outside the JVM's heap.
+
+    Python workers outlive their tasks, and what they hold is missing from later stages. Freed
+    memory is therefore handed back. Unless the session sets a size for Arrow batches, this also
+    sets it to that of a chunk; Spark's default suits narrow rows, not documents.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, CHUNK_BYTES)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield function(chunk)
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches to about `CHUNK_BYTES` of `text`, to bound memory. Texts stay whole."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        chunk = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+        chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
         cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)), len(chunk)]
         yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
 
