@@ -52,7 +52,8 @@ def test_odd_documents_and_items(spark):
         (6, "la " * 40),
     ]
     docs, expected = documents(spark, rows), by_scanning(rows, items)
-    result = measure_contamination(scratch_index(docs), benchmark(spark, items)).collect()
+    with scratch_index(docs) as index:
+        result = measure_contamination(index, benchmark(spark, items)).collect()
     actual = [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in result]
     assert Counter(actual) == Counter(expected)
     assert [r.spans for r in result if r.doc_id == 5] == [[(0, 2), (4, 6)]]

@@ -1,12 +1,16 @@
 """Finding benchmark passages in a training corpus through its positional index."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.documents import IDENTITY, without
 from tripstrata.llm.postings import PositionalIndex, words_of
 from tripstrata.operators.joins import broadcast_if_small, null_safe_join
-from tripstrata.runtime.workspace import new_workspace, stored
+from tripstrata.runtime import storage
+from tripstrata.runtime.workspace import shared_folder, stored
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in so many of its words is hit.
@@ -52,13 +56,15 @@ def measure_contamination(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that are not contaminated, with all their columns."""
-    measured = measure_contamination(scratch_index(docs), benchmark)
-    return without(docs, measured.where("contaminated"))
+    with scratch_index(docs) as index:
+        return without(docs, measure_contamination(index, benchmark).where("contaminated"))
 
 
-def scratch_index(docs: DataFrame) -> PositionalIndex:
-    """An index of `docs` that is kept until the application ends."""
-    return PositionalIndex.build(docs, f"{new_workspace(docs.sparkSession, 'index')}/postings")
+@contextmanager
+def scratch_index(docs: DataFrame) -> Iterator[PositionalIndex]:
+    """An index of `docs` in the shared scratch space, which is removed when the block ends."""
+    with storage.hidden_folder(docs.sparkSession, shared_folder(docs.sparkSession)) as folder:
+        yield PositionalIndex.build(docs, f"{folder}/postings")
 
 
 def item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

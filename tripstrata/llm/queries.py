@@ -18,8 +18,8 @@ from tripstrata.llm.quality import fit_quality_model
 from tripstrata.llm.simhash import group_near_duplicates
 from tripstrata.llm.substrings import remove_repeats
 from tripstrata.llm.tokens import tokenize_into_pieces
-from tripstrata.runtime.workspace import new_workspace
-from tripstrata.sources.dataset import read_table
+from tripstrata.runtime.workspace import new_workspace, stored
+from tripstrata.sources.dataset import read_table, read_tables
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,11 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items it comes from."""
-    index = scratch_index(read_table(spark, data_dir, "documents"))
+    docs, benchmark = read_tables(spark, data_dir, "documents", "benchmark")
+    with scratch_index(docs) as index:
+        measured = stored(measure_contamination(index, benchmark), "contamination")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return measure_contamination(index, read_table(spark, data_dir, "benchmark")).select(
+    return measured.select(
         "doc_id",
         "n_words",
         "n_hit",
