@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.documents import IDENTITY, identified
-from tripstrata.operators.joins import broadcast_if_small, null_safe_join
+from tripstrata.operators.joins import as_lookup, broadcast_if_small, null_safe_join
 from tripstrata.runtime.workspace import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,7 +58,7 @@ class PositionalIndex:
         """Every occurrence of the phrases, given as a unique `phrase_id` and an array of `words`.
 
         With a `slop` of 0 the words must follow one another. Otherwise each may lie up to `slop`
-        positions from where the phrase's rarest word puts it. A phrase without words occurs nowhere.
+        positions from where the phrase's rarest word puts it. An empty phrase occurs nowhere.
 
         Returns:
             Distinct rows of `phrase_id`, `doc_id`, `text_hash`, and the words that the match covers
@@ -76,7 +76,7 @@ class PositionalIndex:
         frequencies = self._lists(terms).groupBy("term").agg(F.count("*").alias("frequency"))
         ranked = F.sort_array(F.collect_list(F.struct("frequency", "term", "offset")))
         return (
-            terms.join(frequencies, "term", "left")
+            terms.join(as_lookup(frequencies), "term", "left")
             .groupBy("phrase_id")
             .agg(ranked.alias("terms"))
             .where("terms[0].frequency > 0")
@@ -98,7 +98,8 @@ class PositionalIndex:
         )
         pair = ["first_term", "term", "gap"]
         expected = (
-            self.postings.withColumnsRenamed({"term": "first_term", "position": "anchor"})
+            self._lists(pairs.select(F.col("first_term").alias("term")))
+            .withColumnsRenamed({"term": "first_term", "position": "anchor"})
             .join(broadcast_if_small(pairs.select(pair).distinct()), "first_term")
             .withColumn("position", _around(F.col("anchor") + F.col("gap"), slop))
         )
