@@ -86,7 +86,7 @@ def test_windows_keep_the_budget_the_system_turn_and_limited_history(spark):
         return sum(len(text) + MARKER_TOKENS for _, text in some)
 
     said, seen, n_with_history = in_order(rows), defaultdict(list), 0
-    for window in windows.orderBy("conv_id", "position").collect():
+    for window in windows.orderBy("conv_id", "block", "position").collect():
         before, repeated = seen[window.conv_id], window.shown[: window.n_repeated]
         system = before[:1] if window.conv_id < 2 else []
         history, earlier = repeated[len(system) :], before[len(system) :]

@@ -1,24 +1,32 @@
 """Formatting conversations as training windows under a token budget, in Spark SQL alone.
 
-Prefix sums of the turns' tokens give every turn a position in its conversation, and the position
-alone decides the window in which the turn is *fresh*. No window depends on the one before it, so
-even a huge conversation is cut in parallel. Before its fresh turns, a window repeats the system
-turn and as much recent history as fits. Only fresh assistant turns are under the loss mask, which
-makes each of them a target exactly once.
+Prefix sums of the turns' tokens give every turn a position, and the position alone decides the
+window in which the turn is *fresh*. Before its fresh turns, a window repeats the system turn and as
+much recent history as fits. Only fresh assistant turns are under the loss mask, which makes each of
+them a target exactly once.
+
+The turns are shuffled once, by conversation and block of turn numbers, so even a huge conversation
+is cut in parallel. Each block is led by copies of the system turn and of the turns just before it.
 """
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import null_safe_join
+from tripstrata.functions.values import LARGEST_BIGINT
+from tripstrata.operators.joins import broadcast_if_small, null_safe_join, union_all
+from tripstrata.runtime.workspace import checkpoint
 
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 512
 MARKER_TOKENS = 4
-BLOCK_TURNS = 1024
+BLOCK_BITS = 10
+# The kinds of rows in a block, in their order.
+HEADER, CONTEXT, FRESH = range(3)
 # Without a tokenizer, up to four letters or digits count as a token, and so does any other sign.
 TOKEN_PATTERN = r"[\p{L}\p{N}]{1,4}|\S"
 
@@ -38,7 +46,7 @@ class ChatTemplate:
     reserved: tuple[str, ...] = ("<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
 
     def __post_init__(self):
-        openers = {control[:1] for control in self.controls}
+        openers = set(self.openers)
         rests = [control[1:] for control in self.controls]
         if not all(rests) or "\\" in "".join(self.controls) or openers & set("".join(rests)):
             raise ValueError(
@@ -51,26 +59,33 @@ class ChatTemplate:
         """Every string that a text must not be able to forge."""
         return (self.start, self.separator, self.end, *self.reserved)
 
+    @property
+    def openers(self) -> list[str]:
+        """The characters that control strings begin with."""
+        return sorted({control[:1] for control in self.controls})
+
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, self._opener(""), r"$1\\")
+        has_opener = reduce(or_, [text.contains(opener) for opener in self.openers])
+        escaped = F.regexp_replace(text, self._pattern(""), r"$1\\")
+        return F.when(has_opener, escaped).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
         """The text as it was before `escape`."""
-        return F.regexp_replace(text, self._opener(r"\\"), "$1")
+        unescaped = F.regexp_replace(text, self._pattern(r"\\"), "$1")
+        return F.when(text.contains("\\"), unescaped).otherwise(text)
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted window, as an array of `role` and `text`."""
 
         def as_turn(marked: Column) -> Column:
-            parts = F.split(marked, f"{re.escape(self.start)}|{re.escape(self.separator)}")
-            return F.struct(
-                self.unescape(parts[1]).alias("role"), self.unescape(parts[2]).alias("text")
-            )
+            head, text = (F.substring_index(marked, self.separator, side) for side in (1, -1))
+            role = F.substring_index(head, self.start, -1)
+            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), as_turn)
 
-    def _opener(self, then: str) -> str:
+    def _pattern(self, then: str) -> str:
         forms = [rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls]
         return f"({'|'.join(forms)}){then}"
 
@@ -88,18 +103,18 @@ def format_conversations(
     together, or if the system turn takes over half the budget; it is then marked `over_budget`. The
     system turn is a conversation's first turn, if it has that role.
 
-    A null role or text is empty. Null turn numbers come last, ties go by role and then text, and a
-    repeated row is a turn of its own. Rows with a null `conv_id` form one conversation. Other
-    columns are ignored, and no rows give no rows.
+    A null role or text is empty. Null turn numbers come last, in a block of their own. Ties go by
+    role and then text, and a repeated row is a turn of its own. Rows with a null `conv_id` form one
+    conversation. Other columns are ignored, and no rows give no rows.
 
     Args:
         history: the most tokens of earlier turns that a window repeats, under half the budget.
         text_tokens: the tokens in a row's text. The default estimates them by `TOKEN_PATTERN`.
 
     Returns:
-        `conv_id`, `position` (the tokens before the first fresh turn, which orders the windows),
-        `text`, `n_tokens`, `over_budget`, `n_repeated` (the leading turns that are context only)
-        and `loss_spans`, as `start` (from 0) and `length` in code points.
+        `conv_id`; `block` and `position`, which order its windows; `is_split` if it has several
+        blocks; `text`, `n_tokens`, `over_budget`, `n_repeated` (the leading turns that are context
+        only) and `loss_spans`, as `start` (from 0) and `length` in code points.
     """
     if not 0 <= history < budget // 2:
         raise ValueError("history must be less than half the budget")
@@ -107,35 +122,14 @@ def format_conversations(
         text_tokens = F.regexp_count("text", F.lit(TOKEN_PATTERN))
     counted = turns.select(
         "conv_id",
-        F.expr(f"turn div {BLOCK_TURNS}").alias("block"),
+        F.coalesce(F.shiftright("turn", BLOCK_BITS), F.lit(LARGEST_BIGINT)).alias("block"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         (F.greatest(text_tokens, F.lit(0)).cast("long") + MARKER_TOKENS).alias("tokens"),
     )
-    blocks = _blocks(counted)
-    placed = _with_positions(counted, blocks.drop("system_text"))
-    windows = _windows(placed, budget, history)
-
-    system_turns = null_safe_join(
-        windows.where("position > 0"), blocks.where("system_tokens > 0"), ["conv_id", "block"]
-    ).selectExpr(
-        "conv_id",
-        "position",
-        "0L AS start",
-        "system_tokens AS tokens",
-        "'system' AS role",
-        "system_text AS text",
-    )
-    # A window reaches over one or two cells of the conversation, which makes this an equi-join.
-    reach = F.sequence(F.expr(f"first_start div {budget}"), F.expr(f"last_start div {budget}"))
-    members = null_safe_join(
-        placed.withColumn("cell", F.expr(f"start div {budget}")),
-        windows.drop("block").withColumn("cell", F.explode(reach)),
-        ["conv_id", "cell"],
-    ).where("start BETWEEN first_start AND last_start")
-    rendered = _render(members.select(system_turns.columns).union(system_turns), template)
-    return rendered.withColumn("over_budget", F.col("n_tokens") > budget)
+    rows = union_all([_with_context(counted, history // MARKER_TOKENS), _headers(counted)])
+    return _windows(_with_positions(rows, template, history), template, budget, history)
 
 
 def read_back(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -148,79 +142,118 @@ def read_back(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     return windows.withColumns({"turns": fresh, "targets": targets})
 
 
-def _blocks(turns: DataFrame) -> DataFrame:
-    """For each block of turn numbers: the tokens before it, and its conversation's system turn."""
-    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
-    totals = turns.groupBy("conv_id", "block").agg(
-        F.sum("tokens").alias("tokens"),
-        F.min(F.struct("turn", "role", system_text, "tokens")).alias("opening"),
+def _with_context(turns: DataFrame, n_turns: int) -> DataFrame:
+    """Every turn as fresh in its block, and the last `n_turns` again as context for the next."""
+    is_late = F.pmod("turn", F.lit(1 << BLOCK_BITS)) >= (1 << BLOCK_BITS) - n_turns
+    kinds = F.when(is_late, F.lit([FRESH, CONTEXT])).otherwise(F.lit([FRESH]))
+    block = F.col("block") + (F.col("kind") == CONTEXT).cast("long")
+    return turns.withColumn("kind", F.explode(kinds)).withColumn("block", block)
+
+
+def _headers(turns: DataFrame) -> DataFrame:
+    """A row for each block of a split conversation; after the first, it holds the system turn."""
+    conversation = Window.partitionBy("conv_id")
+    blocks = checkpoint(
+        turns.select("conv_id", "block")
+        .distinct()
+        .withColumn("is_later", F.col("block") > F.min("block").over(conversation))
+        .withColumn("is_split", F.count("*").over(conversation) > 1)
+        .where("is_split")
     )
-    so_far = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
-    opening = F.first("opening").over(so_far)
-    return totals.select(
-        "conv_id",
-        "block",
-        (F.sum("tokens").over(so_far) - F.col("tokens")).alias("before"),
-        F.when(opening["role"] == "system", opening["tokens"]).otherwise(0).alias("system_tokens"),
-        opening["text"].alias("system_text"),
+    first_blocks = broadcast_if_small(blocks.where("NOT is_later"))
+    system_turns = (
+        null_safe_join(turns, first_blocks, ["conv_id", "block"], "left_semi")
+        .groupBy("conv_id")
+        .agg(F.min(F.struct("turn", "role", "text", "tokens")).alias("opening"))
+        .select("conv_id", "opening.*", F.lit(True).alias("is_later"))
+        .where("role = 'system'")
     )
+    headers = null_safe_join(blocks, system_turns, ["conv_id", "is_later"], "left")
+    return headers.fillna({"tokens": 0}).withColumn("kind", F.lit(HEADER))
 
 
-def _with_positions(turns: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add `start`, the prefix sum of tokens. Every turn has tokens, so no two starts are equal."""
-    so_far = (
-        Window.partitionBy("conv_id", "block")
-        .orderBy("turn", "role", "text", "tokens")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _with_positions(rows: DataFrame, template: ChatTemplate, history: int) -> DataFrame:
+    """The fresh turns, each with its prefix sums, the `system` turn and the `recent` history."""
+    block = Window.partitionBy("conv_id", "block")
+    so_far = block.orderBy("kind", "turn", "role", "text", "tokens").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    by_start = block.orderBy("start")
+    role, text = template.escape(F.col("role")), template.escape(F.col("text"))
+    head = F.concat(F.lit(template.start), role, F.lit(template.separator))
+    turn = F.struct("start", "tokens", "marked")
+    is_system = F.expr(f"role = 'system' AND start = 0 AND (kind = {HEADER} OR NOT is_later)")
+    return (
+        rows.withColumns(
+            {
+                "start": F.sum("tokens").over(so_far) - F.col("tokens"),
+                "is_split": F.count("is_split").over(so_far) > 0,
+                "is_later": F.count_if("is_later").over(so_far) > 0,
+            }
+        )
+        .where("tokens > 0")
+        .withColumn("marked", F.concat(head, text, F.lit(template.end)))
+        .select(
+            *("conv_id", "block", "is_split", "kind", "start", "tokens", "marked"),
+            F.when(F.col("role") == "assistant", F.length(text)).alias("target_chars"),
+            F.when(is_system, turn).alias("system"),
+        )
+        .withColumns(
+            {
+                "end_char": F.sum(F.length("marked")).over(by_start),
+                "system": F.first("system").over(by_start),
+                "recent": F.collect_list(turn).over(by_start.rangeBetween(-history, 0)),
+            }
+        )
+        .where(F.col("kind") == FRESH)
     )
-    start = F.col("before") + F.sum("tokens").over(so_far) - F.col("tokens")
-    return null_safe_join(turns, blocks, ["conv_id", "block"]).withColumn("start", start)
 
 
-def _windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """Each window's `position`, and the starts of its first and last turn after the system turn.
+def _windows(turns: DataFrame, template: ChatTemplate, budget: int, history: int) -> DataFrame:
+    """Group the turns into windows, and put each window's context before them.
 
-    Frames of `room` tokens slide over the conversation and overlap by the history. A turn is fresh
-    in the first frame that holds its end. If it began before that frame, it gets its own window.
+    Frames of `room` tokens slide over a block and overlap by the history. A turn is fresh in the
+    first frame that holds its end. If it began before that frame, it gets a window of its own.
     """
-    start, system = F.col("start"), F.col("system_tokens")
-    end = start + F.col("tokens")
-    room = F.greatest(budget - system, F.lit(budget // 2))
+    start, end = F.col("start"), F.col("start") + F.col("tokens")
+    system_tokens = F.coalesce("system.tokens", F.lit(0))
+    room = F.greatest(budget - system_tokens, F.lit(budget // 2))
     stride = room - history
-    frame = F.greatest(F.ceil((end - system - room) / stride), F.lit(0))
-    overhangs = (frame > 0) & (start < system + frame * stride)
-    fresh = turns.groupBy("conv_id", "system_tokens", frame, overhangs).agg(
+    frame = F.greatest(F.ceil((end - system_tokens - room) / stride), F.lit(0))
+    overhangs = (frame > 0) & (start < system_tokens + frame * stride)
+    target = F.when(F.isnotnull("target_chars"), F.struct("end_char", "target_chars"))
+    windows = turns.groupBy("conv_id", "block", "is_split", frame, overhangs).agg(
         F.min(start).alias("position"),
-        F.max(start).alias("last_start"),
-        F.max(end).alias("last_end"),
-        F.min("block").alias("block"),
+        F.max(end).alias("end"),
+        F.max("end_char").alias("end_char"),
+        F.first("system").alias("system"),
+        F.min_by("recent", start).alias("recent"),
+        F.sort_array(F.collect_list(F.struct("start", "tokens", "marked"))).alias("fresh"),
+        F.sort_array(F.collect_list(target)).alias("targets"),
     )
-    earliest = F.greatest(F.col("position") - history, F.col("last_end") - room, system)
-    first_start = F.least("position", earliest).alias("first_start")
-    return fresh.select("conv_id", "block", "position", first_start, "last_start")
 
-
-def _render(members: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Join each window's turns into its text, and locate the targets in it."""
-    role = template.escape(F.col("role"))
-    head = F.concat(F.lit(template.start), role, F.lit(template.separator))
-    marked = members.withColumn("text", template.escape(F.col("text"))).withColumn(
-        "marked", F.concat(head, "text", F.lit(template.end))
-    )
-    so_far = Window.partitionBy("conv_id", "position").orderBy("start")
-    text_end = F.sum(F.length("marked")).over(so_far) - len(template.end)
-    span = F.struct(
-        (text_end - F.length("text")).cast("int").alias("start"), F.length("text").alias("length")
+    earliest, position = F.greatest(F.col("end") - room, system_tokens), F.col("position")
+    shown = F.concat(
+        F.filter(F.array("system"), lambda turn: turn["start"] < position),
+        F.filter("recent", lambda turn: turn["start"].between(earliest, position - 1)),
+        "fresh",
     )
-    is_target = F.expr("role = 'assistant' AND start >= position")
-    in_order = F.sort_array(F.collect_list(F.struct("start", "marked")))
+    # Code points were counted through the block; a window ends where its last fresh turn does.
+    shift = F.length("text") - F.col("end_char") - len(template.end)
+
+    def span(target: Column) -> Column:
+        start = F.col("shift") + target["end_char"] - target["target_chars"]
+        return F.struct(start.cast("int").alias("start"), target["target_chars"].alias("length"))
+
+    n_tokens = F.aggregate("shown.tokens", F.lit(0).cast("long"), lambda total, n: total + n)
     return (
-        marked.withColumn("span", F.when(is_target, span))
-        .groupBy("conv_id", "position")
-        .agg(
-            F.array_join(in_order["marked"], "").alias("text"),
-            F.sum("tokens").alias("n_tokens"),
-            F.count_if(F.col("start") < F.col("position")).alias("n_repeated"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
+        windows.withColumn("shown", shown)
+        .withColumns({"text": F.array_join("shown.marked", ""), "n_tokens": n_tokens})
+        .withColumn("shift", shift)
+        .select(
+            *("conv_id", "block", "position", "is_split", "text", "n_tokens"),
+            (F.col("n_tokens") > budget).alias("over_budget"),
+            (F.size("shown") - F.size("fresh")).alias("n_repeated"),
+            F.transform("targets", span).alias("loss_spans"),
         )
     )

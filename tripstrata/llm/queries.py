@@ -102,28 +102,36 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest their turns and their text under loss.
 
-    A digest takes its text in one piece, so this report, unlike the formatting, holds a whole
-    conversation in one row.
+    A conversation of one block is digested where it lies. A digest takes its text in one piece, so
+    this report, unlike the formatting, must bring the blocks of a split conversation together.
     """
-    windows = chat.read_back(chat.format_conversations(turns))
+
+    def joined(name: str, order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, name)))[name], "")
+
+    def digest_if(is_whole: Column, name: str) -> Column:
+        return F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name))
+
+    texts, counts = ("transcript", "loss"), ("n_turns", "loss_chars", "formatted_chars")
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    part = F.struct(
-        "position",
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join("targets", "").alias("loss"),
-    )
-    conversations = windows.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    parts = (
+        chat.read_back(chat.format_conversations(turns))
+        .withColumns({"transcript": F.array_join(lines, ""), "loss": F.array_join("targets", "")})
+        .withColumns(dict(zip(counts, [F.size("turns"), F.length("loss"), F.length("text")])))
     )
-    loss = F.array_join("parts.loss", "")
-    return conversations.select(
+    is_split = F.col("is_split")
+    for scope, order, is_whole in ((["block"], "position", ~is_split), ([], "block", is_split)):
+        parts = (
+            parts.groupBy("conv_id", "is_split", *scope)
+            .agg(*[joined(n, order).alias(n) for n in texts], *[F.sum(n).alias(n) for n in counts])
+            .withColumns({name: digest_if(is_whole, name) for name in texts})
+        )
+    return parts.selectExpr(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        "transcript AS turns_sha256",
+        "loss_chars",
+        "loss AS loss_sha256",
         "formatted_chars",
     )
 
