@@ -1,8 +1,9 @@
 """A positional inverted index of a corpus, with phrase and proximity search, in Spark SQL alone.
 
-The index is a Parquet table of postings: `term`, document and `position`. Each task sorts its own
-documents' postings by term and writes one segment, so building needs no shuffle and a very frequent
-word is spread over all segments. A term is the 64-bit hash of a word.
+The index is a Parquet table of postings: `term`, document and `position`. Documents are dealt to
+segments small enough to sort by term in memory. Postings, which are several times larger than their
+texts, are thus neither shuffled nor spilled, and a very frequent word is spread over all segments.
+A term is the 64-bit hash of a word.
 
 A search starts from each phrase's rarest term, intersects that list with the next rarest at the
 right offset, and looks up the other terms only at the places that are left.
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.documents import IDENTITY, identified
 from tripstrata.operators.joins import as_lookup, broadcast_if_small, null_safe_join
+from tripstrata.runtime.session import group_count
 from tripstrata.runtime.workspace import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # No word is empty, so this one can close every document and thereby record its length.
 END_OF_DOCUMENT = ""
+MIN_SEGMENT_BYTES, MAX_SEGMENT_BYTES = 1 << 20, 6 << 20
+SEGMENTS_PER_FILE = 32
 
 
 def words_of(text: Column) -> Column:
@@ -40,14 +44,19 @@ class PositionalIndex:
         A null text has no words. Null and repeated ids are indexed like others, and other columns
         are ignored.
         """
+        spark, rows = docs.sparkSession, identified(docs)
+        (n_bytes,) = rows.select(F.sum(F.octet_length("text") + 1)).first()
+        n_segments = group_count(spark, n_bytes or 0, MIN_SEGMENT_BYTES, MAX_SEGMENT_BYTES)
         words = F.array_append(words_of(F.col("text")), END_OF_DOCUMENT)
-        postings = (
-            identified(docs)
+        (
+            rows.repartition(n_segments)
             .select(*IDENTITY, F.posexplode(words).alias("position", "word"))
             .select(F.xxhash64("word").alias("term"), *IDENTITY, "position")
+            .sortWithinPartitions("term")
+            .coalesce(group_count(spark, n_segments, 1, SEGMENTS_PER_FILE))
+            .write.parquet(path)
         )
-        postings.sortWithinPartitions("term").write.parquet(path)
-        return cls(docs.sparkSession, path)
+        return cls(spark, path)
 
     def documents(self) -> DataFrame:
         """`doc_id`, `text_hash` and `n_words` of each indexed row."""
