@@ -65,11 +65,14 @@ def test_the_trees_find_every_close_pair_and_no_other(max_distance):
 def test_small_overlapping_shards_lose_no_connection(spark):
     points = clustered_points()
     table = small_table(spark, [(p,) for p in points.view(np.int64).tolist()], "fingerprint bigint")
-    links = vantage.close_links(table, 4, max_shard_points=150).collect()
-    links = {tuple(sorted(end % 2**64 for end in link)) for link in links}
+    found = vantage.close_links(table, 4, max_shard_points=150).collect()
+    found = [[point % 2**64 for point in row] for row in found]
+    links = {tuple(sorted(ends)) for *ends, _ in found}
+    stars = {(end, hub) for *ends, hub in found for end in ends}
     pairs, nodes = all_close_pairs(points, 4), points.tolist()
     assert links <= pairs
     assert smallest_reachable(nodes, links) == smallest_reachable(nodes, pairs)
+    assert smallest_reachable(nodes, stars) == smallest_reachable(nodes, pairs)
 
 
 def test_query_matches_brute_force(spark, typical_dir):

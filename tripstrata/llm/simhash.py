@@ -62,7 +62,8 @@ def group_near_duplicates(
     rows = stored(prints.withColumn("row_id", F.monotonically_increasing_id()), "fingerprints")
     points = stored(rows.select("fingerprint").distinct(), "points")
     links = close_links(points, max_distance, max_shard_points)
-    roots = with_component(points, "fingerprint", links, "root")
+    stars = links.select(F.explode(F.array("one", "other")), "hub")
+    roots = with_component(points, "fingerprint", stars, "root")
     rooted = stored(with_group_values(rows, roots, ["fingerprint"], spread_by=["row_id"]), "rooted")
     totals = {"first": (F.min, first_row()), "group_size": (F.sum, F.lit(1))}
     return with_group_totals(rooted, ["root"], totals, spread_by=["row_id"]).selectExpr(

@@ -16,7 +16,7 @@ points to. Tasks grow the rest. The sample affects only the balance, never the r
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ from tripstrata.runtime.session import group_count
 ALL_BITS = 2**64 - 1
 MIN_SHARD_POINTS, MAX_SHARD_POINTS = 1_000, 500_000
 SAMPLE_PER_SHARD, MAX_SAMPLE = 50, 1_000_000
+BATCHES_PER_DESCENT = 10
 LEAF_POINTS = 256
 VANTAGE_TRIALS = 3
 PAIRS_PER_STEP = 1 << 20
@@ -78,7 +79,8 @@ def close_links(
     """Links (`one`, `other`) between distinct `fingerprint` values at most `max_distance` apart.
 
     Every close pair is found, but a shard leaves out the pairs that its other links already
-    connect. A dense cluster thus yields links in proportion to its size, not to its square.
+    connect. A dense cluster thus yields links in proportion to its size, not to its square. Each
+    link also names a `hub`, the same point for all that its shard could connect.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
@@ -87,8 +89,8 @@ def close_links(
     trees = _grow_top_trees(points, forest, max_shard_points)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch["fingerprint"].to_numpy().view(np.uint64)
+        for some in batched(batches, BATCHES_PER_DESCENT):
+            values = pa.Table.from_batches(some)["fingerprint"].to_numpy().view(np.uint64)
             for number, tree in enumerate(trees):
                 shards, tiles, members = map(np.concatenate, zip(*_descend(tree, values)))
                 yield pa.record_batch(
@@ -99,14 +101,14 @@ def close_links(
     def search(shard: pa.Table) -> pa.Table:
         values = np.sort(shard["fingerprint"].to_numpy().view(np.uint64))
         pairs = close_pairs(values, forest[shard["tree"][0].as_py()], max_distance)
-        one, other = _spanning_links(values, pairs).view(np.int64)
-        return pa.table({"one": one, "other": other})
+        one, other, hub = _spanning_links(values, pairs)
+        return pa.table({"one": one, "other": other, "hub": hub})
 
     return (
         points.select("fingerprint")
         .mapInArrow(route, "tree bigint, shard bigint, tile bigint, fingerprint bigint")
         .groupBy("tree", "shard", "tile")
-        .applyInArrow(search, "one bigint, other bigint")
+        .applyInArrow(search, "one bigint, other bigint, hub bigint")
     )
 
 
@@ -192,20 +194,30 @@ def _descend(node: Fork | Shard, points: np.ndarray) -> Iterator[tuple[np.ndarra
 
 
 def _spanning_links(points: np.ndarray, found: Iterator[np.ndarray]) -> np.ndarray:
-    """Fewer pairs than there are (sorted) points, which connect whatever the found pairs do."""
+    """Fewer pairs than there are points, which connect whatever the found pairs do.
+
+    The third row holds the smallest point, as a signed number, that each pair is connected to.
+    """
+    points = np.sort(points.view(np.int64))
     parent = np.arange(len(points))
-    links = [np.empty((2, 0), np.uint64)]
+
+    def roots_of(members: np.ndarray) -> np.ndarray:
+        roots = parent[members]
+        while ((above := parent[roots]) != roots).any():
+            parent[roots] = parent[above]
+            roots = parent[roots]
+        parent[members] = roots
+        return roots
+
+    links = [np.empty((2, 0), np.int64)]
     for pairs in found:
-        ends = np.searchsorted(points, pairs)
+        ends = np.searchsorted(points, pairs.view(np.int64))
         while ends.size:
-            roots = parent[ends]
-            while ((above := parent[roots]) != roots).any():
-                parent[roots] = parent[above]
-                roots = parent[roots]
-            parent[ends] = roots
+            roots = roots_of(ends)
             apart = roots[0] != roots[1]
             ends, roots = ends[:, apart], roots[:, apart]
             merged, chosen = np.unique(roots.max(axis=0), return_index=True)
             parent[merged] = roots.min(axis=0)[chosen]
-            links.append(points[ends[:, chosen]])
-    return np.ascontiguousarray(np.concatenate(links, axis=1))
+            links.append(ends[:, chosen])
+    one, other = np.concatenate(links, axis=1)
+    return points[np.array([one, other, roots_of(one)])]
