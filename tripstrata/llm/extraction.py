@@ -7,6 +7,7 @@ pages, and `articles` picks each page's text.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched
 
 import pyarrow as pa
@@ -20,9 +21,10 @@ from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.runtime.workspace import stored
 
 HOST_PATTERN = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-PARTIAL_SCHEMA = "host string, n_pages bigint, expression string, wrapper string"
-# A task hands on its wrappers after so much input, which bounds its memory.
-CHARS_PER_PARTIAL = 16 << 20
+PARTIAL_SCHEMA = "host string, n_pages bigint, expression string, wrapper binary"
+# A task hands on its wrappers after taking in so many terms, which bounds its memory.
+TERMS_PER_PARTIAL = 300_000
+CACHED_WRAPPERS = 128
 ROWS_PER_BATCH = 500
 MERGE_SLICES = 256
 PAGES_PER_SLICE = 2_000
@@ -37,17 +39,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Align all pages (`url`, `html`) of each host.
 
     Returns:
-        `host`, `n_pages`, the regular `expression` for people to read, and the `wrapper` as JSON.
+        `host`, `n_pages`, the regular `expression` for people to read, and the `wrapper` itself.
     """
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge_by_host(
-            (host, wrappers.parse_page(html, numbered=False)[0], len(html))
-            for host, html in _rows(batches)
+            (host, wrappers.parse_page(html, numbered=False)[0]) for host, html in _rows(batches)
         )
 
     def from_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordered = ((host, wrappers.loads(text), len(text)) for host, text in _rows(batches))
+        ordered = ((host, wrappers.loads(data)) for host, data in _rows(batches))
         return _merge_by_host(ordered, hosts_are_adjacent=True)
 
     def merged(partials: DataFrame, spread: Column) -> DataFrame:
@@ -89,11 +90,10 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(CACHED_WRAPPERS)(lambda data: wrappers.loads(data) if data else Term(""))
         for batch in batches:
-            texts = [
-                WrappedPage(html or "", wrappers.loads(text) if text else Term("")).main_text()
-                for html, text in _rows([batch.select(["html", "wrapper"])])
-            ]
+            rows = _rows([batch.select(["html", "wrapper"])])
+            texts = [WrappedPage(html or "", load(wrapper)).main_text() for html, wrapper in rows]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, "string"))
 
     return wrapped.mapInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
@@ -106,7 +106,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _merge_by_host(
-    parts: Iterable[tuple[str, Term, int]], hosts_are_adjacent: bool = False
+    parts: Iterable[tuple[str, Term]], hosts_are_adjacent: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Generalise the wrappers of each host. Adjacent hosts end up with exactly one row each."""
     by_host: dict[str, Term] = {}
@@ -118,14 +118,14 @@ def _merge_by_host(
             yield pa.record_batch(list(map(list, zip(*rows))), names=names)
         by_host.clear()
 
-    n_chars = 0
-    for host, wrapper, size in parts:
-        if n_chars > CHARS_PER_PARTIAL:
-            n_chars = 0
+    n_terms = 0
+    for host, wrapper in parts:
+        n_terms += sum(1 for _ in wrapper.walk())
+        if n_terms > TERMS_PER_PARTIAL:
+            n_terms = 0
             unfinished = by_host.pop(host, None) if hosts_are_adjacent else None
             yield from hand_on()
             if unfinished:
                 by_host[host] = wrappers.prune(unfinished)
         by_host[host] = wrappers.generalise(by_host[host], wrapper) if host in by_host else wrapper
-        n_chars += size
     yield from hand_on()

@@ -139,19 +139,20 @@ def match(wrapper: Term, page: Term) -> Iterator[tuple[Term, Term]]:
             yield from match(ours, theirs)
 
 
-def dumps(wrapper: Term) -> str:
-    """A wrapper as JSON."""
-    return json.dumps(prune(wrapper), default=lambda term: [getattr(term, n) for n in _FIELDS])
+def dumps(wrapper: Term) -> bytes:
+    """A wrapper as compressed JSON."""
+    text = json.dumps(prune(wrapper), default=lambda term: [getattr(term, n) for n in _FIELDS])
+    return zlib.compress(text.encode())
 
 
-def loads(text: str) -> Term:
+def loads(data: bytes) -> Term:
     """The wrapper that `dumps` wrote."""
 
     def build(values: list) -> Term:
         label, children, *rest = values
         return Term(label, [build(child) for child in children], *rest)
 
-    return build(json.loads(text))
+    return build(json.loads(zlib.decompress(data)))
 
 
 def prune(wrapper: Term) -> Term:
