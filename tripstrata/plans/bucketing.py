@@ -48,13 +48,19 @@ def publish_bucketed(
     return dict(zip(tables, published))
 
 
-def bucketed_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the newest month's raw tables bucketed, and join them back without a shuffle."""
-    tables = split_month(MonthlyFile(spark, table_path(data_dir, "month_trips")), RUN_DATE)
+def stored_bucketed(
+    spark: SparkSession, tables: Mapping[str, DataFrame], keys: Sequence[str]
+) -> dict[str, DataFrame]:
+    """As `publish_bucketed`, but in the shared scratch space and with no lasting catalog entry."""
     prefix = f"tripstrata_{uuid.uuid4().hex}_"
-    output_dir = new_workspace(spark, "bucketed")
-    bucketed = publish_bucketed(spark, tables, FILE_ROW_KEY, output_dir, prefix)
-    # The files end with the application, so no catalog entry may outlive this call.
+    bucketed = publish_bucketed(spark, tables, keys, new_workspace(spark, "bucketed"), prefix)
+    # The tables are external: their files stay, and the DataFrames still know of the buckets.
     for name in bucketed:
         spark.sql(f"DROP TABLE {prefix}{name}")
-    return rejoin_contexts(bucketed, FILE_ROW_KEY)
+    return bucketed
+
+
+def bucketed_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the newest month's raw tables bucketed, and join them back without a shuffle."""
+    tables = split_month(MonthlyFile(spark, table_path(data_dir, "month_trips")), RUN_DATE)
+    return rejoin_contexts(stored_bucketed(spark, tables, FILE_ROW_KEY), FILE_ROW_KEY)
