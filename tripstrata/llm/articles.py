@@ -1,23 +1,34 @@
 """Choosing the slots of a wrapper that hold a page's article.
 
 A wrapper tells which texts belong to the template and how much prose each slot usually holds. The
-article is the smallest element around most of that prose, less what calls itself a menu, an advert
-or a comment, and less the repeated records that a short label leads, as an author leads a comment.
+article is the smallest element around most of that prose, with the siblings in which it goes on.
+Left out are what calls itself a menu, an advert or a comment, and the repeated records that a short
+label leads, as an author leads a comment.
 """
 
+from collections import Counter
+from collections.abc import Iterable
+
 from tripstrata.llm import markup, wrappers
+from tripstrata.llm.markup import HEADINGS
 from tripstrata.llm.wrappers import TEXT_LABEL, Term
 
 # A container is the article if it has this share of the prose, or the smaller one and a headline.
 MIN_ARTICLE_SHARE, MIN_HEADED_SHARE = 0.6, 0.2
 MAX_LINKED_SHARE = 0.8
 MAX_LABEL_CHARS = 40
+# Text of this length is a paragraph even without a `p` around it.
+MIN_PARAGRAPH_CHARS = 80
 
 ARTICLE_TAGS = frozenset({"article", "main"})
-PROSE_TAGS = frozenset({"p", "pre", "blockquote", *markup.HEADINGS})
+PROSE_TAGS = frozenset({"p", "pre", "blockquote", *HEADINGS})
 SECTION_HEADINGS = frozenset({"h1", "h2", "h3"})
+TITLE_TAGS = frozenset({"th", *HEADINGS})
 RECORD_TAGS = frozenset({"div", "li", "article"})
 LIST_TAGS = frozenset({"ul", "ol", "dl", "figure"})
+# Words in a class or id that name an article, and its running text.
+ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+BODY_WORDS = frozenset({"body", "content", "text"})
 
 
 class WrappedPage:
@@ -27,7 +38,7 @@ class WrappedPage:
         self.root, self.texts = wrappers.parse_page(html)
         self.n_pages = wrapper.n_pages
         self.size = _unlinked_chars(self.root)
-        self.usual = {term: slot for slot, term in wrappers.match(wrapper, self.root)}
+        self.slots = {term: slot for slot, term in wrappers.match(wrapper, self.root)}
         self.weights: dict[Term, float] = {}
 
     def main_text(self) -> str:
@@ -37,27 +48,27 @@ class WrappedPage:
         if self._has_paragraph(self.root):
             self._drop_records(self.root)
             self._weigh(self.root)
-        parts = [self._article(self.root)]
-        if "h1" not in self._tags_inside(parts[0]):
-            parts += [term for term in self.root.walk() if term.tag == "h1"]
-        terms = [term for part in parts for term in part.walk() if self.weights[term]]
-        return " ".join(self.texts[n] for n in sorted({n for term in terms for n in term.blocks}))
+        blocks = self._blocks(self._article(self.root))
+        return " ".join(self.texts[n] for n in sorted(blocks | self._outer_headline(blocks)))
 
     def _drop_furniture(self, element: Term, in_article: bool = False) -> None:
-        """Remove what calls itself furniture, unless it wraps the page or the article's title."""
-        in_article = in_article or element.tag in ARTICLE_TAGS
+        """Remove what calls itself furniture, unless it wraps the page or the article's titles."""
         children = []
         for child in element.children:
+            words = child.label.split(".")
+            is_inside = in_article or words[0] == "main" or not ARTICLE_WORDS.isdisjoint(words)
             if not markup.is_furniture(child.label) or self._wraps_article(child):
-                self._drop_furniture(child, in_article)
+                self._drop_furniture(child, is_inside)
                 children.append(child)
-            elif in_article and "header" in child.label.split("."):
-                children += [term for term in child.walk() if term.tag in markup.HEADINGS]
+            elif is_inside and "header" in words:
+                children += [term for term in child.walk() if term.tag in TITLE_TAGS]
         element.children = children
 
     def _wraps_article(self, element: Term) -> bool:
         tags = {term.tag for term in element.walk()}
-        return "main" in tags or {"h1", "p"} <= tags and 2 * _unlinked_chars(element) > self.size
+        titles = {"article", "h1", "h2"} if element.tag == "form" else {"h1"}
+        has_article = "p" in tags and not titles.isdisjoint(tags)
+        return "main" in tags or has_article and 2 * _unlinked_chars(element) > self.size
 
     def _weigh(self, term: Term, around: frozenset[str] = frozenset()) -> float:
         """Record the characters of prose that each term usually holds on its host."""
@@ -73,7 +84,7 @@ class WrappedPage:
 
         A paragraph inside an `article` is never taken for the template, however often it recurs.
         """
-        slot, is_prose = self.usual.get(text, text), not PROSE_TAGS.isdisjoint(around)
+        slot, is_prose = self._usual(text), not PROSE_TAGS.isdisjoint(around)
         is_template = (
             len(slot.witnesses) >= wrappers.MIN_WITNESSES
             and slot.constant == text.constant
@@ -83,54 +94,164 @@ class WrappedPage:
         is_links = not is_prose and slot.n_linked > MAX_LINKED_SHARE * slot.n_chars
         return 0 if is_template or is_links else (slot.n_chars - slot.n_linked + 1) / slot.n_pages
 
-    def _is_record(self, term: Term) -> bool:
-        """Whether an element repeats, and holds a short label and then further blocks."""
-        repeats = any(t.opens_group and t.closes_group for t in (term, self.usual.get(term, term)))
-        if not repeats or term.tag not in RECORD_TAGS or len(term.children) < 2:
-            return False
-        label = list(term.children[0].walk())
-        mean_chars = sum(part.n_chars for part in label) / sum(len(part.blocks) for part in label)
-        is_section = any(part.tag in SECTION_HEADINGS for part in label)
-        is_sublist = term.children[1].tag in LIST_TAGS
-        return mean_chars <= MAX_LABEL_CHARS and not is_section and not is_sublist
+    def _records(self, element: Term, in_article: bool = False) -> set[Term]:
+        """The children that repeat, here or on the host, and that a short label leads.
+
+        Inside an `article`, list items and headed parts are content, but another `article` is not.
+        """
+        led = [child for child in element.children if _is_led_by_label(child)]
+        if in_article:
+            led = [t for t in led if t.tag != "li" and t.children[0].tag not in HEADINGS]
+        if not led:
+            return set()
+        n_alike = Counter(term.label for term in led)
+        nested = {term for term in led if in_article and term.tag == "article"}
+        return nested | {term for term in led if n_alike[term.label] > 1 or self._repeats(term)}
 
-    def _has_paragraph(self, element: Term) -> bool:
+    def _has_paragraph(self, term: Term, in_article: bool = False) -> bool:
         """Whether some paragraph lies outside all records; if none does, they are the content."""
-        return any(
-            child.tag == "p" or self._has_paragraph(child)
-            for child in element.children
-            if self.weights[child] and not self._is_record(child)
-        )
+        if not self.weights[term] or term.tag in HEADINGS:
+            return False
+        if term.tag == "p" or term.n_chars - term.n_linked >= MIN_PARAGRAPH_CHARS:
+            return True
+        records = self._records(term, in_article)
+        return any(self._has_paragraph(c, in_article) for c in term.children if c not in records)
 
-    def _drop_records(self, element: Term) -> None:
-        element.children = [child for child in element.children if not self._is_record(child)]
+    def _drop_records(self, element: Term, in_article: bool = False) -> None:
+        """Remove records and a heading that stands over nothing else."""
+        if element.tag == "article":
+            self._drop_closing_thread(element)
+            return
+        records = self._records(element, in_article)
+        is_thread = bool(records) or any(
+            slot.tag in RECORD_TAGS and _is_group(slot) for slot in self._usual(element).children
+        )
+        others = [child for child in element.children if child not in records]
+        is_bare = all(child.tag in HEADINGS and child.tag != "h1" for child in others)
+        element.children = [] if is_thread and is_bare else others
         for child in element.children:
-            if child.tag != "article":
-                self._drop_records(child)
+            self._drop_records(child, in_article)
 
-    def _article(self, element: Term) -> Term:
-        """Descend while one container holds most of the prose, and no paragraph stands beside it.
+    def _drop_closing_thread(self, article: Term) -> None:
+        """An `article` loses only records that have a container after its last paragraph."""
+        closing = []
+        for child in reversed(article.children):
+            if self._has_paragraph(child, in_article=True):
+                for container in closing:
+                    self._drop_records(container, in_article=True)
+                return
+            closing.append(child)
 
-        One with an `article` or `main` comes first, then one with a headline and paragraphs.
-        """
+    def _article(self, element: Term) -> list[Term]:
+        """Descend while one container holds most of the prose, with no paragraph beside it."""
         weight = self.weights.get
-        inside = {child: self._tags_inside(child) for child in element.children if weight(child)}
-        if element.tag == "article" or not inside:
-            return element
-        enough = MIN_HEADED_SHARE * weight(element)
-        marked = [child for child, tags in inside.items() if tags & ARTICLE_TAGS]
-        headed = [c for c, tags in inside.items() if tags >= {"h1", "p"} and weight(c) >= enough]
-        rivals = marked or headed or list(inside)
+        children = [child for child in element.children if weight(child)]
+        if element.tag == "article" or not children:
+            return [element]
+        rivals = self._likeliest(children, MIN_HEADED_SHARE * weight(element))
         heaviest = max(rivals, key=weight)
         dominates = weight(heaviest) >= MIN_ARTICLE_SHARE * sum(map(weight, rivals))
         is_block = heaviest.label == TEXT_LABEL or heaviest.tag in LIST_TAGS
         if not dominates or is_block or any(child.tag in PROSE_TAGS for child in rivals):
-            return element
-        return self._article(heaviest)
+            return [element]
+        return self._article(heaviest) + self._other_parts(heaviest, children)
+
+    def _likeliest(self, siblings: list[Term], enough: float) -> list[Term]:
+        """Those with an `article` or `main`, else those with a headline and paragraphs, else all.
+
+        A headline also goes before articles that have no heading or come in numbers, as teasers do.
+        """
+        inside = {term: self._tags_inside(term) for term in siblings}
+        titled = [term for term in siblings if "h1" in inside[term]]
+        headed = [t for t in titled if self.weights[t] >= enough and self._has_paragraph(t)]
+        marked = [term for term in siblings if inside[term] & ARTICLE_TAGS]
+        certain = [term for term in marked if inside[term] & {"h1", "main"}]
+        if headed and not certain:
+            marked = [t for t in marked if inside[t] & HEADINGS and self._count("article", t) == 1]
+        return certain or marked or headed or siblings
+
+    def _other_parts(self, part: Term, siblings: list[Term]) -> list[Term]:
+        """The siblings that belong with a part of the text: its twins, and its lead or body."""
+        twins = [term for term in siblings if term is not part and _is_twin(term, part)]
+        inside, place = self._tags_inside(part), siblings.index(part)
+        if inside & ARTICLE_TAGS:
+            return twins if part.tag == "article" else []
+        if self._is_lead(part):
+            later = siblings[place + 1 :]
+            return twins + (later if self._runs_on(later) else list(filter(self._is_body, later)))
+        if "h1" in inside or part.children[0].tag in HEADINGS:
+            return twins
+        return twins + list(filter(self._is_lead, siblings[:place][-1:]))
+
+    def _is_lead(self, term: Term) -> bool:
+        return "h1" in self._tags_inside(term) and self._count("p", term) == 1
+
+    def _is_body(self, term: Term) -> bool:
+        is_named = not BODY_WORDS.isdisjoint(term.label.split("."))
+        return self._runs_on(term.children) or is_named and self._has_paragraph(term)
+
+    def _outer_headline(self, blocks: set[int]) -> set[int]:
+        """The page's `h1`, or else a heading just before the article, if that has no `h1` itself.
+
+        Before an article that opens with a heading, an `h1` must be known to vary between pages,
+        for it may be the site's name.
+        """
+        headings = [term for term in self.root.walk() if term.tag in HEADINGS]
+        titles = [text for term in headings if term.tag == "h1" for text in term.children]
+        if not blocks or self._blocks(titles) & blocks:
+            return set()
+        start = min(blocks)
+        if start in self._blocks(headings):
+            return self._blocks(text for text in titles if self._usual(text).constant is None)
+        before = max((n for n in self._blocks([self.root]) if n < start), default=start)
+        return self._blocks(titles) or self._blocks(headings) & {before}
+
+    def _usual(self, term: Term) -> Term:
+        """What the host's pages hold in a term's place; the term itself if the wrapper lacks it."""
+        return self.slots.get(term, term)
+
+    def _repeats(self, term: Term) -> bool:
+        return _is_group(term) or _is_group(self._usual(term))
+
+    def _count(self, tag: str, element: Term) -> int:
+        """How often an element holds a tag, with a repeated one counted twice."""
+        return sum(1 + self._repeats(term) for term in element.walk() if term.tag == tag)
+
+    def _runs_on(self, terms: list[Term]) -> bool:
+        """Whether the terms include several paragraphs, here or on the host."""
+        return sum(1 + self._repeats(term) for term in terms if term.tag == "p") > 1
 
     def _tags_inside(self, element: Term) -> set[str]:
         return {term.tag for term in element.walk() if self.weights[term]}
 
+    def _blocks(self, parts: Iterable[Term]) -> set[int]:
+        terms = (term for part in parts for term in part.walk() if self.weights[term])
+        return {number for term in terms for number in term.blocks}
+
+
+def _is_led_by_label(term: Term) -> bool:
+    """Whether an element holds a short label and then further blocks, and no title."""
+    if len(term.children) < 2 or term.tag not in RECORD_TAGS or term.children[1].tag in LIST_TAGS:
+        return False
+    label = list(term.children[0].walk())
+    n_chars, n_blocks = sum(part.n_chars for part in label), sum(len(part.blocks) for part in label)
+    is_short = 0 < n_chars <= MAX_LABEL_CHARS * n_blocks
+    if not is_short or any(part.tag in SECTION_HEADINGS for part in label):
+        return False
+    return all(part.tag != "h1" for part in term.walk())
+
+
+def _is_twin(term: Term, part: Term) -> bool:
+    """Whether an element is a further section, or has the same name and opens with running text."""
+    if term.label != part.label or not any(child.tag == "p" for child in term.children):
+        return False
+    is_named = term.label != term.tag or term.tag == "article"
+    return term.tag == "section" or is_named and term.children[0].tag in ("h1", "p")
+
+
+def _is_group(term: Term) -> bool:
+    return term.opens_group and term.closes_group
+
 
 def _unlinked_chars(element: Term) -> int:
     return sum(term.n_chars - term.n_linked for term in element.walk())

@@ -28,12 +28,15 @@ IMPLIED_ENDS = {
 }
 
 # Element names, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select video".split()
+)
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav "
+    "ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookiebar "
+    "cookies dialog disqus footer gdpr header hidden mainmenu masthead menu menubar modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "sidenav signup social sponsor sponsored submenu subscribe toolbar topbar topnav widget".split()
 )
 
 _TOKEN = re.compile(
@@ -44,7 +47,11 @@ _TOKEN = re.compile(
 _UNRENDERED_END = {name: re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE) for name in UNRENDERED}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_][\w-]*")
+_NAME_PART = re.compile(r"col-[\w-]+|[^\W_]+")
+_GENERATED_NAME = re.compile(r"\d[A-Za-z]")
+_STATE_CLASS = re.compile(
+    r"\b(?:has|no|with|tag|category)[-_][\w-]*|\b[a-z]++[-_](?:open|closed|enabled|disabled)\b"
+)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -120,7 +127,19 @@ def _label(name: str, attributes: str) -> str:
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
         if attribute in ("class", "role") or attribute == "id" and name not in HEADINGS:
-            words.update(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", value))))
+            words.update(map(str.lower, _name_words(value, is_class=attribute == "class")))
         elif attribute == "hidden" or attribute == "style" and _NOT_SHOWN.search(value):
             words.add("hidden")
     return ".".join([name, *sorted(words)])
+
+
+def _name_words(value: str, is_class: bool) -> Iterator[str]:
+    """The words of an attribute. Letters that a generated name like `x3ad9` holds are no words.
+
+    Digits tell the classes `c1` and `c2` apart, but in an id they only number the instances.
+    """
+    for part in _NAME_PART.findall(_STATE_CLASS.sub("", value)):
+        if not _GENERATED_NAME.search(part):
+            yield from _NAME_WORD.findall(part)
+        if is_class and not (part.isalpha() or part.isdigit()):
+            yield part
