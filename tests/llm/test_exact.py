@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+
+from tests.builders import data_files
 from tests.compare import assert_matches_sql, physical_plan
 from tests.llm.corpus import documents, odd_rows, prose
 from tripstrata.llm import queries
@@ -50,6 +53,22 @@ def test_later_batches_yield_to_the_index_and_can_be_replayed(spark, tmp_path):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("digest_index")]
 
 
+def test_a_compacted_index_has_one_file_per_bucket_and_decides_alike(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), n_buckets=2)
+    for first in (0, 30):
+        rows = [(n, prose(n, 5)) for n in range(first, first + 30)]
+        index.add(documents(spark, rows), f"from {first}")
+    before = data_files(index.folder)
+    grown = index.compacted(str(tmp_path / "new"), n_buckets=3)
+    assert (len(before), len(data_files(grown.folder)), grown.n_buckets) == (4, 3, 3)
+    assert data_files(index.folder) == before
+    later = documents(spark, [(100 + n, prose(n, 5)) for n in range(61)])
+    expected = [(100 + n, n, 1, False) for n in range(60)] + [(160, 160, 1, True)]
+    assert decisions(grown.add(later, "later")) == Counter(expected)
+    with pytest.raises(FileExistsError):
+        index.compacted(str(tmp_path / "new"))
+
+
 def test_the_index_joins_by_sort_merge_without_being_shuffled(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path))
     added = index.add(documents(spark, [(n, prose(n, 5)) for n in range(50)]), "first")

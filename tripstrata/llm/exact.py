@@ -21,6 +21,8 @@ from tripstrata.runtime.workspace import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 ENTRY_SCHEMA = "digest binary, doc_id bigint, text_hash bigint, batch string"
+# The name of the index's folder records its number of buckets.
+FOLDER_PREFIX = "buckets-"
 
 
 class DigestIndex:
@@ -31,17 +33,16 @@ class DigestIndex:
 
     Args:
         path: the index's folder, on storage that all executors share.
-        n_buckets: used when the index is created, and fixed from then on. Aim at some 10 million
-            texts per bucket. The default is the session's number of shuffle partitions.
+        n_buckets: used when the index is created; only `compacted` changes it. Aim at some 10
+            million texts per bucket. The default is the session's number of shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
         self.spark = spark
-        existing = [name for name in storage.list_names(spark, path) if name.startswith("buckets-")]
-        if existing:
-            n_buckets = int(existing[0].removeprefix("buckets-"))
+        if existing := [n for n in storage.list_names(spark, path) if n.startswith(FOLDER_PREFIX)]:
+            n_buckets = int(existing[0].removeprefix(FOLDER_PREFIX))
         self.n_buckets = n_buckets or shuffle_partitions(spark)
-        self.folder = f"{path}/buckets-{self.n_buckets}"
+        self.folder = f"{path}/{FOLDER_PREFIX}{self.n_buckets}"
         storage.make_folder(spark, self.folder)
 
     @contextmanager
@@ -88,6 +89,22 @@ class DigestIndex:
         """Record a batch and return the rows that stay, with all their columns."""
         return kept_rows(docs, self.add(docs, batch))
 
+    def compacted(self, path: str, n_buckets: int | None = None) -> "DigestIndex":
+        """A copy in the new folder `path`, with one sorted file per bucket.
+
+        Every batch adds a file to each bucket, and an index outgrows the buckets it started with.
+        The copy appears whole or not at all, and this index stays as it is.
+        """
+        if any(name.startswith(FOLDER_PREFIX) for name in storage.list_names(self.spark, path)):
+            raise FileExistsError(f"{path} already holds an index")
+        with storage.hidden_folder(self.spark, path) as draft:
+            copy = DigestIndex(self.spark, draft, n_buckets or self.n_buckets)
+            entries = self.spark.read.schema(ENTRY_SCHEMA).parquet(self.folder)
+            with copy.table() as name:
+                entries.repartition(copy.n_buckets, "digest").write.insertInto(name)
+            storage.publish(self.spark, copy.folder, f"{path}/{FOLDER_PREFIX}{copy.n_buckets}")
+        return DigestIndex(self.spark, path)
+
 
 def unseen(candidates: DataFrame, index: DataFrame) -> DataFrame:
     """The candidates whose digest the index lacks, by a sort-merge anti-join."""
