@@ -6,6 +6,8 @@ operators in `tripstrata.llm` describe: null and letterless texts go in the firs
 rows in the second, a null id is passed on, and no rows give no rows.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from tripstrata.llm.language import fit_language_model, keep_identified
 from tripstrata.llm.packing import SEQUENCE_TOKENS, pack
 from tripstrata.llm.simhash import drop_near_duplicates
 from tripstrata.llm.tokens import tokenize_into_pieces
-from tripstrata.runtime.workspace import new_workspace, stored
-from tripstrata.sources.dataset import read_table
+from tripstrata.runtime import storage
+from tripstrata.runtime.workspace import new_workspace
+from tripstrata.sources.dataset import read_table, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +60,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, storing each result for the next to read.
+
+    Args:
+        output_dir: keeps a table for each stage, which appears only when it is complete. A run
+            that was stopped goes on from the last table there, so give each input a folder of its
+            own. The default is scratch space that lasts until the application ends.
+    """
+    output_dir = output_dir or new_workspace(spark, "corpus")
+    finished = storage.list_names(spark, output_dir)
+    n_done = max((n for n, (name, _) in enumerate(STAGES, 1) if name in finished), default=0)
+    paths = [table_path(sf_dir, "documents"), *[f"{output_dir}/{name}" for name, _ in STAGES]]
+    for (name, stage), (source, target) in zip(STAGES[n_done:], pairwise(paths[n_done:])):
+        kept = stage(spark, spark.read.parquet(source), sf_dir)
+        with storage.hidden_folder(spark, output_dir) as draft:
+            kept.write.option("compression", "zstd").parquet(f"{draft}/{name}")
+            storage.publish(spark, f"{draft}/{name}", target)
+    return spark.read.parquet(paths[-1])

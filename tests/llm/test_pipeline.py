@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, benchmark, count_gapless_sequences, documents, prose
 from tripstrata.runtime.workspace import stored
@@ -31,6 +33,31 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     assert count_gapless_sequences(pieces, 2048) < len(clean) / 2
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    calls, output = [], tmp_path / "output"
+
+    def stage(name: str, condition: str) -> tuple:
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    def run_with(condition: str) -> list[int]:
+        stages = [stage("first", "doc_id > 0"), stage("second", condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        kept = corpus_pipeline.run(spark, str(tmp_path), str(output))
+        return sorted(row.doc_id for row in kept.collect())
+
+    docs = documents(spark, [(n, "text") for n in range(5)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="stopped"):
+        run_with("isnull(assert_true(doc_id < 4, 'stopped'))")
+    assert [path.name for path in output.iterdir()] == ["first"]
+    assert run_with("doc_id < 4") == run_with("doc_id < 4") == [1, 2, 3]
+    assert calls == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     benchmark(spark, []).write.parquet(str(tmp_path / "benchmark.parquet"))
     documents(spark, [], ", lang string").write.parquet(str(tmp_path / "documents.parquet"))
