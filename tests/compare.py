@@ -67,7 +67,11 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     first_stage, counts = context.dagScheduler().nextStageId(), Counter()
     yield counts
     context.listenerBus().waitUntilEmpty()
-    for number in range(first_stage, context.dagScheduler().nextStageId()):
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    # Once its list of stages is full, Spark forgets the skipped ones first, however new they are.
+    # Those moved no rows, and the others stay listed as long as the block has few enough.
+    assert len(numbers) < int(spark.conf.get("spark.ui.retainedStages", "1000")) / 2
+    for number in filter(spark.sparkContext.statusTracker().getStageInfo, numbers):
         stage = context.statusStore().lastStageAttempt(number)
         counts.update(
             read=stage.inputRecords(),
