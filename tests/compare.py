@@ -62,7 +62,10 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, holds the rows that its stages have `read`, `shuffled` and `written`."""
+    """After the block, holds the rows that its stages have `read`, `shuffled` and `written`.
+
+    `per_task` is the most shuffled rows that the tasks of one stage took in on average.
+    """
     context = spark.sparkContext._jsc.sc()
     first_stage, counts = context.dagScheduler().nextStageId(), Counter()
     yield counts
@@ -78,6 +81,8 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
             shuffled=stage.shuffleWriteRecords(),
             written=stage.outputRecords(),
         )
+        per_task = stage.shuffleReadRecords() // max(stage.numTasks(), 1)
+        counts["per_task"] = max(counts["per_task"], per_task)
 
 
 def _is_close(got: object, wanted: object) -> bool:

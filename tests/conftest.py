@@ -57,6 +57,13 @@ def spread_out(configure):
     )
 
 
+@pytest.fixture
+def rows_per_task(monkeypatch) -> int:
+    """Lets a task hold so few rows that small data needs more tasks than the session has."""
+    monkeypatch.setattr("tripstrata.runtime.session.ROWS_PER_TASK", 250)
+    return 250
+
+
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
     return dataset("sf0.01")

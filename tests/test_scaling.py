@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, data_files, records, trip
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_same_rows, counting_rows, physical_plan
+from tripstrata.layout import ROW_KEY
+from tripstrata.operators.contexts import split_contexts, stamp
 from tripstrata.operators.proximity import group_nearby
 from tripstrata.plans import bucketing, build, compaction, inspection, partitioning
 from tripstrata.plans.ingest import load_all_months
 from tripstrata.plans.keys import with_trip_id, with_trip_key
+from tripstrata.plans.reissues import compare_editions
 from tripstrata.quality import distributions, duplicates, nulls
+from tripstrata.quality.reconciliation import reconcile_runs
 from tripstrata.reports import demand, fares, routes, waits
 from tripstrata.runtime.workspace import new_workspace, shared_folder
 from tripstrata.sources.raw_layer import RawLayer
@@ -121,3 +125,43 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def distinct_trips(spark, n_rows: int):
+    """Made-up records of one month, each requested a second before the last."""
+    one = records(spark, [trip()]).drop("record_id")
+    rows = spark.range(n_rows).toDF("record_id").crossJoin(F.broadcast(one))
+    earlier = F.expr("request_datetime - make_dt_interval(0, 0, 0, record_id)")
+    return rows.withColumn("request_datetime", earlier)
+
+
+def as_run(trips):
+    return stamp(trips.withColumnRenamed("record_id", "trip_id"), "20260308")
+
+
+def with_first_repeated(trips, n_copies: int):
+    copies = F.explode(F.expr(f"sequence(1, if(record_id = 0, {n_copies}, 1))"))
+    return trips.withColumn("copy", copies).drop("copy")
+
+
+@pytest.mark.parametrize("n_copies", [1, 300_000])
+def test_runs_are_reconciled_in_tasks_of_bounded_size(spark, rows_per_task, n_copies):
+    trips = distinct_trips(spark, 5000)
+    held = with_first_repeated(trips, n_copies).where("record_id <> 1")
+    held = held.withColumn("tips", F.expr("if(record_id = 2, -1, tips)"))
+    fares = split_contexts(as_run(held), ROW_KEY)["raw_fare_payment"]
+    with counting_rows(spark) as counts:
+        (run,) = reconcile_runs({"fares": fares}, trips).collect()
+    assert run[3:] == (5000, 4998 + n_copies, 4998, 1, 1, n_copies - 1, "differs")
+    assert counts["per_task"] <= 2 * rows_per_task and counts["shuffled"] < 20_000
+
+
+@pytest.mark.parametrize("n_copies", [2, 300_000])
+def test_editions_are_compared_in_tasks_of_bounded_size(spark, rows_per_task, n_copies):
+    no_base = F.expr("if(record_id = 0, NULL, dispatching_base_num)")
+    trips = distinct_trips(spark, 5000).withColumn("dispatching_base_num", no_base)
+    reissued = with_first_repeated(trips, n_copies).withColumn("issued_at", trips.pickup_datetime)
+    with counting_rows(spark) as counts:
+        (change,) = compare_editions(trips, reissued).collect()
+    assert change.dispatching_base_num is None and change[-3:] == ("changed", 1, n_copies)
+    assert counts["per_task"] <= 2 * rows_per_task and counts["shuffled"] < 20_000

@@ -55,7 +55,11 @@ def agreed_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def count_on_both_sides(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every distinct row of either table, with its number of copies in each: `n_old`, `n_new`."""
+    """Every distinct row of either table, with its number of copies in each: `n_old`, `n_new`.
+
+    A task holds all its distinct rows. Large tables should come from `joins.deal_by_key`, whose
+    tasks are of bounded size and need no further shuffle.
+    """
     both = old.withColumn("_is_new", F.lit(False)).unionByName(
         new.withColumn("_is_new", F.lit(True))
     )

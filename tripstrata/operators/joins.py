@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.values import quoted
+from tripstrata.runtime.session import run_together, task_count
 from tripstrata.runtime.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -98,23 +99,53 @@ def join_with_hot_keys(
     in each table where it is hot, and every combination of slices is joined on its own. A thin
     sample of the keys decides the number of slices, which affects the speed but not the result.
     """
-    keys, rows_per_slice = list(keys), rows_per_slice or ROWS_PER_SLICE
+    keys = list(keys)
+    hot = _hot_keys(tables, keys, rows_per_slice or ROWS_PER_SLICE)
+    slices = hot.drop(*keys).columns
+    if not hot.isEmpty():
+        hot = broadcast_if_small(hot)
+        tables = [_sliced(table, hot, keys, own) for own, table in zip(slices, tables)]
+        keys += slices
+    return merge_join(tables, keys).drop(*slices)
+
+
+def deal_by_key(
+    tables: Sequence[DataFrame], keys: Sequence[str]
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Prepare tables for joins and groupings in which most keys have only a row or two.
+
+    Such a task holds all its rows in memory. Spark sizes it by the session's partitions or by
+    compressed bytes, and neither bounds that. Here the number of tasks follows the rows.
+
+    Returns each table's rows with ordinary keys, partitioned alike, and each table's rows with hot
+    keys, which stay where they are so that they can collapse or be sliced before a shuffle. The
+    second list is empty if no key is hot. The tables are read several times, so pass file scans.
+    """
+    hot_keys, hot = _hot_keys(tables, keys, ROWS_PER_SLICE).select(*keys), []
+    if not hot_keys.isEmpty():
+        hot_keys = broadcast_if_small(hot_keys)
+        hot = [null_safe_join(table, hot_keys, keys, "left_semi") for table in tables]
+        tables = [null_safe_join(table, hot_keys, keys, "left_anti") for table in tables]
+    spark = tables[0].sparkSession
+    sizes = run_together(spark, [table.count for table in tables])
+    # A few more rows in another table must not cost the first one its buckets.
+    n_tasks = task_count(spark, max(sizes[0], max(sizes) // 2))
+    return [table.repartition(n_tasks, *keys) for table in tables], hot
+
+
+def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """The keys that fill more than one slice in any table, with their slices in each."""
     slices = [f"_slice{index}" for index in range(len(tables))]
     fraction = min(100 / rows_per_slice, 1.0)
     sampled = union_all(
         table.select(*keys, F.lit(1).alias(name)).sample(fraction, seed=0)
         for name, table in zip(slices, tables)
     )
-    hot = checkpoint(
+    return checkpoint(
         sampled.groupBy(*keys)
         .agg(*[F.ceil(F.count(name) / (fraction * rows_per_slice)).alias(name) for name in slices])
         .where(" OR ".join(f"{name} > 1" for name in slices))
     )
-    if not hot.isEmpty():
-        hot = broadcast_if_small(hot)
-        tables = [_sliced(table, hot, keys, own) for own, table in zip(slices, tables)]
-        keys += slices
-    return merge_join(tables, keys).drop(*slices)
 
 
 def _sliced(table: DataFrame, hot: DataFrame, keys: list[str], own: str) -> DataFrame:

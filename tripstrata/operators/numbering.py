@@ -28,6 +28,7 @@ def number_rows(
     block_bits: int = DEFAULT_BLOCK_BITS,
     reused: bool = False,
     only: DataFrame | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add `name`: each row's 0-based position in its `within` group, by rising id.
 
@@ -38,6 +39,7 @@ def number_rows(
         reused: count the blocks once now, for a result that feeds several actions.
         only: return just the rows whose id is in this table. Blocks without such a row are
             counted but not shuffled.
+        n_tasks: how many tasks share the blocks; by default, as in any shuffle of the session.
     """
     wide_id = F.col(id_column).cast("long")
     block = F.shiftright(wide_id, block_bits)
@@ -56,6 +58,7 @@ def number_rows(
         order_by=id_column,
         reused=reused,
         only_blocks=None if wanted is None else wanted.select(block.alias("_block")),
+        n_tasks=n_tasks,
     )
     numbered = counted.withColumn(name, F.coalesce(name, F.lit(0))).drop(*helpers)
     return numbered if wanted is None else numbered.join(wanted, id_column, "left_semi")

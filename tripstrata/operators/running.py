@@ -24,6 +24,7 @@ def with_preceding(
     combine: Callable[[str], Column] = F.sum,
     reused: bool = False,
     only_blocks: DataFrame | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows that come strictly earlier in the same group.
 
@@ -35,6 +36,7 @@ def with_preceding(
         combine: an aggregate that can be applied to its own results: sum, min or max.
         reused: compute the carries once now, for a result that feeds several actions.
         only_blocks: return just the rows of these blocks; the others still count.
+        n_tasks: how many tasks share the blocks; by default, as in any shuffle of the session.
     """
     scope = [*within, *blocks]
     marked = rows.withColumn("_is_carry", F.lit(False))
@@ -54,6 +56,8 @@ def with_preceding(
         marked = marked.unionByName(carries, allowMissingColumns=True)
     if only_blocks is not None:
         marked = marked.join(only_blocks, only_blocks.columns, "left_semi")
+    if n_tasks:
+        marked = marked.repartition(n_tasks, *scope)
     before = (
         Window.partitionBy(*scope)
         .orderBy(F.asc_nulls_first(order_by))

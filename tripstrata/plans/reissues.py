@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tripstrata.functions.months import resolve_run_date
 from tripstrata.layout import TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, schema_of
 from tripstrata.operators.copies import count_on_both_sides, latest_per_key
-from tripstrata.operators.joins import as_lookup, broadcast_if_small, union_all
+from tripstrata.operators.joins import as_lookup, broadcast_if_small, deal_by_key, union_all
 from tripstrata.plans.ingest import key_for_writing, load_all_months
 from tripstrata.runtime.workspace import checkpoint, new_workspace
 from tripstrata.sources.dataset import PREVIOUS_RUN_DATE, RUN_DATE, read_table
@@ -34,13 +34,19 @@ def compare_editions(records: DataFrame, reissued: DataFrame) -> DataFrame:
     """
     issues = as_lookup(latest_issues(reissued))
     columns = ("source_month", *TRIP_COLUMNS)
-    versions = count_on_both_sides(
+    editions = [
         records.join(issues, "source_month", "left_semi").select(*columns),
         reissued.join(issues, ISSUE_KEY, "left_semi").select(*columns),
-    )
+    ]
+    parts = deal_by_key(editions, ["source_month", *TRIP_KEY])
+    return union_all(_changed_keys(*part) for part in parts if part)
+
+
+def _changed_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     change = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed")
     return (
-        versions.groupBy("source_month", *TRIP_KEY)
+        count_on_both_sides(old, new)
+        .groupBy("source_month", *TRIP_KEY)
         .agg(
             F.bool_or(F.col("n_old") != F.col("n_new")).alias("differs"),
             F.sum("n_old").alias("n_old"),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tripstrata.functions.values import clean_code, finite, quoted
 from tripstrata.layout import ROW_KEY, RUN_KEY
 from tripstrata.operators.copies import count_on_both_sides
-from tripstrata.operators.joins import union_all
+from tripstrata.operators.joins import deal_by_key, union_all
 from tripstrata.plans.build import split_month, write_tables
 from tripstrata.plans.keys import with_trip_id
 from tripstrata.quality.layer_audit import stored_runs
+from tripstrata.runtime.session import task_count
 from tripstrata.runtime.workspace import new_workspace, stored
 from tripstrata.sources.dataset import (
     RUN_DATE,
@@ -64,21 +65,17 @@ def reconcile_runs(tables: Mapping[str, DataFrame], records: DataFrame) -> DataF
 
     Every row of the file is `n_matched`, `n_missing` or `n_altered`, and the stored rows beyond one
     for each id of the file are `n_surplus`. The `status` is `equal`, `differs` or `no_source`.
-    Repeated rows collapse before the shuffle, and no rows are ever paired up.
+    A task compares a bounded number of ids of one table. The rows of a hot id collapse before the
+    shuffle, and no rows are ever paired up.
     """
     runs = stored_runs(tables)
-    files = stored(with_trip_id(records.join(runs, "source_month", "left_semi")), "files")
-    due = files.join(runs, "source_month")
-    versions = union_all(
-        count_on_both_sides(due.select(table.columns), table).select(
-            F.lit(name).alias("table_name"), *ROW_KEY, "n_old", "n_new"
-        )
-        for name, table in tables.items()
-    )
-    ids = versions.groupBy("table_name", *ROW_KEY).agg(
-        F.sum("n_old").alias("n_source"),
-        F.sum("n_new").alias("n_stored"),
-        F.expr("some(n_old > 0 AND n_new > 0) AS is_matched"),
+    wanted = records.join(runs, "source_month", "left_semi")
+    n_tasks = task_count(records.sparkSession, wanted.count())
+    due = stored(with_trip_id(wanted, n_tasks=n_tasks), "files").join(runs, "source_month")
+    ids = union_all(
+        _compare_ids(source, table).withColumn("table_name", F.lit(name))
+        for source, *held in filter(None, deal_by_key([due, *tables.values()], ROW_KEY))
+        for name, table in zip(tables, held)
     )
     every_table = runs.withColumn("table_name", F.explode(F.lit(list(tables))))
     outcomes = {
@@ -104,6 +101,20 @@ def reconcile_runs(tables: Mapping[str, DataFrame], records: DataFrame) -> DataF
     )
 
 
+def _compare_ids(source: DataFrame, table: DataFrame) -> DataFrame:
+    """For each id of a run: its rows on either side, and whether a stored one equals the file's."""
+    return (
+        count_on_both_sides(source.select(table.columns), table)
+        .groupBy(*ROW_KEY)
+        .agg(
+            F.sum("n_old").alias("n_source"),
+            F.sum("n_new").alias("n_stored"),
+            F.expr("some(n_old > 0 AND n_new > 0) AS is_matched"),
+        )
+        .drop("trip_id")
+    )
+
+
 def _checksum(rows: DataFrame) -> DataFrame:
     # Spark's hashes skip nulls, so a value that slips into a neighbouring column would go unseen.
     cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+# So many whole trips take about 150 MB in a sort or a hash table.
+ROWS_PER_TASK = 500_000
 
 # No result depends on these; they only make the jobs cheaper.
 SETTINGS = {
@@ -49,6 +51,11 @@ def group_count(spark: SparkSession, total: int, smallest: int, largest: int) ->
     return max(1, -(-total // largest), min(shuffle_partitions(spark), total // smallest))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to keep every core busy, and to hold their share of `n_rows` in memory."""
+    return max(-(-n_rows // ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once and return their results in order.
 
