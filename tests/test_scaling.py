@@ -15,9 +15,10 @@ from tripstrata.plans.ingest import load_all_months
 from tripstrata.plans.keys import with_trip_id, with_trip_key
 from tripstrata.plans.reissues import compare_editions
 from tripstrata.quality import distributions, duplicates, nulls
+from tripstrata.quality.layer_audit import check_rejoin
 from tripstrata.quality.reconciliation import reconcile_runs
 from tripstrata.reports import demand, fares, routes, waits
-from tripstrata.runtime.workspace import new_workspace, shared_folder
+from tripstrata.runtime.workspace import new_workspace, shared_folder, stored
 from tripstrata.sources.raw_layer import RawLayer
 
 SHUFFLES = ("Exchange hashpartitioning", "Exchange rangepartitioning", "Exchange SinglePartition")
@@ -165,3 +166,20 @@ def test_editions_are_compared_in_tasks_of_bounded_size(spark, rows_per_task, n_
         (change,) = compare_editions(trips, reissued).collect()
     assert change.dispatching_base_num is None and change[-3:] == ("changed", 1, n_copies)
     assert counts["per_task"] <= 2 * rows_per_task and counts["shuffled"] < 20_000
+
+
+def test_a_rejoin_is_checked_in_tasks_of_bounded_size(spark, rows_per_task):
+    original = stored(as_run(distinct_trips(spark, 5000)), "original")
+    with counting_rows(spark) as counts:
+        report = check_rejoin(original, split_contexts(original, ROW_KEY), ROW_KEY, []).collect()
+    assert report == [(5000, 5000, 0, 0, True, True)]
+    assert counts["per_task"] <= 5 * rows_per_task
+
+
+def test_buckets_fit_a_task_and_are_checked_where_they_lie(spark, rows_per_task):
+    run = {"run": stored(as_run(distinct_trips(spark, 5000)), "run")}
+    original = bucketing.stored_bucketed(spark, run, ROW_KEY)["run"]
+    assert len(original.inputFiles()) == 5000 // rows_per_task
+    with counting_rows(spark) as counts:
+        report = check_rejoin(original, split_contexts(original, ROW_KEY), ROW_KEY, []).collect()
+    assert report == [(5000, 5000, 0, 0, True, True)] and counts["shuffled"] < 500

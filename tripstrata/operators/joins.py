@@ -130,7 +130,9 @@ def deal_by_key(
     sizes = run_together(spark, [table.count for table in tables])
     # A few more rows in another table must not cost the first one its buckets.
     n_tasks = task_count(spark, max(sizes[0], max(sizes) // 2))
-    return [table.repartition(n_tasks, *keys) for table in tables], hot
+    # Spark overlooks that the sides of a union are partitioned alike while their columns still
+    # carry the name of a catalog table.
+    return [table.toDF(*table.columns).repartition(n_tasks, *keys) for table in tables], hot
 
 
 def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstrata.layout import FILE_ROW_KEY
 from tripstrata.operators.contexts import rejoin_contexts
 from tripstrata.plans.build import split_month
-from tripstrata.runtime.session import run_together
+from tripstrata.runtime.session import run_together, task_count
 from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.dataset import RUN_DATE, table_path
 from tripstrata.sources.monthly_file import MonthlyFile
 from tripstrata.sources.tables import parquet_writer, table_folder
 
-ROWS_PER_BUCKET = 5_000_000
 # Spark's default limit on the buckets of a table.
 MAX_BUCKETS = 100_000
 
@@ -30,14 +29,16 @@ def publish_bucketed(
     keys: Sequence[str],
     output_dir: str,
     prefix: str = "",
+    n_rows: int | None = None,
 ) -> dict[str, DataFrame]:
     """Save each table in the catalog as `<prefix><name>`, bucketed and sorted by `keys`.
 
-    All tables get the same number of buckets, each of them one file.
+    All tables get the same number of buckets, each of them one file. A join sorts a bucket of
+    every table in one task, so a bucket has no more rows than a task can hold. The first table is
+    counted for this, unless its `n_rows` are given.
     """
-    n_rows = next(iter(tables.values())).count()
-    wanted = max(n_rows // ROWS_PER_BUCKET, spark.sparkContext.defaultParallelism)
-    n_buckets = min(wanted, MAX_BUCKETS)
+    n_rows = next(iter(tables.values())).count() if n_rows is None else n_rows
+    n_buckets = min(task_count(spark, n_rows), MAX_BUCKETS)
 
     def publish(name: str, table: DataFrame) -> DataFrame:
         writer = parquet_writer(table.repartition(n_buckets, *keys)).bucketBy(n_buckets, *keys)
@@ -49,11 +50,15 @@ def publish_bucketed(
 
 
 def stored_bucketed(
-    spark: SparkSession, tables: Mapping[str, DataFrame], keys: Sequence[str]
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    n_rows: int | None = None,
 ) -> dict[str, DataFrame]:
     """As `publish_bucketed`, but in the shared scratch space and with no lasting catalog entry."""
     prefix = f"tripstrata_{uuid.uuid4().hex}_"
-    bucketed = publish_bucketed(spark, tables, keys, new_workspace(spark, "bucketed"), prefix)
+    folder = new_workspace(spark, "bucketed")
+    bucketed = publish_bucketed(spark, tables, keys, folder, prefix, n_rows)
     # The tables are external: their files stay, and the DataFrames still know of the buckets.
     for name in bucketed:
         spark.sql(f"DROP TABLE {prefix}{name}")

@@ -10,7 +10,14 @@ from tripstrata.functions.values import saturated
 from tripstrata.layout import AMOUNT_COLUMNS, ROW_KEY, RUN_KEY
 from tripstrata.operators.copies import count_on_both_sides
 from tripstrata.operators.id_sets import find_gaps, id_stretches
-from tripstrata.operators.joins import as_lookup, broadcast_if_small, join_with_hot_keys, union_all
+from tripstrata.operators.joins import (
+    as_lookup,
+    broadcast_if_small,
+    deal_by_key,
+    join_with_hot_keys,
+    merge_join,
+    union_all,
+)
 from tripstrata.runtime.workspace import checkpoint
 from tripstrata.sources.dataset import STORED_TABLES, read_stored_tables, read_table
 
@@ -79,15 +86,18 @@ def check_rejoin(
 
     Rows pair off one to one, so a doubled row is one extra, and an altered row is one lost and
     one extra. If the column names differ, the shared columns are compared. Pass stored tables:
-    each is read twice, once to find keys that repeat so often that they must be sliced.
+    each is first counted to size the tasks, and searched for keys that must be sliced.
     """
-    rejoined = join_with_hot_keys(list(tables.values()), keys)
+    (aligned, *parts), hot = deal_by_key([original, *tables.values()], keys)
+    rejoined = merge_join(parts, keys)
     columns_match = sorted(rejoined.columns) == sorted(original.columns)
     shared = [name for name in original.columns if rejoined.columns.count(name) == 1]
     # Partitioned like the join, the original meets the rejoined rows without their moving again.
-    aligned = original.select(shared).repartition(*keys)
+    sides = [(aligned, rejoined)]
+    if hot:
+        sides.append((hot[0], join_with_hot_keys(hot[1:], keys)))
     return (
-        count_on_both_sides(aligned, rejoined.select(shared))
+        union_all(count_on_both_sides(old.select(shared), new.select(shared)) for old, new in sides)
         .groupBy(*by)
         .agg(
             F.sum("n_old").alias("n_original"),
