@@ -2,12 +2,13 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from math import nan
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import arrow, at, data_files, frame, read_rows, records, trip, write_file
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, counting_rows
 from tripstrata.functions.months import file_name
 from tripstrata.layout import (
     CODE_COLUMNS,
@@ -74,6 +75,46 @@ def test_the_clean_layer_follows_republished_files(tmp_path, publish, zones):
     assert june and june.items() <= data_files(tmp_path / "out").items()
 
 
+def test_the_clean_layer_shuffles_only_the_trips_it_rebuilds_and_those_once(
+    spark, tmp_path, publish, zones
+):
+    def shuffled(day: str, n_kept: int) -> int:
+        with counting_rows(spark) as counts:
+            done = refresh_clean_layer(str(tmp_path / "staging"), zones, str(tmp_path / "out"), day)
+        assert done.trips.count() == n_kept
+        return counts["shuffled"]
+
+    n_june = 12_000
+    publish("2025-01", [trip()])
+    publish("2025-06", [trip(), *[trip(**JUNE, trip_time=n) for n in range(n_june)]])
+    # Each trip's four parts and its hash.
+    assert shuffled("20260307", n_june + 1) < 5.1 * n_june
+    publish("2025-01", [trip(trip_time=1), trip(trip_time=2)])
+    assert shuffled("20260308", n_june + 3) < 500
+
+
+@pytest.mark.parametrize("hashes", ["sound", "colliding", "too many to broadcast"])
+def test_copies_are_told_by_their_values_whatever_their_hashes(
+    tmp_path, publish, zones, monkeypatch, hashes
+):
+    def kept(day: str) -> list[tuple]:
+        done = refresh_clean_layer(str(tmp_path / "staging"), zones, str(tmp_path / "out"), day)
+        return sorted(done.trips.select("source_month", "trip_id", "n_copies").collect())
+
+    monkeypatch.setattr("tripstrata.plans.cleaning.MIN_PERIOD_ROWS", 2)
+    if hashes == "colliding":
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("long"))
+    if hashes == "too many to broadcast":
+        monkeypatch.setattr("tripstrata.plans.cleaning.MAX_REPEATED_HASHES", 0)
+    slipped = [trip(tolls=None, bcf=1.0), trip(tolls=1.0, bcf=None)]
+    publish("2025-01", [*[trip(tips=tips) for tips in (0.0, nan, None, 7.0)], *slipped])
+    publish("2025-02", [*[trip(tips=tips) for tips in (-0.0, -nan, None, 8.0)], trip(**JUNE)])
+    january = [("2025-01", trip_id, n) for trip_id, n in enumerate([2, 2, 2, 1, 1, 1])]
+    assert kept("20260307") == [*january, ("2025-02", 3, 1), ("2025-02", 4, 1)]
+    publish("2025-01", [trip(tips=8.0)])
+    assert kept("20260308") == [("2025-01", 0, 2), *[("2025-02", n, 1) for n in (0, 1, 2, 4)]]
+
+
 def test_the_jobs_over_many_months_run_on_published_files_alone(spark, tmp_path, publish, zones):
     publish("2025-01", [trip(), trip(pulocationid=99), trip(), trip(trip_time=600)])
     publish("2025-06", [trip(**JUNE)])

@@ -21,6 +21,18 @@ def id_words(rows: DataFrame, id_column: str, within: Sequence[str]) -> DataFram
     )
 
 
+def with_id_in(
+    rows: DataFrame, words: DataFrame, id_column: str, within: Sequence[str]
+) -> DataFrame:
+    """The rows whose id is set in the `id_words` of their group."""
+    return (
+        rows.withColumn("_word", F.shiftright(id_column, 6))
+        .join(words, [*within, "_word"])
+        .where(f"bit_get(_bits, int({id_column} & 63)) = 1")
+        .select(rows.columns)
+    )
+
+
 def count_shared_keys(
     tables: Mapping[str, DataFrame], id_column: str, within: Sequence[str]
 ) -> tuple[int, dict[str, int]]:

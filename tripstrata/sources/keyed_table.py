@@ -83,6 +83,11 @@ class KeyedTable:
         draft.write(self.name, placed, "period")
         draft.replace(self.name, _folders(replacing).intersection(self.folder.names(self.name)))
 
+    def stage_period(self, draft: Draft, rows: DataFrame, period: int) -> None:
+        """Add rows of a single period to a commit without a shuffle, as one file for each task."""
+        (folder,) = _folders([period])
+        draft.write(f"{self.name}/{folder}", rows.select(*self.schema.names))
+
 
 class BatchTable(KeyedTable):
     """A table that a stream appends to, at a cost that follows the batch and not the history.
