@@ -2,12 +2,16 @@
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from timeit import timeit
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tests.builders import read_rows
 from tests.llm.corpus import benchmark, documents, odd_rows, prose, words
 from tripstrata.llm import queries
 from tripstrata.llm.contamination import decontaminate, measure_contamination, scratch_index
-from tripstrata.llm.postings import PositionalIndex
+from tripstrata.llm.postings import LOWER, UPPER, PositionalIndex, words_of
 from tripstrata.sources.tables import small_table
 
 
@@ -80,3 +84,26 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "word")])).isEmpty()
     assert decontaminate(documents(spark, [(1, "word")]), benchmark(spark, [])).count() == 1
+
+
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    # Made-up texts that put every Unicode character between two letters.
+    codes = [*range(0xD800), *range(0xE000, 0x110000)]
+    blocks = (codes[at : at + 4096] for at in range(0, len(codes), 4096))
+    texts = [None, "", *[" ".join(f"a{chr(code)}Z" for code in block) for block in blocks]]
+    docs = documents(spark, list(enumerate(texts)))
+    found = dict(docs.select("doc_id", words_of(F.col("text"))).collect())
+    assert [at for at, text in enumerate(texts) if tuple(found[at]) != words(text)] == []
+
+
+def test_finding_words_in_parallel_costs_little_more_than_finding_letters(spark):
+    text = F.concat(F.lit(prose(1, 1000)), F.col("id").cast("string"))
+    letters = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit("[a-z]+"), 0)
+
+    def seconds(found: Column) -> float:
+        total = spark.range(4000, numPartitions=4).select(F.sum(F.size(found)))
+        return timeit(total.collect, number=1)
+
+    runs = [(seconds(words_of(text)), seconds(letters)) for _ in range(5)]
+    for_words, for_letters = map(min, zip(*runs))
+    assert for_words < 2.5 * for_letters

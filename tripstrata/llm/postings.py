@@ -18,7 +18,9 @@ from tripstrata.runtime.session import group_count
 from tripstrata.runtime.workspace import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed characters are one table lookup in Java. The same class as a negation of the separators'
+# ranges costs several times as much when tasks run side by side.
+WORD_PATTERN = f"[{LOWER}0123456789\x80-\U0010ffff]+"
 # No word is empty, so this one can close every document and thereby record its length.
 END_OF_DOCUMENT = ""
 MIN_SEGMENT_BYTES, MAX_SEGMENT_BYTES = 1 << 20, 6 << 20
