@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.builders import arrow, at, data_files, frame, trip, write_file
-from tests.compare import assert_same_rows, sorted_rows, counting_rows
+from tests.compare import assert_same_rows, sorted_rows, counting_rows, physical_plan
 from tripstrata.layout import CONTEXTS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripstrata.operators.contexts import ContextMapError
 from tripstrata.operators.profile import profile_nulls
@@ -55,6 +55,23 @@ def test_files_follow_one_another_in_path_order(spark, tmp_path):
         assert positions == [(i, i) for i in range(n_rows)]
 
 
+def test_only_a_month_of_many_files_needs_a_join_for_its_positions(spark, tmp_path):
+    for n_files in (3, 40):
+        folder = tmp_path / str(n_files)
+        for n in range(n_files):
+            write_file(folder / f"{n:02d}.parquet", trips_with_times(range(2 * n, 2 * n + 2)))
+        keyed = MonthlyFile(spark, str(folder)).with_trip_id().select("trip_id", "trip_time")
+        assert sorted(keyed.collect()) == [(i, i) for i in range(2 * n_files)]
+        assert ("Join" in physical_plan(keyed)) == (n_files == 40)
+
+
+def test_a_month_of_empty_files_has_no_positions(spark, tmp_path):
+    for name in "ab":
+        write_file(tmp_path / f"{name}.parquet", trips_with_times(range(0)))
+    keyed = MonthlyFile(spark, str(tmp_path)).with_trip_id()
+    assert keyed.dtypes[0] == ("trip_id", "bigint") and keyed.collect() == []
+
+
 def test_nullability_is_what_the_file_declares(spark, tmp_path):
     schema = pa.schema([pa.field("Id", pa.int32(), nullable=False), pa.field("x", pa.string())])
     path = write_file(tmp_path / "a b.parquet", pa.table([[1], ["x"]], schema=schema))

@@ -84,6 +84,27 @@ def test_a_month_that_arrives_in_two_batches_is_complete(feed_for):
     assert sorted((row.trip_id, row.trip_time) for row in rows) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_a_batch_names_each_file_once_and_all_its_rows_are_loaded(feed_for, configure):
+    named = []
+
+    class RecordingIngest(RawIngestStream):
+        def apply(self, batch, batch_id):
+            named.append(batch.count())
+            super().apply(batch, batch_id)
+
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    feed, month = feed_for(RecordingIngest), file_name("2025-01")
+    copies = arrow([trip()] * 8, TRIP_SCHEMA)
+    write_file(feed.landing / month / "0.parquet", copies, row_group_size=2)
+    feed.land([], TRIP_SCHEMA, month)
+    feed.land([dict.fromkeys(TRIP_COLUMNS)] * 2, TRIP_SCHEMA, month)
+    feed.land([], TRIP_SCHEMA, file_name("2025-02"))
+    rows = sorted((row.trip_id, row.trip_time) for row in feed.run())
+    assert rows == list(enumerate([900] * 8 + [None] * 2))
+    assert feed.make_job().layer.ledger.months() == {"2025-01"}
+    assert named == [2]
+
+
 @pytest.mark.parametrize(
     ("subfolder", "schema", "complaint"),
     [

@@ -20,6 +20,8 @@ from tripstrata.sources.tables import small_table
 
 _FILE = "_metadata.file_path"
 _ROW_IN_FILE = "_metadata.row_index"
+# A row's path is compared with at most so many files; beyond that, a join finds its file.
+MAX_INLINE_FILES = 16
 
 # The names by which Spark reports bad data, and a schema that it cannot use.
 _UNREADABLE = (
@@ -76,11 +78,16 @@ class MonthlyFile:
         """All rows, led by `trip_id`: their 0-based position.
 
         The position is the Parquet row index plus the rows of earlier files. It takes no sort
-        or shuffle and is the same in every job, however the files are split among tasks.
+        or shuffle and is the same in every job, however the files are split among tasks. The
+        offsets of a few files are constants of the plan, so no job has to broadcast them.
         """
         position = F.col(_ROW_IN_FILE).alias("trip_id")
         if len(self.rows.inputFiles()) <= 1:
             return self.rows.select(position, "*")
+        if len(self._rows_per_file) <= MAX_INLINE_FILES:
+            starts = [F.when(F.col(_FILE) == path, n) for path, n in self._first_ids.items() if n]
+            first_id = F.coalesce(*starts, F.lit(0))
+            return self.rows.select((first_id + F.col(_ROW_IN_FILE)).alias("trip_id"), "*")
         first_ids = small_table(self.spark, self._first_ids.items(), "_file string, _first bigint")
         if sum(len(path) + 24 for path in self._rows_per_file) <= MAX_BROADCAST_BYTES:
             first_ids = F.broadcast(first_ids)

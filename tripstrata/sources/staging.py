@@ -52,7 +52,8 @@ class StagingFolder:
 
     def signature(self, month: str) -> str:
         """A value that changes when a file of the month is added or replaced. No file is opened."""
-        files = self.spark.read.format("binaryFile").load(self.path(month))
+        # The listing has one short row per file, which one task sums up without a shuffle.
+        files = self.spark.read.format("binaryFile").load(self.path(month)).coalesce(1)
         marks = "xxhash64(_metadata.file_name, length, modificationTime)"
         return files.selectExpr(f"concat_ws('-', count(*), hex(bit_xor({marks})))").first()[0]
 

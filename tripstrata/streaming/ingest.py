@@ -53,7 +53,9 @@ class RawIngestStream(StreamJob):
         reload_months(folder, months, self.layer, self.run_date)
 
     def writer(self) -> DataStreamWriter:
-        return self.arrivals().select("_metadata.file_path").writeStream.foreachBatch(self.apply)
+        # A batch only has to name its files, so each file's first row stands for it.
+        first_rows = self.arrivals().where("_metadata.row_index = 0")
+        return first_rows.select("_metadata.file_path").writeStream.foreachBatch(self.apply)
 
     def read(self) -> DataFrame:
         return self.layer.rejoined()
