@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, data_files, records, trip
 from tests.compare import assert_same_rows, counting_rows, physical_plan
-from tripstrata.layout import ROW_KEY
+from tripstrata.layout import REISSUE_SCHEMA, ROW_KEY, TRIP_COLUMNS
 from tripstrata.operators.contexts import split_contexts, stamp
 from tripstrata.operators.proximity import group_nearby
-from tripstrata.plans import bucketing, build, compaction, inspection, partitioning
+from tripstrata.plans import bucketing, build, compaction, history, inspection, partitioning
 from tripstrata.plans.ingest import load_all_months
 from tripstrata.plans.keys import with_trip_id, with_trip_key
 from tripstrata.plans.reissues import compare_editions
@@ -19,6 +19,7 @@ from tripstrata.quality.layer_audit import check_rejoin
 from tripstrata.quality.reconciliation import reconcile_runs
 from tripstrata.reports import demand, fares, routes, waits
 from tripstrata.runtime.workspace import new_workspace, shared_folder, stored
+from tripstrata.sources.dataset import read_tables
 from tripstrata.sources.raw_layer import RawLayer
 
 SHUFFLES = ("Exchange hashpartitioning", "Exchange rangepartitioning", "Exchange SinglePartition")
@@ -168,6 +169,43 @@ def test_editions_are_compared_in_tasks_of_bounded_size(spark, rows_per_task, n_
     assert counts["per_task"] <= 2 * rows_per_task and counts["shuffled"] < 20_000
 
 
+def test_the_history_shuffles_and_sorts_its_trips_once(spark, awkward_dir, spread_out):
+    tables = read_tables(spark, awkward_dir, "trips", "reissued_trips")
+    plan = physical_plan(history.trace_versions(*tables))
+    assert sum(map(plan.count, SHUFFLES)) == plan.count("Sort [") == 1
+
+
+def test_copies_of_a_hot_trip_collapse_before_the_history_is_shuffled(spark, spread_out):
+    no_base = F.expr("if(record_id = 0, NULL, dispatching_base_num)")
+    trips = distinct_trips(spark, 5000).withColumn("dispatching_base_num", no_base)
+    reissued = with_first_repeated(trips, 300_000).withColumns(
+        {"issued_at": trips.pickup_datetime, "tips": F.expr("if(record_id = 0, 2, tips)")}
+    )
+    with counting_rows(spark) as counts:
+        versions = history.trace_versions(trips, reissued).collect()
+    hot = [(v.version_no, v.tips, v.ended_by) for v in versions if v.dispatching_base_num is None]
+    assert len(versions) == 5001 and sorted(hot) == [(1, 1, "corrected"), (2, 2, None)]
+    assert counts["per_task"] < 1000 and counts["shuffled"] < 11_000
+
+
+@pytest.mark.parametrize("rows_per_slice", [2, 100_000])
+def test_odd_trips_have_the_same_history_whether_or_not_they_are_hot(
+    spark, monkeypatch, rows_per_slice
+):
+    monkeypatch.setattr("tripstrata.operators.joins.ROWS_PER_SLICE", rows_per_slice)
+    blank = dict.fromkeys(TRIP_COLUMNS)
+    same_id = [trip(record_id=9, tips=tips) for tips in (3.0, 5.0, 3.0)]
+    first_edition = records(spark, [blank, blank, *same_id, trip(source_month="")])
+    reissued = records(spark, [blank | {"issued_at": at(0)}], REISSUE_SCHEMA)
+    for issues, ending in ((reissued, "withdrawn"), (reissued.limit(0), None)):
+        versions = history.trace_versions(first_edition, issues).orderBy("tips")
+        assert versions.select("source_month", "version_no", "tips", "ended_by").collect() == [
+            ("2025-01", 1, None, None),
+            ("", 1, 1, None),
+            ("2025-01", 1, 5, ending),
+        ]
+
+
 def test_a_rejoin_is_checked_in_tasks_of_bounded_size(spark, rows_per_task):
     original = stored(as_run(distinct_trips(spark, 5000)), "original")
     with counting_rows(spark) as counts:

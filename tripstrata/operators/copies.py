Shuffle trips once when tracing their versions

Symptom: trip_version_history shuffled about five times the size of its input.
Evidence: On 2,087,390 rows, whole trips were shuffled by trip and edition to drop copies (229 MB), then again by trip to compare editions (268 MB), with three sorts.
Fix: Partition by trip once, and let one sort serve the removal of copies, the windows and the write. Trips with very many copies are split off and collapse before that shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1609 -> 1453 s, shuffle 5.07 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 2.00 GB, longest task 28 -> 40 s, peak JVM execution memory of a task 470 -> 252 MB; at 6 GB of input CPU 6598 -> 5366 s, shuffle 30.46 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 11.97 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 705 -> 252 MB; with hot keys, at 1 GB of input CPU 1681 -> 1340 s, shuffle 5.06 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 2.11 GB, longest task 26 -> 36 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -22,14 +22,21 @@ def timestamps_first(rows: DataFrame, columns: Sequence[str]) -> list[str]:
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **aggregates: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    *,
+    in_key_order: bool = False,
+    **aggregates: Column,
 ) -> DataFrame:
     """Each key's row with the greatest `order_by` values, nulls ranking lowest.
 
-    `aggregates` are computed over all the key's rows, and add or replace columns.
+    `aggregates` are computed over all the key's rows, and add or replace columns. With
+    `in_key_order`, rows are sorted by `key` as given, so that later steps can share the sort.
     """
     others = [name for name in rows.columns if name not in (*key, *order_by, *aggregates)]
-    winners = rows.groupBy(*timestamps_first(rows, key)).agg(
+    grouping = key if in_key_order else timestamps_first(rows, key)
+    winners = rows.groupBy(*grouping).agg(
         F.max(F.struct(*order_by, *others)).alias("_winner"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )

@@ -121,11 +121,7 @@ def deal_by_key(
     keys, which stay where they are so that they can collapse or be sliced before a shuffle. The
     second list is empty if no key is hot. The tables are read several times, so pass file scans.
     """
-    hot_keys, hot = _hot_keys(tables, keys, ROWS_PER_SLICE).select(*keys), []
-    if not hot_keys.isEmpty():
-        hot_keys = broadcast_if_small(hot_keys)
-        hot = [null_safe_join(table, hot_keys, keys, "left_semi") for table in tables]
-        tables = [null_safe_join(table, hot_keys, keys, "left_anti") for table in tables]
+    tables, hot = split_off_hot_keys(tables, keys)
     spark = tables[0].sparkSession
     sizes = run_together(spark, [table.count for table in tables])
     # A few more rows in another table must not cost the first one its buckets.
@@ -135,6 +131,21 @@ def deal_by_key(
     return [table.toDF(*table.columns).repartition(n_tasks, *keys) for table in tables], hot
 
 
+def split_off_hot_keys(
+    tables: Sequence[DataFrame], keys: Sequence[str]
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Each table's rows with ordinary keys, and its rows with keys that would swamp a task.
+
+    The second list is empty if no key is hot. Finding out takes one read of the key columns.
+    """
+    hot_keys = _hot_keys(tables, keys, ROWS_PER_SLICE).select(*keys)
+    if hot_keys.isEmpty():
+        return list(tables), []
+    hot_keys = broadcast_if_small(hot_keys)
+    ordinary = [null_safe_join(table, hot_keys, keys, "left_anti") for table in tables]
+    return ordinary, [null_safe_join(table, hot_keys, keys, "left_semi") for table in tables]
+
+
 def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The keys that fill more than one slice in any table, with their slices in each."""
     slices = [f"_slice{index}" for index in range(len(tables))]

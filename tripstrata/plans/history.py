@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.layout import TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA
-from tripstrata.operators.copies import latest_per_key
-from tripstrata.operators.joins import as_lookup, null_safe_join, union_all
+from tripstrata.operators.copies import latest_per_key, timestamps_first
+from tripstrata.operators.joins import as_lookup, null_safe_join, split_off_hot_keys, union_all
 from tripstrata.plans.reissues import ISSUE_KEY
 from tripstrata.runtime.workspace import new_workspace
 from tripstrata.sources.commits import TableFolder
 from tripstrata.sources.dataset import read_tables
 
-TRIP = ["source_month", *TRIP_KEY]
 VERSION_COLUMNS = (
     "source_month string, version_no int, valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "ended_by string"
@@ -30,12 +29,13 @@ def trace_versions(records: DataFrame, reissued: DataFrame) -> DataFrame:
 
     `valid_from` is null for the first edition. `valid_to` is the time of the edition that ended the
     stretch, by having the trip `corrected` or `withdrawn`; it is null while the version holds.
-    Copies collapse before the shuffle, so the windows see one row per trip and edition.
+    One shuffle and one sort serve to drop copies, to compare editions and to write by month.
     """
-    editions = latest_per_key(union_all([records, reissued]), [*TRIP, "issued_at"], ["record_id"])
+    trip = ["source_month", *timestamps_first(records, TRIP_KEY)]
+    editions = _last_per_edition(union_all([records, reissued]), trip)
     held = null_safe_join(editions, as_lookup(_successions(reissued)), ISSUE_KEY, "left")
 
-    in_order = Window.partitionBy(TRIP).orderBy("issued_at")
+    in_order = Window.partitionBy(trip).orderBy("issued_at")
     values = F.struct(*[name for name in TRIP_COLUMNS if name not in TRIP_KEY])
     is_in_next = F.lead("issued_at").over(in_order) == F.col("valid_to")
     ended_by = (
@@ -81,6 +81,16 @@ def trips_as_of(spark: SparkSession, path: str, month: str, moment: datetime) ->
     return versions.where(has_begun & has_not_ended)
 
 
+def _last_per_edition(published: DataFrame, trip: list[str]) -> DataFrame:
+    """Each trip's last row in every edition, partitioned by `trip` and sorted by it and edition."""
+    key = [*trip, "issued_at"]
+    # All rows of a trip meet in one task, so a trip with very many copies collapses beforehand.
+    ordinary, hot = split_off_hot_keys([published], trip)
+    collapsed = [latest_per_key(rows, key, ["record_id"]) for rows in hot]
+    by_trip = union_all(ordinary + collapsed).repartition(*trip)
+    return latest_per_key(by_trip, key, ["record_id"], in_key_order=True)
+
+
 def _successions(reissued: DataFrame) -> DataFrame:
     """For each edition that another follows: that one's time, as `valid_to`."""
     previous = F.lag("issued_at").over(Window.partitionBy("source_month").orderBy("issued_at"))
