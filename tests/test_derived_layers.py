@@ -22,8 +22,9 @@ from tripstrata.layout import (
 from tripstrata.models.trip_models import predict_ride_times
 from tripstrata.operators.contexts import split_contexts
 from tripstrata.plans import history, repair, star
-from tripstrata.plans.cleaning import refresh_clean_layer
+from tripstrata.plans.cleaning import CleanLayer, refresh_clean_layer
 from tripstrata.plans.compaction import set_aside_table
+from tripstrata.plans.file_ingest import load_staged_months
 from tripstrata.plans.quarantine import load_with_quarantine, trip_destinations
 from tripstrata.plans.reissues import restate_months
 from tripstrata.quality.duplicates import keep_first_deliveries
@@ -93,6 +94,45 @@ def test_the_clean_layer_shuffles_only_the_trips_it_rebuilds_and_those_once(
     assert shuffled("20260308", n_june + 3) < 500
 
 
+def test_the_clean_layer_counts_trips_once_and_skips_to_the_rare_ones(
+    spark, tmp_path, publish, zones
+):
+    n_june = 60_000
+    rare = [trip(), trip(**JUNE, trip_miles=-1.0)]
+    june = [trip(**JUNE, trip_time=n) for n in range(n_june)]
+    publish("2025-06", [*rare, *june, *rare])
+    raw, clean = RawLayer(spark, str(tmp_path / "raw")), CleanLayer(spark, str(tmp_path / "clean"))
+    load_staged_months(str(tmp_path / "staging"), "2025-06", "2025-06", raw, "20260307")
+    with counting_rows(spark) as counts:
+        clean.update(raw, zones)
+    assert clean.trips.read().count() == n_june + 1 and clean.quarantine.read().count() == 2
+    # The periods, the four raw tables, the hashes twice, the suspected copies and the sole ones.
+    assert counts["read"] < 9.5 * n_june
+
+
+@pytest.mark.parametrize("min_period_rows", [1, 3, 10_000])
+def test_odd_trips_are_cleaned_alike_in_large_and_small_periods(
+    tmp_path, publish, zones, monkeypatch, min_period_rows
+):
+    def refresh(day: str) -> tuple[list, list]:
+        done = refresh_clean_layer(str(tmp_path / "staging"), zones, str(tmp_path / "out"), day)
+        kept = done.trips.select("source_month", "trip_id", "n_copies")
+        diverted = done.quarantine.select("source_month", "trip_id")
+        return sorted(kept.collect()), sorted(diverted.collect())
+
+    monkeypatch.setattr("tripstrata.plans.cleaning.MIN_PERIOD_ROWS", min_period_rows)
+    blank, no_base = dict.fromkeys(TRIP_COLUMNS), trip(dispatching_base_num=None)
+    early = trip(pickup_datetime=datetime(1969, 12, 31))
+    publish("2025-01", [blank, blank, blank, no_base, no_base, early])
+    publish("2025-02", [no_base, trip(pulocationid=None), trip(**JUNE), early])
+    publish("2025-03", [])
+    kept, diverted = refresh("20260307")
+    assert kept == [("2025-01", 3, 3), ("2025-01", 5, 2), ("2025-02", 2, 1)]
+    assert diverted == [("2025-01", 0), ("2025-01", 1), ("2025-01", 2), ("2025-02", 1)]
+    publish("2025-01", [])
+    assert refresh("20260308") == ([("2025-02", n, 1) for n in (0, 2, 3)], [("2025-02", 1)])
+
+
 @pytest.mark.parametrize("hashes", ["sound", "colliding", "too many to broadcast"])
 def test_copies_are_told_by_their_values_whatever_their_hashes(
     tmp_path, publish, zones, monkeypatch, hashes

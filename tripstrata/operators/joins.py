@@ -110,7 +110,7 @@ def join_with_hot_keys(
 
 
 def deal_by_key(
-    tables: Sequence[DataFrame], keys: Sequence[str]
+    tables: Sequence[DataFrame], keys: Sequence[str], sizes: Sequence[int] | None = None
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """Prepare tables for joins and groupings in which most keys have only a row or two.
 
@@ -120,10 +120,11 @@ def deal_by_key(
     Returns each table's rows with ordinary keys, partitioned alike, and each table's rows with hot
     keys, which stay where they are so that they can collapse or be sliced before a shuffle. The
     second list is empty if no key is hot. The tables are read several times, so pass file scans.
+    A caller that knows their `sizes` in rows, or upper bounds, saves one of those reads.
     """
     tables, hot = split_off_hot_keys(tables, keys)
     spark = tables[0].sparkSession
-    sizes = run_together(spark, [table.count for table in tables])
+    sizes = sizes or run_together(spark, [table.count for table in tables])
     # A few more rows in another table must not cost the first one its buckets.
     n_tasks = task_count(spark, max(sizes[0], max(sizes) // 2))
     # Spark overlooks that the sides of a union are partitioned alike while their columns still

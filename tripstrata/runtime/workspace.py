@@ -36,12 +36,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, rows_per_page: int | None = None) -> DataFrame:
     """Write `rows` now as a table in the shared scratch space and continue from there.
 
     Unlike a checkpoint, the table is compressed and later steps read only the columns they use.
+    A filter on sorted rows skips whole pages, so fewer `rows_per_page` let it read less.
     """
     spark = rows.sparkSession
     path = f"{new_workspace(spark, label)}/rows"
-    rows.write.option("compression", "zstd").parquet(path)
+    writer = rows.write.option("compression", "zstd")
+    if rows_per_page:
+        writer = writer.option("parquet.page.row.count.limit", rows_per_page)
+    writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -28,7 +28,7 @@ from tripstrata.layout import (
 )
 from tripstrata.operators.conform import conform
 from tripstrata.operators.contexts import rejoin_contexts, require_valid_contexts, split_contexts
-from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.joins import as_lookup
 from tripstrata.runtime.session import run_together
 from tripstrata.sources.commits import Draft, TableFolder
 from tripstrata.sources.tables import partition_value, small_table, table_folder
@@ -42,7 +42,7 @@ LEDGER_SCHEMA = schema_of(*RUN_KEY, "finished_at", "issued_at").add("signature",
 def latest_runs(ledger: DataFrame) -> DataFrame:
     """Each month's run with the greatest listed date, ready to be joined to large tables."""
     runs = ledger.groupBy("source_month").agg(F.max("processed_date").alias("processed_date"))
-    return broadcast_if_small(runs)
+    return as_lookup(runs)
 
 
 def in_runs(table: DataFrame, runs: DataFrame) -> DataFrame:
